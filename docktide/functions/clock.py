@@ -28,6 +28,11 @@ def hour_bucket(moment: Column) -> Column:
     return F.when(moment.isNotNull(), hour["start"])
 
 
+def is_on_the_hour(moment: Column) -> Column:
+    """Whether minutes, seconds and fractions of a second are all zero."""
+    return (F.minute(moment) == 0) & (F.extract(F.lit("second"), moment) == 0)
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the month."""
     return F.trunc(moment.cast("date"), "month")

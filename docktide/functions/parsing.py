@@ -71,7 +71,7 @@ def rounded_number(text: Column, data_type: DataType) -> Column:
 def whole_number(text: Column, data_type: DataType) -> Column:
     """Any decimal number that has no fraction."""
     number = rounded_number(text, DecimalType(38, 18))
-    return F.when(number % 1 == 0, number.try_cast(data_type))
+    return F.coalesce(text.try_cast(data_type), F.when(number % 1 == 0, number.try_cast(data_type)))
 
 
 def iso_time(text: Column) -> Column:

@@ -7,19 +7,19 @@ from docktide import schemas
 from docktide.jobs.trips import insert_new_trips
 from docktide.plans.flows import station_hours
 from docktide.plans.gate import apply_gate
-from docktide.storage.batches import KeyedTable
-from docktide.storage.scratch import materialize, scratch_scope
+from docktide.storage.batches import CounterTable
+from docktide.storage.scratch import scratch_scope
 from docktide.storage.warehouse import Warehouse
 
 _KEYS = ["station_id", "demand_hour"]
 
 
-def station_hour_table(spark: SparkSession, location: str) -> KeyedTable:
+def station_hour_table(spark: SparkSession, location: str) -> CounterTable:
     """The station-hour table kept at ``location``."""
-    return KeyedTable(spark, location, schemas.STATION_HOURS, _KEYS)
+    return CounterTable(spark, location, schemas.STATION_HOURS, _KEYS)
 
 
-def sync_station_hours(warehouse: Warehouse) -> KeyedTable:
+def sync_station_hours(warehouse: Warehouse) -> CounterTable:
     """Add the trip batches that the warehouse's station-hour table has not counted yet, and return that table.
 
     An update takes the number of the last trip batch that it covers. The table thus records how far it has
@@ -28,17 +28,11 @@ def sync_station_hours(warehouse: Warehouse) -> KeyedTable:
     table = station_hour_table(warehouse.spark, warehouse.location("station_hours"))
     counted, newest = table.last_batch_id(), warehouse.trip_batches.last_batch_id()
     if newest > counted:
-        with scratch_scope(warehouse.spark):
-            added = station_hours(warehouse.trip_batches.read().where(F.col("batch_id").between(counted + 1, newest)))
-            table.upsert(added if counted < 0 else _plus_stored(materialize(added), table), newest)
+        uncounted = warehouse.trip_batches.read().where(F.col("batch_id").between(counted + 1, newest))
+        table.merge(station_hours(uncounted), newest)
     return table
 
 
-def _plus_stored(added: DataFrame, table: KeyedTable) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in added.columns if name not in _KEYS]
-    return added.unionByName(table.read(only=added.select(*_KEYS))).groupBy(*_KEYS).agg(*counts)
-
-
 def merge_late_trips(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Store a delivery's new clean trips and add them to the station-hours, however old they are.
 
@@ -48,6 +42,6 @@ def merge_late_trips(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     with scratch_scope(warehouse.spark):
         insert_new_trips(warehouse, apply_gate(delivery).where("is_clean"))
     table = sync_station_hours(warehouse)
-    changed = table.changed_since(before)
-    existing = table.read(as_of=before, only=changed.select(*_KEYS)).select(*_KEYS, F.lit("updated").alias("outcome"))
-    return changed.join(existing, _KEYS, "left").fillna({"outcome": "inserted"})
+    touched = table.keys_changed_since(before)
+    existing = table.read(as_of=before, only=touched).select(*_KEYS, F.lit("updated").alias("outcome"))
+    return table.read(only=touched).join(existing, _KEYS, "left").fillna({"outcome": "inserted"})

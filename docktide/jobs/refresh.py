@@ -51,6 +51,6 @@ def refresh(
     load_weather_year(warehouse, read_weather_downloads(spark, inputs.weather), year)
     load_trips(warehouse, read_ledger_lines(spark, inputs.ledgers))
     matrix = feature_matrix(warehouse.trips(), warehouse.weather(), read_holidays(spark, inputs.holidays))
-    train_flow_model(matrix.rows, model_folder, settings)
+    train_flow_model(matrix.stored().rows, model_folder, settings)
     deploy_scenario_forecast(warehouse, model_folder, forecast_start, forecast_days)
     return export_dashboard_feeds(warehouse, feeds_folder)

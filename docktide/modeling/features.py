@@ -1,6 +1,6 @@
 """The nine features from which a station's hourly net flow is predicted."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +52,13 @@ class FeatureMatrix:
     rows: DataFrame
     conditions: Conditions
 
+    def stored(self) -> "FeatureMatrix":
+        """The same matrix, computed once for the several fits that will read it."""
+        return replace(self, rows=materialize(self.rows))
+
 
 def feature_matrix(trips: DataFrame, weather: DataFrame, holidays: DataFrame) -> FeatureMatrix:
-    """One stored row per station-hour with traffic: the features, the label and ``outbound_volume``.
+    """One row per station-hour with traffic: the features, the label and ``outbound_volume``.
 
     Momentum is the mean departures of the station's previous two rows, however long ago those were.
     """
@@ -64,7 +68,7 @@ def feature_matrix(trips: DataFrame, weather: DataFrame, holidays: DataFrame) ->
     with_momentum = hours.withColumn(MOMENTUM, F.zeroifnull(F.avg("outbound_volume").over(previous_two)))
     rows = conditions.describe(with_momentum, "demand_hour")
     columns = ["station_id", "demand_hour", *CALENDAR_FEATURES, MOMENTUM, *WEATHER_FEATURES, LABEL, "outbound_volume"]
-    return FeatureMatrix(materialize(rows.select(*columns)), conditions)
+    return FeatureMatrix(rows.select(*columns), conditions)
 
 
 def typical_weather(hours: DataFrame, weather: DataFrame) -> Weather:

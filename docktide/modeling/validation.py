@@ -30,16 +30,17 @@ def with_fold(rows: DataFrame, order: Sequence[str], folds: int = FOLDS, prefix:
     The rows are cut into ``folds + 1`` equal parts, with the remainder going to the first. Fold i trains on
     all parts before its own.
     """
-    count = rows.count()
+    placed = with_position(rows, order, f"{prefix}position")
+    count = placed.count()
     test_size = count // (folds + 1)
     position = F.col(f"{prefix}position")
     folds_begun = sum((position >= count - later * test_size).cast("int") for later in range(1, folds + 1))
-    return with_position(rows, order, f"{prefix}position").withColumn(f"{prefix}fold", folds_begun)
+    return placed.withColumn(f"{prefix}fold", folds_begun)
 
 
 def expanding_folds(hours: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Every station-hour's position and fold, both in station order and in time order."""
-    by_station = with_fold(materialize(hours.select(*STATION_ORDER)), STATION_ORDER, folds, "station_")
+    by_station = with_fold(hours.select(*STATION_ORDER), STATION_ORDER, folds, "station_")
     return with_fold(by_station, TIME_ORDER, folds, "time_")
 
 

@@ -17,3 +17,9 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame, moment: Column) -> D
     flagged = holidays.select("holiday_date", F.lit(1).alias("is_holiday")).distinct()
     dated = rows.withColumn("holiday_date", moment.cast("date"))
     return lookup(dated, flagged, "holiday_date").drop("holiday_date").fillna({"is_holiday": 0})
+
+
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The earliest and latest ``time`` as literals, which filters can push down to a scan. Null without rows."""
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")

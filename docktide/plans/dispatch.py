@@ -121,7 +121,9 @@ def _plan_territories(imbalances: DataFrame, truck: Truck, side_m: int, territor
     territories = lookup(placed, crews, ["shift_start", "area"]).withColumn(
         "crew", F.pmod(F.xxhash64("station_id", "area"), "crews")
     )
-    territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus")
+    # Few bytes mean much work here, so the partitions must not be coalesced by size.
+    partitions = int(imbalances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus").repartition(partitions, *_TERRITORY)
     axes = list(geo.AXES)
 
     def plan(territory: pd.DataFrame) -> pd.DataFrame:

@@ -12,6 +12,7 @@ from docktide.functions.clock import hour_bucket, shifted
 from docktide.functions.flow import deficit, is_critical, revenue, risk_category
 from docktide.operators.joins import lookup
 from docktide.operators.runs import with_run_number
+from docktide.plans.calendar import time_span
 from docktide.plans.flows import station_hours
 from docktide.plans.station_dimension import map_labels
 
@@ -38,7 +39,8 @@ def forecast_error_by_station(forecasts: DataFrame, trips: DataFrame, limit: int
     """Per station, how far the forecast was from what happened and how many critical hours it caught."""
     time, predicted = F.col("forecast_datetime"), F.col(PREDICTED)
     # A forecast spans days and the history years: only the trips near it are counted.
-    period = [forecasts.agg(shifted(F.min(time), -1)).scalar(), forecasts.agg(shifted(F.max(time), 1)).scalar()]
+    first, last = time_span(forecasts, "forecast_datetime")
+    period = shifted(first, hours=-1), shifted(last, hours=1)
     actuals = station_hours(trips.where(F.col("start_time").between(*period) | F.col("end_time").between(*period)))
     actual = F.zeroifnull("net_inventory_change")
     same_risk = risk_category(predicted, limit) == risk_category(actual, limit)
@@ -67,10 +69,10 @@ def forecast_revenue_at_risk(
 ) -> DataFrame:
     """What doing nothing would cost at each station within each horizon, in hours from the forecast's start."""
     time, predicted = F.col("forecast_datetime"), F.col(PREDICTED)
-    in_horizon = time < shifted(F.col("begins"), hours=F.col("horizon_hours"))
+    begins, _ = time_span(forecasts, "forecast_datetime")
+    in_horizon = time < shifted(begins, hours=F.col("horizon_hours"))
     risks = (
-        forecasts.withColumn("begins", forecasts.agg(F.min(time)).scalar())
-        .withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
+        forecasts.withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
         .groupBy("station_id", "horizon_hours")
         .agg(
             total(deficit(predicted), where=in_horizon).cast("decimal(18,2)").alias("deficit_bikes"),

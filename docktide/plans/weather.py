@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from docktide.config import RIDE_PRICE
 from docktide.functions.aggregates import total
-from docktide.functions.clock import hour_bucket, hours_between, shifted
+from docktide.functions.clock import hours_between, is_on_the_hour, shifted
 from docktide.functions.flow import revenue, weather_condition
 from docktide.operators.sequences import Sequences, max_before
+from docktide.plans.calendar import time_span
 from docktide.plans.flows import network_hours, station_hours
 
 
 def _hourly_readings(weather: DataFrame) -> DataFrame:
     """The readings taken exactly on the hour; no others ever match a station-hour."""
-    bucketed = weather.withColumn("demand_hour", hour_bucket(F.col("datetime_local")))
-    return bucketed.where(F.col("demand_hour") == F.col("datetime_local"))
+    return weather.where(is_on_the_hour(F.col("datetime_local"))).withColumnRenamed("datetime_local", "demand_hour")
 
 
 def weather_gaps(weather: DataFrame, delta: DataFrame, price: Decimal = RIDE_PRICE) -> DataFrame:
@@ -42,8 +42,8 @@ def weather_gaps(weather: DataFrame, delta: DataFrame, price: Decimal = RIDE_PRI
 def weather_sensitivity(trips: DataFrame, weather: DataFrame, band_degrees: int = 10) -> DataFrame:
     """Ridership and imbalance by kind of weather and temperature band, over the period that has trips."""
     hour = F.col("demand_hour")
-    first_start, last_start = (trips.agg(extreme("start_time")).scalar() for extreme in (F.min, F.max))
-    observed = _hourly_readings(weather).where((shifted(hour, hours=1) > first_start) & (hour <= last_start))
+    first_start, last_start = time_span(trips, "start_time")
+    observed = _hourly_readings(weather).where((hour > shifted(first_start, hours=-1)) & (hour <= last_start))
     band = (F.floor(F.col("temperature_celsius") / band_degrees) * band_degrees).cast("int")
     departures, deficit_bikes = total("departures"), total("deficit_bikes")
     return (

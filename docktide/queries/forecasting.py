@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docktide.jobs import forecast as forecast_jobs
 from docktide.modeling import clusters, outlook, scenarios, validation
-from docktide.modeling.features import LABEL
+from docktide.modeling.features import LABEL, feature_matrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, load_model, predict
 from docktide.plans.flows import station_hours
 from docktide.queries.inputs import flow_features, saved_model, station_baselines, working_copy
@@ -18,7 +18,8 @@ from docktide.storage.scratch import new_folder
 
 def flow_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's nine features and its label for every station-hour with traffic."""
-    return flow_features(spark, data_dir).rows.drop("outbound_volume")
+    tables = Tables(spark, data_dir)
+    return feature_matrix(tables.trips(), tables.weather(), tables.holidays()).rows.drop("outbound_volume")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ def station_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    """The feature matrix of the folder's trips."""
+    """The feature matrix of the folder's trips, ready for training."""
     tables = Tables(spark, data_dir)
-    return feature_matrix(tables.trips(), tables.weather(), tables.holidays())
+    return feature_matrix(tables.trips(), tables.weather(), tables.holidays()).stored()
 
 
 def station_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +41,14 @@ def saved_model(matrix: DataFrame) -> str:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str, database: str | None = None) -> Warehouse:
-    """A scratch warehouse that holds a copy of the named tables, and nothing else."""
+    """A scratch warehouse with a copy of the named tables. With a ``database``, it is also ready for SQL."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, new_folder(spark), database)
     if database:
         warehouse.set_up()
     copiers = {
         "dim_stations": lambda: warehouse.append_stations(tables.stations()),
         "dim_weather": lambda: warehouse.append_weather(tables.weather()),
-        "fact_trips": lambda: warehouse.append_trips(tables.trips()),
+        "fact_trips": lambda: warehouse.append_trips(tables.trips(), for_lookups=database is not None),
         "fact_forecasts": lambda: warehouse.replace_forecasts(tables.forecasts()),
     }
     for name in names:

@@ -22,7 +22,8 @@ def read_station_fetches(spark: SparkSession, location: str) -> DataFrame:
     For files, each subfolder is one district and the modification time is the time of the fetch.
     """
     if is_table(location):
-        return spark.read.schema(schemas.STATION_FETCHES).parquet(location)
+        # Successive fetches are so alike that one split of the table unpacks to far too much work for one task.
+        return spark.read.schema(schemas.STATION_FETCHES).parquet(location).hint("rebalance", "feed_id")
     subfolder = F.regexp_replace("source_file", "[^/]+$", "")
     ids = {"feed_id": F.xxhash64("source_file"), "district_id": F.xxhash64(subfolder)}
     return schemas.conform(read_documents(spark, location, "*.json").withColumns(ids), schemas.STATION_FETCHES)

@@ -54,16 +54,17 @@ class KeyedTable:
     """One current row per key, kept by appending only the rows that changed.
 
     A late trip may touch any month, so rewriting partitions would cost the whole table on every update.
-    Here an update costs its own size, and readers take each key's newest row. Every ``snapshot_every``
-    batches the current rows are written out in full, so that readers need not go further back.
+    Here an update costs its own size, and readers take each key's newest row; if its ``withdrawn`` column was
+    true, the key is gone. Every ``snapshot_every`` batches the current rows are written out in full, so that
+    readers need not go further back.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32
     ):
         stored_schema = extended(schema, withdrawn=BooleanType())
-        self.keys = list(keys)
-        self._columns = schema.names
+        self._keys = list(keys)
+        self._values = [name for name in schema.names if name not in keys]
         self._snapshot_every = snapshot_every
         self._changes = AppendTable(spark, f"{location}/changes", stored_schema)
         self._snapshots = AppendTable(spark, f"{location}/snapshots", stored_schema)
@@ -72,8 +73,8 @@ class KeyedTable:
         """The newest batch, or -1 before the first."""
         return self._changes.last_batch_id()
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one new row per changed key. A row whose ``withdrawn`` column is true removes its key."""
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch that has one row per changed key."""
         self._changes.append(rows, batch_id)
         snapshot_id = self._snapshots.last_batch_id()
         if sum(stored > snapshot_id for stored in self._changes.batch_ids()) >= self._snapshot_every:
@@ -82,19 +83,25 @@ class KeyedTable:
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows after batch ``as_of``, by default the newest.
 
-        ``only`` narrows them to the distinct values that it holds of some key columns, before any shuffle.
+        ``only`` narrows them to the values that it holds of some key columns, before any shuffle.
         """
         as_of = self.last_batch_id() if as_of is None else as_of
         snapshot_id = max((stored for stored in self._snapshots.batch_ids() if stored <= as_of), default=-1)
         snapshot = self._snapshots.read().where(F.col("batch_id") == snapshot_id)
         versions = snapshot.unionByName(self._changes.read().where(F.col("batch_id").between(snapshot_id + 1, as_of)))
-        return self._newest(versions if only is None else restrict(versions, only))
+        return self._combine(versions if only is None else restrict(versions, only))
 
-    def changed_since(self, batch_id: int) -> DataFrame:
-        """The current rows of the keys that batches after ``batch_id`` wrote."""
-        return self._newest(self._changes.read().where(F.col("batch_id") > batch_id))
+    def keys_changed_since(self, batch_id: int) -> DataFrame:
+        """The keys that later batches wrote, once per batch."""
+        return self._changes.read().where(F.col("batch_id") > batch_id).select(*self._keys)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in [*self._columns, "withdrawn"] if name not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
-        return newest.where(~F.col("withdrawn").eqNullSafe(True)).select(*self._columns)
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "batch_id").alias(name) for name in (*self._values, "withdrawn")]
+        return versions.groupBy(*self._keys).agg(*newest).where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
+
+
+class CounterTable(KeyedTable):
+    """A keyed table of counts, where a batch adds to a key's row. Merging thus never reads what is stored."""
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._values])

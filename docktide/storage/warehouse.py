@@ -80,15 +80,18 @@ class Warehouse:
             return schemas.empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.location(table)).select(*schema.names)
 
-    def append_trips(self, trips: DataFrame) -> int:
+    def append_trips(self, trips: DataFrame, for_lookups: bool = True) -> int:
         """Store ``trips`` as one batch and return its number. ``source_file`` and ``line_no`` are kept if given.
 
         Folders by month and files sorted by station take the place of indexes on start time and start
-        station. Cutting by range gives files of even size however busy one month or station is.
+        station. Cutting by range gives files of even size however busy one month or station is. A bulk copy
+        that will only be scanned can turn ``for_lookups`` off and save that shuffle.
         """
-        clustering = ["start_month", "start_station_id", "start_time", "trip_id"]
         monthly = trips.withColumn("start_month", month_start(F.col("start_time")))
-        batch_id = self.trip_batches.append(monthly.repartitionByRange(*clustering).sortWithinPartitions(*clustering))
+        if for_lookups:
+            clustering = ["start_month", "start_station_id", "start_time", "trip_id"]
+            monthly = monthly.repartitionByRange(*clustering).sortWithinPartitions(*clustering)
+        batch_id = self.trip_batches.append(monthly)
         self._announce("fact_trips")
         return batch_id
 

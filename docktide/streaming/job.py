@@ -69,4 +69,4 @@ def batchwise(
 def keep_current(aggregates: DataFrame, keys: list[str], location: str) -> StreamJob:
     """Mirror a streaming aggregation in a stored table, writing only the rows that each batch changes."""
     table = KeyedTable(aggregates.sparkSession, f"{location}/table", aggregates.schema, keys)
-    return batchwise(aggregates, location, table.upsert, table.read)
+    return batchwise(aggregates, location, table.merge, table.read)

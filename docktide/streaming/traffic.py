@@ -1,22 +1,33 @@
-"""Live counts of traffic at the stations."""
+"""Live counts of traffic at the stations.
+
+Any hour can still get a late trip, so no watermark could ever release state. Plain counts therefore keep none:
+each micro-batch is counted on its own and added to the stored table. The state store is used only where a batch
+has to know what came before it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
+from docktide import schemas
 from docktide.config import CRITICAL_NET, MIN_DURATION_SECONDS
 from docktide.functions.flow import is_critical, risk_category
+from docktide.jobs.flows import station_hour_table
 from docktide.operators.joins import fits_broadcast, lookup
 from docktide.plans.flows import station_hours
 from docktide.plans.gate import DURATION, has_keys
-from docktide.storage.batches import KeyedTable
+from docktide.storage.batches import CounterTable, KeyedTable
 from docktide.streaming.job import StreamJob, batchwise, keep_current
 
 _STATION_HOUR = ["station_id", "demand_hour"]
+_SPANS = schemas.declare(station_id=LongType(), as_of_hour=TimestampNTZType(), departures=LongType())
 
 
 def hourly_inventory_delta(trips: DataFrame, location: str) -> StreamJob:
     """Keep bikes in, bikes out and net change per station and hour."""
-    return keep_current(station_hours(trips), _STATION_HOUR, location)
+    table = station_hour_table(trips.sparkSession, f"{location}/table")
+    ends = trips.select("start_station_id", "start_time", "end_station_id", "end_time")
+    return batchwise(ends, location, lambda batch, batch_id: table.merge(station_hours(batch), batch_id), table.read)
 
 
 def critical_alerts(trips: DataFrame, stations: DataFrame, location: str, limit: int = CRITICAL_NET) -> StreamJob:
@@ -33,13 +44,13 @@ def critical_alerts(trips: DataFrame, stations: DataFrame, location: str, limit:
             risk_category(net, limit).alias("risk_category"),
         )
 
-    hours = station_hours(trips)
+    hours = station_hours(trips).select(*_STATION_HOUR, net)
     alerts = KeyedTable(trips.sparkSession, f"{location}/table", described(hours).schema, _STATION_HOUR)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         raised = alerts.read(as_of=batch_id - 1).select(*_STATION_HOUR, F.lit(True).alias("raised"))
         relevant = changed.join(raised, _STATION_HOUR, "left").where(is_critical(net, limit) | F.col("raised"))
-        alerts.upsert(described(relevant).withColumn("withdrawn", ~is_critical(net, limit)), batch_id)
+        alerts.merge(described(relevant).withColumn("withdrawn", ~is_critical(net, limit)), batch_id)
 
     return batchwise(hours, location, store, alerts.read)
 
@@ -55,13 +66,17 @@ def daily_ridership(delivery: DataFrame, location: str, floor: int = MIN_DURATIO
 
 def outbound_momentum(trips: DataFrame, location: str, hours: int = 2) -> StreamJob:
     """Keep, for every full hour, each station's departures in the ``hours`` before it."""
-    spans = (
-        trips.dropna(subset=["start_station_id", "start_time"])
-        .select(
-            F.col("start_station_id").alias("station_id"),
-            F.window("start_time", f"{hours} hours", "1 hour")["end"].alias("as_of_hour"),
-        )
-        .groupBy("station_id", "as_of_hour")
-        .agg(F.count("*").alias("departures"), (F.count("*") / hours).alias("mean_hourly_outbound"))
+    keys = ["station_id", "as_of_hour"]
+    table = CounterTable(trips.sparkSession, f"{location}/table", _SPANS, keys)
+    spans = trips.dropna(subset=["start_station_id", "start_time"]).select(
+        F.col("start_station_id").alias("station_id"),
+        F.window("start_time", f"{hours} hours", "1 hour")["end"].alias("as_of_hour"),
     )
-    return keep_current(spans, ["station_id", "as_of_hour"], location)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.groupBy(*keys).agg(F.count("*").alias("departures")), batch_id)
+
+    def momentum() -> DataFrame:
+        return table.read().withColumn("mean_hourly_outbound", F.col("departures") / hours)
+
+    return batchwise(spans, location, store, momentum)

@@ -11,6 +11,7 @@ from docktide.functions.clock import hour_bucket
 from docktide.functions.flow import weather_condition
 from docktide.operators.dedupe import first_per_key
 from docktide.operators.joins import fits_broadcast, lookup, stack
+from docktide.plans.calendar import time_span
 from docktide.storage.batches import AppendTable
 from docktide.streaming.job import StreamJob, batchwise
 
@@ -39,7 +40,7 @@ def trip_weather(trips: DataFrame, weather: DataFrame, location: str) -> StreamJ
         known = readings.read()
         new, few_readings = known.where(~from_earlier_batch).drop("batch_id"), fits_broadcast(known)
         arrived = lookup(batch.where(~has_weather).select(*departures.columns), known, "start_hour", small=few_readings)
-        new_hours = [new.agg(extreme("start_hour")).scalar() for extreme in (F.min, F.max)]
+        new_hours = time_span(new, "start_hour")
         waiting = early_trips.read().where(from_earlier_batch & F.col("start_hour").between(*new_hours))
         released = lookup(waiting, new, "start_hour", "inner", few_readings)
         matches.append(stack(arrived.where(has_weather), released), batch_id)

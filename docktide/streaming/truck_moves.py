@@ -55,11 +55,11 @@ def truck_moves(trips: DataFrame, location: str) -> StreamJob:
         )
         spells = idle_spells(materialize(stack(reread, other_ends)), "is_new")
         changed = F.when(F.col("is_new"), F.col("moved")).otherwise(F.col("previous_is_new"))
-        moves.upsert(spells.where(changed).withColumn("withdrawn", ~F.col("moved")), batch_id)
+        moves.merge(spells.where(changed).withColumn("withdrawn", ~F.col("moved")), batch_id)
 
         ride = F.struct(*_RIDE.names)
         ends = reread.groupBy(*_BIKE_MONTH).agg(F.min(ride).alias("first"), F.max(ride).alias("last"))
-        month_ends.upsert(ends, batch_id)
+        month_ends.merge(ends, batch_id)
 
     dated = trips.where(is_traceable()).select(*_RIDE.names, "bike_id", month_start(F.col("start_time")).alias("month"))
     return batchwise(dated, location, store, moves.read)
