@@ -44,13 +44,12 @@ def refresh(
     same inputs stores nothing twice.
     """
     spark = warehouse.spark
-    snapshot, model_folder = warehouse.location("station_snapshot"), warehouse.location("flow_model")
     warehouse.set_up()
-    ingest_station_feed(read_station_fetches(spark, inputs.station_feed), snapshot)
-    seed_stations(warehouse, snapshot)
+    ingest_station_feed(read_station_fetches(spark, inputs.station_feed), warehouse.snapshot_folder)
+    seed_stations(warehouse, warehouse.snapshot_folder)
     load_weather_year(warehouse, read_weather_downloads(spark, inputs.weather), year)
     load_trips(warehouse, read_ledger_lines(spark, inputs.ledgers))
     matrix = feature_matrix(warehouse.trips(), warehouse.weather(), read_holidays(spark, inputs.holidays))
-    train_flow_model(matrix.stored().rows, model_folder, settings)
-    deploy_scenario_forecast(warehouse, model_folder, forecast_start, forecast_days)
+    train_flow_model(matrix.stored().rows, warehouse.model_folder, settings)
+    deploy_scenario_forecast(warehouse, warehouse.model_folder, forecast_start, forecast_days)
     return export_dashboard_feeds(warehouse, feeds_folder)

@@ -52,8 +52,8 @@ class LedgerLoad:
         return recover_ghost_stations(self.warehouse, self.records).count()
 
     def store_quarantine(self) -> None:
-        """Write the rejected records to the warehouse's ``quarantine`` folder."""
-        write_quarantine(self.records.where(~F.col("is_clean")), self.ledgers, self.warehouse.location("quarantine"))
+        """Write the rejected records to the warehouse's quarantine folder."""
+        write_quarantine(self.records.where(~F.col("is_clean")), self.ledgers, self.warehouse.quarantine_folder)
 
     def commit_trips(self) -> int:
         """Store the new clean trips, all or none, mark the ledgers as loaded and return the number stored."""

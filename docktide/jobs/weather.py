@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.config import WEATHER_YEAR
-from docktide.operators.dedupe import first_per_key
-from docktide.schemas import DELIVERY_ORDER
-from docktide.sources.weather import parse_readings
+from docktide.sources.weather import parse_readings, readings_of_year
 from docktide.storage.scratch import materialize
 from docktide.storage.warehouse import Warehouse
 
@@ -18,11 +16,9 @@ logger = logging.getLogger(__name__)
 def load_weather_year(warehouse: Warehouse, downloads: DataFrame, year: int = WEATHER_YEAR) -> None:
     """Replace all readings of ``year`` with those in the monthly ``downloads``. Other years are not touched.
 
-    A month whose download failed ends up empty. Lines without a readable time in the year are rejected, and
-    of two lines with the same time the first by file and position wins.
+    A month whose download failed ends up empty. Lines without a readable time in the year are rejected.
     """
     failures = downloads.where(F.col("http_status") != 200).select("source_file", "http_status")
     for source_file, http_status in failures.toLocalIterator():
         logger.warning("Skipped weather download %s: HTTP status %d", source_file, http_status)
-    in_year = materialize(parse_readings(downloads)).where(F.year("datetime_local") == year)
-    warehouse.replace_weather_year(first_per_key(in_year, ["datetime_local"], DELIVERY_ORDER), year)
+    warehouse.replace_weather_year(readings_of_year(materialize(parse_readings(downloads)), year), year)

@@ -70,9 +70,9 @@ def fit_trees(
     bands = QuantileDiscretizer(numBuckets=_BINS, inputCol="station_id", outputCol="station_band").fit(rows)
     inputs = ["station_band" if name == "station_id" else name for name in features]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    cells = materialize(
-        bands.transform(rows).groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    )
+    # Bands are ordered like the ids; their metadata would make the trees take them for categories.
+    banded = bands.transform(rows).withMetadata("station_band", {})
+    cells = materialize(banded.groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
     cell_count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
     tasks = min(math.ceil(cell_count / _CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
     estimator = estimator.copy().setParams(

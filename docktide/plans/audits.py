@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide import schemas
-from docktide.config import MIN_DURATION_SECONDS
+from docktide.config import MIN_DURATION_SECONDS, WEATHER_YEAR
 from docktide.functions.aggregates import totals
 from docktide.functions.clock import HOURS_PER_DAY, duration_hours, seconds_between
 from docktide.operators.dedupe import first_per_key
@@ -14,6 +14,8 @@ from docktide.plans.bikes import bike_histories, is_traceable
 from docktide.plans.gate import DURATION, apply_gate, new_trips
 from docktide.plans.station_dimension import unknown_stations
 from docktide.sources.ledgers import ledger_headers, parse_ledgers
+from docktide.sources.station_feed import FAILED, MALFORMED, USABLE, parse_documents
+from docktide.sources.weather import parse_readings, readings_of_year
 from docktide.storage.scratch import materialize
 
 
@@ -39,6 +41,40 @@ def trip_load_audit(lines: DataFrame, trips: DataFrame, stations: DataFrame) ->
     return stack(per_file.select("source_file", *measures), per_file.agg(*totals(*measures)))
 
 
+def weather_load_audit(downloads: DataFrame, year: int = WEATHER_YEAR) -> DataFrame:
+    """What reloading ``year`` would do with the lines of each download: load them, or reject them and why."""
+    time = F.col("datetime_local")
+    readings = materialize(parse_readings(downloads).select(*schemas.DELIVERY_ORDER, time))
+    tallies = stack(
+        downloads.select("source_file", "http_status"),
+        readings.select(
+            "source_file",
+            F.lit(1).alias("lines"),
+            time.isNull().cast("int").alias("unreadable"),
+            (F.year(time) != year).cast("int").alias("other_year"),
+        ),
+        readings_of_year(readings, year).select("source_file", F.lit(1).alias("loaded")),
+    )
+    return (
+        tallies.groupBy("source_file")
+        .agg(F.max("http_status").alias("http_status"), *totals("lines", "loaded", "unreadable", "other_year"))
+        .withColumn("repeated", F.col("lines") - F.col("loaded") - F.col("unreadable") - F.col("other_year"))
+    )
+
+
+def station_feed_health(fetches: DataFrame) -> DataFrame:
+    """Per district, how its fetches turned out, and whether its stations rest on an outdated document."""
+    status = F.col("status")
+    districts = parse_documents(fetches).groupBy("district_id")
+    health = districts.agg(
+        F.count("*").alias("fetches"),
+        *[F.count_if(status == outcome).alias(outcome) for outcome in (USABLE, FAILED, MALFORMED)],
+        F.max("fetched_at").alias("last_fetch"),
+        F.max(F.when(status == USABLE, F.col("fetched_at"))).alias("last_usable_fetch"),
+    )
+    return health.withColumn("is_stale", ~F.col("last_fetch").eqNullSafe(F.col("last_usable_fetch")))
+
+
 def conflicting_trip_ids(delivery: DataFrame, trips: DataFrame) -> DataFrame:
     """Delivered ids that come in several versions, whose corrections a first-write-wins load discards."""
     values = [name for name in schemas.TRIPS.names if name != "trip_id"]

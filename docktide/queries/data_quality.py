@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators.joins import stack
 from docktide.plans import audits, flows, gate, quality, sketches, weather
+from docktide.queries.inputs import station_fetches, weather_downloads
 from docktide.schemas import PRIMARY_KEYS
 from docktide.sources.tables import Tables
 
@@ -66,6 +67,16 @@ def false_truck_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.false_truck_moves(Tables(spark, data_dir).staged_trips())
 
 
+def station_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's usable, failed and malformed fetches, and whether its latest one had to be skipped."""
+    return audits.station_feed_health(station_fetches(spark, data_dir))
+
+
+def weather_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of each weather download as loaded, unreadable, of another year or repeated."""
+    return audits.weather_load_audit(weather_downloads(spark, data_dir))
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages in the hourly weather, with the rides and the loss that weather reports miss through them."""
     tables = Tables(spark, data_dir)

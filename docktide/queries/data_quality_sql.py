@@ -1,6 +1,7 @@
 """DuckDB statements of the exact results of :mod:`docktide.queries.data_quality`."""
 
 from docktide.queries.common_sql import DELTA, LOSS, TRIP_COLUMNS, gated
+from docktide.queries.loading_sql import DOWNLOADED_WEATHER, FEED_ENTRIES
 
 CHECK_DATA_CONTRACTS = """
 WITH checks (contract, invalid_count) AS (
@@ -94,6 +95,21 @@ SELECT trip_id, bike_id, lag(end_station_id) OVER bike AS from_station_id, start
 FROM numbered WHERE is_clean WINDOW bike AS (PARTITION BY bike_id ORDER BY ride_no)
 QUALIFY from_station_id <> to_station_id"""
 
+STATION_FEED_HEALTH = f"""
+WITH {FEED_ENTRIES}
+SELECT f.district_id, count(*) AS fetches, count(d.feed_id) AS usable, count(*) FILTER (http_status <> 200) AS failed,
+    fetches - usable - failed AS malformed, max(f.fetched_at) AS last_fetch, max(d.fetched_at) AS last_usable_fetch,
+    last_fetch IS DISTINCT FROM last_usable_fetch AS is_stale
+FROM station_feed f LEFT JOIN documents d ON d.feed_id = f.feed_id GROUP BY 1"""
+
+WEATHER_LOAD_AUDIT = f"""
+WITH {DOWNLOADED_WEATHER}
+SELECT source_file, http_status, count(line_no) AS lines,
+    count(*) FILTER (year(datetime_local) = 2025 AND is_first) AS loaded,
+    count(line_no) - count(datetime_local) AS unreadable, count(*) FILTER (year(datetime_local) <> 2025) AS other_year,
+    count(*) FILTER (year(datetime_local) = 2025 AND NOT is_first) AS repeated
+FROM weather_files LEFT JOIN timed_lines USING (source_file) GROUP BY 1, 2"""
+
 WEATHER_GAPS = f"""
 WITH {DELTA},
 gaps AS (

@@ -11,7 +11,8 @@ from docktide.modeling import clusters, outlook, scenarios, validation
 from docktide.modeling.features import LABEL, feature_matrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, load_model, predict
 from docktide.plans.flows import station_hours
-from docktide.queries.inputs import flow_features, saved_model, station_baselines, working_copy
+from docktide.queries.inputs import flow_features, saved_model, working_copy
+from docktide.queries.reports import station_baseline
 from docktide.sources.tables import Tables
 from docktide.storage.scratch import new_folder
 
@@ -29,7 +30,7 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of a three-day heatwave for every station and hour."""
-    return scenarios.scenario_grid(station_baselines(spark, data_dir))
+    return scenarios.scenario_grid(station_baseline(spark, data_dir))
 
 
 def train_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def deploy_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_weather_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's risk in a heatwave, a rainy spell and a cold spell, according to one model."""
     model = fit_flow_model(flow_features(spark, data_dir).rows, ModelSettings.from_session(spark))
-    return scenarios.compare_scenarios(model, station_baselines(spark, data_dir))
+    return scenarios.compare_scenarios(model, station_baseline(spark, data_dir))
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

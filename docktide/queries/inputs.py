@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.modeling.features import FeatureMatrix, feature_matrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, save_model
-from docktide.plans.flows import hourly_inventory_delta, station_baseline
 from docktide.sources.ledgers import read_ledger_lines
 from docktide.sources.station_feed import read_station_fetches
 from docktide.sources.tables import Tables
+from docktide.sources.weather import read_weather_downloads
 from docktide.storage.scratch import new_folder
 from docktide.storage.warehouse import Warehouse
 
@@ -22,17 +22,17 @@ def station_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_station_fetches(spark, Tables(spark, data_dir).location("station_feed"))
 
 
+def weather_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's monthly weather downloads."""
+    return read_weather_downloads(spark, Tables(spark, data_dir).location("weather_files"))
+
+
 def flow_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     """The feature matrix of the folder's trips, ready for training."""
     tables = Tables(spark, data_dir)
     return feature_matrix(tables.trips(), tables.weather(), tables.holidays()).stored()
 
 
-def station_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's mean departures per hour with traffic in the folder's trips."""
-    return station_baseline(hourly_inventory_delta(Tables(spark, data_dir).trips()))
-
-
 def saved_model(matrix: DataFrame) -> str:
     """Fit the flow model on all rows, save it to scratch space and return its folder."""
     folder = new_folder(matrix.sparkSession)

@@ -12,10 +12,9 @@ from docktide.operators.joins import restrict
 from docktide.operators.sequences import with_position
 from docktide.plans import audits
 from docktide.plans.gate import has_keys
-from docktide.queries.inputs import ledger_lines, station_fetches, working_copy
+from docktide.queries.inputs import ledger_lines, station_fetches, weather_downloads, working_copy
 from docktide.sources import ledgers
 from docktide.sources.tables import Tables
-from docktide.sources.weather import read_weather_downloads
 from docktide.storage.quarantine import read_quarantine
 from docktide.storage.scratch import new_folder
 from docktide.storage.warehouse import Warehouse
@@ -31,9 +30,8 @@ def ingest_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a missing station table from the CSV snapshot, and return the table."""
     warehouse = working_copy(spark, data_dir)
-    snapshot = warehouse.location("station_snapshot")
-    station_jobs.ingest_station_feed(station_fetches(spark, data_dir), snapshot)
-    station_jobs.seed_stations(warehouse, snapshot)
+    station_jobs.ingest_station_feed(station_fetches(spark, data_dir), warehouse.snapshot_folder)
+    station_jobs.seed_stations(warehouse, warehouse.snapshot_folder)
     return warehouse.stations()
 
 
@@ -60,8 +58,7 @@ def recover_ghost_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one year of the weather table with the monthly downloads, and return the whole table."""
     warehouse = working_copy(spark, data_dir, "dim_weather")
-    downloads = read_weather_downloads(spark, Tables(spark, data_dir).location("weather_files"))
-    weather_jobs.load_weather_year(warehouse, downloads)
+    weather_jobs.load_weather_year(warehouse, weather_downloads(spark, data_dir))
     return warehouse.weather()
 
 
@@ -79,7 +76,7 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger records with an implausible duration to the quarantine, and return the quarantine."""
     warehouse = working_copy(spark, data_dir)
     trip_jobs.LedgerLoad(warehouse, ledger_lines(spark, data_dir)).store_quarantine()
-    return read_quarantine(spark, warehouse.location("quarantine"))
+    return read_quarantine(spark, warehouse.quarantine_folder)
 
 
 def trip_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,15 +82,19 @@ downloads AS (
 download_lines AS MATERIALIZED (
     SELECT source_file, line_no, bound, {_cells("line")} AS cells,
         cells[list_position([label LIKE '%date/time%' FOR label IN bound], true)] AS written
-    FROM (SELECT source_file, bound, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM downloads)),
+    FROM (SELECT source_file, bound, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM downloads)
+    WHERE line_no > 1 AND line <> ''),
+timed_lines AS (
+    SELECT *, if(written LIKE '%/%', NULL, {_time("written")}) AS datetime_local,
+        row_number() OVER (PARTITION BY datetime_local ORDER BY source_file, line_no) = 1 AS is_first
+    FROM download_lines),
 downloaded_weather AS (
-    SELECT if(written LIKE '%/%', NULL, {_time("written")}) AS datetime_local,
+    SELECT datetime_local,
         TRY_CAST({_text("temp_(°c)")} AS DECIMAL(5, 2)) AS temperature_celsius,
         ifnull(TRY_CAST({_text("precip._amount_(mm)")} AS DECIMAL(5, 2)), 0)::DECIMAL(5, 2) AS precipitation_mm,
         TRY_CAST({_text("wind_spd_(km/h)")} AS INT) AS wind_speed_kmh,
         TRY_CAST({_text("stn_press_(kpa)")} AS DECIMAL(6, 2)) AS station_pressure_kpa
-    FROM download_lines WHERE year(datetime_local) = 2025
-    QUALIFY row_number() OVER (PARTITION BY datetime_local ORDER BY source_file, line_no) = 1)"""
+    FROM timed_lines WHERE year(datetime_local) = 2025 AND is_first)"""
 
 INGEST_STATION_FEED = f"WITH {FEED_ENTRIES} SELECT station_id, name, lat, lon, capacity FROM entries WHERE is_latest"
 

@@ -11,6 +11,11 @@ def hourly_inventory_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.hourly_inventory_delta(Tables(spark, data_dir).trips())
 
 
+def station_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean departures per hour with traffic, which scenarios use as its momentum."""
+    return flows.station_baseline(hourly_inventory_delta(spark, data_dir))
+
+
 def network_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations, rides, truck moves and estimated revenue loss in one row."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,10 @@ from docktide.queries.common_sql import DELTA, LINKED_TRIPS, LOCATED, LOSS, METR
 HOURLY_INVENTORY_DELTA = f"""
 WITH {DELTA} SELECT station_id, demand_hour, inbound_volume, outbound_volume, net AS net_inventory_change FROM delta"""
 
+STATION_BASELINE = f"""
+WITH {DELTA}
+SELECT station_id, avg(outbound_volume) AS historical_avg FROM delta WHERE station_id IS NOT NULL GROUP BY ALL"""
+
 NETWORK_SCORECARD = f"""
 WITH {DELTA}, {LINKED_TRIPS}
 SELECT (SELECT count(*) FROM dim_stations) AS total_network_stations, count(*) AS total_monthly_ridership,

@@ -13,6 +13,7 @@ from docktide.modeling.scenarios import HEATWAVE
 from docktide.operators.joins import restrict
 from docktide.operators.sequences import with_position
 from docktide.queries import inputs
+from docktide.queries.reports import station_baseline
 from docktide.sources.tables import Tables
 from docktide.storage.scratch import new_folder
 from docktide.streaming import deliveries, traffic
@@ -89,5 +90,6 @@ def stream_rescore_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     model_folder = inputs.saved_model(inputs.flow_features(spark, data_dir).rows)
     conditions = Conditions(tables.weather(), tables.holidays(), fallback=HEATWAVE)
     requests = Replay(tables.forecasts())
-    baseline = inputs.station_baselines(spark, data_dir)
-    return run_replay(rescore_forecasts(requests.stream, model_folder, baseline, conditions, new_folder(spark)), requests)
+    baseline = station_baseline(spark, data_dir)
+    job = rescore_forecasts(requests.stream, model_folder, baseline, conditions, new_folder(spark))
+    return run_replay(job, requests)

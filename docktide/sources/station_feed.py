@@ -8,7 +8,7 @@ from docktide.functions.parsing import rounded_number, whole_number
 from docktide.sources.landed_files import read_documents
 from docktide.sources.tables import is_table
 
-USABLE = "usable"
+USABLE, FAILED, MALFORMED = "usable", "failed", "malformed"
 
 # Entries are parsed one by one, and their numbers as text, so that a bad value spoils nothing but itself.
 _ENVELOPE_SCHEMA = "document struct<data: struct<stations: array<string>>>, complete boolean"
@@ -36,9 +36,9 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
     parsed = fetches.select("*", F.inline_outer(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))))
     entries = F.col("document.data.stations")
     status = (
-        F.when(F.col("http_status") != 200, "failed")
+        F.when(F.col("http_status") != 200, FAILED)
         .when(F.col("complete") & entries.isNotNull(), USABLE)
-        .otherwise("malformed")
+        .otherwise(MALFORMED)
     )
     return parsed.select(
         "feed_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docktide import schemas
 from docktide.functions import parsing
+from docktide.operators.dedupe import first_per_key
 from docktide.sources.landed_files import read_documents
 from docktide.sources.tables import is_table
 
@@ -53,3 +54,8 @@ def parse_readings(downloads: DataFrame) -> DataFrame:
     measures = {name: parsing.rounded_number(F.col(name), schemas.WEATHER[name].dataType) for name in MEASURE_HEADERS}
     readings = texts.withColumns({"datetime_local": parsing.iso_time(F.col("datetime_local")), **measures})
     return readings.fillna({"precipitation_mm": 0})
+
+
+def readings_of_year(readings: DataFrame, year: int) -> DataFrame:
+    """The readings with a time in ``year``. Of several with the same time, the first by file and line wins."""
+    return first_per_key(readings.where(F.year("datetime_local") == year), ["datetime_local"], schemas.DELIVERY_ORDER)

@@ -36,6 +36,9 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = database
+        self.snapshot_folder = self.location("station_snapshot")
+        self.quarantine_folder = self.location("quarantine")
+        self.model_folder = self.location("flow_model")
         stored_trips = schemas.extended(schemas.STAGED_TRIPS, start_month=DateType())
         self.trip_batches = AppendTable(spark, self.location("fact_trips"), stored_trips, ["start_month"])
         self.loaded_ledgers = AppendTable(spark, self.location("loaded_ledgers"), schemas.LOADED_LEDGERS)
