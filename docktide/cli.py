@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide import config
-from docktide.jobs import feeds, flows, forecast, relational, stations, trips, weather
+from docktide.jobs import build, feeds, flows, forecast, relational, stations, trips, weather
 from docktide.jobs.refresh import RawInputs, refresh
 from docktide.modeling import scenarios
 from docktide.modeling.features import feature_matrix
@@ -19,17 +19,18 @@ from docktide.plans import quality
 from docktide.queries import data_quality, forecasting, loading, operations, publishing, reports, streams
 from docktide.sources.ledgers import read_ledger_lines
 from docktide.sources.station_feed import read_station_fetches
-from docktide.sources.tables import read_holidays
+from docktide.sources.tables import Tables, read_holidays
 from docktide.sources.weather import read_weather_downloads
 from docktide.storage.relational import Database
 from docktide.storage.warehouse import Warehouse
 from docktide.streaming.deliveries import watch_ledger_folder
 
 _OPTIONS = {
+    "data": {"required": True, "help": "folder with one <table>.parquet per table"},
     "station-feed": {"required": True, "help": "folder of JSON station lists, or a .parquet table of fetches"},
     "weather": {"required": True, "help": "folder of monthly weather CSV files, or a .parquet table of downloads"},
     "ledgers": {"required": True, "help": "folder tree of trip CSV files, or a .parquet table of their lines"},
-    "holidays": {"required": True, "help": "holiday calendar, as CSV or a .parquet table"},
+    "holidays": {"help": "holiday calendar as CSV or a .parquet table; by default the statutory days of 2025"},
     "feeds": {"required": True, "help": "folder for the dashboard's CSV feeds"},
     "jdbc-url": {"required": True, "help": "address of the relational database"},
     "year": {"type": int, "default": config.WEATHER_YEAR, "help": "weather year to replace"},
@@ -61,6 +62,11 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return _any_failed(refresh(inputs, warehouse, args.feeds, args.year, args.start, args.days, settings))
 
 
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fill an empty warehouse from existing Parquet tables."""
+    build.build_warehouse(warehouse, Tables(warehouse.spark, args.data))
+
+
 def _load_stations(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the station snapshot, fill or update the station table, and rebuild its history."""
     fetches = read_station_fetches(warehouse.spark, args.station_feed)
@@ -135,6 +141,7 @@ def _mirror(warehouse: Warehouse, args: argparse.Namespace) -> None:
 # Each job returns a true value to signal failure.
 _COMMANDS = {
     "refresh": (_refresh, ["station-feed", "weather", "ledgers", "holidays", "feeds", "year", "start", "days"]),
+    "build": (_build, ["data"]),
     "load-stations": (_load_stations, ["station-feed"]),
     "load-weather": (_load_weather, ["weather", "year"]),
     "load-trips": (_load_trips, ["ledgers"]),
@@ -161,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
+    query.add_argument("--data", **_OPTIONS["data"])
     query.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
     return parser
 

@@ -1,5 +1,6 @@
 """Business constants, and the tuning knobs that a Spark session may override."""
 
+from datetime import date
 from decimal import Decimal
 from typing import TypeVar
 
@@ -25,6 +26,19 @@ LIGHT_RAIN_MAX_MM = Decimal("2.5")
 # The calendar year that a weather reload replaces unless told otherwise.
 WEATHER_YEAR = 2025
 
+# The statutory holidays of 2025, used where no calendar is supplied.
+DEFAULT_HOLIDAYS = {
+    date(2025, 1, 1): "New Year's Day",
+    date(2025, 2, 17): "Family Day",
+    date(2025, 4, 18): "Good Friday",
+    date(2025, 5, 19): "Victoria Day",
+    date(2025, 7, 1): "Canada Day",
+    date(2025, 9, 1): "Labour Day",
+    date(2025, 10, 13): "Thanksgiving",
+    date(2025, 12, 25): "Christmas Day",
+    date(2025, 12, 26): "Boxing Day",
+}
+
 T = TypeVar("T", int, float, str)
 
 

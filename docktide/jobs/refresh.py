@@ -26,7 +26,7 @@ class RawInputs:
     station_feed: str
     weather: str
     ledgers: str
-    holidays: str
+    holidays: str | None = None
 
 
 def refresh(

@@ -15,7 +15,7 @@ from docktide.config import FENCE_MULTIPLIER, MIN_DURATION_SECONDS
 from docktide.jobs.stations import recover_ghost_stations
 from docktide.operators.joins import restrict
 from docktide.plans.gate import apply_gate, new_trips
-from docktide.sources.ledgers import ledger_headers, parse_ledgers, parse_times
+from docktide.sources.ledgers import ledger_fingerprints, parse_ledgers, parse_times
 from docktide.storage.quarantine import write_quarantine
 from docktide.storage.scratch import materialize, scratch_scope
 from docktide.storage.warehouse import Warehouse
@@ -44,8 +44,8 @@ class LedgerLoad:
         multiplier: float = FENCE_MULTIPLIER,
     ):
         self.warehouse = warehouse
-        self.ledgers = materialize(ledger_headers(lines))
-        self.records = apply_gate(materialize(parse_ledgers(lines, self.ledgers)), floor, multiplier)
+        self.ledgers = ledger_fingerprints(lines)
+        self.records = apply_gate(materialize(parse_ledgers(lines)), floor, multiplier)
 
     def store_placeholders(self) -> int:
         """Add the unknown stations, those of rejected records too, and return their number."""
@@ -97,5 +97,5 @@ def resume_trip_load(warehouse: Warehouse, lines: DataFrame) -> LoadTotals:
     """Load only the ledgers that no earlier load has committed with the same name and content."""
     with scratch_scope(warehouse.spark):
         loaded = warehouse.loaded_ledgers.read()
-        pending = ledger_headers(lines).join(loaded, ["source_file", "fingerprint"], "left_anti")
+        pending = ledger_fingerprints(lines).join(loaded, ["source_file", "fingerprint"], "left_anti")
         return load_trips(warehouse, restrict(lines, materialize(pending.select("source_file"))))

@@ -1,6 +1,7 @@
 """Groups of stations with a similar weekday rhythm."""
 
 from functools import partial
+from itertools import cycle
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -33,7 +34,7 @@ def weekday_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def cluster_station_profiles(trips: DataFrame, clusters: int = 3, restarts: int = 4, seed: int = 42) -> DataFrame:
+def cluster_station_profiles(trips: DataFrame, clusters: int = 3, restarts: int = 8, seed: int = 42) -> DataFrame:
     """K-means on the weekday profiles, keeping the best of several starts.
 
     Clusters are numbered from 0 by their mean morning balance, so 0 holds the stations that drain as people
@@ -60,12 +61,22 @@ def cluster_station_profiles(trips: DataFrame, clusters: int = 3, restarts: int
 
 
 def _assign(profiles: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
-    """``profiles`` with an arbitrary ``cluster`` label."""
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    """``profiles`` with an arbitrary ``cluster`` label.
+
+    Equal profiles become one weighted point, so that no start can draw the same centre twice.
+    """
+    distinct = materialize(profiles.groupBy("profile").count())
+    clusters = min(clusters, distinct.count())
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=clusters, maxIter=100, tol=1e-6, seed=seed + start, predictionCol="cluster") for start in range(restarts)]
+    features = {"features": array_to_vector("profile")}
+    points = distinct.withColumns(features)
+    shared = {"k": clusters, "maxIter": 100, "tol": 1e-6, "weightCol": "count", "predictionCol": "cluster"}
+    # k-means|| favours far-out stations with a handful of rides, so every other start is a plain random one.
+    starts = [
+        KMeans(**shared, initMode=mode, seed=seed + start)
+        for start, mode in zip(range(restarts), cycle(["k-means||", "random"]))
+    ]
     models = concurrently(profiles.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-    return best.transform(points)
+    return best.transform(profiles.withColumns(features))

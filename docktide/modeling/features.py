@@ -40,7 +40,8 @@ class Conditions:
     def describe(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the calendar and weather features for the column ``time``. Accepts a stream."""
         readings = self.weather.select(F.col("datetime_local").alias(time), *WEATHER_FEATURES)
-        filled = {name: F.coalesce(F.col(name).cast("double"), value) for name, value in self.fallback.columns().items()}
+        fallback = self.fallback.columns()
+        filled = {name: F.coalesce(F.col(name).cast("double"), fallback[name]) for name in WEATHER_FEATURES}
         described = lookup(rows, readings, time).withColumns({**filled, **week_position(F.col(time))})
         return with_holiday_flag(described, self.holidays, F.col(time))
 

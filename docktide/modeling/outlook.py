@@ -120,12 +120,8 @@ def project_stock(flows: DataFrame, docked: DataFrame, stations: DataFrame) -> D
         .withColumn("opening_stock", F.least(F.zeroifnull("docked"), "capacity"))
     )
     levels = F.aggregate("hours", F.array(F.col("opening_stock").cast("double")), advance)
-    hourly = horizons.select(
-        "station_id",
-        "capacity",
-        "opening_stock",
-        F.inline(F.arrays_zip(F.col("hours.forecast_datetime"), F.slice(levels, 2, F.size("hours")))).alias("time", "level"),
-    )
+    course = F.arrays_zip(F.col("hours.forecast_datetime"), F.slice(levels, 2, F.size("hours")))
+    hourly = horizons.select("station_id", "capacity", "opening_stock", F.inline(course).alias("time", "level"))
     time, level = F.col("time"), F.col("level")
     empty, full = level < 0.5, level > capacity - 0.5
     return hourly.groupBy("station_id", "capacity", "opening_stock").agg(

@@ -5,7 +5,6 @@ from dataclasses import replace
 from functools import partial
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +93,8 @@ def cross_validate(
 
 def backtest(matrix: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The later three quarters of all station-hours, each predicted from earlier hours only."""
-    return fold_predictions(matrix, settings, TIME_ORDER).select(*STATION_ORDER, "fold", LABEL, "baseline", "prediction")
+    scored = fold_predictions(matrix, settings, TIME_ORDER)
+    return scored.select(*STATION_ORDER, "fold", LABEL, "baseline", "prediction")
 
 
 def tune(
@@ -143,11 +143,14 @@ def feature_group_ablation(matrix: DataFrame, settings: ModelSettings = ModelSet
 def deficit_probability(matrix: DataFrame, trees: int = 20, depth: int = 10, seed: int = 42) -> DataFrame:
     """For the latest quarter of station-hours, the chance of losing bikes as learnt from the earlier ones.
 
-    A regression forest on a 0/1 label averages observed frequencies, so its output is a probability already.
+    A regression forest on a 0/1 label averages observed frequencies, so it needs no calibration.
     """
     labelled = matrix.withColumn("had_deficit", (F.col(LABEL) < 0).cast("int"))
     train, test = _latest_quarter(labelled, "had_deficit")
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.7", bootstrap=False, seed=seed)
-    return predict(fit_trees(forest, train, FEATURES, "had_deficit"), test, "probability").select(
-        *STATION_ORDER, "had_deficit", F.col("baseline").alias("base_rate"), "probability"
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.7", bootstrap=False, seed=seed
+    )
+    probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    return predict(fit_trees(forest, train, FEATURES, "had_deficit"), test).select(
+        *STATION_ORDER, "had_deficit", F.col("baseline").alias("base_rate"), probability.alias("probability")
     )

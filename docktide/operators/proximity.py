@@ -15,9 +15,9 @@ from docktide.storage.scratch import materialize
 _FEW_POINTS = 16
 
 
-def cube(point: Column, side_m: float) -> Column:
-    """The grid cube that holds a point."""
-    return F.array(*[F.floor(point[axis] / side_m) for axis in geo.AXES])
+def cube(point: Column, side_m: float, shift: float = 0.0) -> Column:
+    """The cube that holds a point, in a grid that is moved along every axis by ``shift`` of a side."""
+    return F.array(*[F.floor(point[axis] / side_m + shift) for axis in geo.AXES])
 
 
 def nearby_pairs(left: DataFrame, right: DataFrame, reach_m: float, within: Sequence[str] = ()) -> DataFrame:

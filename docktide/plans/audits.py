@@ -13,7 +13,7 @@ from docktide.operators.sequences import last_before, max_before, previous_row,
 from docktide.plans.bikes import bike_histories, is_traceable
 from docktide.plans.gate import DURATION, apply_gate, new_trips
 from docktide.plans.station_dimension import unknown_stations
-from docktide.sources.ledgers import ledger_headers, parse_ledgers
+from docktide.sources.ledgers import parse_ledgers
 from docktide.sources.station_feed import FAILED, MALFORMED, USABLE, parse_documents
 from docktide.sources.weather import parse_readings, readings_of_year
 from docktide.storage.scratch import materialize
@@ -21,13 +21,14 @@ from docktide.storage.scratch import materialize
 
 def trip_load_audit(lines: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
     """What loading the ledgers would do with every record, per file and in total. Nothing is loaded."""
-    headers = materialize(ledger_headers(lines))
     needed = [*schemas.DELIVERY_ORDER, "trip_id", DURATION, "start_station_id", "end_station_id"]
-    gated = apply_gate(materialize(parse_ledgers(lines, headers).select(*needed)))
+    records = materialize(parse_ledgers(lines).select(*needed))
+    gated = apply_gate(records)
     clean = gated.where("is_clean").select(*schemas.DELIVERY_ORDER, "trip_id")
     is_clean = F.col("is_clean").cast("int")
     tallies = stack(
-        headers.select("source_file", "records"),
+        lines.select("source_file"),
+        records.select("source_file", F.lit(1).alias("records")),
         gated.select("source_file", (1 - is_clean).alias("quarantined"), is_clean.alias("clean")),
         new_trips(clean, trips).select("source_file", F.lit(1).alias("inserted")),
         unknown_stations(gated, stations).select("source_file", F.lit(1).alias("recovered_stations")),

@@ -43,7 +43,8 @@ def pair_drains_with_overflows(
     )
     drains = members.where("is_left").select("forecast_datetime", F.col("id").alias("left_id"), "bikes")
     overflows = members.select("forecast_datetime", F.col("id").alias("right_id"), F.col("bikes").alias("spare"))
-    pairs = nearest_first_pairs(members, "forecast_datetime", reach_m).join(overflows, ["forecast_datetime", "right_id"])
+    pairs = nearest_first_pairs(members, "forecast_datetime", reach_m)
+    pairs = pairs.join(overflows, ["forecast_datetime", "right_id"])
     return drains.join(pairs, ["forecast_datetime", "left_id"], "left").select(
         "forecast_datetime",
         F.col("left_id").alias("drain_station_id"),
@@ -54,7 +55,11 @@ def pair_drains_with_overflows(
 
 
 def shift_imbalances(
-    forecasts: DataFrame, stations: DataFrame, shift_hours: int = 8, first_shift_hour: int = 6, limit: int = CRITICAL_NET
+    forecasts: DataFrame,
+    stations: DataFrame,
+    shift_hours: int = 8,
+    first_shift_hour: int = 6,
+    limit: int = CRITICAL_NET,
 ) -> DataFrame:
     """Per shift and located station, the whole bikes to take away (positive ``surplus``) or to bring.
 
@@ -69,7 +74,7 @@ def shift_imbalances(
         .agg(F.sum(PREDICTED).alias("net"))
         .join(located_stations(stations), "station_id")
         .join(usable_capacities(stations), "station_id", "left")
-        .select("shift_start", "station_id", "point", F.when(F.col("net") < 0, -bikes).otherwise(bikes).alias("surplus"))
+        .select("shift_start", "station_id", "point", (F.signum("net").cast("bigint") * bikes).alias("surplus"))
         .where(F.col("surplus") != 0)
     )
 
@@ -77,19 +82,20 @@ def shift_imbalances(
 def plan_truck_routes(
     imbalances: DataFrame,
     truck: Truck = Truck(),
-    area_sides_m: Sequence[int] = (8000, 50_000),
+    area_sides_m: Sequence[int] = (8000, 30_000, 60_000),
     territory_stations: int = 250,
 ) -> DataFrame:
     """Tours that even out :func:`shift_imbalances` before each shift, one row per stop.
 
     The map is cut into areas that are planned in parallel, and a crowded area is shared among crews of about
     ``territory_stations`` stations each. What an area cannot settle within itself is planned again in wider
-    ones. Bikes still unsettled after that are listed without a tour, as ``still over`` or ``still short``.
+    ones with other borders. What is left after that is listed without a tour, as ``still over`` or ``still short``.
     """
-    plans = []
-    for side_m in area_sides_m:
-        plan = materialize(_plan_territories(materialize(imbalances), truck, side_m, territory_stations))
-        plans.append(plan.where(F.col("stop_no") > 0).withColumn("tour", F.struct(F.lit(side_m), *_TERRITORY, "tour_no")))
+    plans, imbalances = [], materialize(imbalances)
+    for attempt, side_m in enumerate(area_sides_m):
+        area = F.xxhash64(F.lit(attempt), cube(F.col("point"), side_m, shift=attempt / len(area_sides_m)))
+        plan = materialize(_plan_territories(imbalances.withColumn("area", area), truck, territory_stations))
+        plans.append(plan.where(F.col("stop_no") > 0).withColumn("tour", F.struct("area", "crew", "tour_no")))
         imbalances = plan.where(F.col("stop_no") == 0).select(*imbalances.columns)
 
     stops = stack(*plans)
@@ -114,16 +120,16 @@ def plan_truck_routes(
     return stack(visits, unsettled)
 
 
-def _plan_territories(imbalances: DataFrame, truck: Truck, side_m: int, territory_stations: int) -> DataFrame:
+def _plan_territories(placed: DataFrame, truck: Truck, territory_stations: int) -> DataFrame:
     """The stops of each territory's tours, and with ``stop_no`` 0 the surplus that they leave behind."""
-    placed = imbalances.withColumn("area", F.xxhash64(cube(F.col("point"), side_m)))
     crews = placed.groupBy("shift_start", "area").agg(F.ceil(F.count("*") / territory_stations).alias("crews"))
     territories = lookup(placed, crews, ["shift_start", "area"]).withColumn(
         "crew", F.pmod(F.xxhash64("station_id", "area"), "crews")
     )
     # Few bytes mean much work here, so the partitions must not be coalesced by size.
-    partitions = int(imbalances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus").repartition(partitions, *_TERRITORY)
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus")
+    territories = territories.repartition(partitions, *_TERRITORY)
     axes = list(geo.AXES)
 
     def plan(territory: pd.DataFrame) -> pd.DataFrame:
@@ -131,10 +137,11 @@ def _plan_territories(imbalances: DataFrame, truck: Truck, side_m: int, territor
         points = territory[axes].to_numpy()
         metres = np.linalg.norm(points[:, None] - points[None, :], axis=2)
         planned, unsettled = plan_tours(territory["surplus"].to_numpy(), metres, truck)
-        rows = [(*stop, tour_no, stop_no) for tour_no, tour in enumerate(planned) for stop_no, stop in enumerate(tour, 1)]
+        rows = [(*stop, number, place) for number, tour in enumerate(planned) for place, stop in enumerate(tour, 1)]
         rows += [(station, unsettled[station], 0, 0) for station in np.flatnonzero(unsettled)]
         station, surplus, tour_no, stop_no = np.array(rows, dtype=np.int64).reshape(-1, 4).T
         return territory.iloc[station].assign(surplus=surplus, tour_no=tour_no, stop_no=stop_no)
 
-    planned = territories.groupBy(*_TERRITORY).applyInPandas(plan, f"{territories.schema.toDDL()}, tour_no int, stop_no int")
+    schema = f"{territories.schema.toDDL()}, tour_no int, stop_no int"
+    planned = territories.groupBy(*_TERRITORY).applyInPandas(plan, schema)
     return planned.withColumn("point", F.struct(*axes)).drop(*axes)

@@ -13,7 +13,10 @@ from docktide.schemas import STATION_ATTRIBUTES
 def map_labels(stations: DataFrame) -> DataFrame:
     """Name and position under the column names that the dashboard's maps use."""
     return stations.select(
-        "station_id", F.col("name").alias("station_name"), F.col("lat").alias("latitude"), F.col("lon").alias("longitude")
+        "station_id",
+        F.col("name").alias("station_name"),
+        F.col("lat").alias("latitude"),
+        F.col("lon").alias("longitude"),
     )
 
 

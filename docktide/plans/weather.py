@@ -44,11 +44,12 @@ def weather_sensitivity(trips: DataFrame, weather: DataFrame, band_degrees: int
     hour = F.col("demand_hour")
     first_start, last_start = time_span(trips, "start_time")
     observed = _hourly_readings(weather).where((hour > shifted(first_start, hours=-1)) & (hour <= last_start))
+    condition = weather_condition(F.col("precipitation_mm"))
     band = (F.floor(F.col("temperature_celsius") / band_degrees) * band_degrees).cast("int")
     departures, deficit_bikes = total("departures"), total("deficit_bikes")
     return (
         observed.join(network_hours(station_hours(trips)), "demand_hour", "left")
-        .groupBy(weather_condition(F.col("precipitation_mm")).alias("weather_condition"), band.alias("temperature_band"))
+        .groupBy(condition.alias("weather_condition"), band.alias("temperature_band"))
         .agg(
             F.count("*").alias("observed_hours"),
             departures.alias("departures"),

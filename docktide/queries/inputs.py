@@ -1,7 +1,12 @@
 """What the queries take from a data folder."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from docktide.jobs.build import build_warehouse
 from docktide.modeling.features import FeatureMatrix, feature_matrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, save_model
 from docktide.sources.ledgers import read_ledger_lines
@@ -40,17 +45,18 @@ def saved_model(matrix: DataFrame) -> str:
     return folder
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str, database: str | None = None) -> Warehouse:
-    """A scratch warehouse with a copy of the named tables. With a ``database``, it is also ready for SQL."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, new_folder(spark), database)
-    if database:
-        warehouse.set_up()
-    copiers = {
-        "dim_stations": lambda: warehouse.append_stations(tables.stations()),
-        "dim_weather": lambda: warehouse.append_weather(tables.weather()),
-        "fact_trips": lambda: warehouse.append_trips(tables.trips(), for_lookups=database is not None),
-        "fact_forecasts": lambda: warehouse.replace_forecasts(tables.forecasts()),
-    }
-    for name in names:
-        copiers[name]()
+def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A scratch warehouse with a copy of the named tables."""
+    warehouse = Warehouse(spark, new_folder(spark))
+    build_warehouse(warehouse, Tables(spark, data_dir), names, for_lookups=False)
     return warehouse
+
+
+@contextmanager
+def catalogued_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """An empty scratch warehouse with a database of its own, which leaves the catalog when the block ends."""
+    database = f"docktide_{uuid.uuid4().hex}"
+    try:
+        yield Warehouse(spark, new_folder(spark), database)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

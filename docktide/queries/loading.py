@@ -105,7 +105,8 @@ def resume_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     half = names.count() // 2
 
     trip_jobs.load_trips(warehouse, restrict(lines, names.where(F.col("position") < half).drop("position")))
-    broken_off = trip_jobs.LedgerLoad(warehouse, restrict(lines, names.where(F.col("position") == half).drop("position")))
+    next_ledger = restrict(lines, names.where(F.col("position") == half).drop("position"))
+    broken_off = trip_jobs.LedgerLoad(warehouse, next_ledger)
     broken_off.store_placeholders()
     broken_off.store_quarantine()
     after_first_run = warehouse.trip_batches.last_batch_id()

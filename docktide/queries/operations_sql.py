@@ -22,7 +22,8 @@ compared AS (
     LEFT JOIN station_hours h ON h.station_id = f.station_id AND demand_hour = date_trunc('hour', forecast_datetime)
     WHERE predicted IS NOT NULL)
 SELECT station_id, count(*) AS scored_hours, avg(abs(predicted - actual)) AS mae, avg(predicted - actual) AS bias,
-    count(*) FILTER (abs(predicted) >= 10) AS predicted_critical, count(*) FILTER (abs(actual) >= 10) AS actual_critical,
+    count(*) FILTER (abs(predicted) >= 10) AS predicted_critical,
+    count(*) FILTER (abs(actual) >= 10) AS actual_critical,
     count(*) FILTER (least(predicted, actual) >= 10 OR greatest(predicted, actual) <= -10) AS caught_critical
 FROM compared GROUP BY ALL"""
 

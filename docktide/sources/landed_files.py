@@ -25,7 +25,7 @@ def literal_path(location: str) -> str:
 
 def read_documents(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """One row per small UTF-8 file, shaped like a successful download."""
-    documents = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    documents = spark.read.text(literal_path(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     return documents.select(
         relative_path(spark, root).alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),

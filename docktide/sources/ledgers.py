@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from docktide import schemas
 from docktide.functions import parsing
-from docktide.operators.joins import lookup
+from docktide.operators.joins import lookup, restrict
 from docktide.sources.landed_files import literal_path, relative_path
 from docktide.sources.tables import is_table
 from docktide.storage import files
@@ -59,39 +59,36 @@ def read_ledger_files(spark: SparkSession, root: str, names: Sequence[str] | Non
     )
 
 
+def ledger_fingerprints(lines: DataFrame) -> DataFrame:
+    """One row per ledger with a hash of its content, which tells a corrected file from a repeated one."""
+    return lines.groupBy("source_file").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"))
+
+
 def ledger_headers(lines: DataFrame) -> DataFrame:
-    """One row per ledger: its header, the columns that it names, its size and a hash of its content."""
-    ledgers = lines.groupBy("source_file").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.count_if(F.col("line") != "").alias("filled_lines"),
-        F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"),
-    )
-    # Picking the text with min_by would make Spark sort every line; a second scan is cheaper.
-    candidates = lines.withColumnsRenamed({"line_no": "header_line_no", "line": "header"})
-    headers = lookup(candidates, materialize(ledgers), ["source_file", "header_line_no"], "inner")
-    return headers.withColumn("names", parsing.header_names(F.col("header"))).select(
+    """One row per ledger: its first line, the ``names`` in it and the ``columns`` that those stand for."""
+    # Picking the text with min_by would sort every line. This reads only numbers, then only the tops of files.
+    tops = materialize(lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")))
+    near_top = lines.where(F.col("line_no") <= F.lit(tops.agg(F.max("line_no")).first()[0]))
+    headers = restrict(near_top, tops).select(
         "source_file",
-        "header_line_no",
-        "header",
-        "names",
-        F.transform("names", _standard_name).alias("columns"),
-        (F.col("filled_lines") - (F.col("header") != "").cast("int")).alias("records"),
-        "fingerprint",
+        F.col("line_no").alias("header_line_no"),
+        F.col("line").alias("header"),
+        parsing.header_names(F.col("line")).alias("names"),
     )
+    return headers.withColumn("columns", F.transform("names", _standard_name))
 
 
 def _standard_name(name: Column) -> Column:
     return F.when(name.isin(*DURATION_HEADERS), "trip_duration_seconds").otherwise(name)
 
 
-def parse_ledgers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parse_ledgers(lines: DataFrame) -> DataFrame:
     """One record per non-empty line after a header, bound to the trip columns by that header.
 
     Ids and the duration are typed. Times stay text, so that the quarantine shows what was delivered.
     """
-    headers = materialize(ledger_headers(lines)) if headers is None else headers
     positions = F.struct(*[F.array_position("columns", name).alias(name) for name in schemas.TRIPS.names])
-    layouts = headers.select("source_file", "header_line_no", positions.alias("positions"))
+    layouts = materialize(ledger_headers(lines).select("source_file", "header_line_no", positions.alias("positions")))
     records = lookup(lines.where(F.col("line") != ""), layouts, "source_file", "inner").where(
         F.col("line_no") > F.col("header_line_no")
     )
@@ -114,12 +111,14 @@ def header_drift(lines: DataFrame) -> DataFrame:
     """How each ledger's header departs from the trip columns, and whether the ledger can still be loaded."""
     expected = schemas.TRIPS.names
     durations = F.filter("names", lambda name: name.isin(*DURATION_HEADERS))
-    return ledger_headers(lines).select(
+    sizes = lines.groupBy("source_file").agg(F.count_if(F.col("line") != "").alias("filled_lines"))
+    ledgers = ledger_headers(lines).join(sizes, "source_file")
+    return ledgers.select(
         "source_file",
         F.col("header").rlike(parsing.BYTE_ORDER_MARK).alias("has_bom"),
         F.get(durations, 0).alias("duration_header"),
         F.array_join(F.array_except(F.lit(expected), "columns"), ",").alias("missing_columns"),
         F.array_join(F.filter("columns", lambda name: ~name.isin("", *expected)), ",").alias("extra_columns"),
         (F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "columns")) == 0).alias("loadable"),
-        "records",
+        (F.col("filled_lines") - (F.col("header") != "").cast("int")).alias("records"),
     )

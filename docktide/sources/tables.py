@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docktide import schemas
+from docktide.config import DEFAULT_HOLIDAYS
 from docktide.storage import files
 from docktide.storage.csv_files import read_csv
 
@@ -15,8 +16,10 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_holidays(spark: SparkSession, location: str) -> DataFrame:
-    """The holiday calendar, from a Parquet table or from CSV with the header ``holiday_date,holiday_name``."""
+def read_holidays(spark: SparkSession, location: str | None) -> DataFrame:
+    """The calendar in a Parquet table or in CSV headed ``holiday_date,holiday_name``; else the default one."""
+    if location is None:
+        return spark.createDataFrame(list(DEFAULT_HOLIDAYS.items()), schemas.HOLIDAYS)
     if is_table(location):
         return spark.read.schema(schemas.HOLIDAYS).parquet(location)
     return read_csv(spark, location, schemas.HOLIDAYS)

@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered batches.
 
 A batch is one partition folder, published by a single rename. It is stored whole or not at all, and
-writing a number again does nothing, which makes retried loads and replayed micro-batches harmless.
+writing a number again stores nothing, which makes retried loads and replayed micro-batches harmless.
 Each table has one writer at a time.
 """
 
@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from docktide.operators.joins import restrict
-from docktide.schemas import conform, extended
+from docktide.schemas import conform, empty, extended
 from docktide.storage import files
 
 
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet table as it is now; no rows if it was never written."""
+    if not files.exists(spark, location):
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """All rows of all batches, each with its ``batch_id``."""
@@ -39,15 +46,17 @@ class AppendTable:
         """Store ``rows`` as the given batch, by default the next one, and return its number."""
         batch_id = self.last_batch_id() + 1 if batch_id is None else batch_id
         folder = f"{self.location}/batch_id={batch_id}"
-        if not files.exists(self.spark, folder):
+        if files.exists(self.spark, folder):
+            # A replayed micro-batch has to be computed all the same, or its streaming state is never committed.
+            rows.write.format("noop").mode("append").save()
+        else:
             with files.publishing(self.spark, folder) as staging:
                 conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staging)
         return batch_id
 
     def read(self) -> DataFrame:
         """The rows stored now. Batches appended later do not show up in the returned frame."""
-        files.make_folder(self.spark, self.location)
-        return self.spark.read.schema(extended(self.schema, batch_id=LongType())).parquet(self.location)
+        return read_table(self.spark, self.location, extended(self.schema, batch_id=LongType()))
 
 
 class KeyedTable:

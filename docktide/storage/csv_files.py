@@ -21,5 +21,6 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV with a header against a declared schema. A file with other column names is an error."""
-    options = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options).csv(location)
+    # An empty cell is null in any case. Naming another null marker keeps a quoted empty text from becoming one.
+    options = {"multiLine": True, "recursiveFileLookup": True, "enforceSchema": False, "nullValue": "\0"}
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(location)

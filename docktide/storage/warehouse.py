@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 from docktide import schemas
 from docktide.functions.clock import month_start, wall_clock
 from docktide.storage import catalog, files
-from docktide.storage.batches import AppendTable
+from docktide.storage.batches import AppendTable, read_table
 
 _NO_PARTITIONS = StructType()
 
@@ -79,9 +79,7 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The declared columns of a table as it is now."""
-        if not files.exists(self.spark, self.location(table)):
-            return schemas.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.location(table)).select(*schema.names)
+        return read_table(self.spark, self.location(table), schema)
 
     def append_trips(self, trips: DataFrame, for_lookups: bool = True) -> int:
         """Store ``trips`` as one batch and return its number. ``source_file`` and ``line_no`` are kept if given.

@@ -14,6 +14,8 @@ from docktide.sources.station_feed import parse_documents, station_entries
 from docktide.storage.warehouse import Warehouse
 from docktide.streaming.job import StreamJob, batchwise, keep_current
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def trip_load(
     arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], warehouse: Warehouse, location: str
@@ -37,7 +39,7 @@ def watch_ledger_folder(root: str, warehouse: Warehouse, location: str, max_file
     """Load every ``*.csv`` that is moved, complete, into the folder tree ``root``."""
     spark = warehouse.spark
     # Only the names are selected, so this source lists files without opening them.
-    listing = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
     landed = listing.options(**options, maxFileAge="36500d").load(literal_path(root))
 

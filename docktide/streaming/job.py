@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docktide.storage.batches import KeyedTable
-from docktide.storage.scratch import scratch_scope
+from docktide.storage.scratch import is_local, scratch_scope
 
 # No row is ever too late, so no state expires. It belongs on disk, checkpointed by its changes alone.
 _STATE_DEFAULTS = {
@@ -32,7 +32,9 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume after a stop. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer.trigger(**trigger or {"processingTime": "0 seconds"})
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        # Every state partition is a store of its own, so one machine should not open Spark's default of 200.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _session_defaults(self.spark, _STATE_DEFAULTS | (cores if is_local(self.spark) else {})):
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
     def catch_up(self) -> None:

@@ -8,6 +8,7 @@ from docktide.modeling.model import load_model
 from docktide.modeling.scenarios import with_forecast
 from docktide.operators.joins import lookup
 from docktide.plans.forecasts import PREDICTED
+from docktide.storage.batches import read_table
 from docktide.storage.scratch import materialize
 from docktide.streaming.job import StreamJob
 
@@ -25,4 +26,4 @@ def rescore_forecasts(
     scored = with_forecast(load_model(model_folder), features).select(*keys, MOMENTUM, *WEATHER_FEATURES, PREDICTED)
     table = f"{location}/table"
     writer = scored.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, writer, location, lambda: spark.read.schema(scored.schema).parquet(table))
+    return StreamJob(spark, writer, location, lambda: read_table(spark, table, scored.schema))

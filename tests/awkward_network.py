@@ -52,7 +52,8 @@ def _trip(rng, trip_id):
     duration, origin, destination, bike = (_or_null(rng, value) for value in values)
     plan = rng.choice(["Member", " member ", "ABONNÉ", "abonne", 'Day, "pass"', "", " ", None])
     start_time, end_time = _or_null(rng, start), _or_null(rng, start + timedelta(seconds=seconds))
-    return trip_id, duration, origin, start_time, destination, end_time, bike, plan, rng.choice(["Cargo", "cargo", None])
+    bike_model = rng.choice(["Cargo", "cargo", None])
+    return trip_id, duration, origin, start_time, destination, end_time, bike, plan, bike_model
 
 
 def _stations():

@@ -21,9 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with summer time exposes any step that treats wall-clock times as instants.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # What the tests assert of a model holds for any number of trees.
+        # A few trees are enough to find the patterns that the tests plant.
         .config("spark.docktide.model.trees", "3")
-        .config("spark.docktide.model.depth", "5")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,8 +1,11 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -88,11 +91,17 @@ def rows_of(result, *columns):
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """A DuckDB cursor over the result of ``sql`` on a data folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection.execute(sql)
 
 

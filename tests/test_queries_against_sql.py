@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from docktide.cli import named_queries
-from tests.support import assert_matches_sql
+from docktide.modeling.features import FEATURES
+from tests.support import assert_matches_sql, rows_of
 
 CASES = [
     pytest.param(query, sql, id=name)
@@ -27,3 +28,9 @@ def test_awkward_data_on_the_paths_for_large_data(spark, awkward_dir, as_if_larg
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_empty_tables(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - {case.id for case in CASES}))
+def test_empty_tables_for_queries_without_sql(spark, empty_dir, name):
+    expected = sorted((feature, 0, 0) for feature in FEATURES) if name == "train_flow_model" else []
+    assert rows_of(named_queries()[name](spark, empty_dir)) == expected
