@@ -51,7 +51,7 @@ def fit_flow_model(
     # MLlib fits each tree to twice the residual, so half the step gives the usual meaning of a learning rate.
     step = settings.learning_rate / 2
     boosting = GBTRegressor(maxIter=settings.trees, maxDepth=settings.depth, stepSize=step, seed=settings.seed)
-    return fit_trees(boosting.setCheckpointInterval(4), rows, features, label)
+    return fit_trees(boosting, rows, features, label)
 
 
 def fit_trees(
