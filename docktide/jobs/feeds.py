@@ -17,7 +17,7 @@ from docktide.plans.revenue import loss_by_hour, loss_by_weather, network_scorec
 from docktide.plans.station_behaviour import station_archetypes
 from docktide.schemas import MONEY
 from docktide.sources.tables import Tables
-from docktide.storage.csv_files import csv_writer, read_csv
+from docktide.storage.csv_files import read_csv, replace_csv
 from docktide.storage.scratch import materialize, scratch_scope
 from docktide.storage.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ def _single_file(report: DataFrame, loss: str) -> DataFrame:
 def _export(feed: str, report: Callable[[], DataFrame], location: str) -> FeedExport:
     try:
         rows = report()
-        csv_writer(rows).save(location)
+        replace_csv(rows, location)
         written = read_csv(rows.sparkSession, location, rows.schema)
         row_count, control_total = written.agg(F.count("*"), F.sum(CONTROL_COLUMNS[feed]).cast(MONEY)).first()
     except (PySparkException, Py4JJavaError, OSError):

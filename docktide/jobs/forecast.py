@@ -26,7 +26,7 @@ def train_flow_model(matrix: DataFrame, model_folder: str, settings: ModelSettin
     )
     for fold in folds:
         logger.info("Fold %d: mean absolute error %.2f bikes, baseline %.2f", fold.fold, fold.mae, fold.baseline_mae)
-    model.save_model(final, model_folder)
+    model.save_model(matrix.sparkSession, final, model_folder)
     return model.feature_importance(matrix.sparkSession, final).select(
         "feature", F.lit(matrix.count()).cast("bigint").alias("training_rows"), "importance_pct"
     )

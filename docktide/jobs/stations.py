@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.plans import station_dimension
 from docktide.sources.station_feed import USABLE, latest_documents, parse_documents, station_entries
-from docktide.storage.csv_files import csv_writer, read_csv
+from docktide.storage.csv_files import read_csv, replace_csv
 from docktide.storage.scratch import materialize
 from docktide.storage.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def _current_entries(fetches: DataFrame) -> DataFrame:
 
 def ingest_station_feed(fetches: DataFrame, snapshot: str) -> None:
     """Replace the CSV ``snapshot`` with the stations that the districts list now."""
-    csv_writer(_current_entries(fetches).select(*schemas.STATIONS.names)).save(snapshot)
+    replace_csv(_current_entries(fetches).select(*schemas.STATIONS.names), snapshot)
 
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docktide.config import setting
 from docktide.modeling.features import FEATURES, LABEL
+from docktide.storage import files
 from docktide.storage.scratch import materialize
 
 _BINS = 256
@@ -99,9 +100,10 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*shares))).orderBy(F.desc("importance_pct"), "feature")
 
 
-def save_model(model: PipelineModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Save a model where another application can load it, in place of an earlier one."""
-    model.write().overwrite().save(f"{folder}/current")
+    with files.publishing(spark, f"{folder}/current", replace=True) as staging:
+        model.save(staging)
 
 
 def load_model(folder: str) -> PipelineModel:

@@ -121,7 +121,7 @@ def tune(
     errors = materialize(_errors(stack(*scored), "trial", "max_depth", "learning_rate"))
     best = errors.agg(F.min_by("trial", F.struct("mae", "max_depth", "learning_rate"))).first()[0]
     if best is not None:
-        save_model(models[best], model_folder)
+        save_model(matrix.sparkSession, models[best], model_folder)
     return errors.withColumn("chosen", F.col("trial") == F.lit(best)).drop("trial")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.config import max_broadcast_rows, setting
+from docktide.storage.scratch import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,18 +34,22 @@ def lookup(
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that match a row of ``keys`` in all of its columns."""
+    """The ``rows`` that match a row of ``keys`` in all of its columns.
+
+    Few keys are sent to the scan. Many are joined by a shuffle, where adaptive execution splits a hot key.
+    """
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
-def absent_from(delivery: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``delivery`` whose key is not stored. Both sides hold each key once.
+def absent_from(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``delivery`` whose numeric ``key`` is not stored. Both sides hold each key once.
 
-    The usual delivery is tiny beside the table. Its keys are then sent to the scan of the table, so that
-    only the few that collide are shuffled instead of every key ever stored.
+    The usual delivery is tiny beside the table, so a plain anti join would shuffle every key ever stored for
+    little. Instead the table is scanned once, within the delivery's key range, for the few keys that collide.
     """
-    taken = restrict(stored.select(*keys), delivery.select(*keys))
-    return delivery.join(taken, list(keys), "left_anti")
+    low, high = delivery.agg(F.min(key), F.max(key)).first()
+    in_range = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
+    return delivery.join(materialize(restrict(in_range, delivery.select(key))), key, "left_anti")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def apply_gate(
 def new_trips(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """What a first-write-wins insert adds: for each id not yet stored, its first row by file and line."""
     winners = first_per_key(delivery.where(F.col("trip_id").isNotNull()), ["trip_id"], DELIVERY_ORDER)
-    return absent_from(materialize(winners), stored, ["trip_id"])
+    return absent_from(materialize(winners), stored, "trip_id")
 
 
 def duration_box_stats(delivery: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:

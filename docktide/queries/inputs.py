@@ -40,8 +40,9 @@ def flow_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
 
 def saved_model(matrix: DataFrame) -> str:
     """Fit the flow model on all rows, save it to scratch space and return its folder."""
-    folder = new_folder(matrix.sparkSession)
-    save_model(fit_flow_model(matrix, ModelSettings.from_session(matrix.sparkSession)), folder)
+    spark = matrix.sparkSession
+    folder = new_folder(spark)
+    save_model(spark, fit_flow_model(matrix, ModelSettings.from_session(spark)), folder)
     return folder
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from docktide.storage import files
+
 # By default Spark escapes quotes with a backslash, trims cells and puts a T into timestamps.
 _DIALECT = {
     "header": True,
@@ -15,8 +17,14 @@ _DIALECT = {
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier output with UTF-8 CSV files, each with a header."""
-    return rows.write.format("csv").mode("overwrite").options(**_DIALECT)
+    """A writer of UTF-8 CSV files, each with a header."""
+    return rows.write.format("csv").options(**_DIALECT)
+
+
+def replace_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as CSV in place of an earlier output, which stays readable until the new one is complete."""
+    with files.publishing(rows.sparkSession, folder, replace=True) as staging:
+        csv_writer(rows).save(staging)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

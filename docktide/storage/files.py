@@ -1,9 +1,13 @@
-"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system.
+
+Work in progress and replaced versions lie in folders whose names begin with a dot, which Spark's readers skip.
+"""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -51,20 +55,34 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def hidden_sibling(folder: str, purpose: str) -> str:
-    """An unused name beside ``folder``. Spark's readers skip it because of its leading dot."""
-    return posixpath.join(posixpath.dirname(folder), f".{purpose}-{uuid.uuid4().hex}")
+def retire(spark: SparkSession, folder: str) -> None:
+    """Take a folder out of use, if it exists, by moving it into ``.retired`` beside it. It is kept there."""
+    if exists(spark, folder):
+        parent, name = posixpath.split(qualified(spark, folder))
+        move(spark, folder, f"{parent}/.retired/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield an unused folder name inside ``parent``. Whatever the block leaves under that name is removed."""
+    folder = f"{parent}/.staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str, retire_to: str | None = None) -> Iterator[str]:
+def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden folder to write into, and rename it to ``folder`` once the write has succeeded.
 
-    Readers therefore see all of the write or none of it. If ``folder`` is already there, it is kept as
-    ``retire_to``; without that argument an existing folder is an error.
+    Readers therefore see all of the write or none of it, and a failed write leaves an earlier version as it
+    was. With ``replace`` that earlier version is retired; without, its existence is an error.
     """
-    staging = hidden_sibling(folder, "staging")
-    yield staging
-    if retire_to and exists(spark, folder):
-        move(spark, folder, retire_to)
-    move(spark, staging, folder)
+    folder = qualified(spark, folder)
+    with staging(spark, posixpath.dirname(folder)) as hidden:
+        yield hidden
+        if replace:
+            retire(spark, folder)
+        move(spark, hidden, folder)

@@ -25,23 +25,23 @@ def _ledger_label() -> Column:
 
 
 def write_quarantine(rejected: DataFrame, ledgers: DataFrame, location: str, reason: str = QUARANTINE_REASON) -> None:
-    """Replace the output of the ``ledgers`` just processed with their ``rejected`` records. Others stay."""
-    _empty_outdated(rejected, ledgers, location)
-    labelled = schemas.conform(rejected.withColumn("quarantine_reason", F.lit(reason)), SCHEMA)
-    by_ledger = labelled.withColumn("ledger", _ledger_label()).hint("rebalance", "ledger")
-    csv_writer(by_ledger).option("partitionOverwriteMode", "dynamic").partitionBy("ledger").save(location)
-
+    """Replace the output of the ``ledgers`` just processed with their ``rejected`` records. Others stay.
 
-def _empty_outdated(rejected: DataFrame, ledgers: DataFrame, location: str) -> None:
-    """A corrected ledger has no rejects left to overwrite its old output with, so that is emptied here."""
+    Unlike a dynamic partition overwrite, this also clears the output of a corrected ledger with no rejects left.
+    """
     spark = rejected.sparkSession
-    if not files.exists(spark, location):
-        return
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    stored = listing.select(F.regexp_extract("path", "/ledger=([^/]+)/[^/]+$", 1).alias("ledger"))
-    spotless = ledgers.join(rejected.select("source_file").distinct(), "source_file", "left_anti")
-    for outdated in spotless.select(_ledger_label().alias("ledger")).join(stored, "ledger", "left_semi").collect():
-        csv_writer(schemas.empty(spark, SCHEMA)).save(f"{location}/ledger={outdated.ledger}")
+    labelled = schemas.conform(rejected.withColumn("quarantine_reason", F.lit(reason)), SCHEMA)
+    by_ledger = labelled.withColumn("ledger", _ledger_label()).hint("rebalance", "ledger")
+    stored = set(files.children(spark, location))
+    with files.staging(spark, location) as staging:
+        csv_writer(by_ledger).partitionBy("ledger").save(staging)
+        if stored:
+            for (label,) in ledgers.select(_ledger_label()).toLocalIterator():
+                if f"ledger={label}" in stored:
+                    files.retire(spark, f"{location}/ledger={label}")
+        for name in files.children(spark, staging):
+            if name.startswith("ledger="):
+                files.move(spark, f"{staging}/{name}", f"{location}/{name}")
 
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The star schema as Parquet tables under one root folder."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ class Warehouse:
     """Reads and writes the four tables. A table that was never written reads as empty.
 
     Trips are appended in all-or-nothing batches. Everything else is replaced by writing the new version
-    beside the old one and swapping the two; old versions are kept under ``retired/``. With a ``database``
+    beside the old one and swapping the two; old versions are kept under ``.retired``. With a ``database``
     name, the tables and their views are also offered in the session's catalog for use in SQL.
     """
 
@@ -97,18 +96,22 @@ class Warehouse:
         return batch_id
 
     def append_stations(self, stations: DataFrame) -> None:
+        """Add stations whose ids are not stored yet."""
         schemas.conform(stations, schemas.STATIONS).write.mode("append").parquet(self.location("dim_stations"))
         self._announce("dim_stations")
 
     def append_weather(self, readings: DataFrame) -> None:
+        """Add readings, of any years, whose times are not stored yet."""
         yearly = schemas.conform(readings, schemas.WEATHER).withColumn("year", F.year("datetime_local"))
         yearly.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(self.location("dim_weather"))
         self._announce("dim_weather")
 
     def replace_stations(self, stations: DataFrame) -> None:
+        """Replace the whole station table, keeping its declared types."""
         self.replace("dim_stations", schemas.conform(stations, schemas.STATIONS))
 
     def replace_forecasts(self, forecasts: DataFrame) -> None:
+        """Replace the whole forecast table, keeping its declared types."""
         self.replace("fact_forecasts", schemas.conform(forecasts, schemas.FORECASTS))
 
     def replace_weather_year(self, readings: DataFrame, year: int) -> None:
@@ -122,8 +125,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
         """Swap in new content for a table or one of its partitions. ``rows`` may read the old content."""
         name = f"{table}/{partition}" if partition else table
-        retired = self.location(f"retired/{name}/{uuid.uuid4().hex}")
-        with files.publishing(self.spark, self.location(name), retire_to=retired) as staging:
+        with files.publishing(self.spark, self.location(name), replace=True) as staging:
             rows.write.parquet(staging)
         self._announce(table)
 

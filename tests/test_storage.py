@@ -14,7 +14,7 @@ from docktide.sources.tables import Tables
 from docktide.storage import files
 from docktide.storage.batches import AppendTable, CounterTable, KeyedTable
 from docktide.storage.catalog import VIEWS
-from docktide.storage.csv_files import csv_writer, read_csv
+from docktide.storage.csv_files import read_csv, replace_csv
 from docktide.storage.scratch import new_folder, scratch_scope, shared_folder
 from docktide.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, frame, physical_plan, rows_of, trip
@@ -66,10 +66,21 @@ def test_counter_table_counts_each_batch_once_across_snapshots(spark, tmp_path):
 def test_any_text_survives_csv(spark, tmp_path):
     names = [None, "", " padded ", 'a, "b"', '"', "two\nlines", "cr\rlf\r\n", "slash\\", "#1", "東口 🚲", "name"]
     rows = frame(spark, "name string, number int", [(name, n) for n, name in enumerate(names)] + [(None, None)])
-    csv_writer(rows).save(str(tmp_path / "out"))
+    replace_csv(rows, str(tmp_path / "out"))
     assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
 
 
+def test_an_output_outlives_a_failed_replacement_and_is_kept_after_a_good_one(spark, tmp_path):
+    folder, rows = str(tmp_path / "out"), spark.range(1)
+    replace_csv(rows, folder)
+    with pytest.raises(Exception, match="broken"):
+        replace_csv(rows.select(F.raise_error("broken").cast("long").alias("id")), folder)
+    assert rows_of(read_csv(spark, folder, rows.schema)) == [(0,)]
+    replace_csv(spark.range(5, 6), folder)
+    assert rows_of(read_csv(spark, folder, rows.schema)) == [(5,)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [".retired", "out"]
+
+
 def test_a_period_of_trips_is_read_from_its_months_only(spark, warehouse):
     times = [datetime(2025, 1, 31), datetime(2025, 2, 1), datetime(2025, 2, 9), datetime(2025, 3, 1), None]
     warehouse.append_trips(frame(spark, schemas.TRIPS, [trip(n, 1, time, 2) for n, time in enumerate(times)]))
