@@ -1,21 +1,16 @@
-"""Forecasts that carry on from where the history ends."""
+"""A recursive forecast that carries on from where the history ends."""
 
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.functions.aggregates import total
-from docktide.functions.clock import HOURS_PER_DAY, weekend_days
-from docktide.functions.flow import deficit, surplus
+from docktide.functions.clock import HOURS_PER_DAY
+from docktide.functions.flow import surplus
 from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES, FeatureMatrix
 from docktide.modeling.model import ModelSettings, concurrently, fit_flow_model, predict
 from docktide.modeling.scenarios import hourly_steps
-from docktide.operators.dedupe import first_per_key
-from docktide.plans.bikes import RIDE_ORDER, is_traceable
-from docktide.plans.station_dimension import usable_capacities
 from docktide.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 8
@@ -67,76 +62,3 @@ def forecast_next_day(
     )
     described = matrix.conditions.describe(unrolled, "forecast_datetime")
     return predict(net_model, described, "predicted_net").select(*unrolled.columns, "predicted_net")
-
-
-def docked_bikes(trips: DataFrame) -> DataFrame:
-    """Per station, the ``docked`` bikes: those whose last known ride ended there."""
-    rides = trips.where(is_traceable()).select("bike_id", "end_station_id", *RIDE_ORDER)
-    last_rides = first_per_key(rides, ["bike_id"], [F.desc(name) for name in RIDE_ORDER])
-    return last_rides.groupBy(F.col("end_station_id").alias("station_id")).agg(F.count("*").alias("docked"))
-
-
-def expected_net_flow(model: PipelineModel, matrix: FeatureMatrix, hours: int) -> DataFrame:
-    """``expected_net`` for every station with a history and each of the next ``hours``.
-
-    The model only knows hours with traffic. Summing its predictions over a quiet night would invent rides,
-    so each is weighted by how often that station had any traffic at that hour on that kind of day.
-    """
-    slot = ["station_id", "is_weekend", "hour_of_day"]
-    first, last = F.min("demand_hour").cast("date"), F.max("demand_hour").cast("date")
-    stations = matrix.rows.groupBy("station_id").agg(
-        weekend_days(first, last).alias("weekend_days"),
-        (F.datediff(last, first) + 1 - weekend_days(first, last)).alias("weekdays"),
-    )
-    habits = matrix.rows.groupBy(*slot).agg(F.count("*").alias("active_days"), F.avg(MOMENTUM).alias(MOMENTUM))
-    steps = matrix.conditions.describe(hourly_steps(stations, _first_future_hour(matrix), hours), "forecast_datetime")
-    days = F.when(F.col("is_weekend") == 1, F.col("weekend_days")).otherwise(F.col("weekdays"))
-    expected = F.col("prediction") * F.zeroifnull(F.try_divide("active_days", days))
-    return predict(model, steps.join(habits, slot, "left").fillna({MOMENTUM: 0.0})).select(
-        "station_id", "forecast_datetime", expected.alias("expected_net")
-    )
-
-
-def project_stock(flows: DataFrame, docked: DataFrame, stations: DataFrame) -> DataFrame:
-    """Run each station's stock through its expected hourly ``flows`` and report when it is empty or full.
-
-    Stock cannot leave the range from 0 to the capacity; what is cut off counts as ``missed_departures`` or
-    ``refused_returns``. A station is empty or full when it is within half a bike of that. Trucks are assumed
-    to do nothing, and stations without a known capacity are left out.
-    """
-    capacity = F.col("capacity").cast("double")
-
-    def within_docks(bikes: Column) -> Column:
-        return F.least(surplus(bikes), capacity)
-
-    def advance(levels: Column, hour: Column) -> Column:
-        return F.array_append(levels, within_docks(F.element_at(levels, -1)) + hour["expected_net"])
-
-    horizons = (
-        flows.groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct("forecast_datetime", "expected_net"))).alias("hours"))
-        .join(usable_capacities(stations), "station_id")
-        .join(docked, "station_id", "left")
-        .withColumn("opening_stock", F.least(F.zeroifnull("docked"), "capacity"))
-    )
-    levels = F.aggregate("hours", F.array(F.col("opening_stock").cast("double")), advance)
-    course = F.arrays_zip(F.col("hours.forecast_datetime"), F.slice(levels, 2, F.size("hours")))
-    hourly = horizons.select("station_id", "capacity", "opening_stock", F.inline(course).alias("time", "level"))
-    time, level = F.col("time"), F.col("level")
-    empty, full = level < 0.5, level > capacity - 0.5
-    return hourly.groupBy("station_id", "capacity", "opening_stock").agg(
-        F.min(F.when(empty, time)).alias("first_empty_hour"),
-        F.min(F.when(full, time)).alias("first_full_hour"),
-        F.count_if(empty).alias("empty_hours"),
-        F.count_if(full).alias("full_hours"),
-        total(deficit(level)).alias("missed_departures"),
-        total(surplus(level - capacity)).alias("refused_returns"),
-        F.max_by(within_docks(level), time).alias("closing_stock"),
-    )
-
-
-def forecast_stockouts(
-    model: PipelineModel, matrix: FeatureMatrix, trips: DataFrame, stations: DataFrame, hours: int = 72
-) -> DataFrame:
-    """When each station will stand empty or full, starting from the bikes that were last docked there."""
-    return project_stock(expected_net_flow(model, matrix, hours), docked_bikes(trips), stations)

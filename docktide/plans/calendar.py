@@ -1,9 +1,9 @@
-"""Where a wall-clock time falls in the week and in the holiday calendar."""
+"""Where wall-clock times fall in the week and in the holiday calendar, and which period they cover."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import day_of_week, is_weekend
+from docktide.functions.clock import day_of_week, is_weekend, weekend_days
 from docktide.operators.joins import lookup
 
 
@@ -12,6 +12,12 @@ def week_position(moment: Column) -> dict[str, Column]:
     return {"hour_of_day": F.hour(moment), "day_of_week": day_of_week(moment), "is_weekend": is_weekend(moment)}
 
 
+def service_days(first: Column, last: Column) -> list[Column]:
+    """The ``weekdays`` and ``weekend_days`` between two dates, both included."""
+    weekend = weekend_days(first, last)
+    return [(F.datediff(last, first) + 1 - weekend).alias("weekdays"), weekend.alias("weekend_days")]
+
+
 def with_holiday_flag(rows: DataFrame, holidays: DataFrame, moment: Column) -> DataFrame:
     """Add ``is_holiday``: 1 if ``moment`` falls on a date of the calendar, else 0."""
     flagged = holidays.select("holiday_date", F.lit(1).alias("is_holiday")).distinct()

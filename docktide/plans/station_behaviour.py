@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.config import ARCHETYPE_NET, RIDE_PRICE
-from docktide.functions.clock import HOURS_PER_DAY, day_of_week, is_weekend, month_start, shifted, weekend_days
+from docktide.functions.clock import HOURS_PER_DAY, day_of_week, is_weekend, month_start, shifted
 from docktide.functions.flow import archetype, deficit, surplus
 from docktide.operators.runs import with_run_number
+from docktide.plans.calendar import service_days
 from docktide.plans.flows import known_legs, net_flow
 from docktide.plans.revenue import revenue_loss
 from docktide.plans.station_dimension import map_labels
@@ -88,11 +89,9 @@ def station_hourly_profile(trips: DataFrame) -> DataFrame:
             F.max(time).alias("last"),
         )
     )
-    first, last = F.min("first").cast("date"), F.max("last").cast("date")
     stations = busy_slots.groupBy("station_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "traffic"))).alias("traffic"),
-        weekend_days(first, last).alias("weekend_days"),
-        (F.datediff(last, first) + 1 - weekend_days(first, last)).alias("weekdays"),
+        *service_days(F.min("first").cast("date"), F.max("last").cast("date")),
     )
     slot = F.col("slot")
     traffic = F.try_element_at("traffic", slot)

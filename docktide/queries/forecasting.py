@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.jobs import forecast as forecast_jobs
-from docktide.modeling import clusters, outlook, scenarios, validation
+from docktide.modeling import clusters, outlook, scenarios, stockouts, validation
 from docktide.modeling.features import LABEL, feature_matrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, load_model, predict
 from docktide.plans.flows import station_hours
@@ -88,9 +88,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each station will stand empty or full in the 72 hours after the last trip."""
-    tables, matrix = Tables(spark, data_dir), flow_features(spark, data_dir)
-    model = fit_flow_model(matrix.rows, ModelSettings.from_session(spark))
-    return outlook.forecast_stockouts(model, matrix, tables.trips(), tables.stations())
+    tables = Tables(spark, data_dir)
+    return stockouts.forecast_stockouts(tables.trips(), tables.stations(), tables.weather(), tables.holidays())
 
 
 def predict_deficit_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def read_ledger_files(spark: SparkSession, root: str, names: Sequence[str] | Non
     """The lines of the Latin-1 ``*.csv`` files under ``root``, or of those with the given relative names.
 
     Files are read in parallel blocks. A line's number is its place in its block plus the sizes of the
-    blocks before it.
+    blocks before it. Spark's line reader drops a file's byte-order mark.
     """
     paths = [root] if names is None else [f"{root}/{name}" for name in names]
     if not paths or not files.exists(spark, root):

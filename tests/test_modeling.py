@@ -4,6 +4,7 @@ import math
 import random
 from datetime import timedelta
 from decimal import Decimal
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from docktide import schemas
-from docktide.modeling import model, outlook, scenarios, validation
+from docktide.modeling import model, scenarios, stockouts, validation
 from docktide.modeling.clusters import cluster_station_profiles
 from docktide.modeling.features import FEATURES, LABEL, MOMENTUM, Conditions
 from docktide.modeling.validation import mean_absolute_error
@@ -175,14 +176,32 @@ def test_next_day_momentum_comes_from_the_previous_two_steps(spark, commuter_dir
         series[row.station_id].append(row.predicted_outbound)
 
 
-def test_stock_stays_within_the_docks(spark):
-    expected_flows = [(stop, at(hour), net) for stop in (1, 2) for hour, net in enumerate([-3.0, -4.0, 6.0, 7.0, -2.0])]
-    projected = outlook.project_stock(
-        frame(spark, "station_id long, forecast_datetime timestamp_ntz, expected_net double", expected_flows[::-1]),
-        frame(spark, "station_id long, docked long", [(1, 5)]),
-        frame(spark, schemas.STATIONS, [station(1, capacity=10), station(2, capacity=0)]),
+def test_stock_stays_within_the_docks_and_a_thin_margin_is_a_risk(spark):
+    nets = {1: [-3.0, -4.0, 6.0, 7.0, -2.0], 2: [0.0] * 5, 3: [0.0] * 5}
+    expected_flows = [(stop, at(hour), net, 1.0) for stop in nets for hour, net in enumerate(nets[stop])]
+    schema = "station_id long, forecast_datetime timestamp_ntz, expected_net double, expected_traffic double"
+    projected = stockouts.project_stock(
+        frame(spark, schema, expected_flows[::-1]),
+        frame(spark, "station_id long, docked long", [(1, 5), (2, 1)]),
+        frame(spark, schemas.STATIONS, [station(1, capacity=10), station(2, capacity=30), station(3, capacity=0)]),
     )
-    assert rows_of(projected) == [(1, 10, 5, at(1), at(3), 1, 1, 2.0, 3.0, 8.0)]
+    swinging, steady = projected.orderBy("station_id").collect()
+    assert swinging[:-2] == (1, 10, 5, at(1), at(3), 1, 1, 2.0, 3.0, 8.0)
+    assert swinging.empty_risk > 0.9 and swinging.full_risk > 0.9
+    assert steady.first_empty_hour is None and steady.full_risk < 0.001
+    assert steady.empty_risk == pytest.approx(NormalDist(1, math.sqrt(5)).cdf(0.5), abs=0.01)
+
+
+def test_expected_demand_follows_the_weather(spark):
+    rng = random.Random(3)
+    rainy = [rng.random() < 0.3 for _ in range(24 * DAYS + 24)]
+    weather = [(at(hour), None, Decimal(5 * rain), None, None) for hour, rain in enumerate(rainy)]
+    history = [(1, at(hour), 0, 2 if rain else 10, 0) for hour, rain in enumerate(rainy[:-24])]
+    holidays = frame(spark, schemas.HOLIDAYS, [])
+    conditions = Conditions(frame(spark, schemas.WEATHER, weather), holidays, scenarios.HEATWAVE)
+    found = stockouts.demand_levels(frame(spark, schemas.STATION_HOURS, history), conditions, 24)
+    levels, rains = np.array([row[1] for row in rows_of(found, "forecast_datetime", "level")]), np.array(rainy[-24:])
+    assert levels[rains].max() < 0.5 and levels[~rains].min() > 1
 
 
 def test_homes_run_empty_and_offices_full_in_the_next_morning_rush(spark, commuter_dir):

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from docktide.operators.sequences import Sequences, last_before, max_before, pre
 from tests.support import frame, in_order, physical_plan, rows_of
 
 
-def test_looking_back_across_slices_equals_a_plain_scan(spark, as_if_large):
+@pytest.mark.parametrize("large_groups", [[None], [1], [None, 1]])
+def test_looking_back_across_slices_equals_a_plain_scan(spark, as_if_large, large_groups):
     rng = random.Random(1)
     rows = [
-        (rng.choice([None, 1, rng.randrange(2, 60)]), step, rng.choice([None, None, rng.randrange(-9, 9)]))
+        (rng.choice([*large_groups, rng.randrange(2, 60)]), step, rng.choice([None, None, rng.randrange(-9, 9)]))
         for step in range(600)
     ]
     value = F.col("value")
