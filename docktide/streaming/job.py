@@ -31,7 +31,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume after a stop. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.writer.trigger(**trigger or {"processingTime": "0 seconds"})
+        writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         # Every state partition is a store of its own, so one machine should not open Spark's default of 200.
         cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with _session_defaults(self.spark, _STATE_DEFAULTS | (cores if is_local(self.spark) else {})):

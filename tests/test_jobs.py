@@ -18,7 +18,7 @@ from docktide.queries.inputs import station_fetches, weather_downloads, working_
 from docktide.sources.tables import Tables
 from docktide.storage import files
 from docktide.storage.quarantine import read_quarantine
-from docktide.storage.relational import embedded_database
+from docktide.storage.relational import Database, embedded_database
 from docktide.storage.warehouse import TABLES, Warehouse
 from tests import awkward_network
 from tests.support import LEDGER_HEADER, at, frame, ledger_frame, rows_of, station, trip, write_tables
@@ -183,3 +183,15 @@ def test_the_relational_mirror_returns_every_value_and_enforces_keys(spark, awkw
             assert database.read(table).dtypes == rows.dtypes and rows_of(database.read(table)) == rows_of(rows)
         with pytest.raises(Exception, match="duplicate key"):
             database.execute("INSERT INTO fact_forecasts SELECT * FROM fact_forecasts")
+
+
+def test_an_insert_that_meets_rows_committed_by_a_lost_task_is_completed(spark, monkeypatch):
+    rows, keys = frame(spark, schemas.STATIONS, [station(number) for number in range(20)]), ["station_id"]
+    with embedded_database(spark) as database:
+        database.create_table("docks", rows.schema, keys)
+        database.insert_absent("docks", rows.where("station_id < 5"), keys)
+        # The first look at the table misses those five rows, as if they had been committed just after it.
+        read, outdated = Database.read, [rows.limit(0)]
+        monkeypatch.setattr(Database, "read", lambda *args: outdated.pop() if outdated else read(*args))
+        database.insert_absent("docks", rows, keys)
+        assert rows_of(database.read("docks")) == rows_of(rows)

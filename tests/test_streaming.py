@@ -54,6 +54,15 @@ def test_late_trips_add_to_old_hours_once(trips, location):
     assert rows_of(catch_up_twice(job, location)) == [(1, at(8), 1, 2, -1), (1, at(5000), 0, 1, -1)]
 
 
+def test_a_running_job_counts_each_trip_in_two_spans(trips, location):
+    job = traffic.outbound_momentum(trips.stream, str(location))
+    trips.deliver(trip(1, 1, at(8), 2), trip(2, 1, at(9, 59), 2), trip(3, None, at(9), 2), trip(4, 1, None, 2))
+    query = job.start()
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(job.result()) == [(1, at(9), 1, 0.5), (1, at(10), 2, 1.0), (1, at(11), 1, 0.5)]
+
+
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, trips, location):
     job = traffic.critical_alerts(trips.stream, frame(spark, schemas.STATIONS, [station(1)]), str(location))
     columns = ["station_id", "station_name", "net_inventory_change"]
