@@ -4,13 +4,15 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cache
+from functools import cache, partial
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.parallel import concurrently
 from docktide.plans.flows import hourly_inventory_delta
 from docktide.plans.forecasts import forecast_risk_map
 from docktide.plans.revenue import loss_by_hour, loss_by_weather, network_scorecard
@@ -45,8 +47,13 @@ class FeedExport:
 
 def export_dashboard_feeds(source: Warehouse | Tables, folder: str) -> dict[str, FeedExport]:
     """Replace each feed's subfolder of ``folder``. A feed that fails is reported and the others go on."""
-    # Four feeds rest on the hourly flows, which are computed once, by the first feed that needs them.
-    delta = cache(lambda: materialize(hourly_inventory_delta(source.trips())))
+    stored_delta, lock = cache(lambda: materialize(hourly_inventory_delta(source.trips()))), Lock()
+
+    def delta() -> DataFrame:
+        """Four feeds rest on the hourly flows, which are computed once, by the first feed that needs them."""
+        with lock:
+            return stored_delta()
+
     reports = {
         "scorecard": lambda: network_scorecard(source.trips(), source.stations(), delta()),
         "temporal": lambda: _single_file(loss_by_hour(delta()), CONTROL_COLUMNS["temporal"]),
@@ -54,8 +61,9 @@ def export_dashboard_feeds(source: Warehouse | Tables, folder: str) -> dict[str,
         "weather": lambda: _single_file(loss_by_weather(delta(), source.weather()), CONTROL_COLUMNS["weather"]),
         "forecast_map": lambda: forecast_risk_map(source.forecasts(), source.stations()),
     }
+    exports = [partial(_export, feed, report, f"{folder}/{feed}") for feed, report in reports.items()]
     with scratch_scope(source.spark):
-        return {feed: _export(feed, report, f"{folder}/{feed}") for feed, report in reports.items()}
+        return dict(zip(reports, concurrently(source.spark, exports), strict=True))
 
 
 def _single_file(report: DataFrame, loss: str) -> DataFrame:

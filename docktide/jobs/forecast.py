@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docktide.modeling import model, scenarios, validation
 from docktide.modeling.features import Weather
 from docktide.modeling.model import ModelSettings
+from docktide.parallel import concurrently
 from docktide.plans.flows import hourly_inventory_delta, station_baseline
 from docktide.storage.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 def train_flow_model(matrix: DataFrame, model_folder: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Report the validation error, save a model fitted on all rows, and return its feature importances."""
-    folds, final = model.concurrently(
+    folds, final = concurrently(
         matrix.sparkSession,
         [
             lambda: validation.cross_validate(matrix, settings).collect(),

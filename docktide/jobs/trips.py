@@ -1,6 +1,6 @@
 """Loading trip ledgers into the warehouse.
 
-A load writes placeholder stations, then the quarantine, then the trips, and last a note of which ledgers it
+A load writes placeholder stations and the quarantine, then the trips, and last a note of which ledgers it
 covered. No trip is ever stored ahead of its stations, and every step can be repeated without effect, so a load
 that stopped anywhere is finished by running it again.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docktide.config import FENCE_MULTIPLIER, MIN_DURATION_SECONDS
 from docktide.jobs.stations import recover_ghost_stations
 from docktide.operators.joins import restrict
+from docktide.parallel import concurrently
 from docktide.plans.gate import apply_gate, new_trips
 from docktide.sources.ledgers import ledger_fingerprints, parse_ledgers, parse_times
 from docktide.storage.quarantine import write_quarantine
@@ -55,10 +56,17 @@ class LedgerLoad:
         """Write the rejected records to the warehouse's quarantine folder."""
         write_quarantine(self.records.where(~F.col("is_clean")), self.ledgers, self.warehouse.quarantine_folder)
 
-    def commit_trips(self) -> int:
-        """Store the new clean trips, all or none, mark the ledgers as loaded and return the number stored."""
-        new = new_trips(parse_times(self.records.where("is_clean")), self.warehouse.trips())
-        inserted = _append(self.warehouse, new)
+    def count_verdicts(self) -> tuple[int, int]:
+        """The numbers of clean and of rejected records."""
+        return tuple(self.records.agg(F.count_if("is_clean"), F.count_if(~F.col("is_clean"))).first())
+
+    def find_new_trips(self) -> DataFrame:
+        """The first clean record of each id that the warehouse lacks, with its times parsed."""
+        return new_trips(parse_times(self.records.where("is_clean")), self.warehouse.trips())
+
+    def commit(self, trips: DataFrame) -> int:
+        """Store the new ``trips``, all or none, mark the ledgers as loaded and return the number stored."""
+        inserted = _append(self.warehouse, trips)
         self.warehouse.loaded_ledgers.append(self.ledgers)
         return inserted
 
@@ -85,10 +93,9 @@ def load_trips(
         return LoadTotals()
     with scratch_scope(warehouse.spark):
         load = LedgerLoad(warehouse, lines, floor, multiplier)
-        clean, quarantined = load.records.agg(F.count_if("is_clean"), F.count_if(~F.col("is_clean"))).first()
-        recovered = load.store_placeholders()
-        load.store_quarantine()
-        totals = LoadTotals(clean, quarantined, recovered, inserted=load.commit_trips())
+        steps = [load.find_new_trips, load.count_verdicts, load.store_placeholders, load.store_quarantine]
+        trips, (clean, quarantined), recovered, _ = concurrently(warehouse.spark, steps)
+        totals = LoadTotals(clean, quarantined, recovered, inserted=load.commit(trips))
     logger.info("Loaded ledgers: %s", totals)
     return totals
 

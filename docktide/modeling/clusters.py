@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docktide.functions.aggregates import total
 from docktide.functions.clock import HOURS_PER_DAY, is_weekend
-from docktide.modeling.model import concurrently
+from docktide.parallel import concurrently
 from docktide.plans.flows import known_legs, net_flow
 from docktide.storage.scratch import materialize
 

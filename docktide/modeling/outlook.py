@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from docktide.functions.clock import HOURS_PER_DAY
 from docktide.functions.flow import surplus
 from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES, FeatureMatrix
-from docktide.modeling.model import ModelSettings, concurrently, fit_flow_model, predict
+from docktide.modeling.model import ModelSettings, fit_flow_model, predict
 from docktide.modeling.scenarios import hourly_steps
+from docktide.parallel import concurrently
 from docktide.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 8

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES
-from docktide.modeling.model import ModelSettings, concurrently, fit_flow_model, fit_trees, predict, save_model
+from docktide.modeling.model import ModelSettings, fit_flow_model, fit_trees, predict, save_model
 from docktide.operators.joins import stack
 from docktide.operators.sequences import with_position
+from docktide.parallel import concurrently
 from docktide.storage.scratch import materialize
 
 # Folds in station order mostly test stations that the model never saw. Only time order measures forecasting.
