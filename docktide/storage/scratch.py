@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from docktide.storage import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. MLlib is pointed at it too, to cut its own lineage.
@@ -36,15 +39,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder. It lasts until the enclosing :func:`scratch_scope` or the application ends."""
-    folder = f"{shared_folder(spark)}/docktide-{uuid.uuid4().hex}"
-    file_system, path = files.resolve(spark, folder)
-    file_system.mkdirs(path)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system.deleteOnExit(path)
-    else:
-        made.append(folder)
-    return folder
+    return _new_folder(spark, _made_in_scope.get())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,20 +48,58 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts lineage durably. Unlike it, later reads skip unused columns and the
     optimizer sees the true size instead of an estimate that compounds in every pass of a loop.
     """
-    folder = new_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession))
+
+
+@dataclass(frozen=True)
+class Scope:
+    """A block whose scratch folders are freed when it ends."""
+
+    made_outside: list[str] | None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table outlasts the block, as if it had been made before."""
+        return _stored(rows, _new_folder(rows.sparkSession, self.made_outside))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """Free the scratch folders made inside the block when it ends, as a stream must after each batch."""
-    made: list[str] = []
+    scope, made = Scope(_made_in_scope.get()), []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield scope
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            file_system, path = files.resolve(spark, folder)
-            file_system.delete(path, True)
+        _free(spark, made)
+
+
+def _new_folder(spark: SparkSession, made: list[str] | None) -> str:
+    folder = f"{shared_folder(spark)}/docktide-{uuid.uuid4().hex}"
+    file_system, path = files.resolve(spark, folder)
+    file_system.mkdirs(path)
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return folder
+
+
+def _free(spark: SparkSession, made: list[str]) -> None:
+    for folder in made:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table and scan it. It supersedes the shuffle files behind it, so Spark may drop those at once."""
+    spark = rows.sparkSession
+    chosen_by_user = spark.conf.get(_SHUFFLE_CLEANUP, None) is not None
+    if not chosen_by_user:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.mode("append").parquet(folder)
+    finally:
+        if not chosen_by_user:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(rows.schema).parquet(folder)

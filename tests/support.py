@@ -51,8 +51,12 @@ def _arrow_table(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
+def _parsed(schema):
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def frame(spark, schema, rows):
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = _parsed(schema)
     return spark.createDataFrame(_arrow_table(rows, schema), schema) if rows else schemas.empty(spark, schema)
 
 
@@ -64,7 +68,7 @@ def ledger_frame(spark, ledgers):
 
 def write_rows(path, schema, rows):
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, schema), path)
+    pq.write_table(_arrow_table(rows, _parsed(schema)), path)
 
 
 def write_tables(folder, tables):
