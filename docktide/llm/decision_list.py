@@ -67,7 +67,8 @@ def learn_decision_list(table: Table, target: np.ndarray, min_precision: float =
     """Rules that cover the examples marked in ``target`` and few of the others.
 
     Each rule is grown on two thirds of the examples not yet covered and pruned on the other third. Learning ends
-    with the first rule that is less precise than ``min_precision`` or that chance could explain.
+    with the first rule that is less precise than ``min_precision`` or that chance could explain. Then each rule
+    is revised on all examples that the others leave to it.
     """
     random, rules = np.random.default_rng(seed), []
     remaining = np.ones(len(target), bool)
@@ -86,6 +87,9 @@ def learn_decision_list(table: Table, target: np.ndarray, min_precision: float =
             break
         rules.append(rule)
         remaining &= ~covered
+    for number, rule in enumerate(rules):
+        left_by_others = _all_of([~other.covers(table) for other in rules if other is not rule], len(target))
+        rules[number] = _revise(rule, table, target, left_by_others)
     return DecisionList(tuple(rules))
 
 
@@ -93,20 +97,39 @@ def _grow(table: Table, target: np.ndarray, covered: np.ndarray) -> list[Conditi
     """Add the condition with the largest gain until only targets are covered or nothing gains."""
     conditions = []
     while not target[covered].all():
-        options = [
-            _best_condition(name, above, values[covered], target[covered])
-            for name, values in table.items()
-            for above in (True, False)
-        ]
-        (gain, _), condition = max(options, key=lambda option: option[0])
-        if gain <= 0:
+        condition = _best_condition(table, target, covered)
+        if condition is None:
             break
         conditions.append(condition)
         covered = covered & condition.holds(table[condition.statistic])
     return conditions
 
 
-def _best_condition(
+def _revise(rule: Rule, table: Table, target: np.ndarray, examples: np.ndarray) -> Rule:
+    """Choose each condition anew, given the others, so that none is stretched for what a later rule covers anyway."""
+    conditions = list(rule.conditions)
+    for number, condition in enumerate(conditions):
+        others = [other.holds(table[other.statistic]) for other in conditions if other is not condition]
+        conditions[number] = _best_condition(table, target, examples & _all_of(others, len(target))) or condition
+    revised = Rule(tuple(conditions))
+    return min(revised, rule, key=lambda candidate: (candidate.covers(table) != target)[examples].sum())
+
+
+def _all_of(masks: list[np.ndarray], length: int) -> np.ndarray:
+    return reduce(and_, masks, np.ones(length, bool))
+
+
+def _best_condition(table: Table, target: np.ndarray, covered: np.ndarray) -> Condition | None:
+    options = [
+        _best_threshold(name, above, values[covered], target[covered])
+        for name, values in table.items()
+        for above in (True, False)
+    ]
+    (gain, _), condition = max(options, key=lambda option: option[0])
+    return condition if gain > 0 else None
+
+
+def _best_threshold(
     name: str, above: bool, values: np.ndarray, target: np.ndarray
 ) -> tuple[tuple[float, float], Condition | None]:
     """The threshold with the largest FOIL gain. The relative gap around it settles ties between statistics."""

@@ -11,6 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pinned(**columns: Column) -> Column:
+    """Columns to select that are computed exactly once per row.
+
+    Catalyst copies the expression of a plain column into later filters, even into their lambdas, where it would run
+    for every element. It cannot move anything past a generator.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

@@ -11,11 +11,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
 
-# The simplex method stops within this share of the fractional optimum, or after so many pricings for each size.
+# The simplex method stops within this share of the fractional optimum, or after so many pivots for each size.
 _OPTIMALITY_GAP = 1e-4
-_PRICINGS_PER_SIZE = 20
+_PIVOTS_PER_SIZE = 100
 
 
 class Layout(NamedTuple):
@@ -75,19 +75,20 @@ def _configurations(demand: Mapping[int, int], capacity: int) -> Iterator[tuple[
         return
     sizes, wanted = np.array(list(demand)), np.array(list(demand.values()), float)
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
     # Equal groups make many pivots degenerate. Slightly different demands keep the method from cycling.
-    wanted += np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
-    for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
-        columns = _most_valuable(sizes, inverse.sum(axis=0), capacity)
-        if (columns @ inverse.sum(axis=0)).max() <= 1 + _OPTIMALITY_GAP:
+    wanted *= 1 + np.random.default_rng(0).uniform(0, 1e-5, len(sizes))
+    columns = np.zeros((1, len(sizes)))
+    for pivots in range(_PIVOTS_PER_SIZE * len(sizes)):
+        if pivots % len(sizes) == 0:
+            inverse = np.linalg.inv(basis.T)
+        prices = inverse.sum(axis=0)
+        if (columns @ prices).max() <= 1 + _OPTIMALITY_GAP:
+            columns = _most_valuable(sizes, prices, capacity)
+        worth = columns @ prices
+        if worth.max() <= 1 + _OPTIMALITY_GAP:
             break
-        for _ in sizes:
-            worth = columns @ inverse.sum(axis=0)
-            if worth.max() <= 1 + _OPTIMALITY_GAP:
-                break
-            _pivot(basis, inverse, wanted, columns[worth.argmax()])
-    for numbers, sequences in zip(basis, np.floor(inverse @ wanted), strict=True):
+        _pivot(basis, inverse, wanted, columns[worth.argmax()])
+    for numbers, sequences in zip(basis, np.floor(np.linalg.solve(basis.T, wanted)), strict=True):
         if sequences > 0:
             yield np.repeat(sizes, numbers).tolist(), int(sequences)
 

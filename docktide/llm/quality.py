@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm.corpus import WORD, labelled_sample, whole_text
 from docktide.llm.decision_list import DecisionList, learn_decision_list
+from docktide.llm.expressions import pinned
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -63,28 +64,26 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _statistics(rows: DataFrame, carried: str) -> DataFrame:
-    # Each array is read more than once by the next step, which keeps Catalyst from inlining it into a lambda.
     split = rows.select(carried, whole_text().alias("text")).select(
         carried,
-        F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        pinned(
+            words=F.regexp_extract_all("text", F.lit(WORD), 0),
+            lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        ),
     )
-    arranged = split.select(
+    arranged = split.select("*", pinned(characters=F.array_join("words", ""), windows=_sorted_windows(F.col("words"))))
+    counted = arranged.select(
         carried,
-        F.size("words").cast("long").alias("n_words"),
-        F.size("lines").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.array_join("words", "").alias("characters"),
-        _sorted_windows(F.col("words")).alias("windows"),
-    )
-    counted = arranged.withColumns(
-        {
-            "word_chars": F.length("characters").cast("long"),
-            "n_symbols": F.regexp_count("characters", F.lit(SYMBOLS)).cast("long"),
-            "n_upper": F.regexp_count("characters", F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count("characters", F.lit(r"\P{L}")),
-            "n_repeat_words": _words_in_repeats(F.col("windows")).cast("long"),
-        }
+        pinned(
+            n_words=F.size("words").cast("long"),
+            word_chars=F.length("characters").cast("long"),
+            n_symbols=F.regexp_count("characters", F.lit(SYMBOLS)).cast("long"),
+            n_upper=F.regexp_count("characters", F.lit(r"\p{Lu}")),
+            n_non_letters=F.regexp_count("characters", F.lit(r"\P{L}")),
+            n_lines=F.size("lines"),
+            n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+            n_repeat_words=_words_in_repeats(F.col("windows")).cast("long"),
+        ),
     )
     n_words = F.col("n_words")
     return counted.select(

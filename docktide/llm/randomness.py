@@ -2,14 +2,17 @@
 
 Each test gives the p-value of a token under the hypothesis that its characters were drawn independently and
 uniformly from the alphabet of its encoding. Keys get p-values spread evenly over (0, 1); language gets tiny ones.
+Each test takes as given what another examines, which keeps them nearly independent, as combining them requires.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,15 +30,14 @@ class Encoding:
     classes: tuple[str, ...]
 
     def literal(self) -> Column:
-        alphabet = "".join(self.classes)
-        shares = [len(members) / len(alphabet) for members in self.classes]
+        sizes = list(map(len, self.classes))
+        places = [(place - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12) for size in sizes for place in range(size)]
         return F.struct(
             F.lit(self.name).alias("name"),
-            F.lit(alphabet).alias("alphabet"),
-            F.lit("".join(str(number) * len(members) for number, members in enumerate(self.classes))).alias("class_of"),
-            F.lit(shares).alias("shares"),
-            F.lit(sum(share**2 for share in shares)).alias("two_alike"),
-            F.lit(sum(share**3 for share in shares)).alias("three_alike"),
+            F.lit("".join(self.classes)).alias("alphabet"),
+            F.lit(np.array(sizes, np.int32)).alias("class_sizes"),
+            F.lit(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)).alias("class_of"),
+            F.lit(np.array(places)).alias("standard_place"),
         )
 
 
@@ -88,59 +90,72 @@ def chi_squared_tail(statistic: Column, degrees: Column) -> Column:
 
 
 def _p_values(values: Column, encoding: Column) -> Column:
-    symbols = F.length(encoding["alphabet"])
-    classes = F.transform(values, lambda value: F.substring(encoding["class_of"], value + 1, 1).cast("int"))
-    return let(
-        classes,
-        lambda bound: F.struct(
+    def with_counts(classes: Column, counts: Column) -> Column:
+        return F.struct(
             encoding["name"].alias("encoding"),
-            _symbol_uniformity(values, symbols).alias("symbol_uniformity"),
-            _class_uniformity(bound, encoding["shares"]).alias("class_uniformity"),
-            _runs(bound, encoding["two_alike"], encoding["three_alike"]).alias("runs"),
-            _serial_correlation(values, symbols).alias("serial_correlation"),
-        ),
-    )
+            _symbol_uniformity(values, counts, encoding).alias("symbol_uniformity"),
+            _class_uniformity(counts, F.size(values), encoding).alias("class_uniformity"),
+            _runs(classes, counts).alias("runs"),
+            _serial_correlation(values, encoding["standard_place"]).alias("serial_correlation"),
+        )
+
+    def with_classes(classes: Column) -> Column:
+        counts = F.transform(encoding["class_sizes"], lambda _, number: _occurrences(classes, number))
+        return let(counts, lambda bound: with_counts(classes, bound))
+
+    return let(F.transform(values, lambda value: encoding["class_of"][value]), with_classes)
 
 
 def _occurrences(values: Column, wanted: Column) -> Column:
     return F.size(values) - F.size(F.array_remove(values, wanted))
 
 
-def _over_neighbours(values: Column, term) -> Column:
+def _over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of ``term`` over all pairs of adjacent values."""
     pairs = F.size(values) - 1
     return total(F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), term))
 
 
-def _symbol_uniformity(values: Column, symbols: Column) -> Column:
-    """Are some characters too frequent?"""
-    squares = total(F.transform(F.array_distinct(values), lambda value: F.pow(_occurrences(values, value), 2)))
-    return chi_squared_tail(squares * symbols / F.size(values) - F.size(values), symbols - 1)
+def _symbol_uniformity(values: Column, counts: Column, encoding: Column) -> Column:
+    """Are some characters too frequent within their class?"""
+    sizes = encoding["class_sizes"]
 
+    def weighted_square(value: Column) -> Column:
+        own_class = encoding["class_of"][value]
+        return F.pow(_occurrences(values, value), 2) * sizes[own_class] / counts[own_class]
 
-def _class_uniformity(classes: Column, shares: Column) -> Column:
+    degrees = total(F.zip_with(counts, sizes, lambda count, size: F.when(count > 0, size - 1).otherwise(0)))
+    return chi_squared_tail(total(F.transform(F.array_distinct(values), weighted_square)) - F.size(values), degrees)
+
+
+def _class_uniformity(counts: Column, length: Column, encoding: Column) -> Column:
     """Do capitals, small letters and digits have their shares? Unlike single characters, this shows in short tokens."""
 
-    def deviation(share: Column, number: Column) -> Column:
-        expected = share * F.size(classes)
-        return F.pow(_occurrences(classes, number) - expected, 2) / expected
+    def deviation(count: Column, size: Column) -> Column:
+        expected = length / F.length(encoding["alphabet"]) * size
+        return F.pow(count - expected, 2) / expected
 
-    return chi_squared_tail(total(F.transform(shares, deviation)), F.size(shares) - 1)
+    return chi_squared_tail(total(F.zip_with(counts, encoding["class_sizes"], deviation)), F.size(counts) - 1)
 
 
-def _runs(classes: Column, two_alike: Column, three_alike: Column) -> Column:
-    """Does the class change as often as it would by chance?"""
-    pairs = F.size(classes) - 1
+def _runs(classes: Column, counts: Column) -> Column:
+    """Does the class change as often as if the characters were shuffled (Wald and Wolfowitz, 1940)?
+
+    A token of one class cannot be shuffled into anything else. It gets the chance of so long a run of coin tosses.
+    """
+    n = F.size(classes).cast("double")
+    squares = total(F.transform(counts, lambda count: F.pow(count, 2)))
+    cubes = total(F.transform(counts, lambda count: F.pow(count, 3)))
     changes = _over_neighbours(classes, lambda left, right: (left != right).cast("int"))
-    variance = pairs * two_alike * (1 - two_alike) + 2 * (pairs - 1) * (three_alike - two_alike * two_alike)
-    return _two_sided((changes - pairs * (1 - two_alike)) / F.sqrt(variance))
+    variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n * n * n) / (n * n * (n - 1))
+    shuffled = _two_sided((changes - (n - squares / n)) / F.sqrt(F.greatest(variance, F.lit(1e-9))))
+    return F.when(F.array_max(counts) == n, F.pow(0.5, n - 1)).otherwise(shuffled)
 
 
-def _serial_correlation(values: Column, symbols: Column) -> Column:
-    """Does a character's place in the alphabet tell anything about the next one's?"""
-    mean, variance = (symbols - 1) / 2, (symbols * symbols - 1) / 12
-    products = _over_neighbours(values, lambda left, right: (left - mean) * (right - mean))
-    return _two_sided(products / variance / F.sqrt(F.size(values) - 1))
+def _serial_correlation(values: Column, places: Column) -> Column:
+    """Does a character's place in its class tell anything about the next one's?"""
+    products = _over_neighbours(values, lambda left, right: places[left] * places[right])
+    return _two_sided(products / F.sqrt(F.size(values) - 1))
 
 
 def _two_sided(z: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.corpus import whole_text
-from docktide.llm.expressions import let, running
+from docktide.llm.expressions import let, pinned, running
 from docktide.llm.randomness import randomness_battery
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -82,7 +82,7 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Per document: ``doc_id`` and its :func:`secret_spans` as ``spans``, which is empty for a null or empty text."""
     cutoffs = calibrate_cutoffs(documents, false_discovery_rate)
-    return documents.select("doc_id", let(whole_text(), lambda text: secret_spans(text, cutoffs)).alias("spans"))
+    return documents.select("doc_id", pinned(spans=let(whole_text(), lambda text: secret_spans(text, cutoffs))))
 
 
 def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, marker: str = "[REDACTED]") -> DataFrame:
