@@ -2,12 +2,15 @@
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,9 +18,10 @@ from tokenizers import Tokenizer
 from docktide.llm.corpus import whole_text
 from docktide.llm.ragged import Ragged, bounds_of, ranges, slices, small_batches, text_slices
 
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 8 << 20
 _EXPANDED_BYTES = 1 << 20
-_ENCODED_BYTES = 1 << 12
+_ENCODED_BYTES = 1 << 11
+_REMEMBERED_BYTES = 16 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -45,8 +49,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_token
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = _WordEncoder(tokenizer).encode if by_word else partial(_encode_by_text, tokenizer)
         for batch in small_batches(batches, _CHUNK_BYTES):
-            for part, ids in (_encode_by_word if by_word else _encode_by_text)(tokenizer, batch["text"]):
+            for part, ids in encode(batch["text"]):
                 closed = Ragged(np.insert(ids.values, ids.ends, end_id), ids.bounds + np.arange(len(ids) + 1))
                 yield _pieces(batch["doc_id"][part], closed, max_tokens)
 
@@ -78,27 +83,46 @@ def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[sli
         yield part, Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids))))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
-    """Encode each different word once, which is several times less work than encoding every text."""
-    raw = Ragged.of_bytes(texts)
-    visible = (raw.values > ord(" ")) & (raw.values <= ord("~"))
-    # A space beside a visible ASCII character always begins a token, whatever kind of blank is on its other side.
-    begins_word = np.zeros(len(raw.values) + 1, bool)
-    begins_word[1:-2] = (raw.values[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    begins_word[raw.bounds] = True
-    word_bounds = np.flatnonzero(begins_word)
-    first_words = np.searchsorted(word_bounds, raw.bounds)
-    words, occurrences = Ragged(raw.values, word_bounds).distinct()
-    encoded = _encode_words(tokenizer, words)
-    for part in slices(raw.lengths, _EXPANDED_BYTES):
-        firsts = first_words[part.start : part.stop + 1]
-        yield part, encoded.take(occurrences[firsts[0] : firsts[-1]]).joined(firsts - firsts[0])
-
-
-def _encode_words(tokenizer: Tokenizer, words: Ragged) -> Ragged:
-    strings, ids, counts = words.to_binary().cast(pa.string()), [np.zeros(0, "<u4")], np.zeros(len(words), np.int64)
-    for part in slices(words.lengths, _ENCODED_BYTES):
-        encoding = tokenizer.encode(strings[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts[part] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start)
-    return Ragged(np.concatenate(ids), bounds_of(counts))
+class _WordEncoder:
+    """Encodes each different word once, which is several times less work than encoding every text."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # A byte-level vocabulary writes each byte as one character.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+        self._known_words, self._known_ids = pa.array([], pa.binary()), Ragged(np.zeros(0, "<u4"), bounds_of([]))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        raw = Ragged.of_bytes(texts)
+        visible = (raw.values > ord(" ")) & (raw.values <= ord("~"))
+        # A space beside a visible ASCII character always begins a token, whatever kind of blank is on its other side.
+        begins_word = np.zeros(len(raw.values) + 1, bool)
+        begins_word[1:-2] = (raw.values[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        begins_word[raw.bounds] = True
+        word_bounds = np.flatnonzero(begins_word)
+        first_words = np.searchsorted(word_bounds, raw.bounds)
+        words, occurrences = Ragged(raw.values, word_bounds).distinct()
+        encoded = self._recall_or_encode(words.to_binary())
+        for part in slices(raw.lengths, _EXPANDED_BYTES):
+            firsts = first_words[part.start : part.stop + 1]
+            yield part, encoded.take(occurrences[firsts[0] : firsts[-1]]).joined(firsts - firsts[0])
+
+    def _recall_or_encode(self, words: pa.Array) -> Ragged:
+        places = pc.index_in(words, value_set=self._known_words).fill_null(-1).to_numpy().copy()
+        unknown, known = words.filter(places < 0), self._known_ids
+        places[places < 0] = len(known) + np.arange(len(unknown))
+        fresh = self._encode_words(unknown.cast(pa.string()))
+        ids = Ragged(np.append(known.values, fresh.values), np.append(known.starts, len(known.values) + fresh.bounds))
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The tokens' sizes tell where each word's ids end, which is cheaper than having offsets tracked."""
+        sizes, ids = Ragged.of_bytes(words).lengths, array("I")
+        for part in slices(sizes, _ENCODED_BYTES):
+            listed = [words[part].to_numpy(zero_copy_only=False).tolist()]
+            ids.extend(self._tokenizer.encode_batch_fast(listed, is_pretokenized=True, add_special_tokens=False)[0].ids)
+        return Ragged(np.array(ids, "<u4"), np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds_of(sizes)))
