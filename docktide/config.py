@@ -49,10 +49,15 @@ def setting(spark: SparkSession, name: str, default: T) -> T:
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
-    """The largest table that may be sent whole to every executor."""
+    """The most rows of a table that is sent whole to every executor."""
     return setting(spark, "maxBroadcastRows", 1_000_000)
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most memory that the rows of such a table may take."""
+    return setting(spark, "maxBroadcastBytes", 64 * 2**20)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size from which an ordered group is worth spreading over several tasks."""
     return setting(spark, "maxGroupRows", 100_000)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.operators.joins import fits_broadcast, lookup
-from docktide.storage.scratch import materialize
+from docktide.operators.joins import fits_broadcast, lookup, materialize_sized
+from docktide.storage.scratch import Relay
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)), *others)
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(edges: DataFrame, labels: DataFrame, small: bool | None = None) -> DataFrame:
     """Replace both ends of each edge by their label. ``labels`` has two columns: the node and its label."""
-    small = fits_broadcast(labels)
+    small = fits_broadcast(labels) if small is None else small
     for end in ("src", "dst"):
         edges = lookup(edges, labels.toDF(end, "label"), end, small=small).drop(end).withColumnRenamed("label", end)
     return edges
@@ -29,18 +29,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes whatever the graph's shape, so even one long chain takes only a
     logarithmic number of passes.
     """
-    merges = []
-    edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    merges, remaining = [], Relay()
+    edges = remaining.store(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
     while not edges.isEmpty():
         choices = both_directions(edges).select("src", F.explode(F.array("src", "dst")).alias("choice"))
         chosen = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
-        merges.append(materialize(choices.groupBy(F.col("src").alias("node")).agg(chosen.alias("component"))))
-        contracted = relabel(edges, merges[-1]).where(F.col("src") != F.col("dst"))
+        merges.append(materialize_sized(choices.groupBy(F.col("src").alias("node")).agg(chosen.alias("component"))))
+        contracted = relabel(edges, *merges[-1]).where(F.col("src") != F.col("dst"))
         ordered = contracted.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges = materialize(ordered.distinct())
+        edges = remaining.store(ordered.distinct())
 
     labelled = nodes.withColumn("component", F.col("node"))
-    for merge in merges:
-        labelled = lookup(labelled, merge.toDF("component", "merged_into"), "component")
+    for merge, small in merges:
+        labelled = lookup(labelled, merge.toDF("component", "merged_into"), "component", small=small)
         labelled = labelled.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
     return labelled

@@ -1,18 +1,37 @@
-"""Joins that broadcast only after counting, and that spread a hot key when they cannot."""
+"""Joins that broadcast only after measuring, and that spread a hot key when they cannot."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from docktide.config import max_broadcast_rows, setting
-from docktide.storage.scratch import materialize
+from docktide.config import max_broadcast_bytes, max_broadcast_rows, setting
+from docktide.storage.scratch import materialize_observing
+
+
+def size_measures(table: DataFrame) -> dict[str, Column]:
+    """Aggregates for the ``rows`` of a table and for about the ``bytes`` that they take in memory."""
+    return {"rows": F.count("*"), "bytes": F.zeroifnull(F.sum(_bytes(F.struct("*"), table.schema)))}
+
+
+def is_small(spark: SparkSession, size: Mapping[str, int]) -> bool:
+    """Whether a table with these :func:`size_measures` may be broadcast."""
+    return size["rows"] <= max_broadcast_rows(spark) and size["bytes"] <= max_broadcast_bytes(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Count ``table`` and tell whether it may be broadcast. Materialize a costly frame first."""
-    return table.count() <= max_broadcast_rows(table.sparkSession)
+    """Measure ``table`` and tell whether it may be broadcast. Use :func:`materialize_sized` for a costly frame."""
+    size = table.agg(*[measure.alias(name) for name, measure in size_measures(table).items()]).first()
+    return is_small(table.sparkSession, size.asDict())
+
+
+def materialize_sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored table and whether it may be broadcast, from a single pass."""
+    stored, size = materialize_observing(table, **size_measures(table))
+    return stored, is_small(table.sparkSession, size)
 
 
 def lookup(
@@ -27,29 +46,45 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) if small is None else small:
         return facts.join(F.broadcast(table), keys, how)
-    salts = setting(table.sparkSession, "joinSalts", 8)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = setting(table.sparkSession, "joinSalts", max(8, math.isqrt(partitions)))
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def restrict(rows: DataFrame, keys: DataFrame, small: bool | None = None) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` in all of its columns.
 
     Few keys are sent to the scan. Many are joined by a shuffle, where adaptive execution splits a hot key.
     """
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+    small = fits_broadcast(keys) if small is None else small
+    return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
 
 
-def absent_from(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``delivery`` whose numeric ``key`` is not stored. Both sides hold each key once.
+def may_hold(keys: DataFrame, column: str, max_listed: int = 200) -> Column:
+    """A filter that every value of ``column`` in ``keys`` passes, and that lets a scan skip the files without any.
+
+    It lists the values if they are few, and otherwise gives their range.
+    """
+    listed = [value for (value,) in keys.select(column).distinct().limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+
+
+def absent_from(delivery: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The rows of ``delivery`` whose numeric ``key`` is not stored, and their number. It holds each key once.
 
     The usual delivery is tiny beside the table, so a plain anti join would shuffle every key ever stored for
     little. Instead the table is scanned once, within the delivery's key range, for the few keys that collide.
     """
-    low, high = delivery.agg(F.min(key), F.max(key)).first()
-    in_range = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
-    return delivery.join(materialize(restrict(in_range, delivery.select(key))), key, "left_anti")
+    key_size = {"rows": F.count("*"), "bytes": 16 * F.count("*")}
+    delivery, keys = materialize_observing(delivery, low=F.min(key), high=F.max(key), **key_size)
+    in_range = stored.select(key).where(F.col(key).between(F.lit(keys["low"]), F.lit(keys["high"])))
+    colliding = restrict(in_range, delivery.select(key), is_small(delivery.sparkSession, keys))
+    colliding, seen = materialize_observing(colliding.distinct(), rows=F.count("*"))
+    return delivery.join(colliding, key, "left_anti"), keys["rows"] - seen["rows"]
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -58,3 +93,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     Aggregating a stack puts measures from several sources side by side without an outer or cross join.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return 8 + F.zeroifnull(F.octet_length(value.cast("string")))
+    return F.lit(8)

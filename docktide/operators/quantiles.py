@@ -21,7 +21,7 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str] = (), **levels: float)
     """One row per group of :func:`value_counts`: its number of ``rows`` and a column per named level.
 
     Level p is interpolated linearly at position ``p * (n - 1)`` of the n non-null values, and is null if
-    there are none. Without ``by`` there is always exactly one row.
+    there are none. Without ``by`` there is always exactly one row, and ``counts`` should be stored.
     """
     weight = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
     if by:

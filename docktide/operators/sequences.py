@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.config import max_group_rows
-from docktide.operators.joins import lookup, stack
+from docktide.operators.joins import lookup, materialize_sized, stack
 from docktide.storage.scratch import materialize
 
-# Only the largest groups are sliced. Any other then holds at most 1 / _MAX_SLICED_GROUPS of the rows.
-_MAX_SLICED_GROUPS = 5000
-
 # monotonically_increasing_id() is the partition's number followed by this many bits that count its rows.
 _ROW_BITS = 33
 
@@ -99,18 +96,19 @@ class Sequences:
     @classmethod
     def per_key(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Self:
         """One sequence per ``key``, null included. The key column is scanned once to find large groups."""
-        sizes = rows.groupBy(key).count().where(F.col("count") > max_group_rows(rows.sparkSession))
-        large = [size[key] for size in sizes.orderBy(F.desc("count")).limit(_MAX_SLICED_GROUPS).collect()]
-        if not large:
+        # Inside a struct a null key equals a null key, so that group joins like any other.
+        group = F.struct(key).alias("_group")
+        large = rows.groupBy(key).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+        large, few = materialize_sized(large.select(group, F.lit(True).alias("_large")))
+        if large.isEmpty():
             return cls((key,), tuple(order), rows, None)
-        named = F.col(key).isin([value for value in large if value is not None])
-        is_large = F.when(F.col(key).isNull(), None in large).otherwise(named)
-        return cls((key,), tuple(order), rows.where(~is_large), _slice(rows.where(is_large), [key, *order]))
+        marked = lookup(rows.select("*", group), large, "_group", small=few)
+        whole, oversized = (marked.where(part).drop("_group", "_large") for part in ("_large IS NULL", "_large"))
+        return cls((key,), tuple(order), whole, _slice(oversized, [key, *order]))
 
     @classmethod
     def overall(cls, rows: DataFrame, order: Sequence[Column | str]) -> Self:
-        """All rows as a single sequence."""
-        rows = materialize(rows)
+        """All rows as a single sequence. They are read more than once, so materialize a costly frame first."""
         if rows.count() <= max_group_rows(rows.sparkSession):
             return cls((), tuple(order), rows, None)
         return cls((), tuple(order), None, _slice(rows, order))

@@ -12,6 +12,7 @@ from docktide.functions.flow import is_truck_move
 from docktide.operators.joins import stack
 from docktide.operators.sequences import Sequences, previous_row, sum_before
 from docktide.plans.flows import known_legs, net_flow, trip_legs
+from docktide.storage.scratch import materialize
 
 RIDE_ORDER = ("start_time", "trip_id")
 
@@ -155,7 +156,7 @@ def fleet_in_use(trips: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.min(high_point(F.col("rise"), F.col("event_time"))).alias("top"),
     )
-    chained = Sequences.overall(hours, ["hour"]).look_back(under_way=sum_before(F.col("change"))).rows()
+    chained = Sequences.overall(materialize(hours), ["hour"]).look_back(under_way=sum_before(F.col("change"))).rows()
     days = chained.groupBy(F.col("hour").cast("date").alias("service_date")).agg(
         *totals("rides_started"),
         F.min("first_event").alias("first_event"),

@@ -10,7 +10,7 @@ from docktide.operators.joins import fits_broadcast, lookup, stack
 from docktide.operators.proximity import chained_clusters
 from docktide.plans.flows import net_flow, routed, trip_legs
 from docktide.plans.station_dimension import located_stations
-from docktide.storage.scratch import materialize
+from docktide.storage.scratch import Relay, materialize
 
 _STEPS_PER_CHECK = 6
 
@@ -55,10 +55,11 @@ def station_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float
         )
 
     state, change = origins.select("src", F.lit(1 / (1 - damping)).alias("visits")), tolerance
+    states = Relay()
     while change is not None and change > 0.45 * tolerance:
         for _ in range(_STEPS_PER_CHECK):
             state = step(state)
-        state = materialize(state)
+        state = states.store(state)
         visits = F.col("visits")
         change, restarts = state.agg(F.max(F.abs(visits - F.col("before"))), F.avg(visits * F.col("restart"))).first()
         # The solution has one restart per station. Scaling to that removes the error that fades most slowly.

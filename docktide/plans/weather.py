@@ -12,6 +12,7 @@ from docktide.functions.flow import revenue, weather_condition
 from docktide.operators.sequences import Sequences, max_before
 from docktide.plans.calendar import time_span
 from docktide.plans.flows import network_hours, station_hours
+from docktide.storage.scratch import materialize
 
 
 def _hourly_readings(weather: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def weather_gaps(weather: DataFrame, delta: DataFrame, price: Decimal = RIDE_PRI
     """
     readings = _hourly_readings(weather).select("demand_hour", F.col("demand_hour").alias("reading"))
     hours = readings.join(network_hours(delta).dropna(subset="demand_hour"), "demand_hour", "full")
-    timeline = Sequences.overall(hours, ["demand_hour"]).look_back(last_reading=max_before(F.col("reading"))).rows()
+    in_order = Sequences.overall(materialize(hours), ["demand_hour"])
+    timeline = in_order.look_back(last_reading=max_before(F.col("reading"))).rows()
     uncovered = F.col("reading").isNull()
     stretches = timeline.groupBy("last_reading").agg(
         shifted(F.col("last_reading"), hours=1).alias("gap_start"),

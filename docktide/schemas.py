@@ -65,10 +65,28 @@ STATION_HOURS = declare(
     net_inventory_change=LongType(),
 )
 HOLIDAYS = declare(holiday_date=DateType(), holiday_name=StringType())
+STATION_STATUS = declare(
+    station_id=LongType(),
+    observed_at=TimestampNTZType(),
+    bikes_available=IntegerType(),
+    docks_available=IntegerType(),
+)
+TRUCK_DEPOTS = declare(
+    depot_id=LongType(),
+    depot_name=StringType(),
+    lat=DecimalType(9, 6),
+    lon=DecimalType(9, 6),
+    trucks=IntegerType(),
+    truck_capacity=IntegerType(),
+    range_m=IntegerType(),
+)
+
+WAREHOUSE = {"fact_trips": TRIPS, "dim_stations": STATIONS, "dim_weather": WEATHER, "fact_forecasts": FORECASTS}
 
 STAGED_TRIPS = extended(TRIPS, source_file=StringType(), line_no=LongType())
 LEDGER_LINES = declare(source_file=StringType(), line_no=LongType(), line=StringType())
 LOADED_LEDGERS = declare(source_file=StringType(), fingerprint=LongType())
+LANDED_FILES = declare(source_file=StringType(), n_bytes=LongType(), modified_ms=LongType())
 STATION_FETCHES = declare(
     feed_id=LongType(),
     district_id=LongType(),
@@ -88,6 +106,9 @@ PRIMARY_KEYS = {
     "fact_forecasts": ("forecast_datetime", "station_id"),
 }
 
+# The columns that refer to dim_stations.
+STATION_KEYS = {"fact_trips": ("start_station_id", "end_station_id"), "fact_forecasts": ("station_id",)}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. Absent columns become null."""

@@ -58,5 +58,14 @@ class Tables:
     def staged_trips(self) -> DataFrame:
         return self._read("staged_trips", schemas.STAGED_TRIPS)
 
+    def station_status(self) -> DataFrame:
+        """The counts observed at the stations. Not every network collects them, so a missing table has no rows."""
+        if not files.exists(self.spark, self.location("station_status")):
+            return schemas.empty(self.spark, schemas.STATION_STATUS)
+        return self._read("station_status", schemas.STATION_STATUS)
+
+    def truck_depots(self) -> DataFrame:
+        return self._read("truck_depots", schemas.TRUCK_DEPOTS)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name))

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docktide.storage import files
 
@@ -51,6 +52,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession))
 
 
+def materialize_observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the values of some aggregates over the rows, which cost no further pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
+class Relay:
+    """The table that each pass of a loop hands to the next. Storing one frees the one before."""
+
+    def __init__(self) -> None:
+        self._made_outside = _made_in_scope.get()
+        self._held: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``rows`` may read the previous table; nothing else may afterwards."""
+        folder = _new_folder(rows.sparkSession, self._made_outside)
+        stored = _stored(rows, folder)
+        _free(rows.sparkSession, self._held)
+        self._held = [folder]
+        return stored
+
+
 @dataclass(frozen=True)
 class Scope:
     """A block whose scratch folders are freed when it ends."""

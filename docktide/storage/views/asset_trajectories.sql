@@ -6,11 +6,9 @@ WITH busy_bikes AS (
     FROM {database}.fact_trips
     GROUP BY bike_id
     HAVING trips > {max_group_rows}
-    ORDER BY trips DESC, busy_id
-    LIMIT 5000
 ),
 pieces AS (
-    SELECT /*+ BROADCAST(busy_bikes) */
+    SELECT
         *,
         struct(
             bike_id,

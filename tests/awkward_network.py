@@ -33,6 +33,8 @@ def tables(seed=7):
         "ledger_lines": _ledger_lines(rng, delivered),
         "station_feed": _station_feed(rng),
         "weather_files": _weather_files(),
+        "station_status": _station_status(rng),
+        "truck_depots": _truck_depots(),
     }
 
 
@@ -169,3 +171,24 @@ def _weather_files():
         ("2025-04.csv", 200, None),
         ("2025-05.csv", 200, "Temp (°C)\n4"),
     ]
+
+
+def _station_status(rng):
+    times = [start + timedelta(hours=hours) for start in BUSY_PERIODS for hours in range(-1, 7)]
+    readings = [
+        (stop, time + timedelta(minutes=rng.choice([0] * 6 + [5])), *rng.choices([0, 0, 0, 3, 4, -1, None], k=2))
+        for time in times
+        for stop in (HUB, 2, 3, 99)
+        if rng.random() < 0.9
+    ]
+    return readings + readings[::7]
+
+
+def _truck_depots():
+    beside_hub = (Decimal("10.001"), Decimal(20))
+    return [
+        (2**40, "Yard", Decimal(10), Decimal(20), 0, 40, 50_000),
+        (2**40 + 1, "Yard", *beside_hub, 2, 20, 1000),
+        (2**40 + 2, None, *beside_hub, 1, 30, 2000),
+        (2**40 + 3, "Date line", Decimal(0), Decimal(180), 3, 10, 200),
+    ]

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -26,8 +27,13 @@ TABLE_SCHEMAS = {
     "staged_trips": schemas.STAGED_TRIPS,
     "station_feed": schemas.STATION_FETCHES,
     "weather_files": schemas.WEATHER_DOWNLOADS,
+    "station_status": schemas.STATION_STATUS,
+    "truck_depots": schemas.TRUCK_DEPOTS,
 }
 
+# The DuckDB types that Spark names otherwise.
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+
 MONDAY = datetime(2025, 1, 6)
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 LEDGER_HEADER = "Trip Id,Trip  Duration,Start Station Id,Start Time,End Station Id,End Time,Bike Id,User Type"
@@ -95,6 +101,17 @@ def rows_of(result, *columns):
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def count_jobs(spark, action):
+    """The result of an action, and the number of Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def physical_plan(result):
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
@@ -111,7 +128,8 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     cursor = run_sql(data_dir, sql)
-    assert result.columns == [column[0] for column in cursor.description]
+    stated = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    assert result.dtypes == stated, set(result.dtypes) ^ set(stated)
     doubles = [position for position, (_, kind) in enumerate(result.dtypes) if kind == "double"]
     expected = [
         tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in row)
