@@ -1,7 +1,7 @@
 """Exporting the five CSV feeds behind the dashboard."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cache, partial
@@ -19,7 +19,7 @@ from docktide.plans.revenue import loss_by_hour, loss_by_weather, network_scorec
 from docktide.plans.station_behaviour import station_archetypes
 from docktide.schemas import MONEY
 from docktide.sources.tables import Tables
-from docktide.storage.csv_files import read_csv, replace_csv
+from docktide.storage.csv_files import read_csv, replace_csv, replace_csv_file
 from docktide.storage.scratch import materialize, scratch_scope
 from docktide.storage.warehouse import Warehouse
 
@@ -34,6 +34,9 @@ CONTROL_COLUMNS = {
     "forecast_map": "net_inventory_change",
 }
 
+# These have 25 rows at most, and a dashboard opens them by name. The others grow with the network.
+SINGLE_FILE_FEEDS = ("scorecard", "temporal", "weather")
+
 
 @dataclass(frozen=True)
 class FeedExport:
@@ -45,8 +48,13 @@ class FeedExport:
     rows: DataFrame | None = None
 
 
-def export_dashboard_feeds(source: Warehouse | Tables, folder: str) -> dict[str, FeedExport]:
-    """Replace each feed's subfolder of ``folder``. A feed that fails is reported and the others go on."""
+def export_dashboard_feeds(
+    source: Warehouse | Tables, folder: str, feeds: Collection[str] = tuple(CONTROL_COLUMNS)
+) -> dict[str, FeedExport]:
+    """Replace the ``feeds`` in ``folder``: the short ones as ``<feed>.csv``, the others as subfolders.
+
+    A feed that fails is reported and the others go on.
+    """
     stored_delta, lock = cache(lambda: materialize(hourly_inventory_delta(source.trips()))), Lock()
 
     def delta() -> DataFrame:
@@ -61,9 +69,9 @@ def export_dashboard_feeds(source: Warehouse | Tables, folder: str) -> dict[str,
         "weather": lambda: _single_file(loss_by_weather(delta(), source.weather()), CONTROL_COLUMNS["weather"]),
         "forecast_map": lambda: forecast_risk_map(source.forecasts(), source.stations()),
     }
-    exports = [partial(_export, feed, report, f"{folder}/{feed}") for feed, report in reports.items()]
+    exports = [partial(_export, feed, reports[feed], folder) for feed in feeds]
     with scratch_scope(source.spark):
-        return dict(zip(reports, concurrently(source.spark, exports), strict=True))
+        return dict(zip(feeds, concurrently(source.spark, exports), strict=True))
 
 
 def _single_file(report: DataFrame, loss: str) -> DataFrame:
@@ -71,10 +79,12 @@ def _single_file(report: DataFrame, loss: str) -> DataFrame:
     return report.repartition(1).sortWithinPartitions(F.desc(loss), report.columns[0])
 
 
-def _export(feed: str, report: Callable[[], DataFrame], location: str) -> FeedExport:
+def _export(feed: str, report: Callable[[], DataFrame], folder: str) -> FeedExport:
+    is_file = feed in SINGLE_FILE_FEEDS
+    location = f"{folder}/{feed}.csv" if is_file else f"{folder}/{feed}"
     try:
         rows = report()
-        replace_csv(rows, location)
+        (replace_csv_file if is_file else replace_csv)(rows, location)
         written = read_csv(rows.sparkSession, location, rows.schema)
         row_count, control_total = written.agg(F.count("*"), F.sum(CONTROL_COLUMNS[feed]).cast(MONEY)).first()
     except (PySparkException, Py4JJavaError, OSError):

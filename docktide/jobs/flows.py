@@ -25,11 +25,11 @@ def sync_station_hours(warehouse: Warehouse) -> CounterTable:
     An update takes the number of the last trip batch that it covers. The table thus records how far it has
     counted in the same step as the counts, and no failure can make it count a trip twice.
     """
-    table = station_hour_table(warehouse.spark, warehouse.location("station_hours"))
-    counted, newest = table.last_batch_id(), warehouse.trip_batches.last_batch_id()
-    if newest > counted:
-        uncounted = warehouse.trip_batches.read().where(F.col("batch_id").between(counted + 1, newest))
-        table.merge(station_hours(uncounted), newest)
+    warehouse.batch_inserted_trips()
+    table = station_hour_table(warehouse.spark, warehouse.station_hours_folder)
+    counted = table.last_batch_id()
+    if uncounted := [batch_id for batch_id in warehouse.trip_batches.batch_ids() if batch_id > counted]:
+        table.merge(station_hours(warehouse.trip_batches.read(uncounted)), uncounted[-1])
     return table
 
 

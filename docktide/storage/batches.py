@@ -5,58 +5,91 @@ writing a number again stores nothing, which makes retried loads and replayed mi
 Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from docktide.operators.joins import restrict
+from docktide.operators.joins import restrict, stack
 from docktide.schemas import conform, empty, extended
 from docktide.storage import files
 
+_BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
+
+# A keyed table's batches, and the ever longer runs of them that have been combined.
+_LEVELS = ("changes", "snapshots", "snapshots_2", "snapshots_3")
+
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table as it is now; no rows if it was never written."""
+    """The declared columns of all Parquet files under a folder as they are now; no rows if it is absent."""
     if not files.exists(spark, location):
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
+    return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
+
+
+def values_of(rows: DataFrame, column: str) -> list:
+    """The different values of a column that names folders, such as days or batches, and so has few."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """All rows of all batches, each with its ``batch_id``."""
+    """All rows of all batches, each with its ``batch_id``.
+
+    A batch has a subfolder per value of ``partition_by``, and its files cover disjoint ranges of ``cluster_by``.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first."""
-        names = files.children(self.spark, self.location)
-        return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+        """The stored batches, oldest first. Anything else in the table's folder is ignored."""
+        folders = map(_BATCH_FOLDER.fullmatch, files.children(self.spark, self.location))
+        return sorted(int(folder[1]) for folder in folders if folder)
 
     def last_batch_id(self) -> int:
         """The newest batch, or -1 before the first."""
         return max(self.batch_ids(), default=-1)
 
+    def folder(self, batch_id: int) -> str:
+        """Where a batch is stored."""
+        return f"{self.location}/batch_id={batch_id}"
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store ``rows`` as the given batch, by default the next one, and return its number."""
         batch_id = self.last_batch_id() + 1 if batch_id is None else batch_id
-        folder = f"{self.location}/batch_id={batch_id}"
-        if files.exists(self.spark, folder):
+        if files.exists(self.spark, self.folder(batch_id)):
             # A replayed micro-batch has to be computed all the same, or its streaming state is never committed.
             rows.write.format("noop").mode("append").save()
-        else:
-            with files.publishing(self.spark, folder) as staging:
-                conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staging)
+            return batch_id
+        rows, partitions = conform(rows, self.schema), [self.partition_by] if self.partition_by else []
+        if self.cluster_by:
+            order = [*partitions, *self.cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        with files.publishing(self.spark, self.folder(batch_id)) as staging:
+            rows.write.partitionBy(*partitions).parquet(staging)
         return batch_id
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Batches appended later do not show up in the returned frame."""
-        return read_table(self.spark, self.location, extended(self.schema, batch_id=LongType()))
+    def read(self, batch_ids: Collection[int] | None = None, partitions: Collection | None = None) -> DataFrame:
+        """The rows stored now, or those of some batches and of some dates or numbers of ``partition_by``.
+
+        The files of other folders are not even listed. Batches appended later do not show up in the returned frame.
+        """
+        schema = extended(self.schema, batch_id=LongType())
+        folders = list(map(self.folder, self.batch_ids() if batch_ids is None else batch_ids))
+        if partitions is not None:
+            wanted = {f"{self.partition_by}={value}" for value in partitions}
+            folders = [f"{batch}/{name}" for batch in folders for name in wanted & {*files.children(self.spark, batch)}]
+        if not folders:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders).select(*schema.names)
 
 
 class KeyedTable:
@@ -64,53 +97,70 @@ class KeyedTable:
 
     A late trip may touch any month, so rewriting partitions would cost the whole table on every update.
     Here an update costs its own size, and readers take each key's newest row; if its ``withdrawn`` column was
-    true, the key is gone. Every ``snapshot_every`` batches the current rows are written out in full, so that
-    readers need not go further back.
+    true, the key is gone. Every ``snapshot_every`` batches are combined into one snapshot of what they changed, and
+    as many snapshots into a longer one. Readers thus open few folders, and a row is rewritten three times at most.
+    ``partition_by``, which must be one of the keys, and ``cluster_by`` are as for :class:`AppendTable`.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
     ):
-        stored_schema = extended(schema, withdrawn=BooleanType())
+        stored = extended(schema, withdrawn=BooleanType())
         self._keys = list(keys)
         self._values = [name for name in schema.names if name not in keys]
         self._snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{location}/changes", stored_schema)
-        self._snapshots = AppendTable(spark, f"{location}/snapshots", stored_schema)
+        self._levels = [AppendTable(spark, f"{location}/{name}", stored, partition_by, cluster_by) for name in _LEVELS]
 
     def last_batch_id(self) -> int:
         """The newest batch, or -1 before the first."""
-        return self._changes.last_batch_id()
+        return self._levels[0].last_batch_id()
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has one row per changed key."""
-        self._changes.append(rows, batch_id)
-        snapshot_id = self._snapshots.last_batch_id()
-        if sum(stored > snapshot_id for stored in self._changes.batch_ids()) >= self._snapshot_every:
-            self._snapshots.append(self.read(as_of=batch_id), batch_id)
-
-    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows after batch ``as_of``, by default the newest.
+        self._levels[0].append(rows, batch_id)
+        for shorter, longer in pairwise(self._levels):
+            covered = longer.last_batch_id()
+            pending = [stored for stored in shorter.batch_ids() if stored > covered]
+            if len(pending) >= self._snapshot_every:
+                longer.append(self._combine(shorter.read(pending)), pending[-1])
+
+    def read(
+        self, as_of: int | None = None, only: DataFrame | None = None, partitions: Collection | None = None
+    ) -> DataFrame:
+        """The rows after batch ``as_of``, by default the newest, in all or some ``partitions``.
 
         ``only`` narrows them to the values that it holds of some key columns, before any shuffle.
         """
         as_of = self.last_batch_id() if as_of is None else as_of
-        snapshot_id = max((stored for stored in self._snapshots.batch_ids() if stored <= as_of), default=-1)
-        snapshot = self._snapshots.read().where(F.col("batch_id") == snapshot_id)
-        versions = snapshot.unionByName(self._changes.read().where(F.col("batch_id").between(snapshot_id + 1, as_of)))
-        return self._combine(versions if only is None else restrict(versions, only))
+        covered, parts = -1, []
+        for level in reversed(self._levels):
+            if batch_ids := [stored for stored in level.batch_ids() if covered < stored <= as_of]:
+                covered = batch_ids[-1]
+                parts.append(level.read(batch_ids, partitions))
+        versions = stack(*parts) if parts else self._levels[0].read([])
+        current = self._combine(versions if only is None else restrict(versions, only))
+        return current.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
 
     def keys_changed_since(self, batch_id: int) -> DataFrame:
         """The keys that later batches wrote, once per batch."""
-        return self._changes.read().where(F.col("batch_id") > batch_id).select(*self._keys)
+        changes = self._levels[0]
+        return changes.read([stored for stored in changes.batch_ids() if stored > batch_id]).select(*self._keys)
 
     def _combine(self, versions: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "batch_id").alias(name) for name in (*self._values, "withdrawn")]
-        return versions.groupBy(*self._keys).agg(*newest).where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
+        return versions.groupBy(*self._keys).agg(*newest)
 
 
 class CounterTable(KeyedTable):
     """A keyed table of counts, where a batch adds to a key's row. Merging thus never reads what is stored."""
 
     def _combine(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._values])
+        sums = [F.sum(name).alias(name) for name in self._values]
+        return versions.groupBy(*self._keys).agg(*sums, F.lit(False).alias("withdrawn"))

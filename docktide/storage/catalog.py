@@ -32,23 +32,20 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}")
 
 
-def create_table(
-    spark: SparkSession, database: str, table: str, columns: StructType, partitions: StructType, location: str
-) -> None:
-    """Declare a table over a Parquet folder if it is absent. Dropping it later leaves the files."""
-    partitioning = f"PARTITIONED BY ({partitions.toDDL()})" if partitions else ""
+def create_table(spark: SparkSession, database: str, table: str, columns: StructType, location: str) -> None:
+    """Declare a table over all Parquet files under a folder, if it is absent. Dropping it later leaves the files.
+
+    It has exactly the given columns, however its subfolders are named. An ``INSERT`` writes to the top folder.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified_name(database, table)} ({columns.toDDL()}) "
-        f"USING parquet {partitioning} LOCATION {_literal(location)}"
+        f"USING parquet OPTIONS (recursiveFileLookup = true) LOCATION {_literal(location)}"
     )
 
 
-def refresh_table(spark: SparkSession, database: str, table: str, partitioned: bool) -> None:
+def refresh_table(spark: SparkSession, database: str, table: str) -> None:
     """Make the catalog see files that were written straight to a table's folder."""
-    name = qualified_name(database, table)
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    spark.catalog.refreshTable(qualified_name(database, table))
 
 
 def create_views(spark: SparkSession, database: str) -> None:

@@ -1,5 +1,7 @@
 """CSV as spreadsheets and dashboards expect it, written so that any text survives the round trip."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,16 @@ def replace_csv(rows: DataFrame, folder: str) -> None:
         csv_writer(rows).save(staging)
 
 
+def replace_csv_file(rows: DataFrame, file: str) -> None:
+    """Like :func:`replace_csv`, as one file of a fixed name. One task writes it, so this is for short reports."""
+    spark = rows.sparkSession
+    file = files.qualified(spark, file)
+    with files.staging(spark, posixpath.dirname(file)) as staging:
+        csv_writer(rows.coalesce(1)).option("maxRecordsPerFile", 0).save(staging)
+        (part,) = [name for name in files.children(spark, staging) if name.startswith("part-")]
+        files.swap(spark, f"{staging}/{part}", file)
+
+
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV with a header against a declared schema. A file with other column names is an error."""
     # An empty cell is null in any case. Naming another null marker keeps a quoted empty text from becoming one.

@@ -6,11 +6,14 @@ Work in progress and replaced versions lie in folders whose names begin with a d
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Where the old version of a file or folder waits between the two renames of a swap.
+_ASIDE = ".aside-"
+
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
@@ -52,7 +55,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a name that is not taken."""
+    """Rename a file or folder to a name that is not taken."""
     if exists(spark, target):
         raise FileExistsError(target)
     make_folder(spark, posixpath.dirname(target))
@@ -61,11 +64,45 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def retire(spark: SparkSession, folder: str) -> None:
     """Take a folder out of use, if it exists, by moving it into ``.retired`` beside it. It is kept there."""
     if exists(spark, folder):
         parent, name = posixpath.split(qualified(spark, folder))
-        move(spark, folder, f"{parent}/.retired/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        move(spark, folder, f"{parent}/.retired/{name.removeprefix(_ASIDE)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
+def swap(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target`` and retire what was there. If that fails, the old version is put back."""
+    parent, name = posixpath.split(target)
+    recover(spark, parent, name)
+    try:
+        if exists(spark, target):
+            move(spark, target, f"{parent}/{_ASIDE}{name}")
+        move(spark, source, target)
+    finally:
+        recover(spark, parent, name)
+
+
+def recover(spark: SparkSession, parent: str, name: str | None = None) -> None:
+    """Settle the swap of ``name``, or all swaps in ``parent``, after an application died between their renames.
+
+    The old version is retired if the new one arrived, and put back if it did not.
+    """
+    for child in children(spark, parent) if name is None else [_ASIDE + name]:
+        aside, target = f"{parent}/{child}", f"{parent}/{child.removeprefix(_ASIDE)}"
+        if aside == target or not exists(spark, aside):
+            continue
+        if exists(spark, target):
+            retire(spark, aside)
+        else:
+            move(spark, aside, target)
 
 
 @contextmanager
@@ -89,6 +126,4 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     folder = qualified(spark, folder)
     with staging(spark, posixpath.dirname(folder)) as hidden:
         yield hidden
-        if replace:
-            retire(spark, folder)
-        move(spark, hidden, folder)
+        (swap if replace else move)(spark, hidden, folder)

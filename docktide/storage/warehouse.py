@@ -1,26 +1,23 @@
 """The star schema as Parquet tables under one root folder."""
 
+import posixpath
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import DateType, StructType
 
 from docktide import schemas
 from docktide.functions.clock import month_start, wall_clock
 from docktide.storage import catalog, files
-from docktide.storage.batches import AppendTable, read_table
+from docktide.storage.batches import AppendTable, KeyedTable, read_table
 
-_NO_PARTITIONS = StructType()
+TABLES = tuple(schemas.WAREHOUSE)
 
-# Each table's columns, and the partition columns that its folders encode.
-_LAYOUT = {
-    "fact_trips": (schemas.TRIPS, StructType().add("batch_id", "long").add("start_month", DateType())),
-    "dim_stations": (schemas.STATIONS, _NO_PARTITIONS),
-    "dim_weather": (schemas.WEATHER, StructType().add("year", IntegerType())),
-    "fact_forecasts": (schemas.FORECASTS, _NO_PARTITIONS),
-}
-TABLES = tuple(_LAYOUT)
+_TRIP_CLUSTERING = ("start_month", "start_station_id", "start_time", "trip_id")
+
+# The folder that Spark's writers and readers use for a null partition value.
+_UNKNOWN_MONTH = "start_month=__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -28,7 +25,8 @@ class Warehouse:
 
     Trips are appended in all-or-nothing batches. Everything else is replaced by writing the new version
     beside the old one and swapping the two; old versions are kept under ``.retired``. With a ``database``
-    name, the tables and their views are also offered in the session's catalog for use in SQL.
+    name, the tables and their views are also offered in the session's catalog for use in SQL, where rows
+    can be inserted too. Opening the warehouse settles any swap that an earlier application left half done.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -38,9 +36,13 @@ class Warehouse:
         self.snapshot_folder = self.location("station_snapshot")
         self.quarantine_folder = self.location("quarantine")
         self.model_folder = self.location("flow_model")
+        self.station_hours_folder = self.location("station_hours")
         stored_trips = schemas.extended(schemas.STAGED_TRIPS, start_month=DateType())
-        self.trip_batches = AppendTable(spark, self.location("fact_trips"), stored_trips, ["start_month"])
+        self.trip_batches = AppendTable(spark, self.location("fact_trips"), stored_trips, "start_month")
         self.loaded_ledgers = AppendTable(spark, self.location("loaded_ledgers"), schemas.LOADED_LEDGERS)
+        self.loaded_files = KeyedTable(spark, self.location("loaded_files"), schemas.LANDED_FILES, ["source_file"])
+        for folder in (self.root, self.location("dim_weather")):
+            files.recover(spark, folder)
 
     def location(self, name: str) -> str:
         """The folder of a table, or of anything else kept with the warehouse."""
@@ -52,20 +54,22 @@ class Warehouse:
             files.make_folder(self.spark, self.location(table))
         if self.database:
             catalog.create_database(self.spark, self.database, self.location("catalog"))
-            for table, (columns, partitions) in _LAYOUT.items():
-                catalog.create_table(self.spark, self.database, table, columns, partitions, self.location(table))
+            for table, columns in schemas.WAREHOUSE.items():
+                catalog.create_table(self.spark, self.database, table, columns, self.location(table))
                 self._announce(table)
             catalog.create_views(self.spark, self.database)
 
     def trips(self) -> DataFrame:
-        return self.trip_batches.read().select(*schemas.TRIPS.names)
+        return self.read("fact_trips", schemas.TRIPS)
 
     def trips_between(self, start: datetime, end: datetime) -> DataFrame:
         """The trips that begin from ``start`` up to but not including ``end``. Other months are not read."""
         first, last = wall_clock(start), wall_clock(end)
-        in_months = F.col("start_month").between(month_start(first), month_start(last))
+        month = F.col("start_month")
+        batched = self.trip_batches.read().where(month.between(month_start(first), month_start(last)) | month.isNull())
+        inserted = self.spark.read.schema(schemas.TRIPS).parquet(*self._inserted_files("fact_trips"))
         in_period = (F.col("start_time") >= first) & (F.col("start_time") < last)
-        return self.trip_batches.read().where(in_months & in_period).select(*schemas.TRIPS.names)
+        return batched.select(*schemas.TRIPS.names).union(inserted).where(in_period)
 
     def stations(self) -> DataFrame:
         return self.read("dim_stations", schemas.STATIONS)
@@ -89,12 +93,34 @@ class Warehouse:
         """
         monthly = trips.withColumn("start_month", month_start(F.col("start_time")))
         if for_lookups:
-            clustering = ["start_month", "start_station_id", "start_time", "trip_id"]
-            monthly = monthly.repartitionByRange(*clustering).sortWithinPartitions(*clustering)
+            monthly = monthly.repartitionByRange(*_TRIP_CLUSTERING).sortWithinPartitions(*_TRIP_CLUSTERING)
         batch_id = self.trip_batches.append(monthly)
         self._announce("fact_trips")
         return batch_id
 
+    def batch_inserted_trips(self) -> None:
+        """Make the trips inserted in SQL a batch, so that the jobs which follow the batches see them.
+
+        Their files move within the table one by one, so every trip stays visible exactly once at all times.
+        """
+        batch = self.trip_batches.folder(self.trip_batches.last_batch_id() + 1)
+        for file in self._inserted_files("fact_trips"):
+            files.move(self.spark, file, f"{batch}/{_UNKNOWN_MONTH}/{posixpath.basename(file)}")
+        self._announce("fact_trips")
+
+    def keep_trips(self, condition: Column) -> None:
+        """Replace the trip table with the trips that meet ``condition``, each in its batch.
+
+        The stored station-hours can only grow, so they are retired, and counted anew when they are next needed.
+        """
+        self.batch_inserted_trips()
+        order = ["batch_id", *_TRIP_CLUSTERING]
+        kept = self.trip_batches.read().where(condition).withColumn("start_month", month_start(F.col("start_time")))
+        with files.publishing(self.spark, self.location("fact_trips"), replace=True) as staging:
+            kept.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*order[:2]).parquet(staging)
+            files.retire(self.spark, self.station_hours_folder)
+        self._announce("fact_trips")
+
     def append_stations(self, stations: DataFrame) -> None:
         """Add stations whose ids are not stored yet."""
         schemas.conform(stations, schemas.STATIONS).write.mode("append").parquet(self.location("dim_stations"))
@@ -102,8 +128,7 @@ class Warehouse:
 
     def append_weather(self, readings: DataFrame) -> None:
         """Add readings, of any years, whose times are not stored yet."""
-        yearly = schemas.conform(readings, schemas.WEATHER).withColumn("year", F.year("datetime_local"))
-        yearly.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(self.location("dim_weather"))
+        _write_by_year(readings, self.location("dim_weather"))
         self._announce("dim_weather")
 
     def replace_stations(self, stations: DataFrame) -> None:
@@ -120,6 +145,9 @@ class Warehouse:
         misfits = readings.agg(F.count("*") - F.count_distinct(in_year)).first()[0]
         if misfits:
             raise ValueError(f"{misfits} readings repeat a time or do not belong to {year}")
+        if self._inserted_files("dim_weather"):
+            with files.publishing(self.spark, self.location("dim_weather"), replace=True) as staging:
+                _write_by_year(self.weather(), staging)
         self.replace("dim_weather", schemas.conform(readings, schemas.WEATHER), partition=f"year={year}")
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
@@ -129,6 +157,16 @@ class Warehouse:
             rows.write.parquet(staging)
         self._announce(table)
 
+    def _inserted_files(self, table: str) -> list[str]:
+        """The files that SQL has written to a table, outside its subfolders."""
+        folder = self.location(table)
+        return [f"{folder}/{name}" for name in files.children(self.spark, folder) if name.startswith("part-")]
+
     def _announce(self, table: str) -> None:
-        if self.database and table in _LAYOUT:
-            catalog.refresh_table(self.spark, self.database, table, partitioned=bool(_LAYOUT[table][1]))
+        if self.database and table in TABLES:
+            catalog.refresh_table(self.spark, self.database, table)
+
+
+def _write_by_year(readings: DataFrame, folder: str) -> None:
+    yearly = schemas.conform(readings, schemas.WEATHER).withColumn("year", F.year("datetime_local"))
+    yearly.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(folder)

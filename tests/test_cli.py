@@ -26,7 +26,8 @@ def run(spark, tmp_path):
 
 
 def feed_lines(folder, feed):
-    return [line for file in (folder / "feeds" / feed).glob("*.csv") for line in file.read_text().splitlines()[1:]]
+    found = [*folder.glob(f"feeds/{feed}.csv"), *folder.glob(f"feeds/{feed}/*.csv")]
+    return [line for file in found for line in file.read_text().splitlines()[1:]]
 
 
 def test_refreshing_twice_gives_the_same_feeds(run, tmp_path):

@@ -1,5 +1,6 @@
 """Scratch space, batch tables, the warehouse and its SQL views."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,13 +10,16 @@ from pyspark.sql.types import LongType
 
 from docktide import schemas
 from docktide.jobs.build import build_warehouse
+from docktide.jobs.flows import sync_station_hours
+from docktide.jobs.trips import insert_new_trips
+from docktide.operators.joins import fits_broadcast, materialize_sized
 from docktide.queries import reports_sql
 from docktide.sources.tables import Tables
 from docktide.storage import files
 from docktide.storage.batches import AppendTable, CounterTable, KeyedTable
 from docktide.storage.catalog import VIEWS
 from docktide.storage.csv_files import read_csv, replace_csv
-from docktide.storage.scratch import new_folder, scratch_scope, shared_folder
+from docktide.storage.scratch import Relay, new_folder, scratch_scope, shared_folder
 from docktide.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, frame, physical_plan, rows_of, trip
 
@@ -86,7 +90,7 @@ def test_a_period_of_trips_is_read_from_its_months_only(spark, warehouse):
     warehouse.append_trips(frame(spark, schemas.TRIPS, [trip(n, 1, time, 2) for n, time in enumerate(times)]))
     found = warehouse.trips_between(datetime(2025, 2, 1), datetime(2025, 2, 9))
     assert rows_of(found, "trip_id") == [(1,)]
-    assert "PartitionFilters: [isnotnull(start_month" in physical_plan(found)
+    assert re.search(r"PartitionFilters: \[\(+start_month#\d+ >= 2025-02-01", physical_plan(found))
 
 
 def test_a_weather_year_can_be_emptied_but_not_filled_with_misfits(spark, warehouse):
@@ -114,3 +118,70 @@ def test_views_follow_later_changes(spark, tmp_path):
         warehouse.append_trips(frame(spark, schemas.TRIPS, [trip(number, 1, at(number), 2)]))
     spark.sql("INSERT INTO live.dim_stations VALUES (1, 'Added in SQL', 0, 0, 5)")
     assert rows_of(spark.table("live.network_scorecard")) == [(1, 2, 1, Decimal("9.00"))]
+
+
+def test_rows_inserted_in_sql_have_the_declared_columns_and_are_seen_by_every_job(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="by_hand")
+    warehouse.set_up()
+    assert {table: spark.table(f"by_hand.{table}").schema for table in schemas.WAREHOUSE} == schemas.WAREHOUSE
+    warehouse.append_trips(frame(spark, schemas.TRIPS, [trip(1, 1, at(8), None)]))
+    sync_station_hours(warehouse)
+    spark.sql(f"INSERT INTO by_hand.fact_trips VALUES (2, 300, 1, TIMESTAMP_NTZ '{at(8)}', NULL, NULL, 1, 'a', 'b')")
+    delivery = [(*trip(number, 1, at(8), None), "late.csv", number) for number in (2, 3)]
+    assert insert_new_trips(warehouse, frame(spark, schemas.STAGED_TRIPS, delivery)) == 1
+    for _ in range(2):
+        assert rows_of(warehouse.trips_between(at(), at(9)), "trip_id") == [(1,), (2,), (3,)]
+        assert rows_of(sync_station_hours(warehouse).read()) == [(1, at(8), 0, 3, -3)]
+        assert spark.table("by_hand.fact_trips").count() == 3
+
+    readings = frame(spark, schemas.WEATHER, [reading(datetime(2024, 6, 1)), reading(datetime(2025, 6, 1))])
+    readings.write.insertInto("by_hand.dim_weather")
+    warehouse.replace_weather_year(frame(spark, schemas.WEATHER, [reading(at())]), 2025)
+    assert rows_of(spark.table("by_hand.dim_weather"), "datetime_local") == [(datetime(2024, 6, 1),), (at(),)]
+
+
+@pytest.mark.parametrize("doomed", [(".staging",), (".staging", ".aside")], ids=["one rename fails", "the job dies"])
+def test_a_replacement_that_fails_between_its_renames_keeps_the_old_rows(spark, warehouse, monkeypatch, doomed):
+    old, move = [reading(at())], files.move
+
+    def move_unless_doomed(spark, source, target):
+        if source.rpartition("/")[2].startswith(doomed):
+            raise OSError("storage went away")
+        move(spark, source, target)
+
+    warehouse.append_weather(frame(spark, schemas.WEATHER, old))
+    warehouse.replace_forecasts(frame(spark, schemas.FORECASTS, [(at(), 1, None)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", move_unless_doomed)
+        with pytest.raises(OSError):
+            warehouse.replace_weather_year(frame(spark, schemas.WEATHER, []), 2025)
+        with pytest.raises(OSError):
+            warehouse.replace_forecasts(frame(spark, schemas.FORECASTS, []))
+    survivor = Warehouse(spark, warehouse.root) if ".aside" in doomed else warehouse
+    assert (rows_of(survivor.weather()), rows_of(survivor.forecasts())) == (old, [(at(), 1, None)])
+
+
+def test_snapshots_of_snapshots_keep_withdrawals_and_spare_the_batches_behind_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], snapshot_every=2)
+    for batch_id in range(7):
+        rows = [(batch_id, batch_id, False), *[(0, 0, True)] * (batch_id == 5)]
+        table.merge(frame(spark, "key long, value long, withdrawn boolean", rows), batch_id)
+    assert rows_of(table.read()) == [(key, key) for key in range(1, 7)]
+    read = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert read == {"snapshots_2/batch_id=3", "snapshots/batch_id=5", "changes/batch_id=6"}
+
+
+def test_a_loop_holds_only_its_latest_table_and_a_scope_can_hand_one_out(spark):
+    with scratch_scope(spark) as scope:
+        relay = Relay()
+        first = relay.store(spark.range(3))
+        second = relay.store(first.where("id > 0"))
+        assert not files.exists(spark, first.inputFiles()[0])
+        kept = scope.keep(second)
+    assert not files.exists(spark, second.inputFiles()[0]) and rows_of(kept) == [(1,), (2,)]
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    narrow, wide = (spark.range(100).select(F.struct(F.repeat(F.lit("x"), width))) for width in (10, 2**20))
+    assert fits_broadcast(narrow) and materialize_sized(narrow)[1]
+    assert not fits_broadcast(wide) and not materialize_sized(wide)[1]
