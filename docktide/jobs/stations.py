@@ -9,7 +9,7 @@ from docktide import schemas
 from docktide.plans import station_dimension
 from docktide.sources.station_feed import USABLE, latest_documents, parse_documents, station_entries
 from docktide.storage.csv_files import read_csv, replace_csv
-from docktide.storage.scratch import materialize
+from docktide.storage.scratch import materialize, materialize_observing
 from docktide.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,13 +41,14 @@ def seed_stations(warehouse: Warehouse, snapshot: str) -> bool:
     return True
 
 
-def recover_ghost_stations(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Store a placeholder for each station that the delivery names and the warehouse lacks, and return them."""
-    unknown = station_dimension.unknown_stations(delivery, warehouse.stations())
-    placeholders = materialize(station_dimension.placeholders(unknown))
-    if not placeholders.isEmpty():
+def recover_ghost_stations(warehouse: Warehouse, delivery: DataFrame) -> tuple[DataFrame, int]:
+    """Store a placeholder for each station that only the delivery knows, and return them and their number."""
+    named = station_dimension.named_stations(delivery, schemas.STATION_KEYS["fact_trips"])
+    unknown = named.join(warehouse.stations(), "station_id", "left_anti")
+    placeholders, seen = materialize_observing(station_dimension.placeholders(unknown), rows=F.count("*"))
+    if seen["rows"]:
         warehouse.append_stations(placeholders)
-    return placeholders
+    return placeholders, seen["rows"]
 
 
 def upsert_stations(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:

@@ -6,19 +6,24 @@ that stopped anywhere is finished by running it again.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from itertools import batched
+from operator import add
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide import schemas
 from docktide.config import FENCE_MULTIPLIER, MIN_DURATION_SECONDS
 from docktide.jobs.stations import recover_ghost_stations
 from docktide.operators.joins import restrict
 from docktide.parallel import concurrently
-from docktide.plans.gate import apply_gate, new_trips
-from docktide.sources.ledgers import ledger_fingerprints, parse_ledgers, parse_times
+from docktide.plans.gate import apply_gate, has_keys, new_trips
+from docktide.sources.landed_files import list_files
+from docktide.sources.ledgers import Ledgers, parse_times, read_ledger_files
 from docktide.storage.quarantine import write_quarantine
-from docktide.storage.scratch import materialize, scratch_scope
+from docktide.storage.scratch import materialize, materialize_observing, scratch_scope
 from docktide.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,69 +38,71 @@ class LoadTotals:
     recovered_stations: int = 0
     inserted: int = 0
 
+    def __add__(self, other: Self) -> Self:
+        return type(self)(*map(add, astuple(self), astuple(other)))
+
 
 class LedgerLoad:
-    """A set of ledgers, parsed and passed through the duration gate once, and the steps that store it."""
+    """A set of ledgers, parsed and passed through the duration gate once, and the steps that store it.
+
+    All totals are observed while rows are written, so none costs a pass of its own.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        lines: DataFrame,
+        ledgers: Ledgers,
         floor: int = MIN_DURATION_SECONDS,
         multiplier: float = FENCE_MULTIPLIER,
     ):
         self.warehouse = warehouse
-        self.ledgers = ledger_fingerprints(lines)
-        self.records = apply_gate(materialize(parse_ledgers(lines)), floor, multiplier)
+        self.ledgers = ledgers.summary
+        self.records, seen = materialize_observing(ledgers.records().where(has_keys()), rows=F.count("*"))
+        self.record_count = seen["rows"]
+        self.gated = apply_gate(self.records, floor, multiplier)
 
     def store_placeholders(self) -> int:
         """Add the unknown stations, those of rejected records too, and return their number."""
-        return recover_ghost_stations(self.warehouse, self.records).count()
+        return recover_ghost_stations(self.warehouse, self.records)[1]
 
-    def store_quarantine(self) -> None:
-        """Write the rejected records to the warehouse's quarantine folder."""
-        write_quarantine(self.records.where(~F.col("is_clean")), self.ledgers, self.warehouse.quarantine_folder)
+    def store_quarantine(self) -> int:
+        """Write the rejected records to the warehouse's quarantine folder, and return their number."""
+        return write_quarantine(self.gated.where(~F.col("is_clean")), self.ledgers, self.warehouse.quarantine_folder)
 
-    def count_verdicts(self) -> tuple[int, int]:
-        """The numbers of clean and of rejected records."""
-        return tuple(self.records.agg(F.count_if("is_clean"), F.count_if(~F.col("is_clean"))).first())
+    def find_new_trips(self) -> tuple[DataFrame, int]:
+        """The first clean record of each id that the warehouse lacks, with its times parsed, and their number."""
+        return new_trips(parse_times(self.gated.where("is_clean")), self.warehouse.trips())
 
-    def find_new_trips(self) -> DataFrame:
-        """The first clean record of each id that the warehouse lacks, with its times parsed."""
-        return new_trips(parse_times(self.records.where("is_clean")), self.warehouse.trips())
-
-    def commit(self, trips: DataFrame) -> int:
-        """Store the new ``trips``, all or none, mark the ledgers as loaded and return the number stored."""
-        inserted = _append(self.warehouse, trips)
+    def commit(self, trips: DataFrame, count: int) -> None:
+        """Store the new ``trips``, all or none, and mark the ledgers as loaded."""
+        if count:
+            self.warehouse.append_trips(trips)
         self.warehouse.loaded_ledgers.append(self.ledgers)
-        return inserted
-
-
-def _append(warehouse: Warehouse, trips: DataFrame) -> int:
-    count = trips.count()
-    if count:
-        warehouse.append_trips(trips)
-    return count
 
 
 def insert_new_trips(warehouse: Warehouse, delivery: DataFrame) -> int:
     """Append the delivered trips whose id is new, and return their number. A stored trip never changes."""
     with scratch_scope(warehouse.spark):
-        return _append(warehouse, new_trips(delivery, warehouse.trips()))
+        trips, count = new_trips(delivery, warehouse.trips())
+        if count:
+            warehouse.append_trips(trips)
+    return count
 
 
 def load_trips(
     warehouse: Warehouse, lines: DataFrame, floor: int = MIN_DURATION_SECONDS, multiplier: float = FENCE_MULTIPLIER
 ) -> LoadTotals:
     """Load the ledgers whose ``lines`` are given. Without any, nothing is written."""
-    if lines.isEmpty():
-        logger.info("No ledgers to load")
-        return LoadTotals()
     with scratch_scope(warehouse.spark):
-        load = LedgerLoad(warehouse, lines, floor, multiplier)
-        steps = [load.find_new_trips, load.count_verdicts, load.store_placeholders, load.store_quarantine]
-        trips, (clean, quarantined), recovered, _ = concurrently(warehouse.spark, steps)
-        totals = LoadTotals(clean, quarantined, recovered, inserted=load.commit(trips))
+        ledgers = Ledgers.of(lines)
+        if not ledgers.count:
+            logger.info("No ledgers to load")
+            return LoadTotals()
+        load = LedgerLoad(warehouse, ledgers, floor, multiplier)
+        steps = [load.find_new_trips, load.store_placeholders, load.store_quarantine]
+        (trips, inserted), recovered, quarantined = concurrently(warehouse.spark, steps)
+        load.commit(trips, inserted)
+    totals = LoadTotals(load.record_count - quarantined, quarantined, recovered, inserted)
     logger.info("Loaded ledgers: %s", totals)
     return totals
 
@@ -103,6 +110,22 @@ def load_trips(
 def resume_trip_load(warehouse: Warehouse, lines: DataFrame) -> LoadTotals:
     """Load only the ledgers that no earlier load has committed with the same name and content."""
     with scratch_scope(warehouse.spark):
-        loaded = warehouse.loaded_ledgers.read()
-        pending = ledger_fingerprints(lines).join(loaded, ["source_file", "fingerprint"], "left_anti")
-        return load_trips(warehouse, restrict(lines, materialize(pending.select("source_file"))))
+        ledgers = Ledgers.of(lines)
+        pending = ledgers.summary.join(warehouse.loaded_ledgers.read(), ["source_file", "fingerprint"], "left_anti")
+        return load_trips(warehouse, restrict(lines, materialize(pending.select("source_file")), ledgers.few))
+
+
+def load_ledger_folder(warehouse: Warehouse, root: str, max_files: int = 1000) -> LoadTotals:
+    """Load the new and changed ``*.csv`` files of a folder tree, in order of path and ``max_files`` at a time.
+
+    A file whose path, size and modification time are those of a finished load is not opened again.
+    """
+    spark, totals = warehouse.spark, LoadTotals()
+    listing = spark.createDataFrame(list_files(spark, root, ".csv"), schemas.LANDED_FILES)
+    pending = listing.join(warehouse.loaded_files.read(), listing.columns, "left_anti").collect()
+    for portion in batched(sorted(pending), max_files):
+        with scratch_scope(spark):
+            totals += load_trips(warehouse, read_ledger_files(spark, root, [file.source_file for file in portion]))
+        done = spark.createDataFrame(portion, schemas.LANDED_FILES)
+        warehouse.loaded_files.merge(done, warehouse.loaded_files.last_batch_id() + 1)
+    return totals

@@ -30,7 +30,7 @@ def trip_load_audit(lines: DataFrame, trips: DataFrame, stations: DataFrame) ->
         lines.select("source_file"),
         records.select("source_file", F.lit(1).alias("records")),
         gated.select("source_file", (1 - is_clean).alias("quarantined"), is_clean.alias("clean")),
-        new_trips(clean, trips).select("source_file", F.lit(1).alias("inserted")),
+        new_trips(clean, trips)[0].select("source_file", F.lit(1).alias("inserted")),
         unknown_stations(gated, stations).select("source_file", F.lit(1).alias("recovered_stations")),
     )
     per_file = materialize(

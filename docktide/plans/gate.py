@@ -10,7 +10,7 @@ from docktide.config import FENCE_MULTIPLIER, MIN_DURATION_SECONDS
 from docktide.functions.aggregates import total
 from docktide.functions.clock import duration_hours
 from docktide.operators.dedupe import first_per_key
-from docktide.operators.joins import absent_from, lookup
+from docktide.operators.joins import absent_from, lookup, materialize_sized
 from docktide.operators.quantiles import exact_quantiles, value_counts
 from docktide.schemas import DELIVERY_ORDER
 from docktide.storage.scratch import materialize
@@ -59,15 +59,15 @@ def apply_gate(
     delivery: DataFrame, floor: int = MIN_DURATION_SECONDS, multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """The records that have their keys, with ``upper_fence`` and ``is_clean``. No duration is not clean."""
-    fences = materialize(_fences(_duration_counts(delivery), multiplier).select("source_file", "upper_fence"))
+    fences, few = materialize_sized(_fences(_duration_counts(delivery), multiplier).select("source_file", "upper_fence"))
     is_clean = F.coalesce(F.col(DURATION).between(floor, F.col("upper_fence")), F.lit(False))
-    return lookup(delivery.where(has_keys()), fences, "source_file").withColumn("is_clean", is_clean)
+    return lookup(delivery.where(has_keys()), fences, "source_file", small=few).withColumn("is_clean", is_clean)
 
 
-def new_trips(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """What a first-write-wins insert adds: for each id not yet stored, its first row by file and line."""
+def new_trips(delivery: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """What a first-write-wins insert adds, and how many: for each id not yet stored, its first row by file and line."""
     winners = first_per_key(delivery.where(F.col("trip_id").isNotNull()), ["trip_id"], DELIVERY_ORDER)
-    return absent_from(materialize(winners), stored, "trip_id")
+    return absent_from(winners, stored, "trip_id")
 
 
 def duration_box_stats(delivery: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:

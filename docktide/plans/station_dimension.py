@@ -1,5 +1,7 @@
 """The station dimension: its placeholders, its updates from the feed, its history and its common projections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def unknown_stations(delivery: DataFrame, stations: DataFrame) -> DataFrame:
     return first_named.join(stations, "station_id", "left_anti")
 
 
+def named_stations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``station_id`` that any of the ``columns`` holds, once."""
+    return rows.select(F.explode(F.array(*columns)).alias("station_id")).dropna().distinct()
+
+
 def placeholders(station_ids: DataFrame) -> DataFrame:
     """A stand-in row for each station id, so that trips at docks since removed need not be dropped."""
     values = {

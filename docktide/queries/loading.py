@@ -50,7 +50,7 @@ def station_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_ghost_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a placeholder for each unknown station of the staged trips, and return the table with those marked."""
     warehouse = working_copy(spark, data_dir, "dim_stations")
-    added = station_jobs.recover_ghost_stations(warehouse, Tables(spark, data_dir).staged_trips().where(has_keys()))
+    added, _ = station_jobs.recover_ghost_stations(warehouse, Tables(spark, data_dir).staged_trips().where(has_keys()))
     marks = added.select("station_id", F.lit(True).alias("recovered"))
     return warehouse.stations().join(marks, "station_id", "left").fillna({"recovered": False})
 
@@ -75,7 +75,7 @@ def ledger_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger records with an implausible duration to the quarantine, and return the quarantine."""
     warehouse = working_copy(spark, data_dir)
-    trip_jobs.LedgerLoad(warehouse, ledger_lines(spark, data_dir)).store_quarantine()
+    trip_jobs.LedgerLoad(warehouse, ledgers.Ledgers.of(ledger_lines(spark, data_dir))).store_quarantine()
     return read_quarantine(spark, warehouse.quarantine_folder)
 
 
@@ -106,7 +106,7 @@ def resume_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     trip_jobs.load_trips(warehouse, restrict(lines, names.where(F.col("position") < half).drop("position")))
     next_ledger = restrict(lines, names.where(F.col("position") == half).drop("position"))
-    broken_off = trip_jobs.LedgerLoad(warehouse, next_ledger)
+    broken_off = trip_jobs.LedgerLoad(warehouse, ledgers.Ledgers.of(next_ledger))
     broken_off.store_placeholders()
     broken_off.store_quarantine()
     after_first_run = warehouse.trip_batches.last_batch_id()

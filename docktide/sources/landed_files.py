@@ -1,34 +1,113 @@
 """Text files that were dropped somewhere under a folder."""
 
+import posixpath
 import re
+from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.operators.joins import is_small, lookup
 from docktide.storage import files
+from docktide.storage.scratch import new_folder
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The path, below ``root``, of the file that a row is being read from."""
-    root_path = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, root)).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_path) + 2))
+class LandedFile(NamedTuple):
+    """A file by its path below the folder, with what tells whether it has changed."""
 
+    source_file: str
+    n_bytes: int
+    modified_ms: int
 
-def literal_path(location: str) -> str:
-    """A location with its wildcard characters escaped, so that it names exactly one file."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+def list_files(spark: SparkSession, root: str, suffix: str) -> list[LandedFile]:
+    """The files with a ``suffix`` in a folder tree, in order of path; none if the folder is absent.
+
+    As in a shell, names that begin with a dot are hidden. Unlike in Spark's own listing, those with an underscore
+    are not.
+    """
+    file_system, top = files.resolve(spark, root)
+    found, folders = [], [("", top)] if file_system.exists(top) else []
+    while folders:
+        prefix, folder = folders.pop()
+        for status in file_system.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("."):
+                continue
+            if status.isDirectory():
+                folders.append((f"{prefix}{name}/", status.getPath()))
+            elif name.endswith(suffix):
+                found.append(LandedFile(prefix + name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def read_text(spark: SparkSession, root: str, names: Sequence[str], whole_files: bool = False) -> DataFrame:
+    """The named files as rows of ``value``, one per line or per file, read in parallel.
+
+    Each row also has its ``source_file``, Spark's file ``metadata``, a ``serial`` that counts up within a block, and
+    ``has_mark`` for a file with a byte-order mark, which Spark drops from a first line. A file that cannot be opened
+    raises an error that names it.
+    """
+    locations, marks, copies = [], [], None
+    for name in names:
+        location = files.qualified(spark, f"{root}/{name}")
+        try:
+            marks.append(_first_bytes(spark, location, len(_BYTE_ORDER_MARK)) == _BYTE_ORDER_MARK)
+            if posixpath.basename(name).startswith("_"):
+                # Spark skips such a file even when it is named outright, so it reads a copy.
+                copies = copies or files.qualified(spark, new_folder(spark))
+                location = _copy(spark, location, f"{copies}/{len(locations)}")
+        except Py4JJavaError as error:
+            raise OSError(f"cannot read {name} in {root}") from error
+        locations.append(location)
+    paths = [re.sub(_SCHEME_AND_HOST, "", location) for location in locations]
+    kinds = pa.schema({"path": pa.string(), "source_file": pa.string(), "has_mark": pa.bool_()})
+    listing = pa.table([paths, list(names), marks], schema=kinds)
+
+    text = spark.read.text([_literal_path(location) for location in locations], wholetext=whole_files)
+    encoded = F.replace(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    rows = text.select(
+        "value",
+        F.url_decode(encoded).alias("path"),
+        F.col("_metadata").alias("metadata"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    small = is_small(spark, {"rows": len(listing), "bytes": listing.nbytes})
+    return lookup(rows, spark.createDataFrame(listing), "path", small=small).drop("path")
 
 
-def read_documents(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """One row per small UTF-8 file, shaped like a successful download."""
-    documents = spark.read.text(literal_path(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return documents.select(
-        relative_path(spark, root).alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+def read_documents(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """One row per small UTF-8 file with a ``suffix``, shaped like a successful download."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(root)
+    names = [file.source_file for file in list_files(spark, root, suffix)]
+    return read_text(spark, root, names, whole_files=True).select(
+        "source_file",
+        F.col("metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
+
+
+def _literal_path(location: str) -> str:
+    """A location with its wildcard characters escaped, so that it names exactly one file."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def _first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    file_system, path = files.resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def _copy(spark: SparkSession, source: str, target: str) -> str:
+    ends = [*files.resolve(spark, source), *files.resolve(spark, target)]
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    return target

@@ -6,6 +6,8 @@ layouts is parsed by one plan and a large file is parsed by many tasks.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,11 +15,10 @@ from pyspark.sql.types import IntegralType, StructField
 
 from docktide import schemas
 from docktide.functions import parsing
-from docktide.operators.joins import lookup, restrict
-from docktide.sources.landed_files import literal_path, relative_path
+from docktide.operators.joins import is_small, lookup, materialize_sized, restrict, size_measures
+from docktide.sources.landed_files import list_files, read_text
 from docktide.sources.tables import is_table
-from docktide.storage import files
-from docktide.storage.scratch import materialize
+from docktide.storage.scratch import materialize, materialize_observing
 
 # The names that the duration has gone by, after normalization.
 DURATION_HEADERS = ("trip__duration", "trip_duration", "duration", "trip_duration_seconds")
@@ -37,45 +38,81 @@ def read_ledger_files(spark: SparkSession, root: str, names: Sequence[str] | Non
     """The lines of the Latin-1 ``*.csv`` files under ``root``, or of those with the given relative names.
 
     Files are read in parallel blocks. A line's number is its place in its block plus the sizes of the
-    blocks before it. Spark's line reader drops a file's byte-order mark.
+    blocks before it. A byte-order mark stays at the start of the first line.
     """
-    paths = [root] if names is None else [f"{root}/{name}" for name in names]
-    if not paths or not files.exists(spark, root):
+    names = [file.source_file for file in list_files(spark, root, ".csv")] if names is None else names
+    if not names:
         return schemas.empty(spark, schemas.LEDGER_LINES)
-    text = spark.read.text([literal_path(path) for path in paths], recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = materialize(
-        text.select(
-            relative_path(spark, root).alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
+        read_text(spark, root, names).select(
+            "source_file",
+            "has_mark",
+            "serial",
+            F.col("metadata.file_block_start").alias("block"),
             F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
         )
     )
     blocks = lines.groupBy("source_file", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("block"))
-    shifts = materialize(blocks.select("source_file", "block", (last_line_no - F.col("last")).alias("shift")))
-    return lookup(lines, shifts, ["source_file", "block"]).select(
-        "source_file", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    shifts, few = materialize_sized(blocks.select("source_file", "block", (last_line_no - F.col("last")).alias("shift")))
+    line_no = F.col("serial") + F.col("shift")
+    mark = F.when(F.col("has_mark") & (line_no == 1), "\N{BYTE ORDER MARK}")
+    return lookup(lines, shifts, ["source_file", "block"], small=few).select(
+        "source_file", line_no.alias("line_no"), F.concat_ws("", mark, "line").alias("line")
     )
 
 
-def ledger_fingerprints(lines: DataFrame) -> DataFrame:
-    """One row per ledger with a hash of its content, which tells a corrected file from a repeated one."""
-    return lines.groupBy("source_file").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"))
+@dataclass(frozen=True)
+class Ledgers:
+    """The ``lines`` of some ledgers, and what one pass over them tells.
 
+    ``summary`` has a row per ledger with its ``header_line_no``, its ``filled_lines`` and a ``fingerprint`` of its
+    content, which tells a corrected file from a repeated one. If they are ``few``, such rows may be broadcast.
+    """
 
-def ledger_headers(lines: DataFrame) -> DataFrame:
-    """One row per ledger: its first line, the ``names`` in it and the ``columns`` that those stand for."""
-    # Picking the text with min_by would sort every line. This reads only numbers, then only the tops of files.
-    tops = materialize(lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")))
-    near_top = lines.where(F.col("line_no") <= F.lit(tops.agg(F.max("line_no")).first()[0]))
-    headers = restrict(near_top, tops).select(
-        "source_file",
-        F.col("line_no").alias("header_line_no"),
-        F.col("line").alias("header"),
-        parsing.header_names(F.col("line")).alias("names"),
-    )
-    return headers.withColumn("columns", F.transform("names", _standard_name))
+    lines: DataFrame
+    summary: DataFrame
+    count: int
+    few: bool
+    last_header_line_no: int | None
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Self:
+        summary = lines.groupBy("source_file").agg(
+            F.min("line_no").alias("header_line_no"),
+            F.count_if(F.col("line") != "").alias("filled_lines"),
+            F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"),
+        )
+        summary, seen = materialize_observing(summary, last=F.max("header_line_no"), **size_measures(summary))
+        return cls(lines, summary, seen["rows"], is_small(lines.sparkSession, seen), seen["last"])
+
+    def headers(self) -> DataFrame:
+        """One row per ledger: its first line, the ``names`` in it and the ``columns`` that those stand for."""
+        # Picking the text with min_by would sort every line. This reads only the tops of files.
+        tops = self.lines.where(F.col("line_no") <= F.lit(self.last_header_line_no))
+        tops = tops.withColumnsRenamed({"line_no": "header_line_no", "line": "header"})
+        headers = restrict(tops, self.summary.select("source_file", "header_line_no"), self.few)
+        named = headers.withColumn("names", parsing.header_names(F.col("header")))
+        return named.withColumn("columns", F.transform("names", _standard_name))
+
+    def records(self) -> DataFrame:
+        """One record per non-empty line after a header, bound to the trip columns by that header.
+
+        Ids and the duration are typed. Times stay text, so that the quarantine shows what was delivered.
+        """
+        positions = F.struct(*[F.array_position("columns", name).alias(name) for name in schemas.TRIPS.names])
+        layouts = self.headers().select("source_file", "header_line_no", positions.alias("positions"))
+        laid_out = lookup(self.lines.where(F.col("line") != ""), layouts, "source_file", "inner", self.few)
+
+        def value(field: StructField) -> Column:
+            text = parsing.cell_at(F.col("cells"), F.col("positions")[field.name])
+            return parsing.plain_integer(text, field.dataType) if isinstance(field.dataType, IntegralType) else text
+
+        return (
+            laid_out.where(F.col("line_no") > F.col("header_line_no"))
+            .withColumn("cells", parsing.csv_cells(F.col("line")))
+            .select("source_file", "line_no", *[value(field).alias(field.name) for field in schemas.TRIPS])
+        )
 
 
 def _standard_name(name: Column) -> Column:
@@ -83,23 +120,8 @@ def _standard_name(name: Column) -> Column:
 
 
 def parse_ledgers(lines: DataFrame) -> DataFrame:
-    """One record per non-empty line after a header, bound to the trip columns by that header.
-
-    Ids and the duration are typed. Times stay text, so that the quarantine shows what was delivered.
-    """
-    positions = F.struct(*[F.array_position("columns", name).alias(name) for name in schemas.TRIPS.names])
-    layouts = materialize(ledger_headers(lines).select("source_file", "header_line_no", positions.alias("positions")))
-    records = lookup(lines.where(F.col("line") != ""), layouts, "source_file", "inner").where(
-        F.col("line_no") > F.col("header_line_no")
-    )
-
-    def value(field: StructField) -> Column:
-        text = parsing.cell_at(F.col("cells"), F.col("positions")[field.name])
-        return parsing.plain_integer(text, field.dataType) if isinstance(field.dataType, IntegralType) else text
-
-    return records.withColumn("cells", parsing.csv_cells(F.col("line"))).select(
-        "source_file", "line_no", *[value(field).alias(field.name) for field in schemas.TRIPS]
-    )
+    """The :meth:`Ledgers.records` of some lines."""
+    return Ledgers.of(lines).records()
 
 
 def parse_times(records: DataFrame) -> DataFrame:
@@ -111,9 +133,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
     """How each ledger's header departs from the trip columns, and whether the ledger can still be loaded."""
     expected = schemas.TRIPS.names
     durations = F.filter("names", lambda name: name.isin(*DURATION_HEADERS))
-    sizes = lines.groupBy("source_file").agg(F.count_if(F.col("line") != "").alias("filled_lines"))
-    ledgers = ledger_headers(lines).join(sizes, "source_file")
-    return ledgers.select(
+    ledgers = Ledgers.of(lines)
+    return ledgers.headers().join(ledgers.summary, "source_file").select(
         "source_file",
         F.col("header").rlike(parsing.BYTE_ORDER_MARK).alias("has_bom"),
         F.get(durations, 0).alias("duration_header"),

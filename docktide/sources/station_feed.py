@@ -11,7 +11,7 @@ from docktide.sources.tables import is_table
 USABLE, FAILED, MALFORMED = "usable", "failed", "malformed"
 
 # Entries are parsed one by one, and their numbers as text, so that a bad value spoils nothing but itself.
-_ENVELOPE_SCHEMA = "document struct<data: struct<stations: array<string>>>, complete boolean"
+_ENVELOPE_SCHEMA = "array<struct<data: struct<stations: array<string>>, seal: string>>"
 _ENTRY_SCHEMA = "station_id string, name variant, lat string, lon string, capacity string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,20 +26,19 @@ def read_station_fetches(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema(schemas.STATION_FETCHES).parquet(location).hint("rebalance", "feed_id")
     subfolder = F.regexp_replace("source_file", "[^/]+$", "")
     ids = {"feed_id": F.xxhash64("source_file"), "district_id": F.xxhash64(subfolder)}
-    return schemas.conform(read_documents(spark, location, "*.json").withColumns(ids), schemas.STATION_FETCHES)
+    return schemas.conform(read_documents(spark, location, ".json").withColumns(ids), schemas.STATION_FETCHES)
 
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Each fetch with its ``status`` and, if that is ``usable``, its ``entries`` as JSON texts."""
-    # The parser ignores whatever follows a document. A marker behind it is reached only if nothing does.
-    envelope = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
-    parsed = fetches.select("*", F.inline_outer(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))))
-    entries = F.col("document.data.stations")
-    status = (
-        F.when(F.col("http_status") != 200, FAILED)
-        .when(F.col("complete") & entries.isNotNull(), USABLE)
-        .otherwise(MALFORMED)
-    )
+    # The parser ignores whatever follows a document, so the body goes into a list with a seal behind it. Anything
+    # after the document makes that list longer or spoils it, and no body can close it early, as the seal is its hash.
+    seal = F.sha2("body", 256)
+    envelope = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]')), _ENVELOPE_SCHEMA, _STRICT_JSON)
+    parsed = fetches.select("*", F.explode(F.array(envelope)).alias("envelope"))
+    entries = F.get("envelope", 0)["data"]["stations"]
+    is_sealed = (F.size("envelope") == 2) & (F.get("envelope", 1)["seal"] == seal)
+    status = F.when(F.col("http_status") != 200, FAILED).when(is_sealed & entries.isNotNull(), USABLE).otherwise(MALFORMED)
     return parsed.select(
         "feed_id",
         "district_id",

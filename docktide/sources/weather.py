@@ -23,7 +23,7 @@ def read_weather_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The downloads in a Parquet table, or the ``*.csv`` files under a folder."""
     if is_table(location):
         return spark.read.schema(schemas.WEATHER_DOWNLOADS).parquet(location)
-    return schemas.conform(read_documents(spark, location, "*.csv"), schemas.WEATHER_DOWNLOADS)
+    return schemas.conform(read_documents(spark, location, ".csv"), schemas.WEATHER_DOWNLOADS)
 
 
 def parse_readings(downloads: DataFrame) -> DataFrame:

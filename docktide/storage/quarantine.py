@@ -1,6 +1,6 @@
 """The quarantine: rejected ledger records as CSV, in one folder per ledger that has any."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
@@ -24,17 +24,19 @@ def _ledger_label() -> Column:
     return F.concat_ws("-", F.right(base_name, F.lit(100)), F.md5("source_file"))
 
 
-def write_quarantine(rejected: DataFrame, ledgers: DataFrame, location: str, reason: str = QUARANTINE_REASON) -> None:
+def write_quarantine(rejected: DataFrame, ledgers: DataFrame, location: str, reason: str = QUARANTINE_REASON) -> int:
     """Replace the output of the ``ledgers`` just processed with their ``rejected`` records. Others stay.
 
     Unlike a dynamic partition overwrite, this also clears the output of a corrected ledger with no rejects left.
+    Returns the number of records written.
     """
     spark = rejected.sparkSession
     labelled = schemas.conform(rejected.withColumn("quarantine_reason", F.lit(reason)), SCHEMA)
     by_ledger = labelled.withColumn("ledger", _ledger_label()).hint("rebalance", "ledger")
+    written = Observation()
     stored = set(files.children(spark, location))
     with files.staging(spark, location) as staging:
-        csv_writer(by_ledger).partitionBy("ledger").save(staging)
+        csv_writer(by_ledger.observe(written, F.count("*").alias("rows"))).partitionBy("ledger").save(staging)
         if stored:
             for (label,) in ledgers.select(_ledger_label()).toLocalIterator():
                 if f"ledger={label}" in stored:
@@ -42,6 +44,7 @@ def write_quarantine(rejected: DataFrame, ledgers: DataFrame, location: str, rea
         for name in files.children(spark, staging):
             if name.startswith("ledger="):
                 files.move(spark, f"{staging}/{name}", f"{location}/{name}")
+    return written.get["rows"]
 
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:

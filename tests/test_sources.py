@@ -4,10 +4,13 @@ import json
 import os
 from itertools import groupby
 
-from docktide.sources.ledgers import parse_ledgers, read_ledger_lines
-from docktide.sources.station_feed import latest_documents, read_station_fetches, station_entries
+import pytest
+
+from docktide import schemas
+from docktide.sources.ledgers import header_drift, parse_ledgers, read_ledger_files, read_ledger_lines
+from docktide.sources.station_feed import latest_documents, parse_documents, read_station_fetches, station_entries
 from docktide.sources.weather import parse_readings, read_weather_downloads
-from tests.support import rows_of, write_text
+from tests.support import LEDGER_HEADER, at, frame, rows_of, write_text
 
 
 def test_latin_1_ledgers_in_a_folder_tree_read_in_many_blocks(spark, sample_dir, tmp_path):
@@ -46,3 +49,24 @@ def test_each_subfolder_of_station_lists_is_a_district(spark, tmp_path):
         os.utime(tmp_path / name, (1_700_000_000 + age,) * 2)
     entries = station_entries(latest_documents(read_station_fetches(spark, str(tmp_path))))
     assert rows_of(entries, "station_id") == [(2,), (3,)]
+
+
+def test_underscores_hide_no_ledger_and_a_byte_order_mark_is_reported(spark, tmp_path):
+    names = ["_late/_both.csv", "_late/b.csv", "_resent.csv", "a.csv", "year=2025/c.csv"]
+    for number, name in enumerate([*names, ".partial.csv"]):
+        write_text(tmp_path / name, [LEDGER_HEADER, f"{number},300"], "utf-8-sig" if number in (2, 3) else "latin-1")
+    lines = read_ledger_lines(spark, str(tmp_path))
+    assert rows_of(parse_ledgers(lines), "trip_id", "source_file") == list(enumerate(names))
+    assert rows_of(header_drift(lines).where("has_bom"), "source_file") == [("_resent.csv",), ("a.csv",)]
+
+
+def test_a_ledger_that_cannot_be_opened_is_named(spark, tmp_path):
+    with pytest.raises(OSError, match="gone.csv"):
+        read_ledger_files(spark, str(tmp_path), ["gone.csv"])
+
+
+def test_nothing_may_follow_a_station_list(spark):
+    endings = ["", " \n", ',"x":1', ',"complete":true} junk', ",1", ",{}", ',{"seal":""}]', "]", "}", " {}"]
+    fetches = [(n, 1, at(), 200, '{"data": {"stations": []}}' + ending) for n, ending in enumerate(endings)]
+    usable = parse_documents(frame(spark, schemas.STATION_FETCHES, fetches)).where("status = 'usable'")
+    assert rows_of(usable, "feed_id") == [(0,), (1,)]
