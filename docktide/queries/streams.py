@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.modeling.features import Conditions
 from docktide.modeling.scenarios import HEATWAVE
-from docktide.operators.joins import restrict
+from docktide.operators.joins import lookup
 from docktide.operators.sequences import with_position
 from docktide.queries import inputs
 from docktide.queries.reports import station_baseline
-from docktide.sources.tables import Tables
+from docktide.sources.tables import Tables, is_table
 from docktide.storage.scratch import new_folder
 from docktide.streaming import deliveries, traffic
 from docktide.streaming.replay import DELIVERIES, Replay, run_replay
@@ -26,11 +26,17 @@ from docktide.streaming.truck_moves import truck_moves
 def stream_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load whole ledgers as they land, in order of name, and return the trips gained with their files."""
     warehouse = inputs.working_copy(spark, data_dir, "dim_stations", "fact_trips")
+    location, columns = Tables(spark, data_dir).ledger_location(), [*schemas.TRIPS.names, "source_file"]
+    if not is_table(location):
+        watcher = deliveries.watch_ledger_folder(location, warehouse, new_folder(spark))
+        watcher.catch_up()
+        return watcher.result().select(*columns)
     lines = inputs.ledger_lines(spark, data_dir)
     names = with_position(lines.select("source_file").distinct(), ["source_file"])
-    landings = Replay(names, delivery=F.floor(F.col("position") * DELIVERIES / names.count()))
-    job = deliveries.trip_load(landings.stream, lambda landed: restrict(lines, landed), warehouse, new_folder(spark))
-    return run_replay(job, landings).select(*schemas.TRIPS.names, "source_file")
+    delivery = F.floor(F.col("position") * DELIVERIES / names.count())
+    landings = Replay(lookup(lines, names, "source_file"), delivery, max_bytes_per_batch=None)
+    job = deliveries.trip_load(landings.stream.drop("position"), warehouse, new_folder(spark))
+    return run_replay(job, landings).select(*columns)
 
 
 def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,52 +1,47 @@
 """Taking in deliveries as they land: trip ledgers, typed trips and station fetches."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.jobs.trips import load_trips
+from docktide.jobs.trips import load_ledger_folder, load_trips
 from docktide.plans.quality import delivery_quality
 from docktide.schemas import STATION_ATTRIBUTES
-from docktide.sources.landed_files import literal_path, relative_path
-from docktide.sources.ledgers import read_ledger_files
 from docktide.sources.station_feed import parse_documents, station_entries
+from docktide.storage.scratch import materialize
 from docktide.storage.warehouse import Warehouse
 from docktide.streaming.job import StreamJob, batchwise, keep_current
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+def trip_load(lines: DataFrame, warehouse: Warehouse, location: str) -> StreamJob:
+    """Load a stream of ledger lines, in which each ledger arrives within one batch, as its fence needs all of it.
 
-def trip_load(
-    arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], warehouse: Warehouse, location: str
-) -> StreamJob:
-    """Load each ledger announced on ``arrivals``, a stream of ``source_file`` names.
-
-    A fence needs its whole file, so the stream carries names and ``lines_of`` fetches their lines. A replayed
-    batch is harmless because the load itself can be repeated. The result is the trips that came from ledgers.
+    A replayed batch is harmless because the load itself can be repeated. The result is the trips from ledgers.
     """
 
-    def store(ledgers: DataFrame, _batch_id: int) -> None:
-        load_trips(warehouse, lines_of(ledgers))
-
-    def loaded() -> DataFrame:
-        return warehouse.trip_batches.read().where(F.col("source_file").isNotNull())
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        load_trips(warehouse, materialize(batch))
 
-    return batchwise(arrivals.select("source_file"), location, store, loaded)
+    return batchwise(lines, location, store, partial(_ledger_trips, warehouse))
 
 
 def watch_ledger_folder(root: str, warehouse: Warehouse, location: str, max_files_per_batch: int = 1000) -> StreamJob:
-    """Load every ``*.csv`` that is moved, complete, into the folder tree ``root``."""
-    spark = warehouse.spark
-    # Only the names are selected, so this source lists files without opening them.
-    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    landed = listing.options(**options, maxFileAge="36500d").load(literal_path(root))
+    """Load every ``*.csv`` that is moved, complete, into the folder tree ``root``, or that is corrected there.
+
+    Spark's file source would skip names that begin with an underscore and cut a backlog by modification time, which
+    changes the copy of a trip that wins. So each trigger looks at the tree itself and loads it in order of path.
+    """
+    triggers = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def store(_trigger: DataFrame, _batch_id: int) -> None:
+        load_ledger_folder(warehouse, root, max_files_per_batch)
+
+    return batchwise(triggers, location, store, partial(_ledger_trips, warehouse))
 
-    def lines_of(ledgers: DataFrame) -> DataFrame:
-        return read_ledger_files(spark, root, [ledger.source_file for ledger in ledgers.collect()])
 
-    return trip_load(landed.select(relative_path(spark, root).alias("source_file")), lines_of, warehouse, location)
+def _ledger_trips(warehouse: Warehouse) -> DataFrame:
+    return warehouse.trip_batches.read().where(F.col("source_file").isNotNull())
 
 
 def quality_monitor(delivery: DataFrame, stations: DataFrame, location: str) -> StreamJob:

@@ -14,16 +14,19 @@ class Replay:
     """A table cut into deliveries, which land one at a time in a folder that ``stream`` reads.
 
     ``delivery`` gives each row's delivery from 0. By default rows are dealt out by hash, in no order of time.
+    Without ``max_bytes_per_batch``, no delivery is ever split between batches.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column | None = None, max_bytes_per_batch: int = 256 * 2**30):
+    def __init__(self, rows: DataFrame, delivery: Column | None = None, max_bytes_per_batch: int | None = 256 * 2**30):
         self._spark = rows.sparkSession
         folder = new_folder(self._spark)
         self._pending, self._inbox = f"{folder}/pending", f"{folder}/inbox"
         delivery = F.pmod(F.xxhash64(*rows.columns), DELIVERIES) if delivery is None else delivery
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._pending)
         files.make_folder(self._spark, self._inbox)
-        reader = self._spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self._spark.readStream.schema(rows.schema)
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:

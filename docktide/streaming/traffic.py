@@ -7,7 +7,7 @@ has to know what came before it.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, TimestampNTZType
 
 from docktide import schemas
 from docktide.config import CRITICAL_NET, MIN_DURATION_SECONDS
@@ -16,7 +16,8 @@ from docktide.jobs.flows import station_hour_table
 from docktide.operators.joins import fits_broadcast, lookup
 from docktide.plans.flows import station_hours
 from docktide.plans.gate import DURATION, has_keys
-from docktide.storage.batches import CounterTable, KeyedTable
+from docktide.storage.batches import CounterTable, KeyedTable, values_of
+from docktide.storage.scratch import materialize
 from docktide.streaming.job import StreamJob, batchwise, keep_current
 
 _STATION_HOUR = ["station_id", "demand_hour"]
@@ -31,8 +32,11 @@ def hourly_inventory_delta(trips: DataFrame, location: str) -> StreamJob:
 
 
 def critical_alerts(trips: DataFrame, stations: DataFrame, location: str, limit: int = CRITICAL_NET) -> StreamJob:
-    """Keep an alert for each station-hour whose net change is critical, and withdraw it if that ceases."""
-    net = F.col("net_inventory_change")
+    """Keep an alert for each station-hour whose net change is critical, and withdraw it if that ceases.
+
+    Alerts are stored by day, and a batch reads only those of its own days and station-hours.
+    """
+    net, day = F.col("net_inventory_change"), F.col("demand_hour").cast("date")
     few_stations = fits_broadcast(stations)
 
     def described(hours: DataFrame) -> DataFrame:
@@ -45,14 +49,19 @@ def critical_alerts(trips: DataFrame, stations: DataFrame, location: str, limit:
         )
 
     hours = station_hours(trips).select(*_STATION_HOUR, net)
-    alerts = KeyedTable(trips.sparkSession, f"{location}/table", described(hours).schema, _STATION_HOUR)
+    schema = schemas.extended(described(hours).schema, day=DateType())
+    keys = [*_STATION_HOUR, "day"]
+    alerts = KeyedTable(trips.sparkSession, f"{location}/table", schema, keys, partition_by="day", cluster_by=keys[:1])
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        raised = alerts.read(as_of=batch_id - 1).select(*_STATION_HOUR, F.lit(True).alias("raised"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch.withColumn("day", day))
+        standing = alerts.read(batch_id - 1, only=changed.select(*_STATION_HOUR), partitions=values_of(changed, "day"))
+        raised = standing.select(*_STATION_HOUR, F.lit(True).alias("raised"))
         relevant = changed.join(raised, _STATION_HOUR, "left").where(is_critical(net, limit) | F.col("raised"))
-        alerts.merge(described(relevant).withColumn("withdrawn", ~is_critical(net, limit)), batch_id)
+        outcome = {"day": day, "withdrawn": ~is_critical(net, limit)}
+        alerts.merge(described(relevant).withColumns(outcome), batch_id)
 
-    return batchwise(hours, location, store, alerts.read)
+    return batchwise(hours, location, store, lambda: alerts.read().drop("day"))
 
 
 def daily_ridership(delivery: DataFrame, location: str, floor: int = MIN_DURATION_SECONDS) -> StreamJob:

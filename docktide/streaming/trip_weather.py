@@ -2,19 +2,26 @@
 
 Without a watermark, Spark's stream-stream join would hold every trip in state for ever. But an hour has only
 one reading, so a trip that finds it is finished. Only the readings, and the trips that came early, are kept.
+A small index tells which batches hold early trips of which hour. A new reading reads those alone and takes its
+hour off the index, so a matched trip is never looked at again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
+from docktide import schemas
 from docktide.functions.clock import hour_bucket
 from docktide.functions.flow import weather_condition
 from docktide.operators.dedupe import first_per_key
-from docktide.operators.joins import fits_broadcast, lookup, stack
+from docktide.operators.joins import lookup, materialize_sized, stack
 from docktide.plans.calendar import time_span
-from docktide.storage.batches import AppendTable
+from docktide.storage.batches import AppendTable, KeyedTable, values_of
+from docktide.storage.scratch import materialize
 from docktide.streaming.job import StreamJob, batchwise
 
+_WAITING = schemas.declare(start_hour=TimestampNTZType(), parked_in=LongType())
+
 
 def trip_weather(trips: DataFrame, weather: DataFrame, location: str) -> StreamJob:
     """Append each trip, with the weather of its starting hour, as soon as both have arrived."""
@@ -27,23 +34,30 @@ def trip_weather(trips: DataFrame, weather: DataFrame, location: str) -> StreamJ
         weather_condition(F.col("precipitation_mm")).alias("weather_condition"),
     )
     arrivals = stack(departures, reports).dropna(subset="start_hour")
-    readings = AppendTable(spark, f"{location}/readings", reports.schema)
-    early_trips = AppendTable(spark, f"{location}/early_trips", departures.schema)
+    readings = KeyedTable(spark, f"{location}/readings", reports.schema, ["start_hour"])
+    early_trips = AppendTable(spark, f"{location}/early_trips", departures.schema, cluster_by=["start_hour", "trip_id"])
+    waiting = KeyedTable(spark, f"{location}/waiting", _WAITING, _WAITING.names)
     matches = AppendTable(spark, f"{location}/table", arrivals.schema)
     has_weather = F.col("weather_condition").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        from_earlier_batch = F.col("batch_id") < batch_id
-        unseen = batch.where(has_weather).join(readings.read().where(from_earlier_batch), "start_hour", "left_anti")
-        readings.append(first_per_key(unseen, ["start_hour"], reports.columns), batch_id)
-
-        known = readings.read()
-        new, few_readings = known.where(~from_earlier_batch).drop("batch_id"), fits_broadcast(known)
+        batch = materialize(batch)
+        earlier = readings.read(batch_id - 1).where(F.col("start_hour").between(*time_span(batch, "start_hour")))
+        offered = stack(earlier.withColumn("is_new", F.lit(False)), batch.where(has_weather).withColumn("is_new", F.lit(True)))
+        first = first_per_key(offered.select(*reports.columns, "is_new"), ["start_hour"], ["is_new", *reports.columns])
+        known, few_readings = materialize_sized(first)
+        new = known.where("is_new")
+        readings.merge(new, batch_id)
+
+        due = materialize(lookup(waiting.read(batch_id - 1), new.select("start_hour"), "start_hour", "inner", few_readings))
+        parked = early_trips.read(values_of(due, "parked_in"))
+        parked = parked.where(F.col("start_hour").between(*time_span(due, "start_hour")))
+        released = lookup(parked, new, "start_hour", "inner", few_readings)
         arrived = lookup(batch.where(~has_weather).select(*departures.columns), known, "start_hour", small=few_readings)
-        new_hours = time_span(new, "start_hour")
-        waiting = early_trips.read().where(from_earlier_batch & F.col("start_hour").between(*new_hours))
-        released = lookup(waiting, new, "start_hour", "inner", few_readings)
         matches.append(stack(arrived.where(has_weather), released), batch_id)
+
         early_trips.append(arrived.where(~has_weather), batch_id)
+        early_hours = early_trips.read([batch_id]).select("start_hour", F.col("batch_id").alias("parked_in")).distinct()
+        waiting.merge(stack(early_hours, due.withColumn("withdrawn", F.lit(True))), batch_id)
 
     return batchwise(arrivals, location, store, lambda: matches.read().drop("batch_id"))

@@ -3,7 +3,7 @@
 A late trip can land between any two earlier ones, so the whole history must stay reachable. It is kept in
 Parquet by month rather than in per-bike state, which would grow without limit. A batch rereads only the
 bike-months that it touches. Of each bike's other months it needs just the first and the last ride, since no
-other ride of theirs can be next to a new one.
+other ride of theirs can be next to a new one. Both tables are sorted by bike, so that the scans skip other bikes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from docktide import schemas
 from docktide.functions.clock import month_start
-from docktide.operators.joins import restrict, stack
+from docktide.operators.joins import may_hold, restrict, stack
 from docktide.plans.bikes import RIDE_ORDER, idle_spells, is_traceable
-from docktide.storage.batches import AppendTable, KeyedTable
+from docktide.storage.batches import AppendTable, KeyedTable, values_of
 from docktide.storage.scratch import materialize
 from docktide.streaming.job import StreamJob, batchwise
 
@@ -38,22 +38,23 @@ _MOVES = schemas.declare(
 def truck_moves(trips: DataFrame, location: str) -> StreamJob:
     """Keep the table of truck moves, adding, changing or withdrawing moves as late trips fill gaps."""
     spark = trips.sparkSession
-    history = AppendTable(spark, f"{location}/history", _HISTORY, ["month"])
-    month_ends = KeyedTable(spark, f"{location}/month_ends", _MONTH_ENDS, _BIKE_MONTH)
+    history = AppendTable(spark, f"{location}/history", _HISTORY, "month", cluster_by=["bike_id", *RIDE_ORDER])
+    month_ends = KeyedTable(spark, f"{location}/month_ends", _MONTH_ENDS, _BIKE_MONTH, cluster_by=_BIKE_MONTH)
     moves = KeyedTable(spark, f"{location}/table", _MOVES, ["trip_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        rides = history.read().withColumn("is_new", F.col("batch_id") == batch_id)
-        touched = materialize(rides.where("is_new").select(*_BIKE_MONTH).distinct())
-        months = [row.month for row in touched.select("month").distinct().collect()]
-        reread = restrict(rides.where(F.col("month").isin(months)), touched)
-        other_ends = (
+        history.append(materialize(batch), batch_id)
+        touched = materialize(history.read([batch_id]).select(*_BIKE_MONTH).distinct())
+        of_these_bikes = may_hold(touched, "bike_id")
+        rides = history.read(partitions=values_of(touched, "month")).where(of_these_bikes)
+        reread = materialize(restrict(rides, touched).withColumn("is_new", F.col("batch_id") == batch_id))
+        other_ends = materialize(
             month_ends.read(as_of=batch_id - 1, only=touched.select("bike_id"))
+            .where(of_these_bikes)
             .join(touched, _BIKE_MONTH, "left_anti")
             .select("bike_id", F.inline(F.array_distinct(F.array("first", "last"))), F.lit(False).alias("is_new"))
         )
-        spells = idle_spells(materialize(stack(reread, other_ends)), "is_new")
+        spells = idle_spells(stack(reread, other_ends), "is_new")
         changed = F.when(F.col("is_new"), F.col("moved")).otherwise(F.col("previous_is_new"))
         moves.merge(spells.where(changed).withColumn("withdrawn", ~F.col("moved")), batch_id)
 

@@ -1,5 +1,6 @@
 """Streams under late, repeated and replayed input."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 
@@ -124,3 +125,55 @@ def test_ledgers_are_loaded_as_they_land_in_a_folder(tmp_path, warehouse, locati
     expected = [(1, "Abonné", "q1/rides [a].csv"), (3, None, "q2/rides.csv")]
     assert rows_of(loaded, "trip_id", "user_type", "source_file") == expected
     assert rows_of(warehouse.stations(), "station_id") == [(1,), (2,), (3,)]
+
+
+def test_a_backlog_is_loaded_in_order_of_path_whatever_its_times_and_batches(tmp_path, warehouse, location):
+    root = tmp_path / "backlog"
+    for age, name in enumerate(["c.csv", "b.csv", "_resent.csv"]):
+        write_text(root / name, [LEDGER_HEADER, "1,300,1,,2", f"{10 + age},300,1,,2"])
+        os.utime(root / name, (1_700_000_000 + age,) * 2)
+    job = watch_ledger_folder(str(root), warehouse, str(location), max_files_per_batch=2)
+    job.catch_up()
+    expected = [(1, "_resent.csv"), (10, "c.csv"), (11, "b.csv"), (12, "_resent.csv")]
+    assert rows_of(job.result(), "trip_id", "source_file") == expected
+
+
+def catch_up_without_reading(job, location, pattern):
+    """Run a job while some of its stored files are deliberately corrupted, so that opening any of them fails."""
+    stored = {file: file.read_bytes() for file in location.glob(f"{pattern}/*.parquet")}
+    assert stored
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    job.catch_up()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    return job.result()
+
+
+def test_a_batch_reads_only_the_alerts_of_its_own_days(spark, trips, location):
+    job = traffic.critical_alerts(trips.stream, frame(spark, schemas.STATIONS, []), str(location), limit=1)
+    trips.deliver(*[trip(week, 1, at(24 * 7 * week), None) for week in range(20)])
+    job.catch_up()
+    trips.deliver(trip(99, None, at(), 1))
+    assert catch_up_without_reading(job, location, "table/changes/*/day=2025-0[2-9]-*").count() == 19
+
+
+def test_a_batch_reads_only_the_rides_of_its_own_months(trips, location):
+    job = truck_moves(trips.stream, str(location))
+    trips.deliver(*[trip(month, 1, datetime(2025, month, 1), 1) for month in range(1, 10)])
+    job.catch_up()
+    trips.deliver(trip(99, 1, datetime(2025, 5, 20), 2))
+    moves = catch_up_without_reading(job, location, "history/*/month=2025-0[!5]-01")
+    assert rows_of(moves, "trip_id", "previous_trip_id") == [(6, 99)]
+
+
+def test_matched_early_trips_are_never_read_again(spark, tmp_path, trips, location):
+    weather = Inbox(spark, tmp_path / "weather", schemas.WEATHER)
+    job = trip_weather(trips.stream, weather.stream, str(location))
+    trips.deliver(trip(1, 1, at(9), 2))
+    job.catch_up()
+    trips.deliver(trip(2, 1, at(8), 2), trip(3, 1, at(10), 2))
+    weather.deliver((at(9), None, None, None, None))
+    job.catch_up()
+    weather.deliver(*[(at(hour), None, None, None, None) for hour in (8, 9, 10)])
+    assert rows_of(catch_up_without_reading(job, location, "early_trips/batch_id=0"), "trip_id") == [(1,), (2,), (3,)]
