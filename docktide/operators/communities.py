@@ -1,76 +1,105 @@
 """Communities of a weighted graph by multi-level modularity optimization (Blondel et al., 2008)."""
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.functions.aggregates import total
 from docktide.operators.components import both_directions, relabel
-from docktide.operators.joins import fits_broadcast, lookup, stack
-from docktide.storage.scratch import materialize
-
-_SWEEPS_PER_LEVEL = 3
+from docktide.operators.joins import lookup, materialize_sized, stack
+from docktide.storage.scratch import Relay, materialize, scratch_scope
 
 # Nodes decide simultaneously, and two that both move can swap places forever, so only some move per sweep.
-_MOVING_PERCENT = 60
-_MOVING_PERCENT_WHEN_POLISHING = 90
+_MOVING_SHARE = 0.7
 
 
-def modularity_communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(
+    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.001
+) -> DataFrame:
     """A ``community`` for each ``node``, given undirected ``src, dst, weight`` edges.
 
-    Nodes join the neighbouring community that raises modularity most. Communities are then contracted to
-    nodes and the same is done again, until none wants to move. A last few sweeps over the original nodes
-    repair early mistakes. A higher ``resolution`` gives smaller communities. The result is repeatable.
+    Nodes join the neighbouring community that raises modularity most, sweep after sweep, until all the moves that
+    are left would together gain no more than ``tolerance``. Communities are then contracted to nodes and the same
+    is done again. A last level on the original nodes repairs early mistakes, so the tolerance holds for them too. A
+    higher ``resolution`` gives smaller communities. The result is repeatable.
     """
-    # A weightless loop makes every node's own community one of its options.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
-    original = links = _merge_parallel(stack(both_directions(edges), loops))
-    penalty = resolution / (original.agg(F.sum("weight")).first()[0] or 1)
-    membership = nodes.select("node", F.col("node").alias("community"))
-    seeds = count()
-    while (level := _local_moves(links, None, penalty, _MOVING_PERCENT, seeds)) is not None:
-        joined = lookup(membership, level.toDF("community", "joined"), "community")
-        membership = materialize(joined.select("node", F.col("joined").alias("community")))
-        links = _merge_parallel(relabel(links, level))
-    polished = _local_moves(original, membership, penalty, _MOVING_PERCENT_WHEN_POLISHING, seeds)
-    return membership if polished is None else polished
+    with scratch_scope(nodes.sparkSession) as scope:
+        # A weightless loop makes every node's own community one of its options.
+        loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
+        original = links = materialize(_merge_parallel(stack(both_directions(edges), loops)))
+        search = _Search(original.agg(F.sum("weight")).first()[0] or 1, resolution, tolerance, count())
+        membership, memberships, contractions = nodes.select("node", F.col("node").alias("community")), Relay(), Relay()
+        while (level := search.local_moves(links)) is not None:
+            joined = lookup(membership, level.toDF("community", "joined"), "community")
+            membership = memberships.store(joined.select("node", F.col("joined").alias("community")))
+            links = contractions.store(_merge_parallel(relabel(links, level)))
+        polished = search.local_moves(original, membership)
+        return scope.keep(membership if polished is None else polished)
 
 
 def _merge_parallel(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    total_weight: float
+    resolution: float
+    tolerance: float
+    seeds: Iterator[int]
 
+    def local_moves(self, links: DataFrame, start: DataFrame | None = None) -> DataFrame | None:
+        """``node, community`` at convergence, from ``start`` or from singletons; None if no move is worth it.
 
-def _local_moves(
-    links: DataFrame, start: DataFrame | None, penalty: float, moving_percent: int, seeds: Iterator[int]
-) -> DataFrame | None:
-    """``node, community`` after a few sweeps from ``start`` or from singletons; None if no move would help."""
-    state = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = materialize(state.withColumn("community", F.col("node")) if start is None else state.join(start, "node"))
-    few_nodes = fits_broadcast(state)
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        choices = materialize(_best_communities(links, state, penalty, few_nodes))
-        if choices.where(F.col("best") != F.col("community")).isEmpty():
-            return state.select("node", "community") if sweep else None
-        may_move = F.pmod(F.xxhash64("node", F.lit(next(seeds))), 100) < moving_percent
-        state = choices.withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("community")))
-    return state.select("node", "community")
+        A sweep that does not raise modularity is undone and tried again with half as many nodes. At least one
+        moves, and a single move always helps, so every level ends.
+        """
+        with scratch_scope(links.sparkSession) as scope:
+            state = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+            state = state.withColumn("community", F.col("node")) if start is None else state.join(start, "node")
+            state, few_nodes = materialize_sized(state)
+            tried, kept = Relay(), Relay()
+            accepted, best_modularity, share, sweeps = None, -math.inf, _MOVING_SHARE, 0
+            while True:
+                choices = tried.store(self._choices(links, state, few_nodes))
+                modularity, possible = choices.agg(total("modularity"), total("gain")).first()
+                if modularity > best_modularity + 1e-12:
+                    if possible <= self.tolerance:
+                        return scope.keep(choices.select("node", "community")) if sweeps else None
+                    accepted, best_modularity, tried, kept = choices, modularity, kept, tried
+                else:
+                    share /= 2
+                state, sweeps = self._moved(accepted, share), sweeps + 1
 
+    def _moved(self, choices: DataFrame, share: float) -> DataFrame:
+        keenest = choices.agg(F.max_by("node", F.struct("gain", "node"))).scalar()
+        drawn = F.pmod(F.xxhash64("node", F.lit(next(self.seeds))), 1 << 32) < share * (1 << 32)
+        return choices.withColumn(
+            "community", F.when(drawn | (F.col("node") == keenest), F.col("best")).otherwise(F.col("community"))
+        )
 
-def _best_communities(links: DataFrame, state: DataFrame, penalty: float, few_nodes: bool) -> DataFrame:
-    """Each node with its ``best`` community. Ties favour staying."""
-    neighbours = state.select(F.col("node").alias("dst"), F.col("community").alias("option"))
-    sizes = state.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("option_degree"))
-    options = (
-        lookup(links, neighbours, "dst", small=few_nodes)
-        .groupBy(F.col("src").alias("node"), "option")
-        .agg(F.sum(F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("weight"))).alias("pull"))
-    )
-    options = lookup(options, sizes, "option", small=few_nodes)
-    options = lookup(options, state.select("node", "degree", "community"), "node", small=few_nodes)
-    stays = F.col("option") == F.col("community")
-    others_degree = F.col("option_degree") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - penalty * F.col("degree") * others_degree
-    best = F.max_by("option", F.struct(gain, stays, "option"))
-    return options.groupBy("node", "degree", "community").agg(best.alias("best"))
+    def _choices(self, links: DataFrame, state: DataFrame, few_nodes: bool) -> DataFrame:
+        """Each node's part of the ``modularity``, its ``best`` community and the ``gain`` of moving there alone."""
+        neighbours = state.select(F.col("node").alias("dst"), F.col("community").alias("option"))
+        sizes = state.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("option_degree"))
+        is_loop = F.col("src") == F.col("dst")
+        options = (
+            lookup(links, neighbours, "dst", small=few_nodes)
+            .groupBy(F.col("src").alias("node"), "option")
+            .agg(total("weight", where=~is_loop).alias("pull"), total("weight", where=is_loop).alias("loop"))
+        )
+        options = lookup(options, sizes, "option", small=few_nodes)
+        options = lookup(options, state.select("node", "degree", "community"), "node", small=few_nodes)
+        stays, degree = F.col("option") == F.col("community"), F.col("degree")
+        penalty = self.resolution / self.total_weight * degree
+        appeal = F.col("pull") - penalty * (F.col("option_degree") - F.when(stays, degree).otherwise(0))
+        within = F.col("pull") + F.col("loop") - penalty * F.col("option_degree")
+        return options.groupBy("node", "degree", "community").agg(
+            F.max_by("option", F.struct(appeal, stays, "option")).alias("best"),
+            (2 * (F.max(appeal) - total(appeal, where=stays)) / self.total_weight).alias("gain"),
+            (total(within, where=stays) / self.total_weight).alias("modularity"),
+        )

@@ -1,51 +1,116 @@
 """Nearest-first pairing of two sets of places.
 
 The result is the one a single machine would get by sorting all candidate pairs by distance, left id and right
-id, and accepting each whose two members are still free. A pair that is the first choice of both its members is
-certain to be accepted that way, so all such pairs are taken at once, and the rest try again.
+id, and accepting each whose two members are still free. No candidate leads out of a *region*, so regions are paired
+apart, each by one task in memory that is linear in its size.
 
-Members at the very same spot form a *site*: one queue, served in order of id. Candidates are built between
-sites, so a crowd on one spot adds no pairs, and two queues are zipped together in one step.
+A region too large for a task is thinned out first, by all tasks together. A pair that is the first choice of both
+its members is certain to be accepted, so all such pairs are taken at once, until the rest falls apart into smaller
+regions. There, members at the very same spot form a *site*: one queue, served in order of id. Candidates are built
+between sites, so a crowd on one spot adds no pairs, and two queues are zipped together in one step.
 """
 
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
+from docktide import schemas
 from docktide.functions import geo
-from docktide.operators.joins import fits_broadcast, lookup
+from docktide.operators import neighbour_chain
+from docktide.operators.components import connected_components
+from docktide.operators.joins import lookup, materialize_sized
+from docktide.operators.neighbour_chain import chain_pairs
 from docktide.operators.proximity import cube, nearby_pairs
 from docktide.operators.sequences import with_position
 from docktide.storage.batches import AppendTable
-from docktide.storage.scratch import materialize, new_folder
+from docktide.storage.scratch import Relay, materialize, new_folder, scratch_scope
+
+# The chain travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(neighbour_chain)
 
 _OTHER_SIDE = {"left": "right", "right": "left"}
 
+# How often mutual choices are taken before the regions are worked out anew.
+_STEPS_PER_SPLIT = 4
+
 
-def nearest_first_pairs(members: DataFrame, group: str, reach_m: int, crowd_pairs: int = 100_000) -> DataFrame:
+def nearest_first_pairs(
+    members: DataFrame, group: str, reach_m: int, crowd_pairs: int = 100_000, task_members: int = 20_000
+) -> DataFrame:
     """Pair the ``members`` of each ``group`` that are at most ``reach_m`` whole metres apart.
 
-    ``members`` has ``id``, ``point`` and ``is_left``; the result has ``left_id``, ``right_id`` and
-    ``distance_m``. Where a neighbourhood would yield over ``crowd_pairs`` candidates, shorter distances are
-    settled first to thin it out. That changes the cost only, since they come first in any case.
+    ``members`` has ``id``, ``point`` and ``is_left``; the result has ``left_id``, ``right_id`` and ``distance_m``.
+    The other two parameters change the cost only. A task takes a region of up to ``task_members``. Where a
+    neighbourhood of a larger one would yield over ``crowd_pairs`` candidates, shorter distances are settled first.
     """
+    spark, columns = members.sparkSession, [group, "id", "point", "is_left"]
+    numbers = dict.fromkeys(("left_id", "right_id", "distance_m"), LongType())
+    pairs = AppendTable(spark, new_folder(spark), schemas.extended(StructType([members.schema[group]]), **numbers))
+    with scratch_scope(spark):
+        unpaired = Relay()
+        free = unpaired.store(_pair_in_tasks(members.select(*columns), [group], pairs, reach_m, task_members))
+        while not free.isEmpty():
+            with scratch_scope(spark):
+                regions = _with_regions(free, group, reach_m)
+                large = _pair_in_tasks(regions, [group, "region"], pairs, reach_m, task_members).select(*columns)
+                free = unpaired.store(large if large.isEmpty() else _thin_out(large, group, pairs, reach_m, crowd_pairs))
+    return pairs.read().drop("batch_id")
+
+
+def _pair_in_tasks(members: DataFrame, region: list[str], pairs: AppendTable, reach_m: int, limit: int) -> DataFrame:
+    """Add the pairs of every region within the ``limit``, and return the members of the others."""
+    axes = geo.AXES
+
+    def pair(table: pa.Table) -> pa.Table:
+        in_order = table.sort_by("id")
+        ids, is_left = in_order["id"].to_numpy(), in_order["is_left"].to_numpy()
+        points = np.column_stack([in_order[axis].to_numpy() for axis in axes])
+        left, right, metres = np.array(chain_pairs(points[is_left], points[~is_left], reach_m), int).reshape(-1, 3).T
+        found = {"left_id": ids[is_left][left], "right_id": ids[~is_left][right], "distance_m": metres}
+        return pa.table({region[0]: table[region[0]][: len(left)], **found})
+
+    sized = lookup(members, materialize(members.groupBy(*region).count()), region)
+    small = sized.where(F.col("count") <= limit).select(*region, F.col("id").cast("long"), "is_left", "point.*")
+    # Few bytes mean much work here, so the partitions must not be coalesced by size.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs.append(small.repartition(partitions, *region).groupBy(*region).applyInArrow(pair, pairs.schema))
+    return sized.where(F.col("count") > limit).drop("count")
+
+
+def _with_regions(members: DataFrame, group: str, reach_m: int) -> DataFrame:
+    """Add a ``region``: a connected set of cubes, where the left members of a cube touch the right ones around it."""
+    box = [group, "cube", "is_left"]
+    placed = members.withColumn("cube", cube(F.col("point"), reach_m + 1))
+    boxes = materialize(placed.select(*box).distinct().withColumn("node", F.monotonically_increasing_id()))
+    around = [F.array(*[F.col("cube")[n] + step[n] for n in range(3)]) for step in product((-1, 0, 1), repeat=3)]
+    lefts = boxes.where("is_left").select(group, F.explode(F.array(*around)).alias("cube"), F.col("node").alias("src"))
+    links = lefts.join(boxes.where(~F.col("is_left")).withColumnRenamed("node", "dst"), [group, "cube"])
+    regions = connected_components(boxes, links).select(*box, F.col("component").alias("region"))
+    return materialize(lookup(placed, materialize(regions), box))
+
+
+def _thin_out(members: DataFrame, group: str, pairs: AppendTable, reach_m: int, crowd_pairs: int) -> DataFrame:
+    """Add the pairs of a few steps of mutual choices, and return the members that may still find a partner."""
     queue = [group, "is_left", "point"]
-    numbered = with_position(members.select(*queue, "id"), [*queue, "id"], "ticket")
-    sites = materialize(numbered.groupBy(*queue).agg(F.min("ticket").alias("site")))
-    queued = materialize(lookup(numbered, sites, queue))
-
-    numbers = ["left_id", "right_id", "distance_m", "left_ticket", "right_ticket"]
-    schema = StructType([members.schema[group], *[StructField(name, LongType()) for name in numbers]])
-    pairs = AppendTable(members.sparkSession, new_folder(members.sparkSession), schema)
-    few_sites = fits_broadcast(sites)
-    free = queued
+    numbered = with_position(members, [*queue, "id"], "ticket")
+    sites, few_sites = materialize_sized(numbered.groupBy(*queue).agg(F.min("ticket").alias("site")))
+    waiting, open_candidates, steps = Relay(), Relay(), 0
+    free = waiting.store(lookup(numbered, sites, queue, small=few_sites))
     for radius_m in _radii(sites, group, reach_m, crowd_pairs):
         candidates = _candidates(sites.join(free.select("site").distinct(), "site", "left_semi"), group, radius_m)
-        while not (candidates := materialize(_with_queue_heads(candidates, free, few_sites))).isEmpty():
-            pairs.append(_zip_queues(_mutual_choices(candidates), free, group, few_sites))
-            taken = pairs.read().select(F.explode(F.array("left_ticket", "right_ticket")).alias("ticket"))
-            free = queued.join(taken, "ticket", "left_anti")
-    return pairs.read().select(group, "left_id", "right_id", "distance_m")
+        while not (candidates := open_candidates.store(_with_queue_heads(candidates, free, few_sites))).isEmpty():
+            if (steps := steps + 1) > _STEPS_PER_SPLIT:
+                return free.select(*members.columns)
+            zipped = materialize(_zip_queues(_mutual_choices(candidates), free, group, few_sites))
+            pairs.append(zipped)
+            taken = zipped.select(F.explode(F.array("left_ticket", "right_ticket")).alias("ticket"))
+            free = waiting.store(free.join(taken, "ticket", "left_anti"))
+    return members.limit(0)
 
 
 def _radii(sites: DataFrame, group: str, reach_m: int, crowd_pairs: int) -> list[int]:
@@ -85,16 +150,15 @@ def _mutual_choices(candidates: DataFrame) -> DataFrame:
     A side's ``rival`` is the first id of another site of that side that is exactly as near. Members from
     that id on have to wait, because the tie goes to the rival.
     """
+    firsts = []
     for side, other in _OTHER_SIDE.items():
         choices = Window.partitionBy(f"{side}_site").orderBy("distance_m", f"{other}_head")
+        # Spark applies this rank limit before the shuffle too, so no task sorts all candidates of a site.
+        best_two = candidates.withColumn("choice", F.row_number().over(choices)).where(F.col("choice") <= 2)
         tied = F.lead("distance_m").over(choices) == F.col("distance_m")
-        candidates = candidates.withColumns(
-            {
-                f"{side}_choice": F.row_number().over(choices),
-                f"{other}_rival": F.when(tied, F.lead(f"{other}_head").over(choices)),
-            }
-        )
-    return candidates.where(F.greatest("left_choice", "right_choice") == 1)
+        rivalled = best_two.withColumn(f"{other}_rival", F.when(tied, F.lead(f"{other}_head").over(choices)))
+        firsts.append(rivalled.where(F.col("choice") == 1).drop("choice"))
+    return firsts[0].join(firsts[1], candidates.columns)
 
 
 def _zip_queues(mutual: DataFrame, free: DataFrame, group: str, few_sites: bool) -> DataFrame:

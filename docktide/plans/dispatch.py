@@ -5,21 +5,22 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.config import CRITICAL_NET
 from docktide.functions import geo
-from docktide.functions.flow import is_critical
+from docktide.functions.aggregates import total
+from docktide.functions.flow import deficit, is_critical, surplus
 from docktide.operators.joins import lookup, stack
 from docktide.operators.matching import nearest_first_pairs
-from docktide.operators.proximity import cube
+from docktide.operators.proximity import cube, nearby_pairs
 from docktide.operators.sequences import with_position
 from docktide.plans import tours
 from docktide.plans.forecasts import PREDICTED
 from docktide.plans.station_dimension import located_stations, usable_capacities
 from docktide.plans.tours import Truck, plan_tours
-from docktide.storage.scratch import materialize
+from docktide.storage.scratch import Relay, materialize, scratch_scope
 
 # The heuristic travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tours)
@@ -63,10 +64,12 @@ def shift_imbalances(
 ) -> DataFrame:
     """Per shift and located station, the whole bikes to take away (positive ``surplus``) or to bring.
 
-    That is the sum of the station's critical hours in the shift, but no more than its docks can hold.
+    That is the sum of the station's critical hours in the shift, but no more than its docks can hold. The rest,
+    which no visit before the shift can settle, is ``beyond_docks`` with the same sign.
     """
     shift = F.window("forecast_datetime", f"{shift_hours} hours", startTime=f"{first_shift_hour % shift_hours} hours")
-    bikes = F.least(F.floor(F.abs("net")), "capacity").cast("bigint")
+    sign, bikes = F.signum("net").cast("bigint"), F.floor(F.abs("net")).cast("bigint")
+    movable = sign * F.least(bikes, "capacity")
     return (
         forecasts.where(is_critical(F.col(PREDICTED), limit))
         .withColumn("shift_start", shift["start"])
@@ -74,11 +77,47 @@ def shift_imbalances(
         .agg(F.sum(PREDICTED).alias("net"))
         .join(located_stations(stations), "station_id")
         .join(usable_capacities(stations), "station_id", "left")
-        .select("shift_start", "station_id", "point", (F.signum("net").cast("bigint") * bikes).alias("surplus"))
+        .select("shift_start", "station_id", "point", movable.alias("surplus"), (sign * bikes - movable).alias("beyond_docks"))
         .where(F.col("surplus") != 0)
     )
 
 
+def depot_workload(imbalances: DataFrame, depots: DataFrame) -> DataFrame:
+    """Per shift and depot, the :func:`shift_imbalances` of the stations that it serves, against its fleet.
+
+    A station belongs to the nearest depot, by smallest id in a tie, that has a truck which can drive there and back.
+    Stations that none reaches are summed under a null depot. ``loads_per_truck`` is how many full loads each truck
+    must carry to settle the larger of the two directions.
+    """
+    imbalances = materialize(imbalances)
+    fleets = depots.where((F.col("trucks") > 0) & (F.col("truck_capacity") > 0)).select(
+        "depot_id",
+        "range_m",
+        geo.point(F.col("lat"), F.col("lon")).alias("point"),
+        (F.col("trucks").cast("long") * F.col("truck_capacity")).alias("fleet_bikes"),
+    )
+    longest_m = fleets.agg(F.greatest(F.max("range_m"), F.lit(0))).first()[0]
+    distance = geo.distance_m(F.col("a.point"), F.col("b.point"))
+    nearest = (
+        nearby_pairs(imbalances.select("station_id", "point").distinct(), fleets, longest_m / 2 + 1)
+        .where(2 * distance <= F.col("b.range_m"))
+        .groupBy("a.station_id")
+        .agg(F.min(F.struct(distance.alias("distance_m"), "b.depot_id", "b.fleet_bikes")).alias("depot"))
+        .select("station_id", "depot.*")
+    )
+    workload = (
+        imbalances.join(nearest, "station_id", "left")
+        .groupBy("shift_start", "depot_id", "fleet_bikes")
+        .agg(
+            F.count("*").alias("stations"),
+            total(surplus(F.col("surplus"))).alias("bikes_to_collect"),
+            total(deficit(F.col("surplus"))).alias("bikes_to_bring"),
+            F.max("distance_m").alias("farthest_m"),
+        )
+    )
+    return workload.withColumn("loads_per_truck", F.greatest("bikes_to_collect", "bikes_to_bring") / F.col("fleet_bikes"))
+
+
 def plan_truck_routes(
     imbalances: DataFrame,
     truck: Truck = Truck(),
@@ -87,14 +126,17 @@ def plan_truck_routes(
 ) -> DataFrame:
     """Tours that even out :func:`shift_imbalances` before each shift, one row per stop.
 
-    The map is cut into areas that are planned in parallel, and a crowded area is shared among crews of about
-    ``territory_stations`` stations each. What an area cannot settle within itself is planned again in wider
-    ones with other borders. What is left after that is listed without a tour, as ``still over`` or ``still short``.
+    The map is cut into areas that are planned in parallel, and a crowded area is split by position among crews of
+    at most ``territory_stations`` stations. What a crew cannot settle is planned again in wider areas with other
+    borders. What is left after that is listed without a tour, as ``still over`` or ``still short``, and so is what
+    exceeds a station's docks, as ``over beyond docks`` or ``short beyond docks``.
     """
-    plans, imbalances = [], materialize(imbalances)
+    plans, wanted = [], materialize(imbalances)
+    imbalances = wanted.drop("beyond_docks")
     for attempt, side_m in enumerate(area_sides_m):
         area = F.xxhash64(F.lit(attempt), cube(F.col("point"), side_m, shift=attempt / len(area_sides_m)))
-        plan = materialize(_plan_territories(imbalances.withColumn("area", area), truck, territory_stations))
+        with scratch_scope(wanted.sparkSession) as scope:
+            plan = scope.keep(_plan_territories(_with_crews(imbalances.withColumn("area", area), territory_stations), truck))
         plans.append(plan.where(F.col("stop_no") > 0).withColumn("tour", F.struct("area", "crew", "tour_no")))
         imbalances = plan.where(F.col("stop_no") == 0).select(*imbalances.columns)
 
@@ -111,23 +153,45 @@ def plan_truck_routes(
         F.sum("surplus").over(along_tour).alias("load_after"),
         F.zeroifnull(geo.distance_m(F.lag("point").over(along_tour), F.col("point"))).alias("leg_m"),
     )
-    unsettled = imbalances.select(
-        "shift_start",
-        "station_id",
-        F.when(F.col("surplus") > 0, "still over").otherwise("still short").alias("action"),
-        F.abs("surplus").alias("bikes"),
-    )
-    return stack(visits, unsettled)
+    unsettled = _without_tour(imbalances, F.col("surplus"), "still over", "still short")
+    return stack(visits, unsettled, _without_tour(wanted, F.col("beyond_docks"), "over beyond docks", "short beyond docks"))
+
+
+def _without_tour(imbalances: DataFrame, bikes: Column, over: str, short: str) -> DataFrame:
+    action = F.when(bikes > 0, over).otherwise(short)
+    return imbalances.where(bikes != 0).select("shift_start", "station_id", action.alias("action"), F.abs(bikes).alias("bikes"))
 
 
-def _plan_territories(placed: DataFrame, truck: Truck, territory_stations: int) -> DataFrame:
+def _with_crews(placed: DataFrame, territory_stations: int) -> DataFrame:
+    """Add a ``crew``, halving each crowded territory across its longest side until none is crowded.
+
+    The cut goes through the mean position, so dense parts get small territories. Stations on one spot are cut by id.
+    """
+    coordinates = [*[F.floor(F.col("point")[axis]) for axis in geo.AXES], F.col("station_id")]
+    extents = [*[F.max(value) - F.min(value) for value in coordinates[:-1]], F.lit(0.5)]
+    options = [
+        F.struct(
+            extent.cast("double").alias("extent"),
+            F.lit(axis).alias("axis"),
+            F.avg(value.cast("decimal(26,6)")).alias("middle"),
+        )
+        for axis, (value, extent) in enumerate(zip(coordinates, extents, strict=True))
+    ]
+    territories, levels = placed.withColumn("crew", F.lit("")), Relay()
+    while True:
+        sizes = territories.groupBy(*_TERRITORY).agg(F.count("*").alias("stations"), F.greatest(*options).alias("cut"))
+        cuts = materialize(sizes.where(F.col("stations") > territory_stations).select(*_TERRITORY, "cut"))
+        if cuts.isEmpty():
+            return territories
+        half = (F.array(*coordinates)[F.col("cut.axis")] > F.col("cut.middle")).cast("int")
+        halved = lookup(territories, cuts, _TERRITORY).withColumn("crew", F.concat_ws("", "crew", half))
+        territories = levels.store(halved.drop("cut"))
+
+
+def _plan_territories(territories: DataFrame, truck: Truck) -> DataFrame:
     """The stops of each territory's tours, and with ``stop_no`` 0 the surplus that they leave behind."""
-    crews = placed.groupBy("shift_start", "area").agg(F.ceil(F.count("*") / territory_stations).alias("crews"))
-    territories = lookup(placed, crews, ["shift_start", "area"]).withColumn(
-        "crew", F.pmod(F.xxhash64("station_id", "area"), "crews")
-    )
     # Few bytes mean much work here, so the partitions must not be coalesced by size.
-    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(territories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus")
     territories = territories.repartition(partitions, *_TERRITORY)
     axes = list(geo.AXES)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from docktide import schemas
+from docktide.operators.communities import modularity_communities
 from docktide.operators.matching import nearest_first_pairs
 from docktide.plans import dispatch, network
 from docktide.plans.station_dimension import located_stations
 from docktide.plans.tours import Truck, plan_tours
-from tests.support import METRES_PER_DEGREE, at, frame, metres, rows_of, station, trip
+from tests.support import METRES_PER_DEGREE, at, count_jobs, frame, metres, rows_of, station, trip
 
 
 def trips_along(spark, routes):
@@ -73,23 +75,68 @@ def test_zones_with_crowds_that_almost_or_barely_touch(spark):
     assert dict(rows_of(found, "station_id", "zone_id")) == zone
 
 
-@pytest.mark.parametrize("crowd_pairs", [100_000, 60])
-def test_pairing_with_ties_and_crowded_spots_equals_the_sequential_rule(spark, crowd_pairs):
-    rng = random.Random(6)
-    tied_spots = [(0, 0)] * 60 + [(0, 500), (500, 0), (0, -500), (0.2, 0)] * 5
-    stations = stations_at(rng, tied_spots + blob(rng, 30, 0, 0, 3000))
-    drains = set(rng.sample(range(len(stations)), 60))
-    overflows = [row for row in stations if row[0] not in drains]
-    candidates = [(metres(a, b), a[0], b[0]) for a, b in product(stations, overflows) if a[0] in drains]
+def paired_in_sequence(stations, drains):
+    sides = [[row for row in stations if (row[0] in drains) == draining] for draining in (True, False)]
     expected, taken = [], set()
-    for distance, drain, overflow in sorted(candidates):
+    for distance, drain, overflow in sorted((metres(a, b), a[0], b[0]) for a, b in product(*sides)):
         if distance <= 2000 and not taken & {drain, overflow}:
             taken |= {drain, overflow}
             expected.append((0, drain, overflow, distance))
+    return sorted(expected)
 
+
+def paired_by_spark(spark, stations, drains, **limits):
     members = located_stations(frame(spark, schemas.STATIONS, stations)).withColumnRenamed("station_id", "id")
     members = members.withColumns({"hour": F.lit(0), "is_left": F.col("id").isin(drains)})
-    assert rows_of(nearest_first_pairs(members, "hour", 2000, crowd_pairs)) == sorted(expected)
+    return rows_of(nearest_first_pairs(members, "hour", 2000, **limits))
+
+
+@pytest.mark.parametrize("limits", [{}, {"task_members": 10}, {"task_members": 10, "crowd_pairs": 60}])
+def test_pairing_with_ties_and_crowded_spots_equals_the_sequential_rule(spark, limits):
+    rng = random.Random(6)
+    tied_spots = [(0, 0)] * 60 + [(0, 500), (500, 0), (0, -500), (0.2, 0)] * 5
+    stations = stations_at(rng, tied_spots + blob(rng, 30, 0, 0, 3000) + blob(rng, 8, 50_000, 0, 1500))
+    drains = set(rng.sample(range(len(stations)), 60))
+    assert paired_by_spark(spark, stations, drains, **limits) == paired_in_sequence(stations, drains)
+
+
+def test_facing_blocks_take_no_more_jobs_when_they_are_larger(spark):
+    rng, jobs = random.Random(7), {}
+    for size in (20, 500):
+        stations = stations_at(rng, blob(rng, size, 0, 0, 200) + blob(rng, size, 0, 1500, 200))
+        drains = {row[0] for row in stations[:size]}
+        found, jobs[size] = count_jobs(spark, partial(paired_by_spark, spark, stations, drains))
+        assert len(found) == size and found == paired_in_sequence(stations, drains)
+    assert jobs[500] <= jobs[20] + 2
+
+
+def test_no_node_could_gain_much_by_leaving_its_community(spark):
+    rng, size = random.Random(9), 150
+    edges = [(node, (node + rng.randint(1, 12)) % size, rng.randint(1, 5)) for node in range(size) for _ in range(4)]
+    links = frame(spark, "src long, dst long, weight long", edges)
+    community = np.array(rows_of(modularity_communities(spark.range(size).toDF("node"), links)))[:, 1]
+    weights = np.zeros((size, size))
+    for src, dst, weight in edges:
+        weights[[src, dst], [dst, src]] += weight
+    excess = weights / weights.sum() - np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum() ** 2
+    np.fill_diagonal(excess, 0)
+    appeal = excess @ (community[:, None] == np.arange(size))
+    assert 2 * (appeal.max(axis=1) - appeal[np.arange(size), community]).sum() <= 0.001
+
+
+def test_splitting_a_crowded_area_among_crews_adds_little_mileage(spark):
+    rng = random.Random(10)
+    stations = stations_at(rng, blob(rng, 1000, 4000, 4000, 3000))
+    forecasts = [(at(8), row[0], Decimal(12 if row[0] % 2 else -12)) for row in stations]
+    tables = frame(spark, schemas.FORECASTS, forecasts), frame(spark, schemas.STATIONS, stations)
+    split, whole = (
+        dispatch.plan_truck_routes(dispatch.shift_imbalances(*tables), territory_stations=limit)
+        .where("tour_id IS NOT NULL")
+        .agg(F.sum("bikes").alias("bikes"), F.sum("leg_m").alias("metres"))
+        .first()
+        for limit in (250, 1000)
+    )
+    assert split.bikes == whole.bikes == 12_000 and split.metres <= 1.15 * whole.metres, (split, whole)
 
 
 def test_a_tour_along_a_street_never_doubles_back():
@@ -113,8 +160,10 @@ def test_truck_routes_are_feasible_short_and_account_for_every_bike(spark):
     for stop in plan:
         accounted[stop.station_id] += stop.bikes if stop.action in ("pick up", "still over") else -stop.bikes
         tours[stop.tour_id].append(stop)
-    assert accounted == {station_id: max(bikes, -20) for station_id, bikes in predicted.items() if abs(bikes) >= 10}
-    assert len({stop.action for stop in tours.pop(None)}) == 1
+    assert accounted == {station_id: bikes for station_id, bikes in predicted.items() if abs(bikes) >= 10}
+    clipped = {stop.station_id: stop.bikes for stop in plan if stop.action == "short beyond docks"}
+    assert clipped == {station_id: 25 for station_id, bikes in predicted.items() if bikes == -45}
+    assert len({stop.action for stop in tours.pop(None)} - {"short beyond docks"}) == 1
     assert {stop.shift_start for stop in plan} == {at(6)}
     for stops in tours.values():
         assert [stop.stop_no for stop in stops] == list(range(1, len(stops) + 1)) and len(stops) <= Truck.max_stops
