@@ -1,8 +1,11 @@
 """Estimates from summaries of bounded size, for when the exact answer costs too much."""
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.config import FENCE_MULTIPLIER
@@ -53,40 +56,65 @@ def distinct_bikes(sketches: DataFrame) -> DataFrame:
     return stack(sketches, combined).select("station_id", "month_start", "trips", estimate.alias("approx_bikes"))
 
 
-def busiest_routes(trips: DataFrame, top: int = 100, counters: int = 24_000, slack: float = 0.1) -> DataFrame:
-    """The ``top`` routes by trips. No route left out is more than ``slack``, plus two trips, above the last.
+def busiest_routes(
+    trips: DataFrame, top: int = 100, counters: int = 24_000, slack: float = 0.1, accuracy: float = 0.05
+) -> DataFrame:
+    """The ``top`` routes by trips, each counted to within a relative ``accuracy``.
 
-    Routes are hashed into shards, and a frequent-items sketch with a fixed number of ``counters`` nominates
-    the leaders of each. Only the nominees are counted exactly. If the sketches' error bound leaves room for
-    a busier route, as it does when traffic is very even, the search is repeated with more shards.
+    No route left out is more than ``slack``, plus two trips, above the last. Routes are hashed into shards, and a
+    frequent-items sketch with a fixed number of ``counters`` finds the leaders of each in one pass. Only if the
+    sketches' error bound is too wide, as it is when traffic is very even, are their nominees counted exactly, and
+    the search is repeated with more shards should that still leave room for a busier route.
     """
-    routes = routed(trips).select(*_ROUTE)
+    routes, counters = routed(trips).select(*_ROUTE), max(counters, 12 * top)
     busiest_first = [F.desc("approx_trips"), *_ROUTE]
-    shards = 8
+    # The error falls with the trips of a shard, and the busiest routes of a larger network can bear a larger one.
+    shards = math.ceil(2 * math.sqrt(trips.count() / counters)) or 1
     while True:
-        nominees, overlooked = _nominate_routes(routes, shards, 2 * top, max(counters, 12 * top))
-        leaders = nominees.orderBy(*busiest_first).limit(top)
-        found, fewest_trips = leaders.agg(F.count("*"), F.min("approx_trips")).first()
-        tolerated = (1 + slack) * fewest_trips + 2 if found == top else 0
-        if overlooked <= tolerated:
-            return leaders.withColumn("route_rank", F.row_number().over(Window.orderBy(*busiest_first)))
+        sketches = _RouteSketches.of(routes, shards, 2 * top, counters)
+        for nominees, error, overlooked in sketches.nominees():
+            leaders = nominees.orderBy(*busiest_first).limit(top)
+            counts = [row.approx_trips for row in leaders.collect()]
+            fewest = min(counts, default=0) - error
+            tolerated = max((1 + slack) * fewest + 2, 0) if len(counts) == top else 0
+            if error <= min(accuracy, slack) * fewest and overlooked <= tolerated:
+                return leaders.withColumn("route_rank", F.row_number().over(Window.orderBy(*busiest_first)))
         shards *= 2 * math.ceil(overlooked / tolerated) if tolerated else 8
 
 
-def _nominate_routes(routes: DataFrame, shards: int, per_shard: int, counters: int) -> tuple[DataFrame, float]:
-    """The sketches' nominees with their exact counts, and the most trips that any other route can have."""
-    shard = F.pmod(F.xxhash64(*_ROUTE), shards).alias("shard")
-    frequent = F.call_function("approx_top_k", F.concat_ws(" ", *_ROUTE), F.lit(per_shard), F.lit(counters))
-    sketches = materialize(routes.groupBy(shard).agg(F.count("*").alias("trips"), frequent.alias("frequent")))
-    ends = [F.split("item", " ")[index].cast("bigint").alias(name) for index, name in enumerate(_ROUTE)]
-    nominated = sketches.select(F.inline("frequent")).select(*ends)
-    nominees = materialize(restrict(routes, nominated).groupBy(*_ROUTE).agg(F.count("*").alias("approx_trips")))
-
-    # A sketch reports every item above twice its error, and its error is bounded by the trips outside its
-    # leaders (Anderson et al., 2017). A full list may also have cut off routes up to its last estimate.
-    other_trips = total("trips") - total("approx_trips")
-    unreported = 2 * other_trips / (counters / 3 - per_shard)
-    cut_off = F.max(F.get("frequent", per_shard - 1)["count"])
-    bounds = stack(sketches, nominees.select(shard, "approx_trips")).groupBy("shard")
-    worst = bounds.agg(F.greatest(unreported, cut_off).alias("bound")).agg(F.max("bound")).first()[0]
-    return nominees, worst or 0.0
+@dataclass(frozen=True)
+class _RouteSketches:
+    """Per ``shard`` of the routes, its ``trips`` and its most ``frequent`` routes."""
+
+    routes: DataFrame
+    shard: Column
+    stored: DataFrame
+    per_shard: int
+    counters: int
+
+    @classmethod
+    def of(cls, routes: DataFrame, shards: int, per_shard: int, counters: int) -> Self:
+        shard = F.pmod(F.xxhash64(*_ROUTE), shards).alias("shard")
+        frequent = F.call_function("approx_top_k", F.concat_ws(" ", *_ROUTE), F.lit(per_shard), F.lit(counters))
+        stored = materialize(routes.groupBy(shard).agg(F.count("*").alias("trips"), frequent.alias("frequent")))
+        return cls(routes, shard, stored, per_shard, counters)
+
+    def nominees(self) -> Iterator[tuple[DataFrame, float, float]]:
+        """The leaders as estimated and then, if asked for, as counted in a second pass.
+
+        Each time also by how much a count can be too high, and the most trips that any other route can have. A sketch
+        reports every item above twice its error, and that error is bounded by the trips outside any set of its
+        leaders (Anderson et al., 2017). A full list may also have cut off routes up to its last estimate.
+        """
+        ends = [F.split("item", " ")[index].cast("bigint").alias(name) for index, name in enumerate(_ROUTE)]
+        estimated = self.stored.select(F.inline("frequent")).select(*ends, F.col("count").alias("approx_trips"))
+        cut_off = F.zeroifnull(F.max(F.get("frequent", self.per_shard - 1)["count"]))
+        most_trips, most_cut_off = self.stored.agg(F.zeroifnull(F.max("trips")), cut_off).first()
+        error = 0 if most_trips <= self.counters else most_trips / (self.counters / 3)
+        yield estimated, error, max(2 * error, most_cut_off)
+
+        counted = restrict(self.routes, estimated.select(*_ROUTE)).groupBy(*_ROUTE).count()
+        counted = materialize(counted.withColumnRenamed("count", "approx_trips"))
+        unreported = 2 * (total("trips") - total("approx_trips")) / (self.counters / 3 - self.per_shard)
+        bounds = stack(self.stored, counted.select(self.shard, "approx_trips")).groupBy("shard")
+        yield counted, 0, bounds.agg(F.greatest(unreported, cut_off).alias("bound")).agg(F.max("bound")).first()[0]

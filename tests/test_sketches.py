@@ -58,3 +58,11 @@ def test_busiest_routes_from_sketches_too_small_for_all_routes(spark, routes):
     assert found == sorted(found, key=lambda row: (-row.approx_trips, *row[:2]))
     assert all(row.approx_trips == exact.pop(row[:2]) for row in found)
     assert max(exact.values(), default=0) <= 1.1 * found[-1].approx_trips + 2
+
+
+def test_clear_leaders_need_no_second_pass(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "restrict", lambda *_: pytest.fail("the trips were counted again"))
+    exact = Counter({(n, 0): 2000 + 300 * n for n in range(10)} | {(n, 1): 1 for n in range(60_000)})
+    trips = frame(spark, "start_station_id long, end_station_id long", list(exact.elements()))
+    found = {row[:2]: row.approx_trips for row in sketches.busiest_routes(trips, top=10, counters=1500).collect()}
+    assert found == pytest.approx(dict(exact.most_common(10)), rel=0.05)
