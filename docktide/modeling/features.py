@@ -1,5 +1,6 @@
 """The nine features from which a station's hourly net flow is predicted."""
 
+import logging
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from docktide.plans.calendar import week_position, with_holiday_flag
 from docktide.plans.flows import station_hours
 from docktide.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 LABEL = "net_inventory_change"
 MOMENTUM = "rolling_2hr_outbound"
 CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "is_weekend", "is_holiday")
@@ -54,8 +57,15 @@ class FeatureMatrix:
     conditions: Conditions
 
     def stored(self) -> "FeatureMatrix":
-        """The same matrix, computed once for the several fits that will read it."""
-        return replace(self, rows=materialize(self.rows))
+        """The same matrix, computed once for the several fits that will read it.
+
+        Years for which the calendar lists no holiday at all are probably missing from it, and draw a warning.
+        """
+        rows = materialize(self.rows)
+        uncovered = rows.select(F.year("demand_hour")).subtract(self.conditions.holidays.select(F.year("holiday_date")))
+        if years := sorted(year for (year,) in uncovered.collect()):
+            logger.warning("The holiday calendar has no date in %s", ", ".join(map(str, years)))
+        return replace(self, rows=rows)
 
 
 def feature_matrix(trips: DataFrame, weather: DataFrame, holidays: DataFrame) -> FeatureMatrix:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +15,25 @@ from docktide.modeling.features import FEATURES, LABEL
 from docktide.storage import files
 from docktide.storage.scratch import materialize, scratch_scope
 
-_BINS = 256
-_CELLS_PER_TASK = 15_000
-
-# A leaf needs this many station-hours, or this share of a small training set, so that it fits more than noise.
-_LEAF_ROWS = 100
-_LEAF_SHARE = 0.002
+# The rows of one task in every pass of a fit. MLlib samples its thresholds per task, so this alone, and never the
+# cores at hand, decides how the rows are divided.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The size of the ensemble and how fast it learns."""
+    """The size of the ensemble and how fast it learns.
+
+    A split chooses among ``bins`` thresholds per feature; raise that to the number of stations if a tree must be able
+    to single out any of them. A leaf needs ``min_leaf_share`` of the training rows.
+    """
 
     trees: int = 200
     depth: int = 8
     learning_rate: float = 0.1
     seed: int = 42
+    bins: int = 256
+    min_leaf_share: float = 0.0
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "ModelSettings":
@@ -40,47 +43,47 @@ class ModelSettings:
             setting(spark, "model.depth", cls.depth),
             setting(spark, "model.learningRate", cls.learning_rate),
             setting(spark, "model.seed", cls.seed),
+            setting(spark, "model.bins", cls.bins),
+            setting(spark, "model.minLeafShare", cls.min_leaf_share),
         )
 
+    def tree_params(self) -> dict[str, int | float]:
+        """What the settings say of a single tree, in MLlib's terms."""
+        return {
+            "maxDepth": self.depth,
+            "maxBins": self.bins,
+            "minWeightFractionPerNode": self.min_leaf_share,
+            "seed": self.seed,
+        }
+
 
 def fit_flow_model(
     rows: DataFrame, settings: ModelSettings = ModelSettings(), features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> PipelineModel:
     """Fit boosted regression trees on squared error."""
     # MLlib fits each tree to twice the residual, so half the step gives the usual meaning of a learning rate.
-    step = settings.learning_rate / 2
-    boosting = GBTRegressor(maxIter=settings.trees, maxDepth=settings.depth, stepSize=step, seed=settings.seed)
+    boosting = GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **settings.tree_params())
     return fit_trees(boosting, rows, features, label)
 
 
 def fit_trees(
     estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, features: Sequence[str], label: str
 ) -> PipelineModel:
-    """Fit a tree ensemble on all ``rows`` at a cost that stops growing with the number of stations.
+    """Fit a tree ensemble on all ``rows``. The same rows give the same model on any cluster.
 
-    Trees only ever see which of 256 quantile bands a station id is in. Rows that agree in that band and in
-    the other features are merged into one weighted cell with their mean label, which leaves the squared-error
-    gain of every split unchanged. The rows are thus read once, and the many passes of the fit read only cells.
-    Without any rows, the model predicts 0.
+    Rows that are equal in every feature are merged into one weighted row with their mean label, which leaves the
+    squared-error gain of every split unchanged. Without any rows, the model predicts 0.
     """
     spark = rows.sparkSession
     if rows.isEmpty():
-        rows = spark.range(1).select(*[F.lit(0.0).alias(name) for name in {"station_id", *features, label}])
-    bands = QuantileDiscretizer(numBuckets=_BINS, inputCol="station_id", outputCol="station_band").fit(rows)
-    inputs = ["station_band" if name == "station_id" else name for name in features]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    # Bands are ordered like the ids; their metadata would make the trees take them for categories.
-    banded = bands.transform(rows).withMetadata("station_band", {})
+        rows = spark.range(1).select(*[F.lit(0.0).alias(name) for name in (*features, label)])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with scratch_scope(spark):
-        cells = materialize(banded.groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
-        cell_count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
-        tasks = min(math.ceil(cell_count / _CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
-        estimator = estimator.copy().setParams(
-            weightCol="weight", maxBins=_BINS, minWeightFractionPerNode=min(_LEAF_SHARE, _LEAF_ROWS / row_count)
-        )
-        # A fixed order makes the sample from which MLlib draws its thresholds, and so the model, repeatable.
-        trees = estimator.fit(assembler.transform(cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs)))
-    return PipelineModel([bands, assembler, trees])
+        merged = materialize(rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
+        tasks = math.ceil(merged.count() / _ROWS_PER_TASK)
+        arranged = merged.repartition(tasks, *features).sortWithinPartitions(*features)
+        trees = estimator.copy().setWeightCol("weight").fit(assembler.transform(arranged))
+    return PipelineModel([assembler, trees])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -90,11 +93,10 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") ->
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the model's split gain in percent, largest first."""
-    _, assembler, trees = model.stages
-    names = [name.replace("station_band", "station_id") for name in assembler.getInputCols()]
+    assembler, trees = model.stages
     shares = [
         F.struct(F.lit(name).alias("feature"), F.bround(F.lit(100 * float(share)), 2).alias("importance_pct"))
-        for name, share in zip(names, trees.featureImportances.toArray(), strict=True)
+        for name, share in zip(assembler.getInputCols(), trees.featureImportances.toArray(), strict=True)
     ]
     return spark.range(1).select(F.inline(F.array(*shares))).orderBy(F.desc("importance_pct"), "feature")
 
@@ -107,4 +109,5 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
 
 def load_model(folder: str) -> PipelineModel:
     """The model last saved in ``folder``."""
+    files.recover(SparkSession.active(), folder)
     return PipelineModel.load(f"{folder}/current")

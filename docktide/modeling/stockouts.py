@@ -14,33 +14,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.aggregates import total
-from docktide.functions.clock import shifted, wall_clock
+from docktide.functions.clock import HOURS_PER_DAY, hour_bucket, hours_between, shifted, wall_clock
 from docktide.functions.flow import deficit, surplus
 from docktide.modeling.features import CALENDAR_FEATURES, WEATHER_FEATURES, Conditions, typical_weather
 from docktide.operators.dedupe import first_per_key
-from docktide.operators.joins import lookup
+from docktide.operators.joins import lookup, stack
 from docktide.plans.bikes import RIDE_ORDER, is_traceable
 from docktide.plans.flows import network_hours, station_hours
 from docktide.plans.station_behaviour import station_hourly_profile
 from docktide.plans.station_dimension import usable_capacities
+from docktide.plans.stock import valid_counts
 from docktide.storage.scratch import materialize
 
 _SLOT = ["is_weekend", "hour_of_day"]
+_HOUR = timedelta(hours=1)
+_EPOCH = datetime(1970, 1, 1)
 
+# A time is a stray if the day beside it has fewer events than this, or than this share of a usual day.
+_MIN_DAY_EVENTS = 3
+_MIN_DAY_SHARE = 0.02
 
-def demand_levels(history: DataFrame, conditions: Conditions, hours: int, seed: int = 42) -> DataFrame:
-    """For each of the ``hours`` after the station-hours in ``history``, the network's expected ``level``.
+
+def steady_period(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+    """The first and the last clock hour of the steady flow of events, without strays far before or after it.
+
+    Where there are too few events to tell, all count; without any there is no period. The windows run over one
+    row per hour, so the calendar bounds them.
+    """
+    hours = rows.select(hour_bucket(F.col(time)).alias("hour")).dropna().groupBy("hour").count()
+    in_order = Window.orderBy(hours_between(wall_clock(_EPOCH), F.col("hour")))
+    sides = {"after": in_order.rangeBetween(0, HOURS_PER_DAY), "before": in_order.rangeBetween(-HOURS_PER_DAY, 0)}
+    days = materialize(hours.withColumns({name: F.sum("count").over(side) for name, side in sides.items()}))
+    enough = F.greatest(_MIN_DAY_SHARE * days.agg(F.median("before")).scalar(), F.lit(_MIN_DAY_EVENTS))
+    steady = days.select("hour", *[F.when(F.col(side) >= enough, F.col("hour")).alias(side) for side in sides])
+    first, last = steady.agg(F.coalesce(F.min("after"), F.min("hour")), F.coalesce(F.max("before"), F.max("hour"))).first()
+    return first and (first, last)
+
+
+def demand_levels(
+    history: DataFrame, conditions: Conditions, first: datetime, start: datetime, hours: int, seed: int = 42
+) -> DataFrame:
+    """The network's expected ``level`` for the ``hours`` from ``start``, learnt from the station-hours since ``first``.
 
     Level 1 means the usual departures for that hour of day and kind of day, where holidays go with weekends.
     The hour's number is a feature too, which carries the latest season forward.
     """
-    first, last = history.agg(F.min("demand_hour"), F.max("demand_hour")).first()
-    known_hours = (last - first) // timedelta(hours=1) + 1 if first else 1
+    first = min(first, start - _HOUR)
+    known_hours = (start - first) // _HOUR
     is_past = F.col("hour_no") < known_hours
     timeline = (
         history.sparkSession.range(known_hours + hours)
         .toDF("hour_no")
-        .withColumn("demand_hour", shifted(wall_clock(first or datetime(1970, 1, 1)), hours=F.col("hour_no")))
+        .withColumn("demand_hour", shifted(wall_clock(first), hours=F.col("hour_no")))
         .join(network_hours(history), "demand_hour", "left")
         .fillna({"departures": 0})
     )
@@ -60,12 +85,13 @@ def demand_levels(history: DataFrame, conditions: Conditions, hours: int, seed:
     return levels.select(F.col("demand_hour").alias("forecast_datetime"), *_SLOT, "level")
 
 
-def expected_net_flow(trips: DataFrame, weather: DataFrame, holidays: DataFrame, hours: int) -> DataFrame:
-    """Per station and hour after the last trip, ``expected_net`` and ``expected_traffic`` in both directions."""
-    history = materialize(station_hours(trips))
-    levels = demand_levels(history, Conditions(weather, holidays, typical_weather(history, weather)), hours)
+def expected_net_flow(trips: DataFrame, stations: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per station and hour of ``levels``, ``expected_net`` and ``expected_traffic``; 0 for a station without rides."""
+    slots = [F.struct(F.lit(day).alias("is_weekend"), F.lit(list(range(HOURS_PER_DAY))).alias("hours")) for day in (0, 1)]
+    grid = stations.select("station_id", F.inline(F.array(*slots))).withColumn("hour_of_day", F.explode("hours"))
+    profile = grid.join(station_hourly_profile(trips), ["station_id", *_SLOT], "left")
     mean_traffic = F.try_divide(F.col("arrivals") + F.col("departures"), "service_days")
-    return lookup(station_hourly_profile(trips), levels, _SLOT, "inner").select(
+    return lookup(profile, materialize(levels), _SLOT, "inner").select(
         "station_id",
         "forecast_datetime",
         (F.zeroifnull("mean_net") * F.col("level")).alias("expected_net"),
@@ -73,8 +99,14 @@ def expected_net_flow(trips: DataFrame, weather: DataFrame, holidays: DataFrame,
     )
 
 
+def observed_stock(status: DataFrame, moment: datetime, max_age: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per station, the ``docked`` bikes of its last reading up to a ``moment``, if that is recent enough."""
+    recent = valid_counts(status).where(F.col("observed_at").between(wall_clock(moment - max_age), wall_clock(moment)))
+    return recent.groupBy("station_id").agg(F.max_by("bikes", "observed_at").alias("docked"))
+
+
 def docked_bikes(trips: DataFrame) -> DataFrame:
-    """Per station, the ``docked`` bikes: those whose last known ride ended there."""
+    """Per station, the ``docked`` bikes: those whose last known ride ended there. Trucks may have moved them since."""
     rides = trips.where(is_traceable()).select("bike_id", "end_station_id", *RIDE_ORDER)
     last_rides = first_per_key(rides, ["bike_id"], [F.desc(name) for name in RIDE_ORDER])
     return last_rides.groupBy(F.col("end_station_id").alias("station_id")).agg(F.count("*").alias("docked"))
@@ -87,11 +119,13 @@ def _chance_to_exceed(margin: Column, variance: Column) -> Column:
 
 
 def project_stock(flows: DataFrame, docked: DataFrame, stations: DataFrame) -> DataFrame:
-    """Run each station's stock through its expected hourly ``flows`` and report when it is empty or full.
+    """Run each station's stock through its expected hourly ``flows`` and report when it runs empty or full.
 
     Stock cannot leave the range from 0 to the capacity; what is cut off counts as ``missed_departures`` or
     ``refused_returns``. A station is empty or full when it is within half a bike of that. Trucks are assumed
-    to do nothing, and stations without a known capacity are left out.
+    to do nothing, and stations without a known capacity are left out. ``docked`` bikes above the capacity are
+    reported as ``beyond_docks``. A station that opens ``already_empty`` has a ``first_empty_hour`` only if it gets
+    bikes and loses them again, and likewise one that opens ``already_full``.
 
     A station with two bikes can run empty by chance even if no loss is expected. ``empty_risk`` and
     ``full_risk`` are the highest chance of that in any hour, taking rides as independent random events.
@@ -111,17 +145,25 @@ def project_stock(flows: DataFrame, docked: DataFrame, stations: DataFrame) -> D
         .join(usable_capacities(stations), "station_id")
         .join(docked, "station_id", "left")
         .withColumn("opening_stock", F.least(F.zeroifnull("docked"), "capacity"))
+        .withColumn("beyond_docks", F.zeroifnull("docked") - F.col("opening_stock"))
     )
     stocks = F.aggregate("hours", F.array(F.col("opening_stock").cast("double")), advance)
     course = F.inline(F.arrays_zip("hours", F.slice(stocks, 2, F.size("hours")))).alias("hour", "stock")
     time, stock = F.col("hour.forecast_datetime"), F.col("stock")
-    hourly = horizons.select("station_id", "capacity", "opening_stock", course).withColumn(
-        "variance", F.sum("hour.expected_traffic").over(Window.partitionBy("station_id").orderBy(time))
+    opening = ["station_id", "capacity", "opening_stock", "beyond_docks"]
+    in_order = Window.partitionBy("station_id").orderBy(time)
+    hourly = horizons.select(*opening, course).withColumns(
+        {
+            "variance": F.sum("hour.expected_traffic").over(in_order),
+            "before": F.coalesce(F.lag(stock).over(in_order), "opening_stock"),
+        }
     )
     empty, full = stock < 0.5, stock > capacity - 0.5
-    return hourly.groupBy("station_id", "capacity", "opening_stock").agg(
-        F.min(F.when(empty, time)).alias("first_empty_hour"),
-        F.min(F.when(full, time)).alias("first_full_hour"),
+    return hourly.groupBy(*opening).agg(
+        (F.col("opening_stock") == 0).alias("already_empty"),
+        (F.col("opening_stock") == F.col("capacity")).alias("already_full"),
+        F.min(F.when(empty & (F.col("before") >= 0.5), time)).alias("first_empty_hour"),
+        F.min(F.when(full & (F.col("before") <= capacity - 0.5), time)).alias("first_full_hour"),
         F.count_if(empty).alias("empty_hours"),
         F.count_if(full).alias("full_hours"),
         total(deficit(stock)).alias("missed_departures"),
@@ -133,7 +175,37 @@ def project_stock(flows: DataFrame, docked: DataFrame, stations: DataFrame) -> D
 
 
 def forecast_stockouts(
-    trips: DataFrame, stations: DataFrame, weather: DataFrame, holidays: DataFrame, hours: int = 72
+    trips: DataFrame,
+    stations: DataFrame,
+    weather: DataFrame,
+    holidays: DataFrame,
+    start: datetime | None = None,
+    opening_stock: DataFrame | None = None,
+    hours: int = 72,
 ) -> DataFrame:
-    """Each station's outlook for the next ``hours``, starting from the bikes that were last docked there."""
-    return project_stock(expected_net_flow(trips, weather, holidays, hours), docked_bikes(trips), stations)
+    """The outlook of every station with docks for the ``hours`` from ``start``, learnt from the trips before it.
+
+    ``start`` is a full hour, by default the one after the :func:`steady_period` of departures. ``opening_stock`` has
+    ``station_id, docked``, as from :func:`observed_stock`. Other stations open with their :func:`docked_bikes`, and
+    are marked by a false ``stock_observed``.
+    """
+    first, last = steady_period(trips, "start_time") or (start or _EPOCH,) * 2
+    start = start or last + _HOUR
+    known = {
+        time: F.when((F.col(time) >= wall_clock(first)) & (F.col(time) < wall_clock(start)), F.col(time))
+        for time in ("start_time", "end_time")
+    }
+    past = trips.withColumns(known)
+    history = materialize(station_hours(past))
+    levels = demand_levels(history, Conditions(weather, holidays, typical_weather(history, weather)), first, start, hours)
+    counts = docked_bikes(past).withColumn("stock_observed", F.lit(False))
+    if opening_stock is not None:
+        counts = stack(counts, opening_stock.withColumn("stock_observed", F.lit(True)))
+    counts = materialize(first_per_key(counts, ["station_id"], [F.desc("stock_observed")]))
+    flows = expected_net_flow(past, usable_capacities(stations), levels)
+    return (
+        project_stock(flows, counts, stations)
+        .join(counts.drop("docked"), "station_id", "left")
+        .fillna({"stock_observed": False})
+        .withColumn("forecast_start", wall_clock(start))
+    )

@@ -141,7 +141,7 @@ def feature_group_ablation(matrix: DataFrame, settings: ModelSettings = ModelSet
     return errors.withColumn("mae_increase", F.col("mae") - with_all_features)
 
 
-def deficit_probability(matrix: DataFrame, trees: int = 20, depth: int = 10, seed: int = 42) -> DataFrame:
+def deficit_probability(matrix: DataFrame, settings: ModelSettings = ModelSettings(trees=20, depth=10)) -> DataFrame:
     """For the latest quarter of station-hours, the chance of losing bikes as learnt from the earlier ones.
 
     A regression forest on a 0/1 label averages observed frequencies, so it needs no calibration.
@@ -149,7 +149,7 @@ def deficit_probability(matrix: DataFrame, trees: int = 20, depth: int = 10, see
     labelled = matrix.withColumn("had_deficit", (F.col(LABEL) < 0).cast("int"))
     train, test = _latest_quarter(labelled, "had_deficit")
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.7", bootstrap=False, seed=seed
+        numTrees=settings.trees, featureSubsetStrategy="0.7", bootstrap=False, **settings.tree_params()
     )
     probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
     return predict(fit_trees(forest, train, FEATURES, "had_deficit"), test).select(

@@ -87,9 +87,15 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each station will stand empty or full in the 72 hours after the last trip."""
+    """When each station will run empty or full in the 72 hours after the stations were last counted.
+
+    Without any counts, the forecast starts after the last trip, from where the bikes were last docked.
+    """
     tables = Tables(spark, data_dir)
-    return stockouts.forecast_stockouts(tables.trips(), tables.stations(), tables.weather(), tables.holidays())
+    _, start = stockouts.steady_period(tables.station_status(), "observed_at") or (None, None)
+    opening_stock = start and stockouts.observed_stock(tables.station_status(), start)
+    inputs = tables.trips(), tables.stations(), tables.weather(), tables.holidays()
+    return stockouts.forecast_stockouts(*inputs, start, opening_stock)
 
 
 def predict_deficit_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.modeling import model, scenarios, stockouts, validation
 from docktide.modeling.clusters import cluster_station_profiles
-from docktide.modeling.features import FEATURES, LABEL, MOMENTUM, Conditions
+from docktide.modeling.features import FEATURES, LABEL, MOMENTUM, Conditions, feature_matrix
 from docktide.modeling.validation import mean_absolute_error
 from docktide.queries import forecasting, streams
 from docktide.queries.inputs import flow_features
@@ -69,6 +69,7 @@ def fitted(matrix, settings):
 
 def test_default_settings():
     assert model.ModelSettings() == model.ModelSettings(trees=200, depth=8, learning_rate=0.1, seed=42)
+    assert (model.ModelSettings.bins, model.ModelSettings.min_leaf_share) == (256, 0)
 
 
 @pytest.mark.parametrize(("rows", "folds"), [(10, [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]), (3, [0, 0, 0])])
@@ -186,7 +187,7 @@ def test_stock_stays_within_the_docks_and_a_thin_margin_is_a_risk(spark):
         frame(spark, schemas.STATIONS, [station(1, capacity=10), station(2, capacity=30), station(3, capacity=0)]),
     )
     swinging, steady = projected.orderBy("station_id").collect()
-    assert swinging[:-2] == (1, 10, 5, at(1), at(3), 1, 1, 2.0, 3.0, 8.0)
+    assert swinging[:-2] == (1, 10, 5, 0, False, False, at(1), at(3), 1, 1, 2.0, 3.0, 8.0)
     assert swinging.empty_risk > 0.9 and swinging.full_risk > 0.9
     assert steady.first_empty_hour is None and steady.full_risk < 0.001
     assert steady.empty_risk == pytest.approx(NormalDist(1, math.sqrt(5)).cdf(0.5), abs=0.01)
@@ -199,7 +200,7 @@ def test_expected_demand_follows_the_weather(spark):
     history = [(1, at(hour), 0, 2 if rain else 10, 0) for hour, rain in enumerate(rainy[:-24])]
     holidays = frame(spark, schemas.HOLIDAYS, [])
     conditions = Conditions(frame(spark, schemas.WEATHER, weather), holidays, scenarios.HEATWAVE)
-    found = stockouts.demand_levels(frame(spark, schemas.STATION_HOURS, history), conditions, 24)
+    found = stockouts.demand_levels(frame(spark, schemas.STATION_HOURS, history), conditions, at(), at(24 * DAYS), 24)
     levels, rains = np.array([row[1] for row in rows_of(found, "forecast_datetime", "level")]), np.array(rainy[-24:])
     assert levels[rains].max() < 0.5 and levels[~rains].min() > 1
 
@@ -233,3 +234,41 @@ def test_clusters_are_numbered_by_morning_balance(spark, commuter_dir):
 def test_two_distinct_profiles_give_two_clusters(spark):
     trips = frame(spark, schemas.TRIPS, [trip(1, 1, at(8), 2), trip(2, 3, at(8), 2), trip(3, 4, at(24 * 5), 5)])
     assert rows_of(cluster_station_profiles(trips)) == [(1, 1, -1, 0, 0), (2, 2, 1, 1, 0), (3, 1, -1, 0, 0)]
+
+
+def test_two_quiet_neighbours_of_opposite_flow_are_told_apart_from_busy_stations(spark, settings):
+    busy = [(stop, hour % 24, hour // 24 % 2 * 2 - 1) for stop in (1, 2, 3, 4, 5, 8, 9, 10) for hour in range(4800)]
+    rows = frame(spark, f"station_id long, hour_of_day int, {LABEL} long", busy + [(6, 8, -12), (7, 8, 12)] * 5)
+    fits = [model.fit_flow_model(rows.repartition(parts), settings, ["station_id", "hour_of_day"]) for parts in (1, 7)]
+    predictions = [rows_of(model.predict(fit, rows.where("hour_of_day = 8")), "station_id", "prediction") for fit in fits]
+    assert predictions[0] == predictions[1]
+    assert [dict(predictions[0])[stop] for stop in (5, 6, 7)] == pytest.approx([0, -12, 12], abs=0.1)
+
+
+def test_a_year_without_holidays_draws_a_warning(spark, caplog):
+    trips = frame(spark, schemas.TRIPS, [trip(1, 1, at(), 2), trip(2, 1, at(9000), 2)])
+    holidays = frame(spark, schemas.HOLIDAYS, [(at().date(), "Day off")])
+    feature_matrix(trips, frame(spark, schemas.WEATHER, []), holidays).stored()
+    assert "has no date in 2026" in caplog.text
+
+
+def test_every_station_with_docks_gets_an_outlook_that_stray_times_do_not_move(spark, commuter_dir):
+    tables = Tables(spark, commuter_dir)
+    strays = frame(spark, schemas.TRIPS, [trip(-1, 1, at(9000), 11, bike=99), trip(-2, 1, at(-9000), 11, bike=98)])
+    stations = tables.stations().union(frame(spark, schemas.STATIONS, [station(50), station(51, capacity=0)]))
+    counted = frame(spark, "station_id long, docked long", [(1, 14), (21, 0)])
+    clean, strayed = (
+        stockouts.forecast_stockouts(trips, stations, tables.weather(), tables.holidays(), opening_stock=counted)
+        for trips in (tables.trips(), tables.trips().union(strays))
+    )
+    columns = ["station_id", "opening_stock", "beyond_docks", "stock_observed", "already_empty", "first_empty_hour"]
+    found = rows_of(strayed, *columns)
+    assert found == rows_of(clean, *columns) and [row[0] for row in found] == [*HOMES, *OFFICES, *PARKS, 50]
+    assert set(rows_of(strayed, "forecast_start")) == {(at(24 * (DAYS - 1) + 18),)}
+    assert {(1, 10, 4, True, False, at(24 * DAYS + 8)), (21, 0, 0, True, True, None)} < set(found)
+    assert found[-1] == (50, 0, 0, False, True, None)
+
+
+def test_opening_stock_is_the_last_valid_and_recent_reading(spark):
+    readings = [(1, at(28), 7, 3), (1, at(29), 5, 5), (1, at(30), -1, 0), (1, at(31), 9, 1), (2, at(1), 4, 6)]
+    assert rows_of(stockouts.observed_stock(frame(spark, schemas.STATION_STATUS, readings), at(30))) == [(1, 5)]
