@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide import config
-from docktide.jobs import build, feeds, flows, forecast, relational, stations, trips, weather
+from docktide.jobs import build, feeds, flows, forecast, relational, repair, stations, trips, weather
 from docktide.jobs.refresh import RawInputs, refresh
 from docktide.modeling import scenarios
 from docktide.modeling.features import feature_matrix
@@ -19,7 +19,7 @@ from docktide.plans import quality
 from docktide.queries import data_quality, forecasting, loading, operations, publishing, reports, streams
 from docktide.sources.ledgers import read_ledger_lines
 from docktide.sources.station_feed import read_station_fetches
-from docktide.sources.tables import Tables, read_holidays
+from docktide.sources.tables import Tables, is_table, read_holidays
 from docktide.sources.weather import read_weather_downloads
 from docktide.storage.relational import Database
 from docktide.storage.warehouse import Warehouse
@@ -37,6 +37,7 @@ _OPTIONS = {
     "start": {"type": date.fromisoformat, "default": scenarios.DEFAULT_START, "help": "first day of the forecast"},
     "days": {"type": int, "default": scenarios.DEFAULT_DAYS, "help": "length of the forecast"},
     "scenario": {"choices": list(scenarios.SCENARIOS), "default": "heatwave", "help": "weather to assume"},
+    "foreign-keys": {"action": "store_true", "help": "also declare the station keys; repair the warehouse first"},
     "once": {"action": "store_true", "help": "stop when everything that has landed is loaded"},
 }
 
@@ -83,7 +84,10 @@ def _load_weather(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _load_trips(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the ledgers that are new or changed; this also finishes a load that broke off."""
-    trips.resume_trip_load(warehouse, read_ledger_lines(warehouse.spark, args.ledgers))
+    if is_table(args.ledgers):
+        trips.resume_trip_load(warehouse, read_ledger_lines(warehouse.spark, args.ledgers))
+    else:
+        trips.load_ledger_folder(warehouse, args.ledgers)
 
 
 def _watch_ledgers(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -131,10 +135,15 @@ def _check(warehouse: Warehouse, _args: argparse.Namespace) -> bool:
     return not all(result.passed for result in results)
 
 
+def _repair(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Add missing stations and quarantine faulty trips, so that the checks pass."""
+    repair.repair_warehouse(warehouse).groupBy("table_name", "reason").count().show(truncate=False)
+
+
 def _mirror(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring a relational copy of the warehouse up to date."""
     database = Database(warehouse.spark, args.jdbc_url)
-    relational.sync_relational_warehouse(warehouse, database)
+    relational.sync_relational_warehouse(warehouse, database, args.foreign_keys)
     relational.control_totals(database).show()
 
 
@@ -151,7 +160,8 @@ _COMMANDS = {
     "forecast": (_forecast, ["start", "days", "scenario"]),
     "export": (_export, ["feeds"]),
     "check": (_check, []),
-    "mirror": (_mirror, ["jdbc-url"]),
+    "repair": (_repair, []),
+    "mirror": (_mirror, ["jdbc-url", "foreign-keys"]),
 }
 
 

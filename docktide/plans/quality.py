@@ -14,7 +14,8 @@ from docktide.operators.joins import fits_broadcast, lookup, stack
 from docktide.schemas import PRIMARY_KEYS
 
 
-def _lacks_station() -> Column:
+def lacks_station() -> Column:
+    """Whether a trip has no station at one of its ends."""
     return F.col("start_station_id").isNull() | F.col("end_station_id").isNull()
 
 
@@ -32,7 +33,7 @@ def check_data_contracts(trips: DataFrame, stations: DataFrame, floor: int = MIN
     """No trip lacks a station or is shorter than the floor, and no station has a negative capacity."""
     too_short = F.col("trip_duration_seconds") < floor
     return stack(
-        check_rules(trips, missing_station_ids=_lacks_station(), short_durations=too_short),
+        check_rules(trips, missing_station_ids=lacks_station(), short_durations=too_short),
         check_rules(stations, negative_capacity=F.col("capacity") < 0),
     )
 
@@ -85,7 +86,7 @@ def delivery_quality(delivery: DataFrame, stations: DataFrame, floor: int = MIN_
         names_unknown_station |= F.col(column).isNotNull() & F.col(f"{column}_known").isNull()
     violations = {
         "missing_trip_ids": F.col("trip_id").isNull(),
-        "missing_station_ids": _lacks_station(),
+        "missing_station_ids": lacks_station(),
         "short_durations": F.col("trip_duration_seconds") < floor,
         "unknown_stations": names_unknown_station,
     }

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from docktide.config import ARCHETYPE_NET, RIDE_PRICE
 from docktide.functions.clock import HOURS_PER_DAY, day_of_week, is_weekend, month_start, shifted
 from docktide.functions.flow import archetype, deficit, surplus
+from docktide.operators.joins import lookup
 from docktide.operators.runs import with_run_number
 from docktide.plans.calendar import service_days
 from docktide.plans.flows import known_legs, net_flow
 from docktide.plans.revenue import revenue_loss
 from docktide.plans.station_dimension import map_labels
+from docktide.storage.scratch import materialize
 
 
 def station_archetypes(delta: DataFrame, stations: DataFrame, limit: int = ARCHETYPE_NET) -> DataFrame:
@@ -121,3 +123,34 @@ def drain_episodes(hours: DataFrame, min_hours: int = 2, price: Decimal = RIDE_P
         revenue_loss(price).alias("revenue_loss"),
     )
     return episodes.where(F.col("episode_hours") >= min_hours).drop("run_no")
+
+
+def demand_surge_days(
+    trips: DataFrame, holidays: DataFrame, min_ratio: float = 2.0, min_excess: int = 10, weeks: int = 8
+) -> DataFrame:
+    """Days with ``min_ratio`` times a station's usual departures or more, and at least ``min_excess`` above them.
+
+    Usual is the median of the same weekday over the ``weeks`` before, with quiet days as 0, so a station is judged
+    only once it is that old. ``surging_stations`` tells a local event from a citywide one.
+    """
+    date, departures, usual = F.col("service_date"), F.col("departures"), F.col("usual_departures")
+    days = (
+        trips.select(F.col("start_station_id").alias("station_id"), F.col("start_time").cast("date").alias("service_date"))
+        .dropna()
+        .groupBy("station_id", "service_date")
+        .agg(F.count("*").alias("departures"))
+    )
+    earlier_weeks = Window.partitionBy("station_id", F.weekday(date)).orderBy(F.unix_date(date))
+    busy = F.collect_list(departures).over(earlier_weeks.rangeBetween(-7 * weeks, -7))
+    middle = [F.zeroifnull(F.get("busiest_first", place)) for place in ((weeks - 1) // 2, weeks // 2)]
+    surges = materialize(
+        days.withColumn("age", F.datediff(date, F.min(date).over(Window.partitionBy("station_id"))))
+        .withColumn("busiest_first", F.sort_array(busy, asc=False))
+        .withColumn("usual_departures", sum(middle) / 2)
+        .where((F.col("age") >= 7 * weeks) & (departures >= min_ratio * usual) & (departures >= usual + min_excess))
+        .select(*days.columns, usual)
+    )
+    per_date = surges.groupBy(date).agg(F.count("*").alias("surging_stations"))
+    names = holidays.withColumnRenamed("holiday_date", "service_date")
+    described = lookup(surges, per_date.join(names, "service_date", "left"), "service_date")
+    return described.select(*surges.columns, "surging_stations", "holiday_name")

@@ -43,6 +43,13 @@ def plan_truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.plan_truck_routes(dispatch.shift_imbalances(tables.forecasts(), tables.stations()))
 
 
+def depot_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes that each depot's trucks would have to move before each shift, and those out of every depot's range."""
+    tables = Tables(spark, data_dir)
+    imbalances = dispatch.shift_imbalances(tables.forecasts(), tables.stations())
+    return dispatch.depot_workload(imbalances, tables.truck_depots())
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes would gather in the long run if mostly riders moved them."""
     return network.station_flow_rank(Tables(spark, data_dir).trips())

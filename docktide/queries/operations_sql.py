@@ -85,3 +85,22 @@ members AS (
 SELECT station_id, zone_id, count(*) OVER (PARTITION BY zone_id) AS zone_stations, station_net,
     (sum(station_net) OVER (PARTITION BY zone_id))::BIGINT AS zone_net
 FROM members"""
+
+DEPOT_WORKLOAD = f"""
+WITH {_FORECASTS}, {LOCATED},
+shifts AS (
+    SELECT time_bucket(INTERVAL 8 HOUR, forecast_datetime, INTERVAL 6 HOUR) AS shift_start, station_id,
+        sum(predicted) AS net
+    FROM forecasts WHERE risk_category <> 'Stable' GROUP BY ALL),
+needs AS (
+    SELECT shift_start, station_id, sign(net) * least(floor(abs(net)), if(capacity > 0, capacity, NULL)) AS surplus
+    FROM shifts JOIN located USING (station_id) JOIN dim_stations USING (station_id)),
+nearest AS (
+    SELECT station_id, depot_id, trucks::BIGINT * truck_capacity AS fleet_bikes, {METRES} AS distance_m
+    FROM located a, (SELECT *, radians(lat::DOUBLE) AS north, radians(lon::DOUBLE) AS east FROM truck_depots) b
+    WHERE trucks > 0 AND truck_capacity > 0 AND 2 * distance_m <= range_m
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY distance_m, depot_id) = 1)
+SELECT shift_start, depot_id, fleet_bikes, count(*) AS stations, sum(greatest(surplus, 0))::BIGINT AS bikes_to_collect,
+    sum(greatest(-surplus, 0))::BIGINT AS bikes_to_bring, max(distance_m) AS farthest_m,
+    greatest(bikes_to_collect, bikes_to_bring) / fleet_bikes AS loads_per_truck
+FROM needs LEFT JOIN nearest USING (station_id) WHERE surplus <> 0 GROUP BY shift_start, depot_id, fleet_bikes"""

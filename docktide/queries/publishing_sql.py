@@ -2,7 +2,7 @@
 
 from docktide.queries import reports_sql
 from docktide.queries.common_sql import DELTA, LINKED_TRIPS, LOSS
-from docktide.queries.loading_sql import DOWNLOADED_WEATHER, FEED_ENTRIES, LEDGER_TRIPS
+from docktide.queries.loading_sql import DOWNLOADED_WEATHER, FEED_ENTRIES, INSERT_NEW_TRIPS, LEDGER_TRIPS
 from docktide.queries.operations_sql import FORECAST_RISK_MAP
 
 BUILD_WAREHOUSE = "\nUNION ALL\n".join(
@@ -57,3 +57,34 @@ SELECT (SELECT count(station_id) FROM stations) AS total_network_stations,
     (SELECT {LOSS} FROM delta JOIN downloaded_weather ON datetime_local = demand_hour) AS weather_revenue_loss,
     count(DISTINCT station_id) AS archetype_rows, 72 * archetype_rows AS forecast_rows
 FROM delta"""
+
+_FILE_LINES = f"""
+SELECT 'scorecard.csv' AS file_name, 'network' AS label, total_gross_revenue_loss AS revenue_loss,
+    total_monthly_ridership AS ridership, manual_truck_moves_detected AS truck_moves
+FROM ({reports_sql.NETWORK_SCORECARD})
+UNION ALL
+SELECT 'temporal.csv', ifnull(hour_of_day::VARCHAR, 'unknown'), total_hourly_revenue_loss, NULL, NULL
+FROM ({reports_sql.LOSS_BY_HOUR})
+UNION ALL
+SELECT 'weather.csv', weather_condition, total_weather_revenue_loss, NULL, NULL FROM ({reports_sql.LOSS_BY_WEATHER})"""
+
+PUBLISH_SQL_BACKFILL = f"""
+WITH backfilled AS MATERIALIZED (FROM fact_trips UNION ALL ({INSERT_NEW_TRIPS}))
+SELECT 1 AS edition, * FROM ({_FILE_LINES})
+UNION ALL
+SELECT 2, * FROM (WITH fact_trips AS (FROM backfilled) {_FILE_LINES})"""
+
+REPAIR_WAREHOUSE = """
+WITH named AS (
+    SELECT unnest([start_station_id, end_station_id]) AS station_id FROM fact_trips
+    UNION SELECT station_id FROM fact_forecasts)
+SELECT 'dim_stations' AS table_name, station_id, NULL::BIGINT AS trip_id, 'UNKNOWN_STATION' AS reason,
+    NULL::INT AS old_value
+FROM named ANTI JOIN dim_stations USING (station_id) WHERE station_id IS NOT NULL
+UNION ALL
+SELECT 'dim_stations', station_id, NULL, 'NEGATIVE_CAPACITY', capacity FROM dim_stations WHERE capacity < 0
+UNION ALL
+SELECT 'fact_trips', NULL, trip_id, if(has_stations, 'ERR_DURATION_OUT_OF_BOUNDS', 'ERR_MISSING_STATION'),
+    trip_duration_seconds
+FROM (SELECT *, start_station_id IS NOT NULL AND end_station_id IS NOT NULL AS has_stations FROM fact_trips)
+WHERE NOT has_stations OR trip_duration_seconds < 60"""

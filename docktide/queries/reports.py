@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docktide.plans import bikes, capacity, flows, revenue, ridership, station_behaviour, weather
+from docktide.plans import bikes, capacity, flows, revenue, ridership, station_behaviour, stock, weather
 from docktide.sources.tables import Tables
 
 
@@ -133,3 +133,21 @@ def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ridership by rider plan and bike model, with subtotals."""
     return ridership.rider_mix(Tables(spark, data_dir).trips())
+
+
+def demand_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station's departures far exceed those of the same weekday in the eight weeks before."""
+    tables = Tables(spark, data_dir)
+    return station_behaviour.demand_surge_days(tables.trips(), tables.holidays())
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations were seen empty or full, and the rides and revenue that those hours usually bring."""
+    tables = Tables(spark, data_dir)
+    return stock.station_outages(tables.station_status(), tables.trips())
+
+
+def reconcile_station_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes in observed stock that no ride explains: unrecorded truck visits and counting faults."""
+    tables = Tables(spark, data_dir)
+    return stock.reconcile_station_stock(tables.station_status(), tables.trips())

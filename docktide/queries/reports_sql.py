@@ -235,3 +235,47 @@ WITH rides AS (
 SELECT month_start, user_type, bike_model, count(*) AS trips, count(DISTINCT bike_id) AS bikes,
     avg(trip_duration_seconds) AS mean_duration_seconds
 FROM rides GROUP BY ROLLUP (month_start, user_type, bike_model) HAVING count(*) > 0"""
+
+DEMAND_SURGE_DAYS = """
+WITH days AS (
+    SELECT start_station_id AS station_id, start_time::DATE AS service_date, count(*) AS departures
+    FROM fact_trips WHERE start_station_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL),
+judged AS (FROM days QUALIFY service_date - min(service_date) OVER (PARTITION BY station_id) >= 56),
+compared AS (
+    SELECT j.station_id, j.service_date, j.departures, median(ifnull(d.departures, 0)::DOUBLE) AS usual_departures
+    FROM (SELECT *, unnest(range(7, 57, 7))::INT AS back FROM judged) j
+    LEFT JOIN days d ON d.station_id = j.station_id AND d.service_date = j.service_date - back
+    GROUP BY ALL)
+SELECT compared.*, count(*) OVER (PARTITION BY service_date) AS surging_stations, holiday_name
+FROM compared LEFT JOIN holiday_calendar ON holiday_date = service_date
+WHERE departures >= greatest(2 * usual_departures, usual_departures + 10)"""
+
+STATION_OUTAGES = f"""
+WITH states AS (
+    SELECT DISTINCT station_id, observed_at,
+        CASE WHEN bikes_available = 0 THEN 'empty' WHEN docks_available = 0 THEN 'full' END AS state
+    FROM station_status WHERE observed_at = date_trunc('hour', observed_at) AND state IS NOT NULL),
+hours AS (
+    SELECT *, hour(observed_at) AS hour_of_day, (isodow(observed_at) > 5)::INT AS is_weekend,
+        observed_at - to_hours(row_number() OVER (PARTITION BY station_id, state ORDER BY observed_at)) AS island
+    FROM states)
+SELECT station_id, min(observed_at) AS first_hour, state, count(*) AS outage_hours,
+    sum(ifnull(if(state = 'empty', departures, arrivals) / nullif(service_days, 0), 0)) AS usual_rides,
+    if(state = 'empty', 4.5 * usual_rides, 0) AS revenue_at_risk
+FROM hours LEFT JOIN ({STATION_HOURLY_PROFILE}) USING (station_id, is_weekend, hour_of_day)
+GROUP BY station_id, state, island"""
+
+RECONCILE_STATION_STOCK = """
+WITH intervals AS (
+    SELECT station_id, observed_at AS from_time, lead(observed_at) OVER station AS to_time,
+        lead(bikes_available) OVER station - bikes_available::BIGINT AS stock_change
+    FROM (SELECT DISTINCT station_id, observed_at, bikes_available FROM station_status WHERE bikes_available >= 0)
+    WINDOW station AS (PARTITION BY station_id ORDER BY observed_at)),
+counted AS (
+    SELECT *,
+        (SELECT count(*) FROM fact_trips
+            WHERE end_station_id = station_id AND end_time >= from_time AND end_time < to_time) AS arrivals,
+        (SELECT count(*) FROM fact_trips
+            WHERE start_station_id = station_id AND start_time >= from_time AND start_time < to_time) AS departures
+    FROM intervals)
+SELECT *, stock_change - arrivals + departures AS unexplained_bikes FROM counted WHERE unexplained_bikes <> 0"""

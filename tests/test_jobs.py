@@ -8,20 +8,32 @@ from pathlib import Path
 import pytest
 
 from docktide import schemas
-from docktide.jobs import flows, stations, trips
+from docktide.jobs import flows, repair, stations, trips
 from docktide.jobs.feeds import export_dashboard_feeds
 from docktide.jobs.relational import sync_relational_warehouse
 from docktide.jobs.weather import load_weather_year
 from docktide.plans.flows import hourly_inventory_delta, station_hours
 from docktide.plans.revenue import network_scorecard
-from docktide.queries.inputs import station_fetches, weather_downloads, working_copy
+from docktide.queries.inputs import ledger_lines, station_fetches, weather_downloads, working_copy
 from docktide.sources.tables import Tables
 from docktide.storage import files
 from docktide.storage.quarantine import read_quarantine
 from docktide.storage.relational import Database, embedded_database
 from docktide.storage.warehouse import TABLES, Warehouse
 from tests import awkward_network
-from tests.support import LEDGER_HEADER, at, frame, ledger_frame, rows_of, station, trip, write_tables
+from tests.support import (
+    LEDGER_HEADER,
+    at,
+    count_jobs,
+    frame,
+    in_order,
+    ledger_frame,
+    rows_of,
+    station,
+    trip,
+    write_tables,
+    write_text,
+)
 
 # Durations of the rows with keys have quartiles 240 and 625, so the fence is 1202.5.
 WORKED_LEDGER = [
@@ -155,7 +167,7 @@ def test_feeds_are_replaced_and_keep_their_order_and_format(spark, sample_dir, a
     names = {row.station_id: row.station_name for row in exports["archetypes"].rows.collect()}
     assert names == {row[0]: row[1] for row in awkward_network.tables()["dim_stations"] if row[0] != 50}
     for feed in ("temporal", "weather"):
-        (file,) = (tmp_path / feed).glob("*.csv")
+        file = tmp_path / f"{feed}.csv"
         losses = [Decimal(line.split(",")[1]) for line in file.read_text().splitlines()[1:]]
         assert len(losses) > 2 and losses == sorted(losses, reverse=True)
     forecast_map = "".join(map(Path.read_text, (tmp_path / "forecast_map").glob("*.csv")))
@@ -195,3 +207,50 @@ def test_an_insert_that_meets_rows_committed_by_a_lost_task_is_completed(spark,
         monkeypatch.setattr(Database, "read", lambda *args: outdated.pop() if outdated else read(*args))
         database.insert_absent("docks", rows, keys)
         assert rows_of(database.read("docks")) == rows_of(rows)
+
+
+def test_a_load_takes_few_spark_jobs(spark, sample_dir):
+    warehouse, lines = working_copy(spark, sample_dir, "dim_stations", "fact_trips"), ledger_lines(spark, sample_dir)
+    totals, jobs = count_jobs(spark, lambda: trips.load_trips(warehouse, lines))
+    assert min(totals.inserted, totals.quarantined) > 0 and jobs <= 27, jobs
+
+
+def test_a_loaded_file_is_opened_again_only_once_it_has_changed(warehouse, tmp_path, monkeypatch):
+    root, opened, read = tmp_path / "ledgers", [], trips.read_ledger_files
+    monkeypatch.setattr(trips, "read_ledger_files", lambda *args: opened.append(args[-1]) or read(*args))
+    for name, lines in TWO_LEDGERS.items():
+        write_text(root / name, lines)
+    assert trips.load_ledger_folder(warehouse, str(root)).inserted == 6
+    assert trips.load_ledger_folder(warehouse, str(root)) == trips.LoadTotals()
+    write_text(root / "b/rides.csv", [LEDGER_HEADER, "10,500,31,,1"])
+    assert trips.load_ledger_folder(warehouse, str(root)) == trips.LoadTotals(clean=1, inserted=1)
+    assert opened == [["a/rides.csv", "b/rides.csv"], ["b/rides.csv"]]
+
+
+def test_a_repair_that_breaks_off_is_finished_and_loses_no_trip(spark, awkward_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("storage went away")
+
+    warehouse = working_copy(spark, awkward_dir, *TABLES)
+    given = rows_of(warehouse.trips())
+    flows.sync_station_hours(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "keep_trips", fail)
+        repair.repair_warehouse(warehouse)
+    assert set(rows_of(repair.repair_warehouse(warehouse), "table_name")) == {("fact_trips",)}
+    assert repair.repair_warehouse(warehouse).isEmpty()
+    removed = rows_of(repair.removed_trips(warehouse).read(), *schemas.TRIPS.names)
+    assert removed and in_order(rows_of(warehouse.trips()) + removed) == given
+    assert rows_of(flows.sync_station_hours(warehouse).read()) == rows_of(station_hours(warehouse.trips()))
+
+    orphan = "INSERT INTO fact_forecasts VALUES ('2025-01-01 00:00:00', 12345, 0)"
+    definitions = spark.read.text(warehouse.location(repair.DEFINITIONS_FILE), wholetext=True).first()[0]
+    with embedded_database(spark) as database:
+        database.execute(*definitions.split(";")[:-1])
+        with pytest.raises(Exception, match="foreign key"):
+            database.execute(orphan)
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            sync_relational_warehouse(warehouse, database, foreign_keys=True)
+        with pytest.raises(Exception, match="foreign key"):
+            database.execute(orphan)
