@@ -63,7 +63,10 @@ class Network:
         return np.stack([np.where(place >= d, np.roll(texts.values, d), self.settings.symbols) for d in distances], 1)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's exactly normalised probability in its context."""
+        """The natural logarithm of each symbol's exactly normalised probability in its context.
+
+        Training keeps the scores close to log-probabilities, so their exponentials need no shift against overflow.
+        """
         outputs = self._parts(self.weights)[2].reshape(*self.log_prior.shape, -1).copy()
         outputs[:, :, -1] += self.log_prior
         result = np.empty(len(symbols))
@@ -74,8 +77,7 @@ class Network:
             chosen = np.empty(choices.children.shape, np.float32)
             for tile in range(0, len(choices.nodes), _TILES_IN_CACHE):
                 tiles = slice(tile, tile + _TILES_IN_CACHE)
-                scores = outputs[choices.nodes[tiles]] @ np.ascontiguousarray(predicted[tiles])
-                scores -= scores.max(axis=1, keepdims=True)
+                scores = outputs[choices.nodes[tiles]] @ predicted[tiles]
                 chosen[tiles] = np.take_along_axis(scores, choices.children[tiles, None], 1)[:, 0]
                 chosen[tiles] -= np.log(np.ones(scores.shape[1], np.float32) @ np.exp(scores, out=scores))
             result[part] = choices.summed(chosen)
@@ -133,7 +135,8 @@ class Trainer:
     """Improves a copy of a network with Adagrad."""
 
     def __init__(self, network: Network, seed: tuple[int, ...]) -> None:
-        self.network = Network(network.settings, network.log_prior, network.weights.copy())
+        # An unpickled array has a private copy of its dtype, for which ``np.add.at`` is many times slower.
+        self.network = Network(network.settings, network.log_prior, network.weights.view(np.float32).copy())
         self.tokens_seen = 0
         self._squares = np.ones_like(network.weights)
         self._random = np.random.default_rng([network.settings.seed, *seed])
