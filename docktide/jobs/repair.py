@@ -83,4 +83,6 @@ def _remove_trips(warehouse: Warehouse, floor: int) -> DataFrame:
         quarantine = removed_trips(warehouse)
         quarantine.append(faulty.exceptAll(quarantine.read().drop("batch_id")))
         warehouse.keep_trips(reason.isNull())
-    return faulty.select(F.lit("fact_trips").alias("table_name"), "trip_id", "reason", F.col(DURATION).alias("old_value"))
+    return faulty.select(
+        F.lit("fact_trips").alias("table_name"), "trip_id", "reason", F.col(DURATION).alias("old_value")
+    )

@@ -47,7 +47,8 @@ def steady_period(rows: DataFrame, time: str) -> tuple[datetime, datetime] | Non
     days = materialize(hours.withColumns({name: F.sum("count").over(side) for name, side in sides.items()}))
     enough = F.greatest(_MIN_DAY_SHARE * days.agg(F.median("before")).scalar(), F.lit(_MIN_DAY_EVENTS))
     steady = days.select("hour", *[F.when(F.col(side) >= enough, F.col("hour")).alias(side) for side in sides])
-    first, last = steady.agg(F.coalesce(F.min("after"), F.min("hour")), F.coalesce(F.max("before"), F.max("hour"))).first()
+    ends = F.coalesce(F.min("after"), F.min("hour")), F.coalesce(F.max("before"), F.max("hour"))
+    first, last = steady.agg(*ends).first()
     return first and (first, last)
 
 
@@ -87,8 +88,8 @@ def demand_levels(
 
 def expected_net_flow(trips: DataFrame, stations: DataFrame, levels: DataFrame) -> DataFrame:
     """Per station and hour of ``levels``, ``expected_net`` and ``expected_traffic``; 0 for a station without rides."""
-    slots = [F.struct(F.lit(day).alias("is_weekend"), F.lit(list(range(HOURS_PER_DAY))).alias("hours")) for day in (0, 1)]
-    grid = stations.select("station_id", F.inline(F.array(*slots))).withColumn("hour_of_day", F.explode("hours"))
+    grid = stations.select("station_id", F.explode(F.lit([0, 1])).alias("is_weekend"))
+    grid = grid.withColumn("hour_of_day", F.explode(F.lit(list(range(HOURS_PER_DAY)))))
     profile = grid.join(station_hourly_profile(trips), ["station_id", *_SLOT], "left")
     mean_traffic = F.try_divide(F.col("arrivals") + F.col("departures"), "service_days")
     return lookup(profile, materialize(levels), _SLOT, "inner").select(
@@ -197,7 +198,8 @@ def forecast_stockouts(
     }
     past = trips.withColumns(known)
     history = materialize(station_hours(past))
-    levels = demand_levels(history, Conditions(weather, holidays, typical_weather(history, weather)), first, start, hours)
+    conditions = Conditions(weather, holidays, typical_weather(history, weather))
+    levels = demand_levels(history, conditions, first, start, hours)
     counts = docked_bikes(past).withColumn("stock_observed", F.lit(False))
     if opening_stock is not None:
         counts = stack(counts, opening_stock.withColumn("stock_observed", F.lit(True)))

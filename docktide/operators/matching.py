@@ -58,7 +58,9 @@ def nearest_first_pairs(
             with scratch_scope(spark):
                 regions = _with_regions(free, group, reach_m)
                 large = _pair_in_tasks(regions, [group, "region"], pairs, reach_m, task_members).select(*columns)
-                free = unpaired.store(large if large.isEmpty() else _thin_out(large, group, pairs, reach_m, crowd_pairs))
+                if not large.isEmpty():
+                    large = _thin_out(large, group, pairs, reach_m, crowd_pairs)
+                free = unpaired.store(large)
     return pairs.read().drop("batch_id")
 
 

@@ -77,7 +77,8 @@ def shift_imbalances(
         .agg(F.sum(PREDICTED).alias("net"))
         .join(located_stations(stations), "station_id")
         .join(usable_capacities(stations), "station_id", "left")
-        .select("shift_start", "station_id", "point", movable.alias("surplus"), (sign * bikes - movable).alias("beyond_docks"))
+        .withColumns({"surplus": movable, "beyond_docks": sign * bikes - movable})
+        .select("shift_start", "station_id", "point", "surplus", "beyond_docks")
         .where(F.col("surplus") != 0)
     )
 
@@ -115,7 +116,8 @@ def depot_workload(imbalances: DataFrame, depots: DataFrame) -> DataFrame:
             F.max("distance_m").alias("farthest_m"),
         )
     )
-    return workload.withColumn("loads_per_truck", F.greatest("bikes_to_collect", "bikes_to_bring") / F.col("fleet_bikes"))
+    larger = F.greatest("bikes_to_collect", "bikes_to_bring")
+    return workload.withColumn("loads_per_truck", larger / F.col("fleet_bikes"))
 
 
 def plan_truck_routes(
@@ -136,7 +138,8 @@ def plan_truck_routes(
     for attempt, side_m in enumerate(area_sides_m):
         area = F.xxhash64(F.lit(attempt), cube(F.col("point"), side_m, shift=attempt / len(area_sides_m)))
         with scratch_scope(wanted.sparkSession) as scope:
-            plan = scope.keep(_plan_territories(_with_crews(imbalances.withColumn("area", area), territory_stations), truck))
+            territories = _with_crews(imbalances.withColumn("area", area), territory_stations)
+            plan = scope.keep(_plan_territories(territories, truck))
         plans.append(plan.where(F.col("stop_no") > 0).withColumn("tour", F.struct("area", "crew", "tour_no")))
         imbalances = plan.where(F.col("stop_no") == 0).select(*imbalances.columns)
 
@@ -154,12 +157,15 @@ def plan_truck_routes(
         F.zeroifnull(geo.distance_m(F.lag("point").over(along_tour), F.col("point"))).alias("leg_m"),
     )
     unsettled = _without_tour(imbalances, F.col("surplus"), "still over", "still short")
-    return stack(visits, unsettled, _without_tour(wanted, F.col("beyond_docks"), "over beyond docks", "short beyond docks"))
+    clipped = _without_tour(wanted, F.col("beyond_docks"), "over beyond docks", "short beyond docks")
+    return stack(visits, unsettled, clipped)
 
 
 def _without_tour(imbalances: DataFrame, bikes: Column, over: str, short: str) -> DataFrame:
     action = F.when(bikes > 0, over).otherwise(short)
-    return imbalances.where(bikes != 0).select("shift_start", "station_id", action.alias("action"), F.abs(bikes).alias("bikes"))
+    return imbalances.where(bikes != 0).select(
+        "shift_start", "station_id", action.alias("action"), F.abs(bikes).alias("bikes")
+    )
 
 
 def _with_crews(placed: DataFrame, territory_stations: int) -> DataFrame:

@@ -59,7 +59,7 @@ def apply_gate(
     delivery: DataFrame, floor: int = MIN_DURATION_SECONDS, multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
     """The records that have their keys, with ``upper_fence`` and ``is_clean``. No duration is not clean."""
-    fences, few = materialize_sized(_fences(_duration_counts(delivery), multiplier).select("source_file", "upper_fence"))
+    fences, few = materialize_sized(_fences(_duration_counts(delivery), multiplier).drop("q1", "q3"))
     is_clean = F.coalesce(F.col(DURATION).between(floor, F.col("upper_fence")), F.lit(False))
     return lookup(delivery.where(has_keys()), fences, "source_file", small=few).withColumn("is_clean", is_clean)
 

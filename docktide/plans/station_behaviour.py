@@ -135,7 +135,7 @@ def demand_surge_days(
     """
     date, departures, usual = F.col("service_date"), F.col("departures"), F.col("usual_departures")
     days = (
-        trips.select(F.col("start_station_id").alias("station_id"), F.col("start_time").cast("date").alias("service_date"))
+        trips.selectExpr("start_station_id AS station_id", "CAST(start_time AS DATE) AS service_date")
         .dropna()
         .groupBy("station_id", "service_date")
         .agg(F.count("*").alias("departures"))

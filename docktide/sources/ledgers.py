@@ -54,7 +54,8 @@ def read_ledger_files(spark: SparkSession, root: str, names: Sequence[str] | Non
     )
     blocks = lines.groupBy("source_file", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("block"))
-    shifts, few = materialize_sized(blocks.select("source_file", "block", (last_line_no - F.col("last")).alias("shift")))
+    shift = (last_line_no - F.col("last")).alias("shift")
+    shifts, few = materialize_sized(blocks.select("source_file", "block", shift))
     line_no = F.col("serial") + F.col("shift")
     mark = F.when(F.col("has_mark") & (line_no == 1), "\N{BYTE ORDER MARK}")
     return lookup(lines, shifts, ["source_file", "block"], small=few).select(

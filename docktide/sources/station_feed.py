@@ -34,11 +34,13 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
     # The parser ignores whatever follows a document, so the body goes into a list with a seal behind it. Anything
     # after the document makes that list longer or spoils it, and no body can close it early, as the seal is its hash.
     seal = F.sha2("body", 256)
-    envelope = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]')), _ENVELOPE_SCHEMA, _STRICT_JSON)
+    listed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    envelope = F.from_json(listed, _ENVELOPE_SCHEMA, _STRICT_JSON)
     parsed = fetches.select("*", F.explode(F.array(envelope)).alias("envelope"))
     entries = F.get("envelope", 0)["data"]["stations"]
     is_sealed = (F.size("envelope") == 2) & (F.get("envelope", 1)["seal"] == seal)
-    status = F.when(F.col("http_status") != 200, FAILED).when(is_sealed & entries.isNotNull(), USABLE).otherwise(MALFORMED)
+    is_usable = is_sealed & entries.isNotNull()
+    status = F.when(F.col("http_status") != 200, FAILED).when(is_usable, USABLE).otherwise(MALFORMED)
     return parsed.select(
         "feed_id",
         "district_id",

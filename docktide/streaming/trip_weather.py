@@ -14,7 +14,7 @@ from docktide import schemas
 from docktide.functions.clock import hour_bucket
 from docktide.functions.flow import weather_condition
 from docktide.operators.dedupe import first_per_key
-from docktide.operators.joins import lookup, materialize_sized, stack
+from docktide.operators.joins import lookup, materialize_sized, restrict, stack
 from docktide.plans.calendar import time_span
 from docktide.storage.batches import AppendTable, KeyedTable, values_of
 from docktide.storage.scratch import materialize
@@ -43,13 +43,13 @@ def trip_weather(trips: DataFrame, weather: DataFrame, location: str) -> StreamJ
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         earlier = readings.read(batch_id - 1).where(F.col("start_hour").between(*time_span(batch, "start_hour")))
-        offered = stack(earlier.withColumn("is_new", F.lit(False)), batch.where(has_weather).withColumn("is_new", F.lit(True)))
+        offered = stack(earlier, batch.where(has_weather).withColumn("is_new", F.lit(True))).fillna({"is_new": False})
         first = first_per_key(offered.select(*reports.columns, "is_new"), ["start_hour"], ["is_new", *reports.columns])
         known, few_readings = materialize_sized(first)
         new = known.where("is_new")
         readings.merge(new, batch_id)
 
-        due = materialize(lookup(waiting.read(batch_id - 1), new.select("start_hour"), "start_hour", "inner", few_readings))
+        due = materialize(restrict(waiting.read(batch_id - 1), new.select("start_hour"), few_readings))
         parked = early_trips.read(values_of(due, "parked_in"))
         parked = parked.where(F.col("start_hour").between(*time_span(due, "start_hour")))
         released = lookup(parked, new, "start_hour", "inner", few_readings)

@@ -240,7 +240,8 @@ def test_two_quiet_neighbours_of_opposite_flow_are_told_apart_from_busy_stations
     busy = [(stop, hour % 24, hour // 24 % 2 * 2 - 1) for stop in (1, 2, 3, 4, 5, 8, 9, 10) for hour in range(4800)]
     rows = frame(spark, f"station_id long, hour_of_day int, {LABEL} long", busy + [(6, 8, -12), (7, 8, 12)] * 5)
     fits = [model.fit_flow_model(rows.repartition(parts), settings, ["station_id", "hour_of_day"]) for parts in (1, 7)]
-    predictions = [rows_of(model.predict(fit, rows.where("hour_of_day = 8")), "station_id", "prediction") for fit in fits]
+    mornings = rows.where("hour_of_day = 8")
+    predictions = [rows_of(model.predict(fit, mornings), "station_id", "prediction") for fit in fits]
     assert predictions[0] == predictions[1]
     assert [dict(predictions[0])[stop] for stop in (5, 6, 7)] == pytest.approx([0, -12, 12], abs=0.1)
 

@@ -178,7 +178,8 @@ def test_a_repair_lists_every_change(run):
 
 def test_every_weather_line_is_accounted_for(run):
     times = ["2025-01-01 00:00", "2025-01-01 00:00", "2025-01-01 01:00", "2026-01-01 00:00", "noon"]
-    downloads = [("a.csv", 200, "\n".join(["Date/Time", *times])), ("b.csv", 200, f"Date/Time\n{times[2]}"), ("c.csv", 503, None)]
+    bodies = "\n".join(["Date/Time", *times]), f"Date/Time\n{times[2]}"
+    downloads = [("a.csv", 200, bodies[0]), ("b.csv", 200, bodies[1]), ("c.csv", 503, None)]
     assert run("weather_load_audit", weather_files=downloads) == [
         ("a.csv", 200, 5, 2, 1, 1, 1),
         ("b.csv", 200, 1, 0, 0, 0, 1),
