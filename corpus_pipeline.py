@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and bring ``n_chars`` up to date. Every document stays, and a null text stays null."""
+    """Replace secrets by a marker and update ``n_chars``. Every document stays, and a null text stays null."""
     redacted = secrets.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
