@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-This is the NB-weighted linear model of Wang and Manning (2012). A feature is the presence of an n-gram anywhere
-in the lower-cased text, so one insult weighs the same in a long text as in a short one.
+This is the NB-weighted linear model of Wang and Manning (2012). The ratios come from the texts that hold an n-gram.
+A feature is one plus the logarithm of its occurrences in the lower-cased text, so a habit weighs more than a
+coincidence, and one insult weighs the same in a long text as in a short one.
 """
 
 import math
@@ -59,8 +60,8 @@ class Features:
         numbers[self.buckets] = np.arange(len(self.buckets))
         return numbers
 
-    def present_in(self, texts: pa.Array) -> Ragged:
-        """For each text, the ascending indices into ``buckets`` of its n-grams, each once."""
+    def present_in(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """For each text, the ascending indices into ``buckets`` of its n-grams; and the strength of each of those."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
         characters = Ragged.of_code_points(padded)
         rows = np.repeat(np.arange(len(texts)), characters.lengths)
@@ -72,8 +73,9 @@ class Features:
                 at = np.flatnonzero((numbers >= 0) & (rows[: len(numbers)] == rows[size - 1 :]))
                 found.append(rows[at] << 32 | numbers[at])
         pairs = np.sort(np.concatenate(found))
-        pairs = pairs[run_starts(pairs)]
-        return Ragged(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
+        firsts = run_starts(pairs)
+        bounds = np.searchsorted(pairs[firsts] >> 32, np.arange(len(texts) + 1))
+        return Ragged(pairs[firsts].astype(np.int32), bounds), 1 + np.log(np.diff(firsts, append=len(pairs)))
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,9 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = np.full(len(texts), self.intercept)
             for part in text_slices(texts, _CHUNK_BYTES):
-                present = self.features.present_in(texts[part])
+                present, strengths = self.features.present_in(texts[part])
                 rows = np.repeat(np.arange(len(present)), present.lengths)
-                margins[part] += np.bincount(rows, self.weights[present.values], len(present))
+                margins[part] += np.bincount(rows, strengths * self.weights[present.values], len(present))
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return toxicity(whole_text(text))
@@ -142,7 +144,7 @@ def _document_counts(examples: DataFrame, ngram_sizes: tuple[int, ...]) -> DataF
         every_bucket = Features(ngram_sizes, np.arange(1 << _BUCKET_BITS, dtype=np.int32))
         counts = np.zeros((1 << _BUCKET_BITS, 2), np.int32)
         for batch in small_batches(batches, _CHUNK_BYTES):
-            present = every_bucket.present_in(batch["text"])
+            present, _ = every_bucket.present_in(batch["text"])
             cells = 2 * present.values + np.repeat(batch["label"].to_numpy(), present.lengths)
             np.add.at(counts.ravel(), cells, np.int32(1))
         used = np.flatnonzero(counts[:, 0] | counts[:, 1]).astype(np.int32)
@@ -175,15 +177,15 @@ def _log_count_ratios(
 
 
 def _scaled_vectors(examples: DataFrame, features: Features, ratios: np.ndarray) -> DataFrame:
-    """Each example's ``label`` and a sparse vector with the ratio of every feature that it holds."""
+    """Each example's ``label`` and a sparse vector of its features, each scaled by its ratio."""
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     vector_type = to_arrow_schema(schema).field("features").type
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _CHUNK_BYTES):
-            present = features.present_in(batch["text"])
+            present, strengths = features.present_in(batch["text"])
             sparse_tag, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(ratios), np.int32)
-            values = Ragged(ratios[present.values], present.bounds)
+            values = Ragged(strengths * ratios[present.values], present.bounds)
             parts = [sparse_tag, size, present.to_lists(), values.to_lists()]
             vectors = pa.StructArray.from_arrays(parts, vector_type.names).cast(vector_type)
             yield pa.record_batch({"label": batch["label"], "features": vectors})

@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ def model(spark):
 
 
 def test_unseen_insults_are_caught_even_at_the_end_of_a_very_long_text(spark, model):
-    toxic = [(n, insulting(n)) for n in range(1000, 1030)] + [(1030, insulting(1, 60_000)), (1031, insulting(2).upper())]
+    toxic = [(n, insulting(n)) for n in range(1000, 1030)]
+    toxic += [(1030, insulting(1, 60_000)), (1031, insulting(2).upper())]
     clean = [(n, prose(n)) for n in range(2000, 2030)] + odd_documents()
     corpus = documents(spark, toxic + clean)
     scored = toxicity.score_toxicity(corpus, model).collect()
@@ -36,14 +38,15 @@ def test_unseen_insults_are_caught_even_at_the_end_of_a_very_long_text(spark, mo
     assert rows_of(toxicity.drop_toxic(corpus, model)) == rows_of(documents(spark, clean))
 
 
-def test_ngrams_count_characters_once_and_never_span_two_texts():
+def test_ngrams_are_made_of_characters_and_never_span_two_texts():
     features = toxicity.Features((3, 5), np.arange(1 << 22))
     texts = ["", "a", "é😀é😀é😀", "AbAbab"]
-    together = features.present_in(pa.array(texts)).to_lists().to_pylist()
-    assert together == [features.present_in(pa.array([text])).values.tolist() for text in texts]
-    padded = [f" {text.lower()} " for text in texts]
-    ngrams = [{text[at : at + n] for n in (3, 5) for at in range(len(text) - n + 1)} for text in padded]
-    assert list(map(len, together)) == list(map(len, ngrams))
+    present, strengths = features.present_in(pa.array(texts))
+    assert present.to_lists().to_pylist() == [list(features.present_in(pa.array([text]))[0].values) for text in texts]
+    for text, found in zip(texts, np.split(strengths, present.starts[1:]), strict=True):
+        padded = f" {text.lower()} "
+        counts = Counter(padded[at : at + size] for size in (3, 5) for at in range(len(padded) - size + 1))
+        assert sorted(found) == pytest.approx(sorted(1 + math.log(count) for count in counts.values()))
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 5), ([(1, 1), (2, 1)], 3 / 5)])
@@ -57,7 +60,7 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels,
 def test_the_sample_is_bounded_and_stable_and_counts_copies_once(spark):
     rows = [(n, f"text {n}") for n in range(500)]
     labels = frame(spark, LABELS, [(n, int(n % 3 > 0)) for n in range(500)])
-    samples = [rows_of(labelled_sample(documents(spark, rows, parts), labels.repartition(parts), 20)) for parts in (1, 5)]
+    samples = [rows_of(labelled_sample(documents(spark, rows, n), labels.repartition(n), 20)) for n in (1, 5)]
     assert samples[0] == samples[1] and len(samples[0]) == 20
     assert rows_of(labelled_sample(documents(spark, [(n, "same") for n in range(500)]), labels, 500)) == [("same", 1)]
 
