@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.llm import exact_dedup, language_model, packing, quality, repeats, secrets, simhash, toxicity, urls
-from docktide.llm.corpus import in_fold, whole_text
-from docktide.llm.sentence_pieces import PieceCodec
+from docktide.llm.corpus import in_fold
+from docktide.llm.sentence_pieces import load_codec
 from docktide.llm.tokenization import cut_pieces, tokenizer_file
 from docktide.storage import files
 
@@ -63,14 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    codec = PieceCodec.load(tokenizer_file("piece_bpe_32k.model"))
-    texts = read_documents(spark, data_dir).select("doc_id", whole_text().alias("text"))
-    return texts.withColumn("ids", codec.encode("text")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_ids"),
-        "ids",
-        (codec.decode("ids") == F.col("text")).alias("round_trip"),
-    )
+    codec = load_codec(tokenizer_file("piece_bpe_32k.model"))
+    return codec.round_trip(read_documents(spark, data_dir)).withColumn("n_ids", F.size("ids").cast("long"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

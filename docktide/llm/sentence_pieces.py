@@ -1,19 +1,20 @@
 """SentencePiece encoding and decoding as Spark columns, by the transducers of :mod:`docktide.llm.transducer`."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from docktide.llm.corpus import whole_text
-from docktide.llm.ragged import Ragged, bounds_of, slices, text_slices
+from docktide.llm.ragged import Ragged, bounds_of, slices, small_batches, text_slices
 from docktide.llm.transducer import WORD_MARK, Lexicon, Normaliser
 
 _ENCODED_BYTES = 1 << 21
@@ -33,6 +34,10 @@ class Decoder:
     unknown_id: int
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
+        parts = slices(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS)
+        return pa.concat_arrays([self._decoded(lists[part]) for part in parts])
+
+    def _decoded(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = np.where((ids >= 0) & (ids < len(self.opens)), ids, self.unknown_id)
         opened = bounds_of(self.opens[ids])
@@ -53,31 +58,12 @@ class PieceCodec:
     lexicon: Lexicon
     decoder: Decoder
 
-    @classmethod
-    def load(cls, model_path: str) -> Self:
-        """Compile a unigram or BPE model with byte fallback. It is read here, so executors need not have the file."""
-        serialized = Path(model_path).read_bytes()
-        model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
-        _check_support(model)
-        spec = model.normalizer_spec
-        rules = dict(SentencePieceNormalizer(model_proto=serialized).decompile()) if spec.precompiled_charsmap else {}
-        numbers = {piece.piece: number for number, piece in enumerate(model.pieces)}
-        lexicon = Lexicon.compile(
-            {piece.piece: numbers[piece.piece] for piece in model.pieces if piece.type == kinds.NORMAL},
-            [piece.score for piece in model.pieces],
-            [numbers[f"<0x{byte:02X}>"] for byte in range(256)],
-            is_bpe=model.trainer_spec.model_type == TrainerSpec.BPE,
-        )
-        return cls(Normaliser.compile(rules, spec.add_dummy_prefix, spec.remove_extra_whitespaces), lexicon, _decoder(model))
-
     def encode(self, text: Column | str = "text") -> Column:
         """The array of a text's ids, without begin or end marks. A null or empty text has none."""
-        normaliser, lexicon = self.normaliser, self.lexicon
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            parts = (Ragged.of_code_points(texts[part]) for part in text_slices(texts, _ENCODED_BYTES))
-            return pa.concat_arrays([lexicon.encode(normaliser.apply(part)).to_lists() for part in parts])
+            return pa.concat_arrays([self._encoded(texts[part]) for part in text_slices(texts, _ENCODED_BYTES)])
 
         return encode_pieces(whole_text(text))
 
@@ -91,11 +77,46 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            parts = slices(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS)
-            return pa.concat_arrays([decoder.decode(lists[part]) for part in parts])
+            return decoder.decode(lists)
 
         return decode_pieces(ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Per document: ``doc_id``, its ``ids``, and as ``round_trip`` whether decoding them gives its text back.
+
+        Both directions run in one pass, so the ids cross between Python and the JVM only once.
+        """
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, _ENCODED_BYTES):
+                ids = self._encoded(batch["text"])
+                returns = pc.equal(self.decoder.decode(ids), batch["text"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": returns})
+
+        texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        return texts.mapInArrow(there_and_back, "doc_id long, ids array<int>, round_trip boolean")
+
+    def _encoded(self, texts: pa.Array) -> pa.ListArray:
+        return self.lexicon.encode(self.normaliser.apply(Ragged.of_code_points(texts))).to_lists()
+
+
+def load_codec(model_path: str) -> PieceCodec:
+    """Compile a unigram or BPE model with byte fallback. It is read here, so executors need not have the file."""
+    serialized = Path(model_path).read_bytes()
+    model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
+    _check_support(model)
+    spec = model.normalizer_spec
+    rules = dict(SentencePieceNormalizer(model_proto=serialized).decompile()) if spec.precompiled_charsmap else {}
+    numbers = {piece.piece: number for number, piece in enumerate(model.pieces)}
+    lexicon = Lexicon.compile(
+        {piece.piece: numbers[piece.piece] for piece in model.pieces if piece.type == kinds.NORMAL},
+        [piece.score for piece in model.pieces],
+        [numbers[f"<0x{byte:02X}>"] for byte in range(256)],
+        is_bpe=model.trainer_spec.model_type == TrainerSpec.BPE,
+    )
+    normaliser = Normaliser.compile(rules, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+    return PieceCodec(normaliser, lexicon, _decoder(model))
+
 
 def _check_support(model: ModelProto) -> None:
     trainer, kinds = model.trainer_spec, ModelProto.SentencePiece

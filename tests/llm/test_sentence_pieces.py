@@ -9,17 +9,17 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from docktide.llm import queries
 from docktide.llm.ragged import Ragged
-from docktide.llm.sentence_pieces import PieceCodec
+from docktide.llm.sentence_pieces import load_codec
 from docktide.llm.tokenization import tokenizer_file
 from tests.llm.support import documents, odd_documents
-from tests.support import frame
+from tests.support import frame, in_order, rows_of
 
 TEXTS = st.lists(st.text(" aeinthrs.=-*\n▁é漢😀", max_size=40) | st.text(max_size=20), min_size=1, max_size=8)
 
 
 @pytest.fixture(scope="module")
 def codec():
-    return PieceCodec.load(tokenizer_file("piece_bpe_32k.model"))
+    return load_codec(tokenizer_file("piece_bpe_32k.model"))
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_null_and_impossible_ids_are_decoded(spark, codec, library):
 @pytest.mark.parametrize("seed", range(4))
 def test_other_models_are_coded_as_by_the_library(tmp_path, model_type, seed):
     path = made_up_model(tmp_path / "toy.model", model_type, seed, nfkc=(seed, model_type) == (0, TrainerSpec.UNIGRAM))
-    draw, toy, expected = random.Random(seed), PieceCodec.load(path), SentencePieceProcessor(model_file=path)
+    draw, toy, expected = random.Random(seed), load_codec(path), SentencePieceProcessor(model_file=path)
     texts = ["".join(draw.choices("aaaabbbccc   ▁xａ\u0301ﬁ\t\x01¨", k=draw.randint(0, 30))) for _ in range(500)]
     ids = encoded(toy, texts)
     assert ids == expected.encode(texts)
@@ -89,8 +89,15 @@ def test_other_models_are_coded_as_by_the_library(tmp_path, model_type, seed):
 
 def test_a_model_without_byte_fallback_is_refused(tmp_path):
     with pytest.raises(ValueError, match="byte fallback"):
-        PieceCodec.load(made_up_model(tmp_path / "toy.model", TrainerSpec.BPE, 0, byte_fallback=False))
+        load_codec(made_up_model(tmp_path / "toy.model", TrainerSpec.BPE, 0, byte_fallback=False))
 
 
 def test_the_query_gives_every_document_back(spark, sample_dir, sample_documents):
     assert queries.sentence_piece_round_trip(spark, sample_dir).where("round_trip").count() == len(sample_documents)
+
+
+def test_only_a_literal_word_mark_fails_the_round_trip(spark, codec, library):
+    rows = [*odd_documents(), (-1, "a▁b")]
+    expected = [(doc_id, library.encode(text or ""), doc_id != -1) for doc_id, text in rows]
+    assert rows_of(codec.round_trip(documents(spark, rows))) == in_order(expected)
+    assert codec.round_trip(documents(spark, [])).collect() == []
