@@ -8,7 +8,6 @@ A grid range-join finds all points within the distance, and their fingerprints a
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -72,17 +71,17 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimH
     of d groups gives one grid, whose cells span the whole range along those axes and one unit along all others. Two
     close points therefore share a cell in some grid, and no neighbouring cells need to be probed.
     """
-    grids = _grid_masks(settings)
+    grids = F.array(*_grid_masks(settings))
     entries = fingerprints.select("fingerprint", _embed(F.col("fingerprint"), settings.segment_bits).alias("point"))
-    entries = entries.withColumn("grid", F.explode(F.array(*grids))).withColumn("cell", F.expr("point & grid"))
+    entries = entries.withColumn("grid", F.explode(grids)).withColumn("cell", F.expr("point & grid"))
     left, right = entries.toDF("src", "src_point", "grid", "cell"), entries.toDF("dst", "dst_point", "grid", "cell")
     moved = F.expr("src_point ^ dst_point")
-    first_shared_grid = F.coalesce(*[F.when(moved.bitwiseAND(grid) == 0, grid) for grid in grids])
+    first_shared_grid = F.get(F.filter(grids, lambda grid: moved.bitwiseAND(grid) == 0), 0)
     return (
         left.hint("merge")
         .join(right, ["cell", "grid"])
         .where((F.col("src") < F.col("dst")) & (F.col("grid") == first_shared_grid))
-        .where(_manhattan(F.col("src_point"), F.col("dst_point"), settings.segment_bits) <= settings.max_distance)
+        .where(_manhattan(F.col("src_point"), F.col("dst_point")) <= settings.max_distance)
         .where(F.bit_count(F.expr("src ^ dst")) <= settings.max_distance)
         .select("src", "dst")
     )
@@ -149,18 +148,19 @@ def _majority_bits(hashes: Ragged) -> np.ndarray:
     return majority.view(np.int64).ravel()
 
 
-def _segments(value: Column, bits: int) -> list[Column]:
-    return [F.shiftrightunsigned(value, shift).bitwiseAND((1 << bits) - 1) for shift in range(0, _BITS, bits)]
+def _embed(value: Column, bits: int) -> Column:
+    """The point of a fingerprint, in one long: each segment is replaced by its number of set bits, written in unary."""
 
+    def coordinate(shift: int) -> Column:
+        count = F.bit_count(F.shiftrightunsigned(value, shift).bitwiseAND((1 << bits) - 1))
+        return F.shiftleft(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), count)), shift)
 
-def _embed(value: Column, bits: int) -> Column:
-    """The point of a fingerprint, in one long: each segment is replaced by the number of its set bits."""
-    counts = [F.bit_count(segment).cast("long") for segment in _segments(value, bits)]
-    return reduce(lambda low, high: low.bitwiseOR(high), [F.shiftleft(count, n * bits) for n, count in enumerate(counts)])
+    return reduce(lambda low, high: low.bitwiseOR(high), map(coordinate, range(0, _BITS, bits)))
 
 
-def _manhattan(left: Column, right: Column, bits: int) -> Column:
-    return reduce(add, [F.abs(a - b) for a, b in zip(_segments(left, bits), _segments(right, bits), strict=True)])
+def _manhattan(left: Column, right: Column) -> Column:
+    """Two unary numbers differ in as many digits as they are apart, so one count adds up all axes."""
+    return F.bit_count(left.bitwiseXOR(right))
 
 
 def _grid_masks(settings: SimHashSettings) -> list[Column]:
