@@ -51,7 +51,9 @@ def _verdicts(documents: DataFrame, ignored: str, fan_in: int) -> DataFrame:
     if fan_in < 2:
         raise ValueError("fan_in must be 2 or more")
     texts = documents.select(row_key(documents).alias("key"), whole_text().alias("text"))
-    normalised = texts.select("key", F.length("text").alias("n_chars"), F.regexp_replace("text", ignored, "").alias("bare"))
+    normalised = texts.select(
+        "key", F.length("text").alias("n_chars"), F.regexp_replace("text", ignored, "").alias("bare")
+    )
     rows = materialize(
         normalised.select(
             "key", "n_chars", _identity(F.col("bare")).alias("identity"), F.monotonically_increasing_id().alias("row")

@@ -135,13 +135,14 @@ def _lexicon(counts: DataFrame, max_tokens: int, max_own: int) -> Lexicon:
 
 def _train_and_average(texts: DataFrame, lexicon: Lexicon, network: Network, step: int) -> Network:
     """The mean of the networks trained on each partition, weighted by their tokens and taken block by block."""
+    block_bounds = np.linspace(0, len(network.weights), _AVERAGED_BLOCKS + 1, dtype=int)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, (step, TaskContext.get().partitionId()))
         for batch in small_batches(batches, _CHUNK_BYTES):
             trainer.learn(lexicon.symbols(lexicon.look_up(batch["text"])[1]))
         if trainer.tokens_seen:
-            blocks = Ragged(trainer.network.weights, np.linspace(0, len(network.weights), _AVERAGED_BLOCKS + 1, dtype=int))
+            blocks = Ragged(trainer.network.weights, block_bounds)
             tokens = np.full(len(blocks), trainer.tokens_seen)
             yield pa.record_batch({"block": np.arange(len(blocks)), "tokens": tokens, "weights": blocks.to_binary()})
 
@@ -151,7 +152,8 @@ def _train_and_average(texts: DataFrame, lexicon: Lexicon, network: Network, ste
             copies = Ragged.of_bytes(batch["weights"]).values.view(np.float32).reshape(len(batch), -1)
             weighted += batch["tokens"].to_numpy() @ copies
             tokens += batch["tokens"].to_numpy().sum()
-        yield pa.record_batch({"block": [key[0].as_py()], "weights": [(weighted / tokens).astype(np.float32).tobytes()]})
+        mean = (weighted / tokens).astype(np.float32)
+        yield pa.record_batch({"block": [key[0].as_py()], "weights": [mean.tobytes()]})
 
     copies = texts.mapInArrow(train, "block long, tokens long, weights binary")
     means = sorted(copies.groupBy("block").applyInArrow(average, "block long, weights binary").collect())

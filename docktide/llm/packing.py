@@ -30,7 +30,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share
     # Lengths out of range count as 0, so the histogram and the slots derived from it are bounded by the capacity.
     checked = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(rows.groupBy(checked).count().collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, capacity, groups, small_share), histogram))
+    layouts = plan_layouts(histogram, capacity, groups, small_share)
+    slots = pieces.sparkSession.createDataFrame(_slots(layouts, histogram))
     return (
         with_position(rows, ["length", "doc_id", "piece"])
         .join(F.broadcast(slots), "length")

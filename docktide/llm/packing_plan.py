@@ -30,7 +30,9 @@ class Layout(NamedTuple):
         return type(self)(self.free - length * number, (*self.contents, (length, number)), sequences)
 
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 0.125) -> list[Layout]:
+def plan_layouts(
+    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 0.125
+) -> list[Layout]:
     """Layouts that hold exactly ``histogram[length]`` pieces of each length.
 
     Lengths above ``small_share`` of the capacity are large. They are divided into ``groups`` of equally many pieces

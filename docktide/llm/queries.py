@@ -50,9 +50,9 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base limits and the rules learned from the labels keep it."""
     documents = read_documents(spark, data_dir)
-    judged = quality.judge_quality(documents, quality.learn_quality_rules(documents, _labels(spark, data_dir, "quality")))
+    rules = quality.learn_quality_rules(documents, _labels(spark, data_dir, "quality"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return quality.judge_quality(documents, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(items, ",")
 
     return secrets.scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -79,7 +79,8 @@ def _repeated_windows(texts: DataFrame, settings: RepeatSettings, slack: int) ->
     """
     schema = StructType([texts.schema["source"], *StructType.fromDDL(_STRETCH)])
     with scratch_scope(texts.sparkSession) as scope:
-        stretches = materialize(texts.mapInArrow(partial(_cut_stretches, width=settings.min_bytes, slack=slack), schema))
+        cut = partial(_cut_stretches, width=settings.min_bytes, slack=slack)
+        stretches = materialize(texts.mapInArrow(cut, schema))
         shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
         candidates = scope.keep(stretches.join(shared, "anchor", "left_semi"))
     distinct = materialize(_fetch_distinct(candidates, texts))

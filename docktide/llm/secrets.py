@@ -101,17 +101,20 @@ def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, mar
 def _tested(token: Column) -> Column:
     """A token's ``stratum`` and ``p_random``."""
     band = F.pow(2, F.length(F.bin(F.length(token))) - 1).cast("long")
-    return let(
-        randomness_battery(token),
-        lambda test: F.struct(F.concat_ws("/", test["encoding"], band).alias("stratum"), test["p_random"].alias("p_random")),
-    )
+
+    def summary(test: Column) -> Column:
+        return F.struct(F.concat_ws("/", test["encoding"], band).alias("stratum"), test["p_random"].alias("p_random"))
+
+    return let(randomness_battery(token), summary)
 
 
 def _lowest_safe_cutoff(passing: Mapping[float, int], false_discovery_rate: float) -> float:
     surely_random = passing[_CUTOFFS[-1]] + 1
     # Two standard errors are allowed for, or mere chance would cost a stratum of few tokens its real secrets.
     n_random = (surely_random + 2 * surely_random**0.5) / (1 - _CUTOFFS[-1])
-    return next(cutoff for cutoff in _CUTOFFS if n_random * (1 - cutoff) >= (1 - false_discovery_rate) * passing[cutoff])
+    return next(
+        cutoff for cutoff in _CUTOFFS if n_random * (1 - cutoff) >= (1 - false_discovery_rate) * passing[cutoff]
+    )
 
 
 def _extents(text: Column, pattern: str, accept=lambda match: F.lit(True)) -> Column:

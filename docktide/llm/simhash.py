@@ -93,7 +93,8 @@ def near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSet
     Documents with equal fingerprints enter the join as one point, so a large group of copies costs no pairs. Texts
     without words link like any other. Null ids are never the smallest; a group without any id has a null one.
     """
-    return _components(documents, settings).select("key.doc_id", "fingerprint", F.col("leader.key.doc_id").alias("component_id"))
+    component_id = F.col("leader.key.doc_id").alias("component_id")
+    return _components(documents, settings).select("key.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -104,7 +105,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
 
 def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``leader`` of its group."""
-    rows = materialize(documents.select(row_key(documents).alias("key"), fingerprint("text", settings).alias("fingerprint")))
+    rows = materialize(documents.select(row_key(documents), fingerprint("text", settings)).toDF("key", "fingerprint"))
     candidate = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     points = materialize(rows.groupBy("fingerprint").agg(F.min(candidate).alias("leader"), F.count("*").alias("rows")))
     links = materialize(close_fingerprints(points, settings))
@@ -113,8 +114,8 @@ def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     grouped = nodes.where("rows > 1").union(nodes.where("rows = 1").join(ends, "node", "left_semi"))
     grouped = materialize(connected_components(grouped, links))
     leaders = grouped.groupBy("component").agg(F.min("leader").alias("leader"))
-    led = materialize(grouped.drop("leader").join(leaders, "component").select(F.col("node").alias("fingerprint"), "leader"))
-    return lookup(rows, led, "fingerprint").withColumn("leader", F.coalesce("leader", candidate))
+    led = grouped.drop("leader").join(leaders, "component").select(F.col("node").alias("fingerprint"), "leader")
+    return lookup(rows, materialize(led), "fingerprint").withColumn("leader", F.coalesce("leader", candidate))
 
 
 def _shingle_hashes(texts: pa.Array, settings: SimHashSettings) -> Ragged:

@@ -69,12 +69,10 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, max_tokens: int) -> pa.RecordBatch:
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether the ids of a text are those of its words, each taken with the space before it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
-    )
+    splitter, added_tokens = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    splits_at_spaces = splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
+    spans_spaces = [" " in added["content"] or added["lstrip"] or added["rstrip"] for added in added_tokens]
+    return definition["normalizer"] is None and splits_at_spaces and not any(spans_spaces)
 
 
 def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:

@@ -72,7 +72,8 @@ class Normaliser:
     @classmethod
     def compile(cls, rules: Mapping[str, str], adds_prefix: bool, squeezes_spaces: bool) -> Self:
         replacements = Ragged.of_code_points(pa.array(rules.values(), pa.string()))
-        return cls(Trie.compile({source: n for n, source in enumerate(rules)}), replacements, adds_prefix, squeezes_spaces)
+        sources = Trie.compile({source: number for number, source in enumerate(rules)})
+        return cls(sources, replacements, adds_prefix, squeezes_spaces)
 
     def apply(self, texts: Ragged) -> Ragged:
         has_input = texts.lengths > 0
@@ -83,7 +84,8 @@ class Normaliser:
             after_space[texts.starts] = True
             texts = texts.where((texts.values != ord(" ")) | ~after_space[:-1])
         if self.adds_prefix:
-            texts = Ragged(np.insert(texts.values, texts.starts[has_input], ord(" ")), texts.bounds + bounds_of(has_input))
+            prefixed = np.insert(texts.values, texts.starts[has_input], ord(" "))
+            texts = Ragged(prefixed, texts.bounds + bounds_of(has_input))
         texts = Ragged(np.where(texts.values == ord(" "), np.uint32(ord(WORD_MARK)), texts.values), texts.bounds)
         if self.squeezes_spaces:
             visible_before = bounds_of(texts.values != ord(WORD_MARK))
@@ -184,7 +186,8 @@ class Lexicon:
         constraint = MergeConstraint.compile(pieces, costs) if is_bpe else None
         usable = {piece: number for piece, number in pieces.items() if not is_bpe or constraint.reachable[number]}
         fallback_cost = max(costs[number] for number in pieces.values()) + _FALLBACK_PENALTY
-        inner_pairs = np.array(list({pair for piece in pieces for pair in pairwise(map(ord, piece))}), int).reshape(-1, 2)
+        pairs = {pair for piece in pieces for pair in pairwise(map(ord, piece))}
+        inner_pairs = np.array(sorted(pairs), int).reshape(-1, 2)
         weights = np.array([*costs, fallback_cost])
         return cls(Trie.compile(usable), weights, np.array(byte_ids, np.int32), inner_pairs, constraint)
 

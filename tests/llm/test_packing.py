@@ -49,7 +49,9 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 40) | st.integers(1, 10**10), max_size=20), st.integers(1, 30))
+@given(
+    st.dictionaries(st.integers(1, 50), st.integers(1, 40) | st.integers(1, 10**10), max_size=20), st.integers(1, 30)
+)
 def test_a_plan_holds_every_piece_once(histogram, groups):
     planned = Counter()
     for layout in plan_layouts(histogram, 50, groups):

@@ -61,7 +61,8 @@ def test_the_tails_are_accurate(spark):
 
 
 @pytest.mark.parametrize(
-    ("encoding", "encode"), [("hex", base64.b16encode), ("base32", base64.b32encode), ("base64", base64.urlsafe_b64encode)]
+    ("encoding", "encode"),
+    [("hex", base64.b16encode), ("base32", base64.b32encode), ("base64", base64.urlsafe_b64encode)],
 )
 def test_random_keys_get_evenly_spread_p_values(spark, encoding, encode):
     results = battery(spark, [random_key(seed, 40, encode) for seed in range(500)])
@@ -92,7 +93,8 @@ def test_bare_keys_are_found_and_long_words_are_not(spark):
 
 def test_look_alikes_raise_the_cutoff_of_their_own_lengths_only(spark):
     draw = random.Random(3)
-    look_alikes = ["".join(draw.choices(string.ascii_lowercase * 5 + string.ascii_uppercase, k=22)) for _ in range(3000)]
+    mostly_small = string.ascii_lowercase * 5 + string.ascii_uppercase
+    look_alikes = ["".join(draw.choices(mostly_small, k=22)) for _ in range(3000)]
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=k)) for k in (22, 44) for _ in range(300)]
     corpus = documents(spark, list(enumerate(keys + look_alikes)))
     cutoffs = secrets.calibrate_cutoffs(corpus)
@@ -108,7 +110,8 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     rows = [(1, f"😀 token = '{'0f' * 20}' and AKIA{'X7' * 8}é"), (2, "password=hunter22"), (2, "password=hunter22")]
     expected = [(1, "😀 [REDACTED]' and [REDACTED]é"), (2, "[REDACTED]"), (2, "[REDACTED]")]
     clean = [row for row in odd_documents() if not base_spans(row[1])]
-    assert rows_of(secrets.redact_secrets(documents(spark, rows + clean))) == rows_of(documents(spark, expected + clean))
+    redacted = secrets.redact_secrets(documents(spark, rows + clean))
+    assert rows_of(redacted) == rows_of(documents(spark, expected + clean))
 
 
 def test_an_empty_table(spark):

@@ -35,7 +35,8 @@ def made_up_model(path, model_type, seed, byte_fallback=True, nfkc=False):
     """A model with random pieces and scores. The scores are exact in binary, so ties are real ties."""
     draw, model, kinds = random.Random(seed), ModelProto(), ModelProto.SentencePiece
     if nfkc:
-        model.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc")
+        model.normalizer_spec.ParseFromString(rules.serialized_normalizer_spec())
     model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = seed % 2 == 0, seed < 2
     model.normalizer_spec.escape_whitespaces = True
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model_type, byte_fallback

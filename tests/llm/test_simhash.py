@@ -43,7 +43,7 @@ def corpus():
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHashSettings(), SimHashSettings(max_distance=0), SimHashSettings(max_distance=3, segment_bits=8, axis_groups=4)],
+    [SimHashSettings(), SimHashSettings(max_distance=0), SimHashSettings(3, 3, segment_bits=8, axis_groups=4)],
 )
 def test_the_grid_join_finds_each_close_pair_once(spark, settings):
     draw = random.Random(1)

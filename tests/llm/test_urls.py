@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, frame, rows_of, write_rows
 PAGES = "page_id long, url string, host int, outcome int, verdict int"
 
 AS_REGEX = {
-    "a": "a", "é": "é", "/": "/", "?": "[^/]", "*b": "[^/]*b", "**/": ".*/", "[a-b]": "[a-b]", "[!a]": "[^a/]", r"\*": r"\*",
+    **{plain: plain for plain in ("a", "é", "/", "[a-b]", r"\*")},
+    **{"?": "[^/]", "*b": "[^/]*b", "**/": ".*/", "[!a]": "[^a/]"},
 }
 
 JUDGED = {
@@ -61,7 +62,8 @@ def test_hand_worked_urls(spark, tmp_path):
 
 def test_ties_repeated_rows_and_special_characters_in_rules(spark):
     sites = [SiteRule(BLOCK, "a.org", "/[*]"), SiteRule(ALLOW, "a.org", "/[*]")]
-    pages = frame(spark, PAGES, [(None, url, 1, 2, 3) for url in ("x://a.org/[*]", "x://a.org/[*]", "x://a.org/*", "x://b")])
+    addresses = ("x://a.org/[*]", "x://a.org/[*]", "x://a.org/*", "x://b")
+    pages = frame(spark, PAGES, [(None, url, 1, 2, 3) for url in addresses])
     judged = judge_urls(pages, sites, [GlobRule(ALLOW, "*.org"), GlobRule(BLOCK, "a.*")], otherwise=BLOCK)
     by_site = ("a.org/[*]", BLOCK, None)
     assert rows_of(judged, "rule", "verdict", "glob") == [by_site, by_site, (None, ALLOW, "*.org"), (None, BLOCK, None)]
