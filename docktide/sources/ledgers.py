@@ -75,7 +75,7 @@ class Ledgers:
     summary: DataFrame
     count: int
     few: bool
-    last_header_line_no: int | None
+    header_line_range: tuple[int, int] | tuple[None, None]
 
     @classmethod
     def of(cls, lines: DataFrame) -> Self:
@@ -84,15 +84,18 @@ class Ledgers:
             F.count_if(F.col("line") != "").alias("filled_lines"),
             F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"),
         )
-        summary, seen = materialize_observing(summary, last=F.max("header_line_no"), **size_measures(summary))
-        return cls(lines, summary, seen["rows"], is_small(lines.sparkSession, seen), seen["last"])
+        header_lines = {"first": F.min("header_line_no"), "last": F.max("header_line_no")}
+        summary, seen = materialize_observing(summary, **header_lines, **size_measures(summary))
+        return cls(lines, summary, seen["rows"], is_small(lines.sparkSession, seen), (seen["first"], seen["last"]))
 
     def headers(self) -> DataFrame:
         """One row per ledger: its first line, the ``names`` in it and the ``columns`` that those stand for."""
         # Picking the text with min_by would sort every line. This reads only the tops of files.
-        tops = self.lines.where(F.col("line_no") <= F.lit(self.last_header_line_no))
-        tops = tops.withColumnsRenamed({"line_no": "header_line_no", "line": "header"})
-        headers = restrict(tops, self.summary.select("source_file", "header_line_no"), self.few)
+        first, last = self.header_line_range
+        tops = self.lines.where(F.col("line_no") <= F.lit(last))
+        headers = tops.withColumnsRenamed({"line_no": "header_line_no", "line": "header"})
+        if first != last:
+            headers = restrict(headers, self.summary.select("source_file", "header_line_no"), self.few)
         named = headers.withColumn("names", parsing.header_names(F.col("header")))
         return named.withColumn("columns", F.transform("names", _standard_name))
 

@@ -26,7 +26,7 @@ _LEVELS = ("changes", "snapshots", "snapshots_2", "snapshots_3")
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The declared columns of all Parquet files under a folder as they are now; no rows if it is absent."""
-    if not files.exists(spark, location):
+    if not files.children(spark, location):
         return empty(spark, schema)
     return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
 
