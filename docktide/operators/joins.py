@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from docktide.config import max_broadcast_bytes, max_broadcast_rows, setting
+from docktide.config import max_broadcast_bytes, max_broadcast_rows, max_group_rows, setting
 from docktide.storage.scratch import materialize_observing
 
 
@@ -35,21 +35,34 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", small: bool | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may dominate, to a ``table`` that has few rows per key.
 
-    A small table is broadcast and the facts are not shuffled at all. A large one is copied once per salt,
-    so that a hot key reaches several tasks even in a stream; in batch, adaptive execution splits it
-    further. ``how`` is ``"left"`` or ``"inner"``. Pass ``small`` where the size was already checked.
+    A small table is broadcast and the facts are not shuffled at all. A large one is copied once per salt, so that a
+    hot key reaches several tasks; in batch, adaptive execution splits it further, and a stream gets more salts
+    instead. If the table has one row per key, with its number of facts in the column ``frequency``, only the hot keys
+    are copied, and to every task. ``how`` is ``"left"`` or ``"inner"``. Pass ``small`` where the size was checked.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    spark, keys = table.sparkSession, [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) if small is None else small:
         return facts.join(F.broadcast(table), keys, how)
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = setting(table.sparkSession, "joinSalts", max(8, math.isqrt(partitions)))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if frequency:
+        is_hot = F.col(frequency) > max_group_rows(spark)
+        salts = F.when(is_hot, partitions).otherwise(1)
+        facts = lookup(facts, table.where(is_hot).select(*keys, frequency), keys)
+        facts = facts.withColumn("_salts", salts).drop(frequency)
+    else:
+        salts = F.lit(setting(spark, "joinSalts", max(8, math.isqrt(partitions)) if facts.isStreaming else 8))
+        facts = facts.withColumn("_salts", salts)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,11 +1,14 @@
 """The quarantine: rejected ledger records as CSV, in one folder per ledger that has any."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from docktide import schemas
 from docktide.config import QUARANTINE_REASON
+from docktide.parallel import concurrently
 from docktide.storage import files
 from docktide.storage.csv_files import csv_writer, read_csv
 
@@ -37,13 +40,11 @@ def write_quarantine(rejected: DataFrame, ledgers: DataFrame, location: str, rea
     stored = set(files.children(spark, location))
     with files.staging(spark, location) as staging:
         csv_writer(by_ledger.observe(written, F.count("*").alias("rows"))).partitionBy("ledger").save(staging)
-        if stored:
-            for (label,) in ledgers.select(_ledger_label()).toLocalIterator():
-                if f"ledger={label}" in stored:
-                    files.retire(spark, f"{location}/ledger={label}")
-        for name in files.children(spark, staging):
-            if name.startswith("ledger="):
-                files.move(spark, f"{staging}/{name}", f"{location}/{name}")
+        labels = ledgers.select(F.concat(F.lit("ledger="), _ledger_label())).toLocalIterator() if stored else []
+        outdated = [f"{location}/{name}" for (name,) in labels if name in stored]
+        concurrently(spark, [partial(files.retire, spark, folder) for folder in outdated])
+        fresh = [name for name in files.children(spark, staging) if name.startswith("ledger=")]
+        concurrently(spark, [partial(files.move, spark, f"{staging}/{name}", f"{location}/{name}") for name in fresh])
     return written.get["rows"]
 
 

@@ -79,3 +79,12 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     found = connected_components(spark.range(400).toDF("node"), frame(spark, "src long, dst long", edges))
     extents = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows_of(extents) == [(0, 299, 300), (300, 398, 99), (399, 399, 1)]
+
+
+def test_a_lookup_that_knows_its_frequencies_spreads_only_the_hot_key(spark, as_if_large):
+    facts = spark.range(0, 3000, numPartitions=12).selectExpr("if(id % 3 > 0, id, 0) AS key")
+    table = facts.groupBy("key").count().where("key < 2000")
+    joined = lookup(facts, table, "key", frequency="count")
+    assert rows_of(joined) == rows_of(facts.join(table, "key", "left"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).select("key", "task").distinct().groupBy("key").count()
+    assert rows_of(tasks.where("count > 1"), "key") == [(0,)]
