@@ -3,10 +3,11 @@
 Each partition sorts its digests into one run. In every round, groups of ``fan_in`` nodes exchange their runs: each
 node takes one part of the group's digest range and merges that part of all the runs, retaining the best row of
 each text. Runs thus meet along a binomial tree while the range per node shrinks as fast, so no level has fewer
-tasks than the first. A text with any number of copies is a single entry per run, and texts are never shuffled.
+tasks than the first. A text with any number of copies is a single entry per run, and no text travels with it.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm.corpus import BLANKS, keep_only, row_key, whole_text
 from docktide.llm.ragged import Ragged, run_starts
-from docktide.operators.joins import lookup
+from docktide.operators.joins import lookup, materialize_sized, restrict
 from docktide.storage.scratch import materialize
 
 # The identity is the SHA-256, the length and the XXH64 of the normalised text. The numbers are big-endian, so that
@@ -32,36 +33,53 @@ _BLOCKS = "team long, lane long, first binary, entries binary"
 _WINNERS = "identity binary, keep_id long, keep_row long, group_size long"
 
 
-def exact_duplicates(documents: DataFrame, ignored: str = BLANKS, fan_in: int = 4) -> DataFrame:
+@dataclass(frozen=True)
+class ExactSettings:
+    """Texts are equal when they are identical after deleting all matches of ``ignored``.
+
+    At every level of the tree, an equal SHA-256 is verified by the length and by a second, independent hash. With
+    ``compare_texts`` the copies are also compared byte by byte in the end, which takes a second scan.
+    """
+
+    ignored: str = BLANKS
+    fan_in: int = 4
+    compare_texts: bool = True
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be 2 or more")
+
+
+def exact_duplicates(documents: DataFrame, settings: ExactSettings = ExactSettings()) -> DataFrame:
     """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal when they are identical after deleting all matches of ``ignored``; an equal SHA-256 is verified
-    at every level by the length and a second, independent hash. Null, empty and blank texts form one group. Of each
-    group exactly one row is kept: the one with the longest original text, then the smallest id, a null id last.
+    Null, empty and blank texts form one group. Of each group exactly one row is kept, even among repeated rows: the
+    one with the longest original text, then the smallest id, a null id last.
     """
-    return _verdicts(documents, ignored, fan_in).drop("key")
+    return _verdicts(documents, settings).drop("key")
 
 
-def drop_exact_duplicates(documents: DataFrame, ignored: str = BLANKS, fan_in: int = 4) -> DataFrame:
+def drop_exact_duplicates(documents: DataFrame, settings: ExactSettings = ExactSettings()) -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    return keep_only(documents, _verdicts(documents, ignored, fan_in))
+    return keep_only(documents, _verdicts(documents, settings))
 
 
-def _verdicts(documents: DataFrame, ignored: str, fan_in: int) -> DataFrame:
-    if fan_in < 2:
-        raise ValueError("fan_in must be 2 or more")
-    texts = documents.select(row_key(documents).alias("key"), whole_text().alias("text"))
-    normalised = texts.select(
-        "key", F.length("text").alias("n_chars"), F.regexp_replace("text", ignored, "").alias("bare")
+def _verdicts(documents: DataFrame, settings: ExactSettings) -> DataFrame:
+    texts = documents.select(
+        row_key(documents).alias("key"),
+        F.length(whole_text()).alias("n_chars"),
+        F.regexp_replace(whole_text(), settings.ignored, "").alias("bare"),
     )
-    rows = materialize(
-        normalised.select(
-            "key", "n_chars", _identity(F.col("bare")).alias("identity"), F.monotonically_increasing_id().alias("row")
-        )
-    ).withColumn("doc_id", F.col("key.doc_id"))
-    copied = materialize(_tree_merge(rows.drop("key"), fan_in).where(F.col("group_size") > 1))
+    numbered = texts.withColumns({"identity": _identity(F.col("bare")), "row": F.monotonically_increasing_id()})
+    rows = materialize(numbered.drop("bare")).withColumn("doc_id", F.col("key.doc_id"))
+    copied, few = materialize_sized(_tree_merge(rows.drop("key"), settings.fan_in).where(F.col("group_size") > 1))
+    judged = lookup(rows, copied, "identity", small=few, frequency="group_size")
     is_unique = F.col("group_size").isNull()
-    return lookup(rows, copied, "identity").select(
+    if settings.compare_texts:
+        copies = restrict(texts, *materialize_sized(judged.where(~is_unique).select("key")))
+        if copies.select("bare").distinct().count() != copied.count():
+            raise RuntimeError("different texts share a digest, or the documents changed while they were read")
+    return judged.select(
         "key",
         "doc_id",
         F.when(is_unique, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -114,8 +114,9 @@ def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     grouped = nodes.where("rows > 1").union(nodes.where("rows = 1").join(ends, "node", "left_semi"))
     grouped = materialize(connected_components(grouped, links))
     leaders = grouped.groupBy("component").agg(F.min("leader").alias("leader"))
-    led = grouped.drop("leader").join(leaders, "component").select(F.col("node").alias("fingerprint"), "leader")
-    return lookup(rows, materialize(led), "fingerprint").withColumn("leader", F.coalesce("leader", candidate))
+    led = grouped.drop("leader").join(leaders, "component").withColumnRenamed("node", "fingerprint")
+    judged = lookup(rows, materialize(led.drop("component")), "fingerprint", frequency="rows")
+    return judged.withColumn("leader", F.coalesce("leader", candidate))
 
 
 def _shingle_hashes(texts: pa.Array, settings: SimHashSettings) -> Ragged:

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docktide.llm import exact_dedup, queries, queries_sql
 from tests.llm.support import DOCUMENTS, documents, odd_documents
@@ -28,7 +29,8 @@ def test_any_tree_gives_the_same_result_with_a_third_of_the_rows_in_one_group(sp
     rows = [(n, f"text{' ' * draw.randrange(3)}{draw.randrange(40_000) if n % 3 else 'hot'}") for n in range(60_000)]
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows + odd_documents())
     corpus = spark.read.parquet(str(tmp_path / "documents.parquet")).repartition(partitions)
-    assert_matches_sql(exact_dedup.exact_duplicates(corpus, fan_in=fan_in), tmp_path, queries_sql.EXACT_COPIES)
+    result = exact_dedup.exact_duplicates(corpus, exact_dedup.ExactSettings(fan_in=fan_in))
+    assert_matches_sql(result, tmp_path, queries_sql.EXACT_COPIES)
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark, as_if_large):
@@ -38,6 +40,15 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark, as_if_large):
     assert rows_of(result) == rows_of(documents(spark, list(kept)))
 
 
+def test_colliding_digests_never_merge_different_texts(spark, monkeypatch):
+    corpus = documents(spark, [(1, "one"), (2, "two"), (3, "one")])
+    monkeypatch.setattr(F, "sha2", lambda *_: F.lit("00" * 32))
+    assert rows_of(exact_dedup.exact_duplicates(corpus), "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1)]
+    monkeypatch.setattr(exact_dedup, "_identity", lambda _: F.lit(bytes(44)))
+    with pytest.raises(RuntimeError, match="share a digest"):
+        exact_dedup.exact_duplicates(corpus)
+
+
 def test_an_empty_table(spark):
     assert exact_dedup.drop_exact_duplicates(documents(spark, [])).collect() == []
 
