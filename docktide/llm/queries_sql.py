@@ -30,13 +30,21 @@ WITH site_rules(verdict, host, path) AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), spelled AS (
+    SELECT *, regexp_extract(host, '(?s)^(?:.*@)?(.*?)\.?(?::[0-9]*)?$', 1) AS bare_host,
+           lower(coalesce(try(url_decode(bare_host)), bare_host)) || list_reduce(
+               string_split(lower(coalesce(try(url_decode(path)), path)), '/'),
+               lambda folders, segment: CASE WHEN segment IN ('', '.') THEN folders
+                   WHEN segment = '..' THEN regexp_replace(folders, '/[^/]*$', '') ELSE folders || '/' || segment END
+           ) AS canonical
+    FROM parts
 ), matched AS (
     SELECT *,
            (SELECT arg_max(r, length(r.host || r.path)) FROM site_rules r
             WHERE ends_with('.' || parts.host, '.' || r.host) AND starts_with(parts.path, r.path)) AS site,
            (SELECT arg_min(g, g.rank) FROM glob_rules g
-            WHERE regexp_full_match(parts.host || parts.path, g.expression, 's')) AS wildcard
-    FROM parts
+            WHERE regexp_full_match(canonical, g.expression, 's')) AS wildcard
+    FROM spelled AS parts
 )
 SELECT page_id, host, path, site.host || site.path AS rule,
        coalesce(site.verdict, wildcard.verdict, 'allow') AS verdict,

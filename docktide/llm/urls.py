@@ -1,4 +1,4 @@
-"""Allowing or blocking web pages by their URL. All rules run at once in one bit-parallel wildcard automaton."""
+"""Allowing or blocking web pages by URL. All rules of a list run at once in a bit-parallel wildcard automaton."""
 
 import string
 from collections.abc import Sequence
@@ -38,7 +38,7 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class GlobRule:
-    """A verdict on the canonical URLs that match ``glob``; see :mod:`docktide.llm.wildcards` for the syntax.
+    """A verdict on each :func:`canonical_url` that matches ``glob``, in the syntax of :mod:`docktide.llm.wildcards`.
 
     A glob without a slash describes hosts and holds for any path.
     """
@@ -46,6 +46,9 @@ class GlobRule:
     verdict: str
     glob: str
 
+    def __str__(self) -> str:
+        return self.glob
+
     def globs(self) -> tuple[str, ...]:
         return (self.glob,) if "/" in self.glob else (self.glob, f"{self.glob}/**")
 
@@ -69,6 +72,25 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _URL, 2)
 
 
+def canonical_url(host: Column, path: Column) -> Column:
+    """Host and path in one spelling for all that lead to the same page, so that none slips past a glob.
+
+    It is in lower case, has its percent escapes decoded, and has no user, port, final dot of the host, final slash,
+    or empty, ``.`` and ``..`` segments.
+    """
+
+    def decoded(text: Column) -> Column:
+        return F.lower(F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text))
+
+    def walk(folders: Column, segment: Column) -> Column:
+        up = F.regexp_replace(folders, r"/[^/]*\z", "")
+        return F.when(segment == "..", up).otherwise(F.concat(folders, F.lit("/"), segment))
+
+    segments = F.filter(F.split(decoded(path), "/"), lambda segment: ~segment.isin("", "."))
+    bare_host = decoded(F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?\z", ""))
+    return F.concat(bare_host, F.aggregate(segments, F.lit(""), walk))
+
+
 def judge_urls(
     pages: DataFrame,
     site_rules: Sequence[SiteRule] = (),
@@ -77,25 +99,35 @@ def judge_urls(
 ) -> DataFrame:
     """Per row of ``page_id, url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``glob``.
 
-    The canonical URL is the host followed by the path. The longest site rule that fits it decides and is named in
-    ``rule``; of equally long ones the first. Without one, the first matching glob rule decides and is named in
-    ``glob``. All other pages get the verdict ``otherwise``. A null URL, or one without ``://``, has an empty host and
-    path. Each row is judged alone, in one scan, so ids may be null or repeated; other columns are ignored.
+    The longest site rule that fits the host and path as they are written decides, and is named in ``rule``; of
+    equally long ones the first. Without one, the first glob rule that matches the canonical URL decides and is named
+    in ``glob``. All other pages get the verdict ``otherwise``. A null URL, or one without ``://``, has an empty host
+    and path. Each row is judged alone, in one scan, so ids may be null or repeated; other columns are ignored.
     """
-    by_priority = [*sorted(site_rules, key=lambda rule: -len(str(rule))), *glob_rules]
-    automaton = WildcardAutomaton.compile([glob for rule in by_priority for glob in rule.globs()])
-    outcomes = [
-        (str(rule), rule.verdict, None) if isinstance(rule, SiteRule) else (None, rule.verdict, rule.glob)
-        for rule in by_priority
-        for _ in rule.globs()
-    ]
-    outcome_type = pa.struct(dict.fromkeys(("rule", "verdict", "glob"), pa.string()))
-    table = pa.array([(None, otherwise, None), *outcomes], outcome_type)
-
-    @F.arrow_udf("rule string, verdict string, glob string")
-    def outcome(canonical: pa.Array) -> pa.Array:
-        return table.take(automaton.first_match(Ragged.of_code_points(canonical)) + 1)
-
+    longest_first = sorted(site_rules, key=lambda rule: -len(str(rule)))
     url = whole_text("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    return parts.withColumn("outcome", outcome(F.concat("host", "path"))).select(*parts.columns, "outcome.*")
+    matched = parts.select(
+        "*",
+        _first_rule(longest_first, F.concat("host", "path")).alias("site"),
+        _first_rule(glob_rules, canonical_url(F.col("host"), F.col("path"))).alias("wildcard"),
+    )
+    return matched.select(
+        *parts.columns,
+        F.col("site.name").alias("rule"),
+        F.coalesce("site.verdict", "wildcard.verdict", F.lit(otherwise)).alias("verdict"),
+        F.when(F.col("site.name").isNull(), F.col("wildcard.name")).alias("glob"),
+    )
+
+
+def _first_rule(rules: Sequence[SiteRule | GlobRule], address: Column) -> Column:
+    """The ``name`` and ``verdict`` of the first rule that matches; both are null if none does."""
+    automaton = WildcardAutomaton.compile([glob for rule in rules for glob in rule.globs()])
+    outcomes = [(str(rule), rule.verdict) for rule in rules for _ in rule.globs()]
+    table = pa.array([(None, None), *outcomes], pa.struct({"name": pa.string(), "verdict": pa.string()}))
+
+    @F.arrow_udf("name string, verdict string")
+    def first_rule(addresses: pa.Array) -> pa.Array:
+        return table.take(automaton.first_match(Ragged.of_code_points(addresses)) + 1)
+
+    return first_rule(address)

@@ -29,6 +29,10 @@ JUDGED = {
     "http://É.net/es": ("É.net", "/es", None, ALLOW),
     "http://big-casino.org": ("big-casino.org", "", None, BLOCK),
     "http://a.org/" + "x/" * 5000 + "setup.exe": ("a.org", "/" + "x/" * 5000 + "setup.exe", None, BLOCK),
+    "http://me@films.XXX.:8080/": ("me@films.xxx.:8080", "/", None, BLOCK),
+    "http://casino@a.org/100%": ("casino@a.org", "/100%", None, ALLOW),
+    "http://a.org//%4Cogin/./": ("a.org", "//%4Cogin/./", None, BLOCK),
+    "http://a.org/wp-admin/../../a+b": ("a.org", "/wp-admin/../../a+b", None, ALLOW),
     "example.com/en/": ("", "", None, ALLOW),
     "": ("", "", None, ALLOW),
     None: ("", "", None, ALLOW),
