@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docktide.llm.corpus import row_key, whole_text
+from docktide.llm.expressions import let
 from docktide.llm.prefix_free import PrefixFreeParse, rolling_hashes
 from docktide.llm.ragged import Ragged, ranges, run_starts, slices
 from docktide.storage.scratch import materialize, scratch_scope
 
 _SECTION_BITS = 17
+_PAGE_BYTES = 1 << 14
 _SHARD_BYTES = 1 << 18
 _DIGEST = np.dtype("S16")
 _COMPARED_AT_ONCE = 4096
@@ -68,7 +70,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
         "source.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
-        _outside(F.col("data"), F.col("spans")).alias("kept"),
+        let(F.col("data"), lambda data: _outside(data, F.col("spans"))).alias("kept"),
     )
 
 
@@ -83,7 +85,7 @@ def _repeated_windows(texts: DataFrame, settings: RepeatSettings, slack: int) ->
         stretches = materialize(texts.mapInArrow(cut, schema))
         shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
         candidates = scope.keep(stretches.join(shared, "anchor", "left_semi"))
-    distinct = materialize(_fetch_distinct(candidates, texts))
+    distinct = materialize(_fetch_distinct(candidates, texts, settings.min_bytes + slack))
     crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > settings.max_anchor_stretches))
     if not slack or crowded.isEmpty():
         inner = _search_shards(distinct, settings.min_bytes)
@@ -99,19 +101,22 @@ def _repeated_windows(texts: DataFrame, settings: RepeatSettings, slack: int) ->
     )
 
 
-def _fetch_distinct(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different stretch once, with its ``data`` and the ``copies`` that it stands for."""
-    stretches = candidates.groupBy("anchor", "digest", "n_bytes").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
-    )
-    wanted = stretches.groupBy("first.source").agg(
-        F.collect_list(F.struct("anchor", "digest", "copies", "first.start", "n_bytes")).alias("wanted")
-    )
-
-    def cut(stretch: Column) -> Column:
-        return stretch.withField("data", F.substring("data", stretch["start"] + 1, stretch["n_bytes"]))
+def _fetch_distinct(candidates: DataFrame, texts: DataFrame, longest: int) -> DataFrame:
+    """Each different stretch once, with its ``data`` and the ``copies`` that it stands for.
 
-    return texts.join(wanted, "source").select(F.inline(F.transform("wanted", cut))).drop("start", "n_bytes")
+    Texts are joined in pages that overlap by the ``longest`` stretch, so that no stretch drags a whole book along.
+    """
+    stretches = (
+        candidates.groupBy("anchor", "digest", "n_bytes")
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first"))
+        .withColumns({"source": F.col("first.source"), "page": F.floor(F.col("first.start") / _PAGE_BYTES)})
+    )
+    pages = texts.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(F.length("data") / _PAGE_BYTES))))
+    content = F.substring("data", (F.col("page") * _PAGE_BYTES + 1).cast("int"), _PAGE_BYTES + longest)
+    data = F.substring("content", F.col("first.start") % _PAGE_BYTES + 1, F.col("n_bytes"))
+    located = stretches.join(pages.select("source", "page", content.alias("content")), ["source", "page"])
+    # Every copy of a repeated row answers to the same source.
+    return located.select("anchor", "digest", "copies", data.alias("data")).distinct()
 
 
 def _search_shards(stretches: DataFrame, width: int) -> DataFrame:
@@ -123,7 +128,8 @@ def _merged_spans(runs: DataFrame, width: int) -> DataFrame:
     in_order = Window.partitionBy("source").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("end", F.col("start") + F.col("windows") + (width - 1))
+        runs.distinct()
+        .withColumn("end", F.col("start") + F.col("windows") + (width - 1))
         .withColumn("opens", F.col("start") > reach)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("source", "span")

@@ -78,6 +78,12 @@ def test_a_passage_in_every_document_is_split_among_shards(spark, as_if_large):
     assert_exact(spark, rows + rows[:5], RepeatSettings(min_bytes=48, anchor_bytes=8, max_anchor_stretches=3))
 
 
+def test_a_copied_book_and_a_row_repeated_thousands_of_times(spark):
+    book, row = prose("book", 500_000), (3, prose("row", 100))
+    found = remove_repeats(documents(spark, [(1, book), (2, f"Preface. {book}"), *[row] * 5000]))
+    assert rows_of(found.groupBy("doc_id", "kept").count()) == [(1, b"", 1), (2, b"Preface. ", 1), (3, b"", 5000)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
