@@ -22,8 +22,8 @@ from docktide.llm.log_bilinear import Network, NetworkSettings, Trainer
 from docktide.llm.ragged import Ragged, bounds_of, lower_case_words, small_batches
 from docktide.storage.scratch import materialize
 
-_COUNTED_BYTES = 16 << 20
-_CHUNK_BYTES = 3 << 20
+_COUNTED_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _AVERAGED_BLOCKS = 256
 _PARTIAL_SCORES = "doc_id long, n_tokens long, log_counts double, log_symbols double, n_shared long, rare array<string>"
 

@@ -43,7 +43,10 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """``batches`` cut so that the ``text`` column of each holds about ``max_bytes``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], max_bytes))
+    for batch in batches:
+        yield from (batch[part] for part in text_slices(batch["text"], max_bytes))
+        # Workers outlive their tasks, and Arrow would hold on to the most memory that any of those needed.
+        pa.default_memory_pool().release_unused()
 
 
 def lower_case_words(texts: pa.Array) -> pa.ListArray:
