@@ -11,7 +11,7 @@ others, 2024). So a third machine is composed in, whose state is the last piece
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from typing import Self
 
@@ -26,6 +26,7 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _CODE_POINT_BITS = 21
 _FALLBACK = -1
 _FALLBACK_PENALTY = 10.0
+_MIN_LAYER_ARCS = 100
 _MEMO_SLOTS = 2_097_143
 
 
@@ -215,10 +216,11 @@ class Lexicon:
         joinable[*classes[self.inner_pairs.T]] = True
         return classes, joinable
 
-    def _lattice(self, segments: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The arcs of the composition, as ``source, target, label``, in layers that depend only on earlier ones.
+    def _lattice(self, segments: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs of the composition, as three rows ``source, target, label``, and the number in each layer.
 
-        State ``n`` lies after character ``n``, and all segments start from state -1.
+        State ``n`` lies after character ``n``, and all segments start from state -1. Layer ``k`` holds the arcs that
+        end after the ``k``-th character of any segment, and so depends only on the layers before it.
         """
         place = ranges(np.zeros(len(segments), int), segments.lengths)
         arcs, uncovered = list(self.pieces.matches(segments)), np.ones(len(place), bool)
@@ -231,33 +233,18 @@ class Lexicon:
         labels = np.concatenate([labels for _, _, labels in arcs], dtype=np.int32)
         layers = place.astype(np.min_scalar_type(place.max(initial=0)))[targets]
         order = np.argsort(layers, kind="stable")
-        for first, end in pairwise(bounds_of(np.bincount(layers))):
-            layer = order[first:end]
-            yield sources[layer].astype(int), targets[layer].astype(int), labels[layer]
+        return np.stack([sources[order], targets[order], labels[order]]), np.bincount(layers)
 
     def _shortest_paths(self, segments: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The states on the shortest paths, ascending, and the labels of the arcs that lead to them.
-
-        One label per state is enough for the constraint, as every prefix has a single BPE encoding.
-        """
-        states = len(segments.values) + 1
-        distance, previous, label = np.full(states, np.inf), np.full(states, -1), np.full(states, _FALLBACK, np.int32)
-        distance[-1] = 0
-        for sources, targets, labels in self._lattice(segments):
-            offers = distance[sources] + self.weights[labels]
-            if self.constraint:
-                before = label[sources]
-                paired = np.flatnonzero((before != _FALLBACK) & (labels != _FALLBACK))
-                offers[paired] += np.where(self.constraint.allows(before[paired], labels[paired]), 0, np.inf)
-            np.minimum.at(distance, targets, offers)
-            best = np.flatnonzero(offers == distance[targets])
-            previous[targets[best]], label[targets[best]] = sources[best], labels[best]
-        on_path, at = np.zeros(states, bool), segments.ends - 1
-        while len(at):
-            on_path[at] = True
-            at = previous[at]
-            at = at[at >= 0]
-        return np.flatnonzero(on_path), label[on_path]
+        """The states on the shortest paths, ascending, and the labels of the arcs that lead to them."""
+        arcs, layer_sizes = self._lattice(segments)
+        wide_layers = np.flatnonzero(layer_sizes >= _MIN_LAYER_ARCS).max(initial=-1) + 1
+        *layers, rest = np.split(arcs, np.cumsum(layer_sizes[:wide_layers]), axis=1)
+        search = _Search(len(segments.values), self.weights, self.constraint)
+        for layer in layers:
+            search.relax_layer(*layer.astype(int))
+        search.relax_in_turn(*rest)
+        return search.paths_to(segments.ends - 1)
 
     def _spelled_out(self, segments: Ragged, paths: tuple[np.ndarray, np.ndarray]) -> Ragged:
         """The output of the paths, on which a fallback arc writes one id for each byte of its character."""
@@ -268,3 +255,47 @@ class Lexicon:
         ids = np.repeat(labels, widths)
         ids[ids == _FALLBACK] = self.byte_ids[np.frombuffer(str(characters, "utf-32-le").encode(), np.uint8)]
         return Ragged(ids, bounds_of(widths)[np.searchsorted(states, segments.bounds)])
+
+
+class _Search:
+    """The best known way into each state: its ``distance``, the ``previous`` state and the ``label`` between them.
+
+    One label per state is enough for the constraint, as every prefix has a single BPE encoding.
+    """
+
+    def __init__(self, characters: int, weights: np.ndarray, constraint: MergeConstraint | None) -> None:
+        self.weights, self.constraint = weights, constraint
+        self.distance = np.append(np.full(characters, np.inf), 0)
+        self.previous = np.full(characters + 1, -1)
+        self.label = np.full(characters + 1, _FALLBACK, np.int32)
+
+    def relax_layer(self, sources: np.ndarray, targets: np.ndarray, labels: np.ndarray) -> None:
+        """Try arcs that do not depend on each other, all at once."""
+        offers = self.distance[sources] + self._costs(self.label[sources], labels)
+        np.minimum.at(self.distance, targets, offers)
+        best = np.flatnonzero(offers == self.distance[targets])
+        self.previous[targets[best]], self.label[targets[best]] = sources[best], labels[best]
+
+    def relax_in_turn(self, sources: np.ndarray, targets: np.ndarray, labels: np.ndarray) -> None:
+        """Try arcs one by one, which is quicker where only a few very long segments are left."""
+        cost = cache(lambda before, label: self._costs(np.array([before]), np.array([label])).item())
+        distance, previous, last_label = self.distance.data, self.previous.data, self.label.data
+        for source, target, label in zip(sources.data, targets.data, labels.data, strict=True):
+            offer = distance[source] + cost(last_label[source], label)
+            if offer <= distance[target]:
+                distance[target], previous[target], last_label[target] = offer, source, label
+
+    def paths_to(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        on_path = np.zeros(len(self.previous), bool)
+        while len(ends):
+            on_path[ends] = True
+            ends = self.previous[ends]
+            ends = ends[ends >= 0]
+        return np.flatnonzero(on_path), self.label[on_path]
+
+    def _costs(self, before: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        costs = self.weights[labels]
+        if self.constraint:
+            paired = np.flatnonzero((before != _FALLBACK) & (labels != _FALLBACK))
+            costs[paired[~self.constraint.allows(before[paired], labels[paired])]] = np.inf
+        return costs
