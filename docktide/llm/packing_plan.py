@@ -76,21 +76,20 @@ def _configurations(demand: Mapping[int, int], capacity: int) -> Iterator[tuple[
     if not demand:
         return
     sizes, wanted = np.array(list(demand)), np.array(list(demand.values()), float)
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal groups make many pivots degenerate. Slightly different demands keep the method from cycling.
     wanted *= 1 + np.random.default_rng(0).uniform(0, 1e-5, len(sizes))
     columns = np.zeros((1, len(sizes)))
-    for pivots in range(_PIVOTS_PER_SIZE * len(sizes)):
-        if pivots % len(sizes) == 0:
-            inverse = np.linalg.inv(basis.T)
+    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
-        if (columns @ prices).max() <= 1 + _OPTIMALITY_GAP:
-            columns = _most_valuable(sizes, prices, capacity)
-        worth = columns @ prices
+        worth = _product(columns, prices)
         if worth.max() <= 1 + _OPTIMALITY_GAP:
-            break
+            columns = _most_valuable(sizes, prices, capacity)
+            worth = _product(columns, prices)
+            if worth.max() <= 1 + _OPTIMALITY_GAP:
+                break
         _pivot(basis, inverse, wanted, columns[worth.argmax()])
-    for numbers, sequences in zip(basis, np.floor(np.linalg.solve(basis.T, wanted)), strict=True):
+    for numbers, sequences in zip(basis, np.floor(_product(inverse, wanted)), strict=True):
         if sequences > 0:
             yield np.repeat(sizes, numbers).tolist(), int(sequences)
 
@@ -112,15 +111,20 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 
 
 def _pivot(basis: np.ndarray, inverse: np.ndarray, wanted: np.ndarray, column: np.ndarray) -> None:
-    direction = inverse @ column
+    direction = _product(inverse, column)
     limiting = np.flatnonzero(direction > _TOLERANCE)
-    leaving = limiting[((inverse @ wanted)[limiting] / direction[limiting]).argmin()]
+    leaving = limiting[(_product(inverse, wanted)[limiting] / direction[limiting]).argmin()]
     row = inverse[leaving] / direction[leaving]
     changed = np.flatnonzero(direction)
     inverse[changed] -= np.outer(direction[changed], row)
     inverse[leaving], basis[leaving] = row, column
 
 
+def _product(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``matrix @ vector`` without OpenBLAS, whose thread pool can deadlock in a process that has forked a JVM."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _substitute(configuration: list[int], empty: Layout, members: Mapping[int, Counter]) -> list[Layout]:
     """Fill each place of a configuration with actual pieces of its rounded size, and take them from ``members``."""
     layouts = [empty]
