@@ -1,6 +1,6 @@
 """Reading a table of documents the same way in every operator, and applying verdicts to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.operators.joins import fits_broadcast
@@ -9,6 +9,18 @@ from docktide.storage.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time from now on, unless the session has chosen a size.
+
+    A task holds each batch several times over, outside the heap. At Spark's default of 64 MB that can exceed the
+    memory overhead of an executor, and the operators work on smaller pieces anyway.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as valid UTF-8, and empty where it is null."""

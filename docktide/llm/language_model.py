@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.corpus import whole_text
+from docktide.llm.corpus import use_small_arrow_batches, whole_text
 from docktide.llm.log_bilinear import Network, NetworkSettings, Trainer
 from docktide.llm.ragged import Ragged, bounds_of, lower_case_words, small_batches
 from docktide.storage.scratch import materialize
@@ -72,6 +72,7 @@ def train_language_model(
     carry the counts of the ``lexicon_tokens`` most frequent tokens, which spares those a join and changes no result.
     Without documents, all tokens are the unknown one and have probability 1.
     """
+    use_small_arrow_batches(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
     counts = materialize(_token_counts(texts))
     n_tokens, n_types = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -91,6 +92,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text and ``base_score`` that under the add-one unigram model.
     ``n_known`` counts the tokens that training saw. A null, empty or blank text consists of the end token alone.
     """
+    use_small_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     scored = _score_with_lexicon(texts, model.lexicon, model.network)
     scored = materialize(scored.withColumns({"n_rare": F.size("rare"), "row": F.monotonically_increasing_id()}))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docktide.llm.corpus import row_key, whole_text
+from docktide.llm.corpus import row_key, use_small_arrow_batches, whole_text
 from docktide.llm.expressions import let
 from docktide.llm.prefix_free import PrefixFreeParse, rolling_hashes
 from docktide.llm.ragged import Ragged, ranges, run_starts, slices
@@ -60,6 +60,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     never cross documents. Spans are maximal runs with a ``start`` and an exclusive ``end``, and may cut a character.
     A null, empty or short text has no spans.
     """
+    use_small_arrow_batches(documents.sparkSession)
     texts = documents.select(row_key(documents).alias("source"), whole_text().cast("binary").alias("data"))
     slack = max(settings.min_bytes - settings.anchor_bytes, 0)
     with scratch_scope(documents.sparkSession) as scope:

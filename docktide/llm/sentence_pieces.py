@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from docktide.llm.corpus import whole_text
+from docktide.llm.corpus import use_small_arrow_batches, whole_text
 from docktide.llm.ragged import Ragged, bounds_of, slices, small_batches, text_slices
 from docktide.llm.transducer import WORD_MARK, Lexicon, Normaliser
 
@@ -93,6 +93,7 @@ class PieceCodec:
                 returns = pc.equal(self.decoder.decode(ids), batch["text"])
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": returns})
 
+        use_small_arrow_batches(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         return texts.mapInArrow(there_and_back, "doc_id long, ids array<int>, round_trip boolean")
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.corpus import keep_only, row_key, whole_text
+from docktide.llm.corpus import keep_only, row_key, use_small_arrow_batches, whole_text
 from docktide.llm.ragged import Ragged, bounds_of, lower_case_words, ranges, run_starts, text_slices
 from docktide.operators.components import connected_components
 from docktide.operators.joins import lookup
@@ -105,6 +105,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
 
 def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``leader`` of its group."""
+    use_small_arrow_batches(documents.sparkSession)
     rows = materialize(documents.select(row_key(documents), fingerprint("text", settings)).toDF("key", "fingerprint"))
     candidate = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     points = materialize(rows.groupBy("fingerprint").agg(F.min(candidate).alias("leader"), F.count("*").alias("rows")))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docktide.llm.corpus import whole_text
+from docktide.llm.corpus import use_small_arrow_batches, whole_text
 from docktide.llm.ragged import Ragged, bounds_of, ranges, slices, small_batches, text_slices
 
-_CHUNK_BYTES = 8 << 20
-_EXPANDED_BYTES = 1 << 20
+_CHUNK_BYTES = 2 << 20
+_EXPANDED_BYTES = 1 << 18
 _ENCODED_BYTES = 1 << 11
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -40,6 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_token
     ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian unsigned 32-bit numbers. A
     null or empty text is one piece of one id. The file is read here and sent along, so executors need not have it.
     """
+    use_small_arrow_batches(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docktide.llm.corpus import labelled_sample, whole_text
+from docktide.llm.corpus import labelled_sample, use_small_arrow_batches, whole_text
 from docktide.llm.ragged import Ragged, run_starts, small_batches, text_slices
 from docktide.storage.scratch import materialize, scratch_scope
 
@@ -109,6 +109,7 @@ def train_toxicity(
     Where no n-gram tells the classes apart, or a class has no example, every text gets the smoothed share of toxic
     examples. Without any example that is one third, so that nothing is rejected.
     """
+    use_small_arrow_batches(documents.sparkSession)
     with scratch_scope(documents.sparkSession):
         examples = materialize(labelled_sample(documents, labels, settings.max_examples))
         n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()

@@ -6,7 +6,7 @@ import pytest
 
 @pytest.fixture(scope="session")
 def corpus_dir(sample_dir):
-    """The sample with a thousand documents, enough to train and to judge a model."""
+    """The sample with a thousand documents, enough to train and to evaluate a model."""
     return os.path.join(os.path.dirname(sample_dir), "sf0.01")
 
 
