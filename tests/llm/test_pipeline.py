@@ -1,4 +1,6 @@
 import corpus_pipeline
+from docktide.llm import exact_dedup, packing, secrets, simhash, toxicity
+from docktide.llm.tokenization import cut_pieces, tokenizer_file
 from tests.llm.support import CLASHING, odd_documents, prose
 from tests.llm.test_packing import filled_sequences
 from tests.llm.test_toxicity import insulting
@@ -45,3 +47,14 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_the_operators_chain_into_sequences_without_stored_stages(spark, sample_dir):
+    documents, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(documents, labels.selectExpr("doc_id", "toxic AS label"))
+    kept = exact_dedup.drop_exact_duplicates(toxicity.drop_toxic(documents, model).checkpoint())
+    kept = secrets.redact_secrets(simhash.drop_near_duplicates(kept))
+    pieces = cut_pieces(kept, tokenizer_file("byte_bpe_50k.json"), end_id=2, max_tokens=1024)
+    sequences = packing.assemble_sequences(packing.pack_pieces(pieces, 1024)).collect()
+    assert {(doc_id,) for sequence in sequences for doc_id in sequence.doc_ids} == set(rows_of(kept, "doc_id"))
+    assert max(len(sequence.ids) for sequence in sequences) == 4 * 1024
