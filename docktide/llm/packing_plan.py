@@ -5,8 +5,9 @@ and not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import count
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,35 +37,33 @@ def plan_layouts(
     """Layouts that hold exactly ``histogram[length]`` pieces of each length.
 
     Lengths above ``small_share`` of the capacity are large. They are divided into ``groups`` of equally many pieces
-    and rounded up to their group's longest, which leaves few enough sizes to optimise their configurations. The
-    actual lengths then replace the rounded ones, and the small pieces go, longest first, wherever they fit best.
+    and rounded up to their group's longest, which leaves few enough sizes to optimise their configurations. Actual
+    pieces then replace the rounded ones, and the small pieces go, longest first, wherever they fit best.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    unplaced = Counter(histogram)
-    large = {length: unplaced.pop(length) for length in histogram if small_share * capacity < length < capacity}
-    members = _round_up(large, groups)
-    layouts = []
-    for configuration, sequences in _configurations({size: group.total() for size, group in members.items()}, capacity):
-        layouts += _substitute(configuration, Layout(capacity, (), sequences), members)
+    large = Counter({length: n for length, n in histogram.items() if small_share * capacity < length < capacity})
+    others, layouts = Counter(histogram) - large, []
+    for configuration, sequences in sorted(_configurations(_round_up(large, groups), capacity), reverse=True):
+        layouts += _substitute(configuration, sequences, large, capacity)
     layouts.sort()
-    for length, pieces in sorted(sum(members.values(), unplaced).items(), reverse=True):
+    for length, pieces in sorted((large + others).items(), reverse=True):
         _best_fit(layouts, length, pieces, capacity)
     return layouts
 
 
-def _round_up(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
-    """For each rounded size, the pieces of each actual length that it stands for."""
+def _round_up(histogram: Mapping[int, int], groups: int) -> Counter:
+    """The number of pieces of each rounded size, longest first."""
     group_pieces = -(-sum(histogram.values()) // groups)
-    members, size, room = defaultdict(Counter), None, 0
+    rounded, size, room = Counter(), None, 0
     for length, pieces in sorted(histogram.items(), reverse=True):
         while pieces:
             if not room:
                 size, room = length, group_pieces
             taken = min(pieces, room)
-            members[size][length] += taken
+            rounded[size] += taken
             pieces, room = pieces - taken, room - taken
-    return members
+    return rounded
 
 
 def _configurations(demand: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
@@ -125,22 +124,31 @@ def _product(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", matrix, vector)
 
 
-def _substitute(configuration: list[int], empty: Layout, members: Mapping[int, Counter]) -> list[Layout]:
-    """Fill each place of a configuration with actual pieces of its rounded size, and take them from ``members``."""
-    layouts = [empty]
-    for size in configuration:
-        filled = []
-        for layout in layouts:
-            waiting = layout.sequences
-            for length, available in members[size].items():
-                if taken := min(waiting, available):
-                    filled.append(layout.adding(length, 1, taken))
-                    members[size][length] -= taken
-                    waiting -= taken
-            if waiting:
-                filled.append(layout._replace(sequences=waiting))
-        layouts = filled
-    return [layout for layout in layouts if layout.contents]
+def _substitute(configuration: list[int], sequences: int, unplaced: Counter, capacity: int) -> list[Layout]:
+    """Fill the ``sequences`` of a configuration with actual pieces, and take those from ``unplaced``."""
+    layouts = []
+    while sequences and (chosen := _actual_pieces(configuration, unplaced, capacity)):
+        alike = min(sequences, *(unplaced[length] // number for length, number in chosen.items()))
+        unplaced.subtract({length: number * alike for length, number in chosen.items()})
+        layouts.append(Layout(capacity - sum(chosen.elements()), tuple(chosen.items()), alike))
+        sequences -= alike
+    return layouts
+
+
+def _actual_pieces(configuration: list[int], unplaced: Counter, capacity: int) -> Counter:
+    """The lengths for one sequence. Each place gets the longest piece that leaves the later ones their rounded sizes.
+
+    That wins back the room lost to rounding, and it harms no other sequence: where a piece is taken from a longer
+    group, the piece that it displaces fits the place meant for it. Room beyond the last place is used likewise.
+    """
+    chosen, free = Counter(), capacity
+    for place in count(1):
+        room = free - sum(configuration[place:])
+        if length := next((length for length in range(room, 0, -1) if unplaced[length] > chosen[length]), None):
+            chosen[length] += 1
+            free -= length
+        elif place >= len(configuration):
+            return chosen
 
 
 def _best_fit(layouts: list[Layout], length: int, pieces: int, capacity: int) -> None:

@@ -67,9 +67,14 @@ def test_optimised_configurations_beat_best_fit_alone():
     assert 9000 <= sequences_needed(histogram, 1000) <= 9090
 
 
-def test_billions_of_pieces_are_planned_within_a_percent_of_their_volume():
+def test_billions_of_pieces_are_planned_within_a_thousandth_of_their_volume():
     histogram = {length: 10**9 // (length + 200) for length in range(1, 1025)}
-    assert sequences_needed(histogram, 1024) < 1.01 * sum(length * n for length, n in histogram.items()) / 1024
+    assert sequences_needed(histogram, 1024) < 1.001 * sum(length * n for length, n in histogram.items()) / 1024
+
+
+def test_actual_pieces_win_back_the_room_lost_to_rounding():
+    complementary = dict.fromkeys(range(30, 71), 100)
+    assert sequences_needed(complementary, 100, groups=5) == sum(complementary.values()) // 2
 
 
 def test_sequences_are_assembled_from_their_pieces(spark):
