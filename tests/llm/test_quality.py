@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 
 from docktide.llm import quality, queries
+from docktide.llm.corpus import in_fold
 from docktide.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from tests.llm.support import LABELS, documents, odd_documents, prose, words_of
 from tests.support import frame, in_order, physical_plan, rows_of
@@ -79,3 +80,13 @@ def test_empty_tables_give_no_rules_and_no_rows(spark):
 def test_the_query_agrees_with_the_labels(spark, corpus_dir):
     judged = queries.quality_rules(spark, corpus_dir).join(spark.read.parquet(f"{corpus_dir}/labels.parquet"), "doc_id")
     assert judged.where("NOT base_failed").selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97
+
+
+def test_rules_hold_on_documents_whose_labels_they_never_saw(spark, corpus_dir):
+    corpus, held_out = queries.read_documents(spark, corpus_dir), in_fold(0, 3)
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet").selectExpr("doc_id", "quality AS label")
+    judged = quality.judge_quality(corpus, quality.learn_quality_rules(corpus, labels.where(~held_out)))
+    verdicts = rows_of(judged.join(labels.where(held_out), "doc_id").where("NOT base_failed"), "label", "kept")
+    for label in (0, 1):
+        assert np.mean([kept == label for given, kept in verdicts if given == label]) > 0.8
+    assert np.mean([kept == label for label, kept in verdicts]) > 0.95
