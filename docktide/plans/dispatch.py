@@ -2,9 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +13,13 @@ from docktide.operators.joins import lookup, stack
 from docktide.operators.matching import nearest_first_pairs
 from docktide.operators.proximity import cube, nearby_pairs
 from docktide.operators.sequences import with_position
-from docktide.plans import tours
 from docktide.plans.forecasts import PREDICTED
 from docktide.plans.station_dimension import located_stations, usable_capacities
-from docktide.plans.tours import Truck, plan_tours
-from docktide.storage.scratch import Relay, materialize, scratch_scope
+from docktide.plans.territories import plan_areas
+from docktide.plans.tours import Truck
+from docktide.storage.scratch import materialize
 
-# The heuristic travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tours)
-
-_TERRITORY = ("shift_start", "area", "crew")
+_TOUR = ["shift_start", "tour"]
 
 
 def pair_drains_with_overflows(
@@ -128,37 +122,43 @@ def plan_truck_routes(
 ) -> DataFrame:
     """Tours that even out :func:`shift_imbalances` before each shift, one row per stop.
 
-    The map is cut into areas that are planned in parallel, and a crowded area is split by position among crews of
-    at most ``territory_stations`` stations. What a crew cannot settle is planned again in wider areas with other
-    borders. What is left after that is listed without a tour, as ``still over`` or ``still short``, and so is what
-    exceeds a station's docks, as ``over beyond docks`` or ``short beyond docks``.
+    The map is cut into areas that are planned in parallel, and a crowded area is split among crews of at most
+    ``territory_stations`` stations. What an area cannot settle is planned again in wider areas with other borders.
+    What is left after that is listed without a tour, as ``still over`` or ``still short``, and so is what exceeds a
+    station's docks, as ``over beyond docks`` or ``short beyond docks``. A tour begins at its first stop.
     """
     plans, wanted = [], materialize(imbalances)
-    imbalances = wanted.drop("beyond_docks")
+    fleet = {"home_m": F.lit(0), "truck_capacity": F.lit(truck.bikes), "range_m": F.lit(truck.range_m)}
+    unsettled = wanted.drop("beyond_docks").withColumns(fleet)
     for attempt, side_m in enumerate(area_sides_m):
         area = F.xxhash64(F.lit(attempt), cube(F.col("point"), side_m, shift=attempt / len(area_sides_m)))
-        with scratch_scope(wanted.sparkSession) as scope:
-            territories = _with_crews(imbalances.withColumn("area", area), territory_stations)
-            plan = scope.keep(_plan_territories(territories, truck))
-        plans.append(plan.where(F.col("stop_no") > 0).withColumn("tour", F.struct("area", "crew", "tour_no")))
-        imbalances = plan.where(F.col("stop_no") == 0).select(*imbalances.columns)
+        stops, unsettled = plan_areas(unsettled.withColumn("area", area), truck, territory_stations)
+        plans.append(stops)
 
     stops = stack(*plans)
-    first_stops = stops.where(F.col("stop_no") == 1).select("shift_start", "tour")
-    along_tour = Window.partitionBy("shift_start", "tour").orderBy("stop_no")
-    visits = stops.join(with_position(first_stops, ["shift_start", "tour"]), ["shift_start", "tour"]).select(
-        "shift_start",
-        (F.col("position") + 1).alias("tour_id"),
+    numbered = with_position(stops.where(F.col("stop_no") == 1).select(*_TOUR), _TOUR)
+    visits = stops.join(numbered, _TOUR).select("shift_start", (F.col("position") + 1).alias("tour_id"), *_visit())
+    return stack(visits, _left_undone(wanted, unsettled))
+
+
+def _visit() -> list[Column | str]:
+    """What a crew needs to know of a stop."""
+    along_tour = Window.partitionBy(*_TOUR).orderBy("stop_no")
+    return [
         "stop_no",
         "station_id",
         F.when(F.col("surplus") > 0, "pick up").otherwise("drop off").alias("action"),
         F.abs("surplus").alias("bikes"),
         F.sum("surplus").over(along_tour).alias("load_after"),
-        F.zeroifnull(geo.distance_m(F.lag("point").over(along_tour), F.col("point"))).alias("leg_m"),
+        F.coalesce(geo.distance_m(F.lag("point").over(along_tour), F.col("point")), "home_m").alias("leg_m"),
+    ]
+
+
+def _left_undone(wanted: DataFrame, unsettled: DataFrame) -> DataFrame:
+    return stack(
+        _without_tour(unsettled, F.col("surplus"), "still over", "still short"),
+        _without_tour(wanted, F.col("beyond_docks"), "over beyond docks", "short beyond docks"),
     )
-    unsettled = _without_tour(imbalances, F.col("surplus"), "still over", "still short")
-    clipped = _without_tour(wanted, F.col("beyond_docks"), "over beyond docks", "short beyond docks")
-    return stack(visits, unsettled, clipped)
 
 
 def _without_tour(imbalances: DataFrame, bikes: Column, over: str, short: str) -> DataFrame:
@@ -166,52 +166,3 @@ def _without_tour(imbalances: DataFrame, bikes: Column, over: str, short: str) -
     return imbalances.where(bikes != 0).select(
         "shift_start", "station_id", action.alias("action"), F.abs(bikes).alias("bikes")
     )
-
-
-def _with_crews(placed: DataFrame, territory_stations: int) -> DataFrame:
-    """Add a ``crew``, halving each crowded territory across its longest side until none is crowded.
-
-    The cut goes through the mean position, so dense parts get small territories. Stations on one spot are cut by id.
-    """
-    coordinates = [*[F.floor(F.col("point")[axis]) for axis in geo.AXES], F.col("station_id")]
-    extents = [*[F.max(value) - F.min(value) for value in coordinates[:-1]], F.lit(0.5)]
-    options = [
-        F.struct(
-            extent.cast("double").alias("extent"),
-            F.lit(axis).alias("axis"),
-            F.avg(value.cast("decimal(26,6)")).alias("middle"),
-        )
-        for axis, (value, extent) in enumerate(zip(coordinates, extents, strict=True))
-    ]
-    territories, levels = placed.withColumn("crew", F.lit("")), Relay()
-    while True:
-        sizes = territories.groupBy(*_TERRITORY).agg(F.count("*").alias("stations"), F.greatest(*options).alias("cut"))
-        cuts = materialize(sizes.where(F.col("stations") > territory_stations).select(*_TERRITORY, "cut"))
-        if cuts.isEmpty():
-            return territories
-        half = (F.array(*coordinates)[F.col("cut.axis")] > F.col("cut.middle")).cast("int")
-        halved = lookup(territories, cuts, _TERRITORY).withColumn("crew", F.concat_ws("", "crew", half))
-        territories = levels.store(halved.drop("cut"))
-
-
-def _plan_territories(territories: DataFrame, truck: Truck) -> DataFrame:
-    """The stops of each territory's tours, and with ``stop_no`` 0 the surplus that they leave behind."""
-    # Few bytes mean much work here, so the partitions must not be coalesced by size.
-    partitions = int(territories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    territories = territories.select(*_TERRITORY, "station_id", "point.*", "surplus")
-    territories = territories.repartition(partitions, *_TERRITORY)
-    axes = list(geo.AXES)
-
-    def plan(territory: pd.DataFrame) -> pd.DataFrame:
-        territory = territory.sort_values("station_id")
-        points = territory[axes].to_numpy()
-        metres = np.linalg.norm(points[:, None] - points[None, :], axis=2)
-        planned, unsettled = plan_tours(territory["surplus"].to_numpy(), metres, truck)
-        rows = [(*stop, number, place) for number, tour in enumerate(planned) for place, stop in enumerate(tour, 1)]
-        rows += [(station, unsettled[station], 0, 0) for station in np.flatnonzero(unsettled)]
-        station, surplus, tour_no, stop_no = np.array(rows, dtype=np.int64).reshape(-1, 4).T
-        return territory.iloc[station].assign(surplus=surplus, tour_no=tour_no, stop_no=stop_no)
-
-    schema = f"{territories.schema.toDDL()}, tour_no int, stop_no int"
-    planned = territories.groupBy(*_TERRITORY).applyInPandas(plan, schema)
-    return planned.withColumn("point", F.struct(*axes)).drop(*axes)

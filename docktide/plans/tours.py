@@ -9,6 +9,8 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 
+from docktide.functions.geo import EARTH_RADIUS_M
+
 Tour = list[tuple[int, int]]
 
 
@@ -19,25 +21,41 @@ class Truck:
     bikes: int = 40
     max_stops: int = 12
     max_leg_m: int = 8000
+    range_m: float = np.inf
+
+
+def metres_between(points: np.ndarray) -> np.ndarray:
+    """The great-circle distances between rows of ``x, y, z``, rounded up so that no tour is longer than planned."""
+    chords = np.linalg.norm(points[:, None] - points[None, :], axis=2)
+    return np.ceil(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1)))
+
 
+def plan_tours(
+    surplus: np.ndarray, metres: np.ndarray, truck: Truck, home_m: np.ndarray | int = 0
+) -> tuple[list[Tour], np.ndarray]:
+    """Tours that move bikes from positive to negative ``surplus``, and the surplus that they leave.
 
-def plan_tours(surplus: np.ndarray, metres: np.ndarray, truck: Truck) -> tuple[list[Tour], np.ndarray]:
-    """Tours that move bikes from positive to negative ``surplus``, and the surplus that they leave."""
-    surplus = surplus.copy()
+    ``home_m`` is each station's distance from the depot. The way there and the way back count towards the range.
+    """
+    surplus, home_m = surplus.copy(), np.broadcast_to(home_m, len(surplus))
     metres = np.where(metres <= truck.max_leg_m, metres, np.inf)
+    in_range = home_m[:, None] + metres + home_m <= truck.range_m
     tours = []
     while True:
-        useful = np.where(np.outer(surplus > 0, surplus < 0), metres, np.inf).min(axis=1)
+        useful = np.where(np.outer(surplus > 0, surplus < 0) & in_range, metres, np.inf).min(axis=1)
         if np.isinf(useful.min()):
             return tours, surplus
-        tour = _without_undelivered(_nearest_neighbour_tour(int(useful.argmin()), surplus.copy(), metres, truck))
+        visited = _nearest_neighbour_tour(int(useful.argmin()), surplus.copy(), metres, home_m, truck)
+        tour = _without_undelivered(visited)
         for station, bikes in tour:
             surplus[station] -= bikes
-        tours.append(_untangled(tour, metres, truck))
+        tours.append(_untangled(tour, metres, home_m, truck))
 
 
-def _nearest_neighbour_tour(station: int, surplus: np.ndarray, metres: np.ndarray, truck: Truck) -> Tour:
-    tour, load = [], 0
+def _nearest_neighbour_tour(
+    station: int, surplus: np.ndarray, metres: np.ndarray, home_m: np.ndarray, truck: Truck
+) -> Tour:
+    tour, load, driven_m = [], 0, home_m[station]
     while True:
         bikes = int(np.clip(surplus[station], -load, truck.bikes - load))
         tour.append((station, bikes))
@@ -45,10 +63,11 @@ def _nearest_neighbour_tour(station: int, surplus: np.ndarray, metres: np.ndarra
         load += bikes
         # The second stop always unloads, so that every tour delivers something, and so does the last.
         may_load = load < truck.bikes and 1 < len(tour) < truck.max_stops - 1
-        onward = np.where(((surplus < 0) & (load > 0)) | ((surplus > 0) & may_load), metres[station], np.inf)
+        has_work = ((surplus < 0) & (load > 0)) | ((surplus > 0) & may_load)
+        onward = np.where(has_work & (driven_m + metres[station] + home_m <= truck.range_m), metres[station], np.inf)
         if len(tour) >= max(truck.max_stops, 2) or np.isinf(onward.min()):
             return tour
-        station = int(onward.argmin())
+        station, driven_m = int(onward.argmin()), driven_m + onward.min()
 
 
 def _without_undelivered(tour: Tour) -> Tour:
@@ -62,11 +81,12 @@ def _without_undelivered(tour: Tour) -> Tour:
     return kept[::-1]
 
 
-def _untangled(tour: Tour, metres: np.ndarray, truck: Truck) -> Tour:
+def _untangled(tour: Tour, metres: np.ndarray, home_m: np.ndarray, truck: Truck) -> Tour:
     """Reverse stretches of the tour while that shortens it and the load stays within the truck (2-opt)."""
 
     def length(stops: Tour) -> float:
-        return sum(metres[here, there] for (here, _), (there, _) in pairwise(stops))
+        legs = sum(metres[here, there] for (here, _), (there, _) in pairwise(stops))
+        return home_m[stops[0][0]] + legs + home_m[stops[-1][0]]
 
     def is_feasible(stops: Tour) -> bool:
         return all(0 <= load <= truck.bikes for load in accumulate(bikes for _, bikes in stops))
@@ -74,6 +94,6 @@ def _untangled(tour: Tour, metres: np.ndarray, truck: Truck) -> Tour:
     while True:
         variants = (tour[:i] + tour[i : j + 1][::-1] + tour[j + 1 :] for i, j in combinations(range(len(tour)), 2))
         best = min(filter(is_feasible, variants), key=length, default=tour)
-        if length(best) >= length(tour):
+        if length(best) >= length(tour) or length(best) > truck.range_m:
             return tour
         tour = best

@@ -124,9 +124,11 @@ def test_no_node_could_gain_much_by_leaving_its_community(spark):
     assert 2 * (appeal.max(axis=1) - appeal[np.arange(size), community]).sum() <= 0.001
 
 
-def test_splitting_a_crowded_area_among_crews_adds_little_mileage(spark):
+@pytest.mark.parametrize(("radius_m", "apart_m"), [(3000, 0), (300, 1500)], ids=["mixed", "facing blocks"])
+def test_splitting_a_crowded_area_among_crews_adds_little_mileage(spark, radius_m, apart_m):
     rng = random.Random(10)
-    stations = stations_at(rng, blob(rng, 1000, 4000, 4000, 3000))
+    stations = stations_at(rng, blob(rng, 1000, 4000, 4000, radius_m))
+    stations = [station(n, lat, float(lon) + n % 2 * apart_m / METRES_PER_DEGREE) for n, _, lat, lon, _ in stations]
     forecasts = [(at(8), row[0], Decimal(12 if row[0] % 2 else -12)) for row in stations]
     tables = frame(spark, schemas.FORECASTS, forecasts), frame(spark, schemas.STATIONS, stations)
     split, whole = (
