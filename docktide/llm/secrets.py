@@ -30,6 +30,10 @@ _MIN_ASSIGNED_CHARACTERS = 6
 # The p-values that a cutoff may take. Above the last one, only random tokens are taken to occur.
 _CUTOFFS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 
+# An extent is one long, with the end in this many low bits and the start above them. Spark subtracts arrays of numbers
+# through a hash set, but arrays of structs by comparing all pairs.
+_END_BITS = 32
+
 
 def calibrate_cutoffs(documents: DataFrame, false_discovery_rate: float = 0.05) -> dict[str, float]:
     """The least ``p_random`` of a secret for each stratum, which is named like ``base64/32`` for lengths 32 to 63.
@@ -72,7 +76,8 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
         return F.sort_array(F.flatten(ranked))["span"]
 
     def sortable(extent: Column, rank: Column) -> Column:
-        start, end, kind = extent["start"].alias("start"), extent["end"].alias("end"), F.lit(list(KINDS))[rank]
+        start = F.shiftright(extent, _END_BITS).cast("int").alias("start")
+        end, kind = (extent % (1 << _END_BITS)).cast("int").alias("end"), F.lit(list(KINDS))[rank]
         return F.struct(start, rank.alias("rank"), F.struct(kind.alias("kind"), start, end).alias("span"))
 
     base = F.array(_extents(text, _ASSIGNMENT, assigns_enough), _extents(text, _ACCESS_KEY), _extents(text, _HEX))
@@ -118,13 +123,13 @@ def _lowest_safe_cutoff(passing: Mapping[float, int], false_discovery_rate: floa
 
 
 def _extents(text: Column, pattern: str, accept=lambda match: F.lit(True)) -> Column:
-    """The ``start`` and ``end`` of the leftmost non-overlapping matches that ``accept`` lets through.
+    """The extents of the leftmost non-overlapping matches that ``accept`` lets through.
 
     Spark tells the matches and the gaps between them but no positions, so these are the sums of their lengths.
     """
 
     def extent(match: Column, end: Column) -> Column:
-        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+        return F.shiftleft((end - F.length(match)).cast("long"), _END_BITS) + end
 
     def located(matches: Column, accepted: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

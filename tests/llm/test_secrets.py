@@ -114,6 +114,14 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert rows_of(redacted) == rows_of(documents(spark, expected + clean))
 
 
+def test_a_long_listing_of_keys_is_scanned_whole(spark):
+    n_keys, line_length = 20_000, len(random_key(0)) + 1
+    listing = documents(spark, [(1, "\n".join(map(random_key, range(n_keys))))])
+    spans = set(listing.select(secrets.secret_spans(F.col("text"), {})).collect()[0][0])
+    lines = {("random", n * line_length, (n + 1) * line_length - 1) for n in range(n_keys)}
+    assert spans <= lines and len(spans) > 0.99 * n_keys
+
+
 def test_an_empty_table(spark):
     assert secrets.scan_secrets(documents(spark, [])).collect() == []
 
