@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from docktide.llm.corpus import keep_only, row_key, use_small_arrow_batches, whole_text
 from docktide.llm.ragged import Ragged, bounds_of, lower_case_words, ranges, run_starts, text_slices
 from docktide.operators.components import connected_components
-from docktide.operators.joins import lookup
+from docktide.operators.joins import lookup, materialize_sized
 from docktide.storage.scratch import materialize
 
 _BITS = 64
+_CELL = ["cell", "grid"]
 _CHUNK_BYTES = 1 << 19
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -31,9 +32,9 @@ _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 class SimHashSettings:
     """Fingerprints of ``shingle_words``-word shingles link at ``max_distance`` differing bits or fewer.
 
-    ``segment_bits`` and ``axis_groups`` shape the join and never change its result. Narrower segments and more
-    groups make smaller cells; each point is entered in ``comb(axis_groups, max_distance)`` grids. With the defaults,
-    two unrelated fingerprints share a cell with a probability of about 2 in a billion.
+    The last three shape the join and never change its result. Narrower segments and more groups make smaller cells;
+    each point is entered in ``comb(axis_groups, max_distance)`` grids. With the defaults, two unrelated fingerprints
+    share a cell with a probability of about 2 in a billion. A cell of over ``max_cell_points`` counts as crowded.
     """
 
     shingle_words: int = 3
@@ -41,6 +42,7 @@ class SimHashSettings:
     seed: int = 42
     segment_bits: int = 2
     axis_groups: int = 8
+    max_cell_points: int = 256
 
     def __post_init__(self) -> None:
         if _BITS % (self.segment_bits * self.axis_groups) or not 0 <= self.max_distance < self.axis_groups:
@@ -70,21 +72,21 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimH
     Points within Manhattan distance d differ along d axes at most. The axes are divided into groups, and each choice
     of d groups gives one grid, whose cells span the whole range along those axes and one unit along all others. Two
     close points therefore share a cell in some grid, and no neighbouring cells need to be probed.
+
+    Millions of near copies crowd a few cells with different fingerprints. Those cells are left out of the join, which
+    would compare all their pairs, and :func:`_pairs_in_crowds` finds the same links among their points.
     """
     grids = F.array(*_grid_masks(settings))
     entries = fingerprints.select("fingerprint", _embed(F.col("fingerprint"), settings.segment_bits).alias("point"))
     entries = entries.withColumn("grid", F.explode(grids)).withColumn("cell", F.expr("point & grid"))
-    left, right = entries.toDF("src", "src_point", "grid", "cell"), entries.toDF("dst", "dst_point", "grid", "cell")
-    moved = F.expr("src_point ^ dst_point")
-    first_shared_grid = F.get(F.filter(grids, lambda grid: moved.bitwiseAND(grid) == 0), 0)
-    return (
-        left.hint("merge")
-        .join(right, ["cell", "grid"])
-        .where((F.col("src") < F.col("dst")) & (F.col("grid") == first_shared_grid))
-        .where(_manhattan(F.col("src_point"), F.col("dst_point")) <= settings.max_distance)
-        .where(F.bit_count(F.expr("src ^ dst")) <= settings.max_distance)
-        .select("src", "dst")
-    )
+    sizes = entries.groupBy(*_CELL).count()
+    crowded, few = materialize_sized(sizes.where(F.col("count") > settings.max_cell_points))
+    if crowded.isEmpty():
+        return _pairs_in_cells(entries, grids, settings.max_distance)
+    marked = lookup(entries, crowded, _CELL, small=few, frequency="count")
+    ordinary = _pairs_in_cells(marked.where("count IS NULL").select(*entries.columns), grids, settings.max_distance)
+    crowds = materialize(marked.where("count IS NOT NULL").select("fingerprint").distinct())
+    return ordinary.union(_pairs_in_crowds(crowds, settings.max_distance)).distinct()
 
 
 def near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -103,6 +105,38 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     return keep_only(documents, verdicts)
 
 
+def _pairs_in_cells(entries: DataFrame, grids: Column, max_distance: int) -> DataFrame:
+    """The close pairs of each cell that share no cell of an earlier grid."""
+    left, right = entries.toDF("src", "src_point", "grid", "cell"), entries.toDF("dst", "dst_point", "grid", "cell")
+    moved = F.expr("src_point ^ dst_point")
+    first_shared_grid = F.get(F.filter(grids, lambda grid: moved.bitwiseAND(grid) == 0), 0)
+    return (
+        left.hint("merge")
+        .join(right, _CELL)
+        .where((F.col("src") < F.col("dst")) & (_manhattan(F.col("src_point"), F.col("dst_point")) <= max_distance))
+        .where(F.bit_count(F.expr("src ^ dst")) <= max_distance)
+        .where(F.col("grid") == first_shared_grid)
+        .select("src", "dst")
+    )
+
+
+def _pairs_in_crowds(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """All close pairs, some of them repeatedly: both ends flip up to half of the allowed bits, and meet ``midway``.
+
+    Whatever meets is a link, and at a distance of 2 no more than 65 fingerprints can meet at one value.
+    """
+    flips = F.lit(np.array([0, *(1 << bit for bit in range(_BITS))], np.uint64).view(np.int64))
+
+    def reached(name: str, steps: int) -> DataFrame:
+        ways = fingerprints.select(F.col("fingerprint").alias(name), F.col("fingerprint").alias("midway"))
+        for _ in range(steps):
+            ways = ways.withColumn("flip", F.explode(flips)).select(name, F.expr("midway ^ flip").alias("midway"))
+        return ways
+
+    left, right = reached("src", max_distance // 2), reached("dst", max_distance - max_distance // 2)
+    return left.hint("merge").join(right, "midway").where(F.col("src") < F.col("dst")).select("src", "dst")
+
+
 def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``leader`` of its group."""
     use_small_arrow_batches(documents.sparkSession)
@@ -114,9 +148,11 @@ def _components(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     nodes = points.withColumnRenamed("fingerprint", "node")
     grouped = nodes.where("rows > 1").union(nodes.where("rows = 1").join(ends, "node", "left_semi"))
     grouped = materialize(connected_components(grouped, links))
-    leaders = grouped.groupBy("component").agg(F.min("leader").alias("leader"))
-    led = grouped.drop("leader").join(leaders, "component").withColumnRenamed("node", "fingerprint")
-    judged = lookup(rows, materialize(led.drop("component")), "fingerprint", frequency="rows")
+    groups = grouped.groupBy("component").agg(F.min("leader").alias("leader"), F.count("*").alias("points"))
+    leaders, few = materialize_sized(groups)
+    led = lookup(grouped.drop("leader"), leaders, "component", small=few, frequency="points")
+    led, few = materialize_sized(led.select(F.col("node").alias("fingerprint"), "leader", "rows"))
+    judged = lookup(rows, led, "fingerprint", small=few, frequency="rows")
     return judged.withColumn("leader", F.coalesce("leader", candidate))
 
 

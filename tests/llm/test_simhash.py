@@ -43,7 +43,13 @@ def corpus():
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHashSettings(), SimHashSettings(max_distance=0), SimHashSettings(3, 3, segment_bits=8, axis_groups=4)],
+    [
+        SimHashSettings(),
+        SimHashSettings(max_distance=0),
+        SimHashSettings(3, 3, segment_bits=8, axis_groups=4),
+        SimHashSettings(max_cell_points=4),
+        SimHashSettings(max_distance=3, max_cell_points=12),
+    ],
 )
 def test_the_grid_join_finds_each_close_pair_once(spark, settings):
     draw = random.Random(1)
@@ -56,6 +62,13 @@ def test_the_grid_join_finds_each_close_pair_once(spark, settings):
     assert not any(node in physical_plan(pairs) for node in ("Cartesian", "NestedLoop"))
 
 
+def test_a_dense_cloud_of_fingerprints_loses_no_link(spark, as_if_large):
+    cloud = range(1 << 9)
+    pairs = simhash.close_fingerprints(frame(spark, "fingerprint long", [(value,) for value in cloud]))
+    assert rows_of(pairs) == [(a, b) for a, b in combinations(cloud, 2) if (a ^ b).bit_count() <= 2]
+    assert "midway" in physical_plan(pairs)
+
+
 def test_groups_equal_those_from_comparing_all_pairs(spark, corpus, as_if_large):
     expected = [(doc_id, signed(value), leader) for doc_id, value, leader in by_comparing_all_pairs(corpus)]
     assert rows_of(simhash.near_duplicates(documents(spark, corpus))) == in_order(expected)
