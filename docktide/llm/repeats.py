@@ -28,6 +28,7 @@ from docktide.llm.corpus import row_key, use_small_arrow_batches, whole_text
 from docktide.llm.expressions import let
 from docktide.llm.prefix_free import PrefixFreeParse, rolling_hashes
 from docktide.llm.ragged import Ragged, ranges, run_starts, slices
+from docktide.operators.joins import lookup, materialize_sized
 from docktide.storage.scratch import materialize, scratch_scope
 
 _SECTION_BITS = 17
@@ -84,8 +85,9 @@ def _repeated_windows(texts: DataFrame, settings: RepeatSettings, slack: int) ->
     with scratch_scope(texts.sparkSession) as scope:
         cut = partial(_cut_stretches, width=settings.min_bytes, slack=slack)
         stretches = materialize(texts.mapInArrow(cut, schema))
-        shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
-        candidates = scope.keep(stretches.join(shared, "anchor", "left_semi"))
+        anchors = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+        shared, few = materialize_sized(anchors.where("copies > 1").drop("copies"))
+        candidates = scope.keep(lookup(stretches, shared, "anchor", "inner", few, frequency="rows").drop("rows"))
     distinct = materialize(_fetch_distinct(candidates, texts, settings.min_bytes + slack))
     crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > settings.max_anchor_stretches))
     if not slack or crowded.isEmpty():
