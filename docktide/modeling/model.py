@@ -15,9 +15,9 @@ from docktide.modeling.features import FEATURES, LABEL
 from docktide.storage import files
 from docktide.storage.scratch import materialize, scratch_scope
 
-# The rows of one task in every pass of a fit. MLlib samples its thresholds per task, so this alone, and never the
-# cores at hand, decides how the rows are divided.
-_ROWS_PER_TASK = 50_000
+# The rows whose scan is taken to cost as much as merging one task's histograms, and the most that a task caches.
+_HISTOGRAM_ROWS = 4000
+_MAX_TASK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,20 @@ def fit_trees(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with scratch_scope(spark):
         merged = materialize(rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
-        tasks = math.ceil(merged.count() / _ROWS_PER_TASK)
-        arranged = merged.repartition(tasks, *features).sortWithinPartitions(*features)
+        arranged = merged.repartition(fit_tasks(merged.count()), *features).sortWithinPartitions(*features)
         trees = estimator.copy().setWeightCol("weight").fit(assembler.transform(arranged))
     return PipelineModel([assembler, trees])
 
 
+def fit_tasks(rows: int) -> int:
+    """The tasks of every pass of a fit. MLlib samples thresholds per task, so the cores at hand must not decide this.
+
+    Each task ships histograms of a fixed size for every level of every tree. The time for those grows with the tasks
+    and that for the scan shrinks, so their sum is least at a square root of the rows.
+    """
+    return math.ceil(max(math.sqrt(rows / _HISTOGRAM_ROWS), rows / _MAX_TASK_ROWS))
+
+
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """``rows`` with the model's unrounded prediction. Accepts a stream."""
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))

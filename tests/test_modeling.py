@@ -77,6 +77,10 @@ def test_folds_take_equal_parts_from_the_end(spark, rows, folds):
     assert [row[2] for row in rows_of(validation.with_fold(spark.range(rows), ["id"]))] == folds
 
 
+def test_a_larger_fit_gets_more_tasks_and_larger_ones_of_bounded_size():
+    assert [model.fit_tasks(rows) for rows in (1, 60_000, 10**8, 10**11)] == [1, 4, 159, 50_000]
+
+
 def test_merging_rows_into_cells_keeps_their_weight(spark, settings):
     rows = frame(spark, f"station_id long, hour_of_day int, {LABEL} long", [(1, 8, 0)] * 9 + [(1, 8, 10), (1, 9, 4)])
     scored = model.predict(model.fit_flow_model(rows, settings, ["station_id", "hour_of_day"]), rows)
