@@ -63,20 +63,23 @@ class _Search:
             state = state.withColumn("community", F.col("node")) if start is None else state.join(start, "node")
             state, few_nodes = materialize_sized(state)
             tried, kept = Relay(), Relay()
-            accepted, best_modularity, share, sweeps = None, -math.inf, _MOVING_SHARE, 0
+            accepted, best, share, sweeps = None, {"modularity": -math.inf}, _MOVING_SHARE, 0
             while True:
-                choices = tried.store(self._choices(links, state, few_nodes))
-                modularity, possible = choices.agg(total("modularity"), total("gain")).first()
-                if modularity > best_modularity + 1e-12:
-                    if possible <= self.tolerance:
+                choices, outcome = tried.store_observing(
+                    self._choices(links, state, few_nodes),
+                    modularity=total("modularity"),
+                    possible=total("gain"),
+                    keenest=F.max_by("node", F.struct("gain", "node")),
+                )
+                if outcome["modularity"] > best["modularity"] + 1e-12:
+                    if outcome["possible"] <= self.tolerance:
                         return scope.keep(choices.select("node", "community")) if sweeps else None
-                    accepted, best_modularity, tried, kept = choices, modularity, kept, tried
+                    accepted, best, tried, kept = choices, outcome, kept, tried
                 else:
                     share /= 2
-                state, sweeps = self._moved(accepted, share), sweeps + 1
+                state, sweeps = self._moved(accepted, share, best["keenest"]), sweeps + 1
 
-    def _moved(self, choices: DataFrame, share: float) -> DataFrame:
-        keenest = choices.agg(F.max_by("node", F.struct("gain", "node"))).scalar()
+    def _moved(self, choices: DataFrame, share: float, keenest: int) -> DataFrame:
         drawn = F.pmod(F.xxhash64("node", F.lit(next(self.seeds))), 1 << 32) < share * (1 << 32)
         return choices.withColumn(
             "community", F.when(drawn | (F.col("node") == keenest), F.col("best")).otherwise(F.col("community"))

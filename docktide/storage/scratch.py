@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -54,9 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and the values of some aggregates over the rows, which cost no further pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    return _observed(materialize, rows, aggregates)
 
 
 class Relay:
@@ -74,6 +72,10 @@ class Relay:
         self._held = [folder]
         return stored
 
+    def store_observing(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:meth:`store`, and the values of some aggregates over the rows, which cost no further pass."""
+        return _observed(self.store, rows, aggregates)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -115,6 +117,14 @@ def _free(spark: SparkSession, made: list[str]) -> None:
         file_system.delete(path, True)
 
 
+def _observed(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table and scan it. It supersedes the shuffle files behind it, so Spark may drop those at once."""
     spark = rows.sparkSession
