@@ -12,7 +12,7 @@ from docktide.functions.flow import deficit, is_critical, surplus
 from docktide.operators.joins import lookup, stack
 from docktide.operators.matching import nearest_first_pairs
 from docktide.operators.proximity import cube, nearby_pairs
-from docktide.operators.sequences import with_position
+from docktide.operators.sequences import Sequences, sum_before, with_position
 from docktide.plans.forecasts import PREDICTED
 from docktide.plans.station_dimension import located_stations, usable_capacities
 from docktide.plans.territories import plan_areas
@@ -85,29 +85,15 @@ def depot_workload(imbalances: DataFrame, depots: DataFrame) -> DataFrame:
     must carry to settle the larger of the two directions.
     """
     imbalances = materialize(imbalances)
-    fleets = depots.where((F.col("trucks") > 0) & (F.col("truck_capacity") > 0)).select(
-        "depot_id",
-        "range_m",
-        geo.point(F.col("lat"), F.col("lon")).alias("point"),
-        (F.col("trucks").cast("long") * F.col("truck_capacity")).alias("fleet_bikes"),
-    )
-    longest_m = fleets.agg(F.greatest(F.max("range_m"), F.lit(0))).first()[0]
-    distance = geo.distance_m(F.col("a.point"), F.col("b.point"))
-    nearest = (
-        nearby_pairs(imbalances.select("station_id", "point").distinct(), fleets, longest_m / 2 + 1)
-        .where(2 * distance <= F.col("b.range_m"))
-        .groupBy("a.station_id")
-        .agg(F.min(F.struct(distance.alias("distance_m"), "b.depot_id", "b.fleet_bikes")).alias("depot"))
-        .select("station_id", "depot.*")
-    )
     workload = (
-        imbalances.join(nearest, "station_id", "left")
+        _with_depots(imbalances, depots)
+        .withColumn("fleet_bikes", F.col("trucks").cast("long") * F.col("truck_capacity"))
         .groupBy("shift_start", "depot_id", "fleet_bikes")
         .agg(
             F.count("*").alias("stations"),
             total(surplus(F.col("surplus"))).alias("bikes_to_collect"),
             total(deficit(F.col("surplus"))).alias("bikes_to_bring"),
-            F.max("distance_m").alias("farthest_m"),
+            F.max("home_m").alias("farthest_m"),
         )
     )
     larger = F.greatest("bikes_to_collect", "bikes_to_bring")
@@ -141,6 +127,59 @@ def plan_truck_routes(
     return stack(visits, _left_undone(wanted, unsettled))
 
 
+def plan_depot_tours(
+    imbalances: DataFrame, depots: DataFrame, truck: Truck = Truck(), territory_stations: int = 250
+) -> DataFrame:
+    """Round trips from each depot that even out the :func:`shift_imbalances` of its stations, one row per stop.
+
+    Stations belong to depots as in :func:`depot_workload`. A tour keeps to its depot's truck capacity and range, the
+    way back included, and to the other limits of ``truck``; ``tour_m`` is its whole length. The tours that move most
+    bikes go first: they are dealt to the trucks by ``truck_no``, and ``turn`` counts each truck's tours in the shift.
+    What is left is listed as in :func:`plan_truck_routes`, or as ``over out of range`` or ``short out of range``.
+    """
+    wanted = materialize(_with_depots(materialize(imbalances), depots))
+    served, unserved = wanted.where("depot_id IS NOT NULL"), wanted.where("depot_id IS NULL")
+    stops, unsettled = plan_areas(served.withColumn("area", F.col("depot_id")), truck, territory_stations)
+    visits = materialize(stops.select(*_TOUR, "depot_id", "trucks", "home_m", *_visit()))
+    tours = visits.groupBy(*_TOUR, F.struct("shift_start", "depot_id").alias("fleet")).agg(
+        F.sum("bikes").alias("handled"), (F.sum("leg_m") + F.max_by("home_m", "stop_no")).alias("tour_m")
+    )
+    queues = Sequences.per_key(tours, "fleet", [F.desc("handled"), "tour_m", "tour"])
+    driven = visits.join(queues.look_back(rank=sum_before(F.lit(1))).rows(), _TOUR).selectExpr(
+        "shift_start",
+        "depot_id",
+        "rank % trucks + 1 AS truck_no",
+        "rank DIV trucks + 1 AS turn",
+        "tour_m",
+        "stop_no",
+        "station_id",
+        "action",
+        "bikes",
+        "load_after",
+        "leg_m",
+    )
+    unreached = _without_tour(unserved, F.col("surplus"), "over out of range", "short out of range")
+    return stack(driven, _left_undone(wanted, unsettled), unreached)
+
+
+def _with_depots(imbalances: DataFrame, depots: DataFrame) -> DataFrame:
+    """Add the id and fleet of the depot that serves each station, and its distance ``home_m``; null if none does."""
+    fleet = ["depot_id", "trucks", "truck_capacity", "range_m"]
+    yards = depots.where((F.col("trucks") > 0) & (F.col("truck_capacity") > 0)).select(
+        *fleet, geo.point(F.col("lat"), F.col("lon")).alias("point")
+    )
+    longest_m = yards.agg(F.greatest(F.max("range_m"), F.lit(0))).first()[0]
+    distance = geo.distance_m(F.col("a.point"), F.col("b.point"))
+    nearest = (
+        nearby_pairs(imbalances.select("station_id", "point").distinct(), yards, longest_m / 2 + 1)
+        .where(2 * distance <= F.col("b.range_m"))
+        .groupBy("a.station_id")
+        .agg(F.min(F.struct(distance.alias("home_m"), *[f"b.{name}" for name in fleet])).alias("depot"))
+        .select("station_id", "depot.*")
+    )
+    return imbalances.join(nearest, "station_id", "left")
+
+
 def _visit() -> list[Column | str]:
     """What a crew needs to know of a stop."""
     along_tour = Window.partitionBy(*_TOUR).orderBy("stop_no")

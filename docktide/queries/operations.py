@@ -50,6 +50,13 @@ def depot_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.depot_workload(imbalances, tables.truck_depots())
 
 
+def plan_depot_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each truck's pre-shift round trips from its depot, within its capacity and range, one row per stop."""
+    tables = Tables(spark, data_dir)
+    imbalances = dispatch.shift_imbalances(tables.forecasts(), tables.stations())
+    return dispatch.plan_depot_tours(imbalances, tables.truck_depots())
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes would gather in the long run if mostly riders moved them."""
     return network.station_flow_rank(Tables(spark, data_dir).trips())

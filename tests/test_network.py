@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import partial
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -172,3 +172,34 @@ def test_truck_routes_are_feasible_short_and_account_for_every_bike(spark):
         assert all(0 <= stop.load_after <= Truck.bikes for stop in stops) and stops[-1].load_after == 0
     legs = [stop.leg_m for stops in tours.values() for stop in stops[1:]]
     assert np.mean(legs) < np.mean([metres(a, b) for a, b in combinations(stations, 2)]) / 3
+
+
+def test_depot_tours_keep_to_their_fleet_and_account_for_every_bike(spark):
+    rng = random.Random(11)
+    stations = stations_at(rng, blob(rng, 90, 0, 0, 3000) + [(40_000, 0)])
+    # Trucks, their capacity and their range. The first depot cannot serve anyone.
+    fleets = {2**40: (0.0, 0, 40, 90_000), 2**40 + 1: (-0.01, 2, 15, 7000), 2**40 + 2: (0.01, 3, 30, 12_000)}
+    depots = {number: (*station(number, lon=lon)[:4], *fleet) for number, (lon, *fleet) in fleets.items()}
+    predicted = {row[0]: rng.choice([-25, -12, 10, 18]) for row in stations}
+    forecasts = frame(spark, schemas.FORECASTS, [(at(8), number, Decimal(net)) for number, net in predicted.items()])
+    imbalances = dispatch.shift_imbalances(forecasts, frame(spark, schemas.STATIONS, stations))
+    yards = frame(spark, schemas.TRUCK_DEPOTS, list(depots.values()))
+
+    accounted, tours = Counter(), defaultdict(list)
+    for stop in dispatch.plan_depot_tours(imbalances, yards, territory_stations=40).orderBy("stop_no").collect():
+        accounted[stop.station_id] += stop.bikes if "pick" in stop.action or "over" in stop.action else -stop.bikes
+        tours[stop.depot_id, stop.turn, stop.truck_no].append(stop)
+    assert accounted == predicted
+    undone = tours.pop((None, None, None))
+    assert [stop.station_id for stop in undone if "range" in stop.action] == [stations[-1][0]]
+    assert sum(stop.bikes for stop in undone) < sum(map(abs, predicted.values())) / 2
+
+    places, handled = {row[0]: row for row in stations}, defaultdict(list)
+    for (depot_id, turn, truck_no), stops in sorted(tours.items()):
+        *_, trucks, capacity, range_m = depot = depots[depot_id]
+        legs = [metres(a, b) for a, b in pairwise([depot, *(places[stop.station_id] for stop in stops), depot])]
+        assert [stop.leg_m for stop in stops] == legs[:-1] and stops[0].tour_m == sum(legs) <= range_m
+        assert all(0 <= stop.load_after <= capacity for stop in stops) and stops[-1].load_after == 0
+        assert (turn - 1, truck_no - 1) == divmod(len(handled[depot_id]), trucks)
+        handled[depot_id].append(sum(stop.bikes for stop in stops))
+    assert len(handled) == 2 and all(bikes == sorted(bikes, reverse=True) for bikes in handled.values())
