@@ -1,8 +1,9 @@
 """Finding and redacting credentials, in built-in Spark expressions only.
 
-Three base patterns catch secrets of a known shape. Any other long token is a secret if it passes the battery in
-:mod:`docktide.llm.randomness`. How well it must pass is calibrated on the whole corpus, for each encoding and band
-of lengths apart: short tokens give the tests little to go by, so more look-alikes slip through there.
+Three base patterns catch secrets of a known shape. Any other long token is a secret if one of its cores, the
+stretches left without fixed labels such as ``sk_live_``, passes the battery in :mod:`docktide.llm.randomness`. How
+well it must pass is calibrated on the whole corpus, for each encoding and band of lengths apart: short cores give the
+tests little to go by, so more look-alikes slip through there.
 """
 
 from collections import defaultdict
@@ -24,9 +25,17 @@ KINDS = (*BASE_KINDS, "random")
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_TOKEN = "[A-Za-z0-9+/_-]{20,}={0,2}"
+_MIN_TOKEN_CHARACTERS = 20
+_TOKEN = f"[A-Za-z0-9+/_-]{{{_MIN_TOKEN_CHARACTERS},}}={{0,2}}"
 _MIN_ASSIGNED_CHARACTERS = 6
 
+# "_", "/" and "-" divide a token into parts, and a part in one case or capitalised is a label. The body reaches from
+# the first other part to the last, so it holds a key together whose own alphabet has those three characters.
+_LABEL = "(?:[A-Z]?[a-z0-9]*+|[A-Z0-9]*+)(?:[_/-]|$)"
+_BODY = f"^(?:{_LABEL})*+((?:.*[_/-])?(?!{_LABEL})[^_/-]+)"
+_LONG_PART = f"[^_/-]{{{_MIN_TOKEN_CHARACTERS},}}"
+_MIN_BODY_CHARACTERS = 8
+
 # The p-values that a cutoff may take. Above the last one, only random tokens are taken to occur.
 _CUTOFFS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 
@@ -38,12 +47,14 @@ _END_BITS = 32
 def calibrate_cutoffs(documents: DataFrame, false_discovery_rate: float = 0.05) -> dict[str, float]:
     """The least ``p_random`` of a secret for each stratum, which is named like ``base64/32`` for lengths 32 to 63.
 
-    The p-values of random tokens are uniform, so those above one half tell how many random tokens lie above any
+    The p-values of random cores are uniform, so those above one half tell how many random cores lie above any
     lower cutoff (Storey, 2002). The surplus there are false discoveries. Each stratum gets the lowest cutoff at which
-    their estimated share stays within the rate. Every different token of the corpus counts, and counts once.
+    their estimated share stays within the rate. Every different core of the corpus counts, and counts once.
     """
     tokens = documents.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)).alias("token")).distinct()
-    tested = tokens.select(F.inline(F.array(_tested(F.col("token")))))
+    token, core = F.col("token"), F.col("core")
+    cores = tokens.select(token, F.explode(_cores(token)).alias("core")).where(_stands_for(core, token))
+    tested = cores.select(core).distinct().select(F.inline(F.array(_tested(core))))
     passed = F.explode(F.filter(F.lit(list(_CUTOFFS)), lambda cutoff: F.col("p_random") >= cutoff))
     passing = defaultdict(lambda: dict.fromkeys(_CUTOFFS, 0))
     # There is one count per encoding, power of two and cutoff.
@@ -68,7 +79,7 @@ def secret_spans(text: Column, cutoffs: Mapping[str, float]) -> Column:
         def passes(test: Column) -> Column:
             return test["p_random"] >= F.coalesce(by_stratum[test["stratum"]], F.lit(_CUTOFFS[0]))
 
-        return let(_tested(match), passes)
+        return F.exists(_cores(match), lambda core: _stands_for(core, match) & let(_tested(core), passes))
 
     def in_order(base: Column) -> Column:
         by_kind = F.array_append(base, F.array_except(_extents(text, _TOKEN, is_random), F.flatten(base)))
@@ -103,14 +114,31 @@ def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, mar
     return documents.withColumn("text", F.coalesce(let(whole_text(), redacted), "text"))
 
 
-def _tested(token: Column) -> Column:
-    """A token's ``stratum`` and ``p_random``."""
-    band = F.pow(2, F.length(F.bin(F.length(token))) - 1).cast("long")
+def _cores(token: Column) -> Column:
+    """The stretches by which a token is judged: its long parts and its body, or else all of it.
+
+    Labels would bend the p-values of all keys of a kind alike, which calibration would take for look-alikes. Keeping
+    only the most random stretch would bend them the other way, and hide real look-alikes.
+    """
+    plain = F.translate(token, "=", "")
+    body, parts = F.regexp_extract(plain, _BODY, 1), F.regexp_extract_all(plain, F.lit(_LONG_PART), 0)
+    without_body = F.when(F.size(parts) > 0, parts).otherwise(F.array(plain))
+    return F.when(F.length(body) >= _MIN_BODY_CHARACTERS, F.array_union(F.array(body), parts)).otherwise(without_body)
+
+
+def _stands_for(core: Column, token: Column) -> Column:
+    """Short names often look random, so a short core counts only if its token might be a secret as a whole."""
+    return (F.length(core) >= _MIN_TOKEN_CHARACTERS) | (randomness_battery(token)["p_random"] >= _CUTOFFS[0])
+
+
+def _tested(core: Column) -> Column:
+    """A core's ``stratum`` and ``p_random``."""
+    band = F.pow(2, F.length(F.bin(F.length(core))) - 1).cast("long")
 
     def summary(test: Column) -> Column:
         return F.struct(F.concat_ws("/", test["encoding"], band).alias("stratum"), test["p_random"].alias("p_random"))
 
-    return let(randomness_battery(token), summary)
+    return let(randomness_battery(core), summary)
 
 
 def _lowest_safe_cutoff(passing: Mapping[float, int], false_discovery_rate: float) -> float:

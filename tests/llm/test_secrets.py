@@ -20,6 +20,8 @@ from tests.support import frame, in_order, physical_plan, rows_of
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
+BASE62 = string.ascii_letters + string.digits
+
 
 def base_spans(text):
     spans = [
@@ -106,6 +108,34 @@ def test_look_alikes_raise_the_cutoff_of_their_own_lengths_only(spark):
     assert false_discoveries(cutoffs) < false_discoveries({}) / 4
 
 
+@pytest.mark.parametrize(
+    ("shape", "alphabet", "length"),
+    [("sk_live_{}", BASE62, 24), ("glpat-{}", BASE62 + "-_", 20), ("key-{}-prod", BASE62, 16)],
+    ids=["long part", "separators in the key", "short key between labels"],
+)
+def test_labelled_keys_are_redacted_however_many_there_are(spark, shape, alphabet, length):
+    # The keys are made up for the test.
+    draw = random.Random(4)
+    rows = [(n, "Bearer " + shape.format("".join(draw.choices(alphabet, k=length)))) for n in range(10_000)]
+    for n_keys in (10, 10_000):
+        redacted = secrets.redact_secrets(documents(spark, rows[:n_keys])).collect()
+        assert sum(row.text == "Bearer [REDACTED]" for row in redacted) >= 0.98 * n_keys
+
+
+def test_a_label_does_not_let_look_alikes_through(spark):
+    draw = random.Random(5)
+    mostly_small = string.ascii_lowercase * 5 + string.ascii_uppercase
+    rows = [(n, "id_" + "".join(draw.choices(mostly_small, k=22))) for n in range(1000)]
+    assert sum(bool(row.spans) for row in secrets.scan_secrets(documents(spark, rows)).collect()) < 20
+
+
+def test_one_key_in_many_paths_counts_once(spark):
+    # The key is made up for the test.
+    key = "".join(random.Random(6).choices(BASE62, k=24))
+    rows = [(n, f"hooks/services/incoming/{key}/messages/{n}") for n in range(500)]
+    assert {row.text for row in secrets.redact_secrets(documents(spark, rows)).collect()} == {"[REDACTED]"}
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     rows = [(1, f"😀 token = '{'0f' * 20}' and AKIA{'X7' * 8}é"), (2, "password=hunter22"), (2, "password=hunter22")]
     expected = [(1, "😀 [REDACTED]' and [REDACTED]é"), (2, "[REDACTED]"), (2, "[REDACTED]")]
