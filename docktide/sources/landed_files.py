@@ -2,8 +2,8 @@
 
 import posixpath
 import re
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from docktide.operators.joins import is_small, lookup
 from docktide.storage import files
-from docktide.storage.scratch import new_folder
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
+# Each read has aliases of its own, so Hadoop must not keep the views that hold them.
+_UNCACHED_VIEWS = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+
+# One task per file, in the given order, that gets the file byte by byte.
+_BYTES_BY_FILE = {
+    "fixedlengthinputformat.record.length": "1",
+    "mapreduce.input.fileinputformat.split.minsize": str(2**63 - 1),
+    "mapreduce.input.fileinputformat.list-status.num-threads": "1",
+}
+
 
 class LandedFile(NamedTuple):
     """A file by its path below the folder, with what tells whether it has changed."""
@@ -52,26 +61,31 @@ def read_text(spark: SparkSession, root: str, names: Sequence[str], whole_files:
     """The named files as rows of ``value``, one per line or per file, read in parallel.
 
     Each row also has its ``source_file``, Spark's file ``metadata``, a ``serial`` that counts up within a block, and
-    ``has_mark`` for a file with a byte-order mark, which Spark drops from a first line. A file that cannot be opened
-    raises an error that names it.
+    ``has_mark`` where Spark dropped a byte-order mark from the file's first line; a whole file keeps its mark. Only
+    tasks open the files. One that cannot be opened raises an error that names it.
     """
-    locations, marks, copies = [], [], None
-    for name in names:
+    locations, long_enough, options = [], [], {}
+    for number, name in enumerate(names):
         location = files.qualified(spark, f"{root}/{name}")
+        file_system, path = files.resolve(spark, location)
         try:
-            marks.append(_first_bytes(spark, location, len(_BYTE_ORDER_MARK)) == _BYTE_ORDER_MARK)
-            if posixpath.basename(name).startswith("_"):
-                # Spark skips such a file even when it is named outright, so it reads a copy.
-                copies = copies or files.qualified(spark, new_folder(spark))
-                location = _copy(spark, location, f"{copies}/{len(locations)}")
+            n_bytes = file_system.getFileStatus(path).getLen()
         except Py4JJavaError as error:
             raise OSError(f"cannot read {name} in {root}") from error
+        if posixpath.basename(name).startswith("_"):
+            # Spark skips such a file even when it is named outright, so it reads it in place under an alias.
+            options |= {**_UNCACHED_VIEWS, f"fs.viewfs.mounttable.landed.link./{number}": path.toUri().toString()}
+            location = f"viewfs://landed/{number}"
         locations.append(location)
+        if n_bytes >= len(_BYTE_ORDER_MARK):
+            long_enough.append(location)
+    marked = set() if whole_files else _with_mark(spark, long_enough, options)
+    marks = [location in marked for location in locations]
     paths = [re.sub(_SCHEME_AND_HOST, "", location) for location in locations]
     kinds = pa.schema({"path": pa.string(), "source_file": pa.string(), "has_mark": pa.bool_()})
     listing = pa.table([paths, list(names), marks], schema=kinds)
 
-    text = spark.read.text([_literal_path(location) for location in locations], wholetext=whole_files)
+    text = spark.read.options(**options).text(list(map(_literal_path, locations)), wholetext=whole_files)
     encoded = F.replace(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
     rows = text.select(
         "value",
@@ -101,13 +115,26 @@ def _literal_path(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def _first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
-    file_system, path = files.resolve(spark, location)
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readNBytes(count))
-
-
-def _copy(spark: SparkSession, source: str, target: str) -> str:
-    ends = [*files.resolve(spark, source), *files.resolve(spark, target)]
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
-    return target
+def _with_mark(spark: SparkSession, locations: Sequence[str], options: Mapping[str, str]) -> set[str]:
+    """Those of some non-empty files that begin with a byte-order mark. Each task stops after its file's first bytes."""
+    if not locations:
+        return set()
+    mark = _BYTE_ORDER_MARK
+
+    def if_marked(number: int, records: Iterator[tuple[int, bytes]]) -> list[int]:
+        return [number] if b"".join(byte for _, byte in islice(records, len(mark))) == mark else []
+
+    listed = ",".join(re.sub(r"([\\,])", r"\\\1", _literal_path(location)) for location in locations)
+    try:
+        contents = spark.sparkContext.newAPIHadoopRDD(
+            "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.BytesWritable",
+            conf={**options, **_BYTES_BY_FILE, "mapreduce.input.fileinputformat.inputdir": listed},
+            batchSize=len(mark),
+        )
+        if contents.getNumPartitions() != len(locations):
+            raise OSError("a file was emptied while it was being read")
+        return {locations[number] for number in contents.mapPartitionsWithIndex(if_marked).collect()}
+    except Py4JJavaError as error:
+        raise OSError(f"cannot read a file: {error.java_exception.getMessage()}") from error

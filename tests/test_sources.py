@@ -3,13 +3,16 @@
 import json
 import os
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 
 from docktide import schemas
+from docktide.sources.landed_files import read_text
 from docktide.sources.ledgers import header_drift, parse_ledgers, read_ledger_files, read_ledger_lines
 from docktide.sources.station_feed import latest_documents, parse_documents, read_station_fetches, station_entries
 from docktide.sources.weather import parse_readings, read_weather_downloads
+from docktide.storage import files
 from tests.support import LEDGER_HEADER, at, frame, rows_of, write_text
 
 
@@ -60,6 +63,27 @@ def test_underscores_hide_no_ledger_and_a_byte_order_mark_is_reported(spark, tmp
     assert rows_of(header_drift(lines).where("has_bom"), "source_file") == [("_resent.csv",), ("a.csv",)]
 
 
+def test_files_are_read_in_place_and_opened_by_tasks_only(spark, tmp_path, monkeypatch):
+    resolve, odd = files.resolve, "_re, sent [1]+%41 é.csv"
+
+    def names_only(spark, location):
+        file_system, path = resolve(spark, location)
+        return SimpleNamespace(makeQualified=file_system.makeQualified, getFileStatus=file_system.getFileStatus), path
+
+    contents = {"empty.csv": "", odd: "\ufeffold", "_plain.csv": "plain", "a,{b}.csv": "\ufeffmarked", "c.csv": "c"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    monkeypatch.setattr(files, "resolve", names_only)
+    lines = read_text(spark, str(tmp_path), list(contents))
+    (tmp_path / odd).write_bytes("\ufeffnew".encode())
+    assert rows_of(lines, "source_file", "value", "has_mark") == [
+        ("_plain.csv", "plain", False),
+        (odd, "new", True),
+        ("a,{b}.csv", "marked", True),
+        ("c.csv", "c", False),
+    ]
+
+
 def test_a_ledger_that_cannot_be_opened_is_named(spark, tmp_path):
     with pytest.raises(OSError, match="gone.csv"):
         read_ledger_files(spark, str(tmp_path), ["gone.csv"])
