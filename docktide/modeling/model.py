@@ -4,17 +4,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.config import setting
+from docktide.modeling import boosting
+from docktide.modeling.cells import binning, split_thresholds, weighted_cells
+from docktide.modeling.ensemble import as_mllib_model
 from docktide.modeling.features import FEATURES, LABEL
 from docktide.storage import files
 from docktide.storage.scratch import materialize, scratch_scope
 
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(boosting)
+
 # The rows whose scan is taken to cost as much as merging one task's histograms, and the most that a task caches.
 _HISTOGRAM_ROWS = 4000
 _MAX_TASK_ROWS = 2_000_000
@@ -25,7 +32,8 @@ class ModelSettings:
     """The size of the ensemble and how fast it learns.
 
     A split chooses among ``bins`` thresholds per feature; raise that to the number of stations if a tree must be able
-    to single out any of them. A leaf needs ``min_leaf_share`` of the training rows.
+    to single out any of them. A leaf needs ``min_leaf_share`` of the training rows. The ``seed`` draws a forest's
+    features; boosting leaves nothing to chance.
     """
 
     trees: int = 200
@@ -60,23 +68,34 @@ class ModelSettings:
 def fit_flow_model(
     rows: DataFrame, settings: ModelSettings = ModelSettings(), features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> PipelineModel:
-    """Fit boosted regression trees on squared error."""
-    # MLlib fits each tree to twice the residual, so half the step gives the usual meaning of a learning rate.
-    boosting = GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **settings.tree_params())
-    return fit_trees(boosting, rows, features, label)
+    """Fit boosted regression trees on squared error, on all ``rows``. Without any, the model predicts 0."""
+    if settings.trees < 1 or settings.depth < 0 or settings.bins < 2 or not 0 < settings.learning_rate <= 2:
+        raise ValueError(f"cannot fit a model with {settings}")
+    spark, rows = rows.sparkSession, _or_zeros(rows, *features, label)
+    thresholds = split_thresholds(rows, features, settings.bins)
+    bins = binning(thresholds)
+    sizes = {name: len(cuts) + 1 for name, cuts in zip(bins.getOutputCols(), thresholds.values(), strict=True)}
+    with scratch_scope(spark):
+        cells = materialize(weighted_cells(rows, bins, label))
+        trees = boosting.boost(
+            cells, sizes, settings.trees, settings.depth, settings.learning_rate, settings.min_leaf_share
+        )
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return PipelineModel([assembler, as_mllib_model(spark, trees, list(thresholds.values()))])
 
 
-def fit_trees(
-    estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, features: Sequence[str], label: str
-) -> PipelineModel:
+def _or_zeros(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows``, or one row of zeros if there are none."""
+    return rows.sparkSession.range(1).select(*[F.lit(0.0).alias(name) for name in columns]) if rows.isEmpty() else rows
+
+
+def fit_trees(estimator: RandomForestRegressor, rows: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Fit a tree ensemble on all ``rows``. The same rows give the same model on any cluster.
 
     Rows that are equal in every feature are merged into one weighted row with their mean label, which leaves the
     squared-error gain of every split unchanged. Without any rows, the model predicts 0.
     """
-    spark = rows.sparkSession
-    if rows.isEmpty():
-        rows = spark.range(1).select(*[F.lit(0.0).alias(name) for name in (*features, label)])
+    spark, rows = rows.sparkSession, _or_zeros(rows, *features, label)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with scratch_scope(spark):
         merged = materialize(rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
