@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docktide.functions.aggregates import total
 from docktide.functions.clock import hour_bucket
 from docktide.functions.flow import deficit
+from docktide.operators.partitions import spread
 
 
 def trip_legs(trips: DataFrame) -> DataFrame:
@@ -38,9 +39,12 @@ def net_flow() -> Column:
     return F.sum("inbound") - F.sum("outbound")
 
 
-def _count_hourly(legs: DataFrame, *also_by: str) -> DataFrame:
+def _count_hourly(trips: DataFrame, legs: DataFrame, *also_by: str) -> DataFrame:
+    keys = ["station_id", "demand_hour", *also_by]
     hourly = legs.withColumn("demand_hour", hour_bucket(F.col("event_time")))
-    return hourly.groupBy("station_id", "demand_hour", *also_by).agg(
+    if not trips.isStreaming:
+        hourly = spread(hourly, keys, 2 * trips.count())
+    return hourly.groupBy(*keys).agg(
         F.sum("inbound").alias("inbound_volume"),
         F.sum("outbound").alias("outbound_volume"),
         net_flow().alias("net_inventory_change"),
@@ -55,12 +59,12 @@ def hourly_inventory_delta(trips: DataFrame) -> DataFrame:
     """
     unknown = F.col("station_id").isNull() | F.col("event_time").isNull()
     legs = trip_legs(trips).withColumn("direction", F.when(unknown, F.col("inbound")))
-    return _count_hourly(legs, "direction").drop("direction")
+    return _count_hourly(trips, legs, "direction").drop("direction")
 
 
 def station_hours(trips: DataFrame) -> DataFrame:
     """The rows of :func:`hourly_inventory_delta` with a known station and hour. Accepts a stream."""
-    return _count_hourly(known_legs(trips))
+    return _count_hourly(trips, known_legs(trips))
 
 
 def network_hours(delta: DataFrame) -> DataFrame:

@@ -51,6 +51,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Give each task of a large grouping or window 100 rows."""
+    spark.conf.set("spark.docktide.maxTaskRows", "100")
+    yield
+    spark.conf.unset("spark.docktide.maxTaskRows")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Lower every size limit, so that small inputs take the salted and sliced paths meant for large ones."""
