@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from docktide.operators.joins import restrict, stack
+from docktide.operators.partitions import spread
 from docktide.schemas import conform, empty, extended
 from docktide.storage import files
 
@@ -145,8 +146,8 @@ class KeyedTable:
                 covered = batch_ids[-1]
                 parts.append(level.read(batch_ids, partitions))
         versions = stack(*parts) if parts else self._levels[0].read([])
-        current = self._combine(versions if only is None else restrict(versions, only))
-        return current.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
+        wanted = spread(versions, self._keys, versions.count()) if only is None else restrict(versions, only)
+        return self._combine(wanted).where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
 
     def keys_changed_since(self, batch_id: int) -> DataFrame:
         """The keys that later batches wrote, once per batch."""

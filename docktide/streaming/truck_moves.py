@@ -1,9 +1,9 @@
 """Truck moves from a stream of trips that arrive in any order.
 
 A late trip can land between any two earlier ones, so the whole history must stay reachable. It is kept in
-Parquet by month rather than in per-bike state, which would grow without limit. A batch rereads only the
-bike-months that it touches. Of each bike's other months it needs just the first and the last ride, since no
-other ride of theirs can be next to a new one. Both tables are sorted by bike, so that the scans skip other bikes.
+Parquet by month rather than in per-bike state, which would grow without limit. A batch rereads its bikes' rides
+only in the months that it touches. Of each bike's other months it needs just the first and the last ride, since no
+other ride of theirs can be next to a new one. The files are sorted by bike, so that the scans skip other bikes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from docktide import schemas
 from docktide.functions.clock import month_start
-from docktide.operators.joins import may_hold, restrict, stack
+from docktide.operators.joins import materialize_sized, may_hold, restrict, stack
 from docktide.plans.bikes import RIDE_ORDER, idle_spells, is_traceable
 from docktide.storage.batches import AppendTable, KeyedTable, values_of
 from docktide.storage.scratch import materialize
@@ -35,32 +35,43 @@ _MOVES = schemas.declare(
 )
 
 
+class _MonthEnds(KeyedTable):
+    """Each bike-month's first and last ride. A batch adds those of its own rides, and the outermost ones hold."""
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        outermost = F.min("first").alias("first"), F.max("last").alias("last")
+        return versions.groupBy(*_BIKE_MONTH).agg(*outermost, F.lit(False).alias("withdrawn"))
+
+
 def truck_moves(trips: DataFrame, location: str) -> StreamJob:
     """Keep the table of truck moves, adding, changing or withdrawing moves as late trips fill gaps."""
     spark = trips.sparkSession
-    history = AppendTable(spark, f"{location}/history", _HISTORY, "month", cluster_by=["bike_id", *RIDE_ORDER])
-    month_ends = KeyedTable(spark, f"{location}/month_ends", _MONTH_ENDS, _BIKE_MONTH, cluster_by=_BIKE_MONTH)
+    history = AppendTable(spark, f"{location}/history", _HISTORY, "month")
+    month_ends = _MonthEnds(spark, f"{location}/month_ends", _MONTH_ENDS, _BIKE_MONTH)
     moves = KeyedTable(spark, f"{location}/table", _MOVES, ["trip_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history.append(materialize(batch), batch_id)
-        touched = materialize(history.read([batch_id]).select(*_BIKE_MONTH).distinct())
-        of_these_bikes = may_hold(touched, "bike_id")
-        rides = history.read(partitions=values_of(touched, "month")).where(of_these_bikes)
-        reread = materialize(restrict(rides, touched).withColumn("is_new", F.col("batch_id") == batch_id))
+        history.append(batch.sortWithinPartitions("month", "bike_id", *RIDE_ORDER), batch_id)
+        arrived = history.read([batch_id])
+        bikes, few = materialize_sized(arrived.select("bike_id").distinct())
+        months, of_these_bikes = values_of(arrived, "month"), may_hold(bikes, "bike_id")
+        rides = history.read(partitions=months).where(of_these_bikes)
+        # Rides of other bikes change no move, so they are worth dropping only where that needs no shuffle of its own.
+        reread = (restrict(rides, bikes, few) if few else rides).withColumn("is_new", F.col("batch_id") == batch_id)
         other_ends = materialize(
-            month_ends.read(as_of=batch_id - 1, only=touched.select("bike_id"))
-            .where(of_these_bikes)
-            .join(touched, _BIKE_MONTH, "left_anti")
+            month_ends.read(as_of=batch_id - 1, only=bikes)
+            .where(of_these_bikes & ~F.col("month").isin(months))
             .select("bike_id", F.inline(F.array_distinct(F.array("first", "last"))), F.lit(False).alias("is_new"))
         )
         spells = idle_spells(stack(reread, other_ends), "is_new")
-        changed = F.when(F.col("is_new"), F.col("moved")).otherwise(F.col("previous_is_new"))
-        moves.merge(spells.where(changed).withColumn("withdrawn", ~F.col("moved")), batch_id)
+        moved = F.col("moved")
+        changed = F.when(F.col("is_new"), moved).otherwise(F.col("previous_is_new"))
+        details = {name: F.when(moved, F.col(name)) for name in _MOVES.names if name != "trip_id"}
+        moves.merge(spells.where(changed).withColumns({**details, "withdrawn": ~moved}), batch_id)
 
         ride = F.struct(*_RIDE.names)
-        ends = reread.groupBy(*_BIKE_MONTH).agg(F.min(ride).alias("first"), F.max(ride).alias("last"))
-        month_ends.merge(ends, batch_id)
+        ends = arrived.groupBy(*_BIKE_MONTH).agg(F.min(ride).alias("first"), F.max(ride).alias("last"))
+        month_ends.merge(ends.sortWithinPartitions(*_BIKE_MONTH), batch_id)
 
     dated = trips.where(is_traceable()).select(*_RIDE.names, "bike_id", month_start(F.col("start_time")).alias("month"))
     return batchwise(dated, location, store, moves.read)

@@ -100,6 +100,19 @@ def test_late_trips_change_and_withdraw_moves_across_months(trips, location):
     assert rows_of(job.result(), *columns) == [(1, 0, 8, 1)]
 
 
+def test_a_batch_stores_only_its_own_rides_and_no_details_of_withdrawn_moves(spark, trips, location, small_tasks):
+    job = truck_moves(trips.stream, str(location))
+    rides = [trip(number, number + (number == 7), at(number), number + 1) for number in range(300)]
+    for late in (0, 1):
+        trips.deliver(*rides[late::2])
+        job.catch_up()
+    assert rows_of(job.result(), "trip_id", "previous_trip_id") == [(7, 6)]
+    withdrawn = spark.read.parquet(str(location / "table" / "changes")).where("withdrawn")
+    assert set(rows_of(withdrawn, "previous_trip_id", "reappeared_time")) == {(None, None)}
+    ends = spark.read.parquet(str(location / "month_ends" / "changes"))
+    assert rows_of(ends, "batch_id", "first.trip_id", "last.trip_id") == [(0, 0, 298), (1, 1, 299)]
+
+
 def test_a_trip_waits_for_its_reading_and_is_matched_once(spark, tmp_path, trips, location):
     weather = Inbox(spark, tmp_path / "weather", schemas.WEATHER)
     job = trip_weather(trips.stream, weather.stream, str(location))
