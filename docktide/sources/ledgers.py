@@ -112,9 +112,10 @@ class Ledgers:
             text = parsing.cell_at(F.col("cells"), F.col("positions")[field.name])
             return parsing.plain_integer(text, field.dataType) if isinstance(field.dataType, IntegralType) else text
 
+        # Behind a generator the line is split once. Otherwise a later filter splits it anew for each use of a cell.
         return (
             laid_out.where(F.col("line_no") > F.col("header_line_no"))
-            .withColumn("cells", parsing.csv_cells(F.col("line")))
+            .withColumn("cells", F.explode(F.array(parsing.csv_cells(F.col("line")))))
             .select("source_file", "line_no", *[value(field).alias(field.name) for field in schemas.TRIPS])
         )
 

@@ -2,8 +2,11 @@
 
 import pytest
 
+from docktide.plans.gate import has_keys
 from docktide.queries import data_quality, operations, reports
-from tests.support import physical_plan
+from docktide.queries.inputs import ledger_lines
+from docktide.sources.ledgers import parse_ledgers
+from tests.support import LEDGER_HEADER, physical_plan, write_tables
 
 
 @pytest.mark.parametrize(
@@ -37,3 +40,10 @@ def test_hourly_flows_read_four_columns_once(spark, sample_dir):
 def test_totals_and_ranges_need_no_cross_join(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_a_ledger_line_is_split_once_even_under_a_filter_on_its_cells(spark, tmp_path):
+    folder = write_tables(tmp_path, {"ledger_lines": [("a.csv", 1, LEDGER_HEADER), ("a.csv", 2, "1,300,1,,2")]})
+    plan = physical_plan(parse_ledgers(ledger_lines(spark, folder)).where(has_keys()))
+    without_headers = plan.partition("BroadcastExchange")[0]
+    assert without_headers.count("split(line") == 1
