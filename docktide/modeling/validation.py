@@ -6,13 +6,13 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES
 from docktide.modeling.model import ModelSettings, fit_flow_model, fit_trees, predict, save_model
-from docktide.operators.joins import stack
-from docktide.operators.sequences import with_position
+from docktide.operators.joins import lookup, materialize_sized, stack
+from docktide.operators.sequences import Sequences, sum_before, with_position
 from docktide.parallel import concurrently
 from docktide.storage.scratch import materialize
 
@@ -31,11 +31,32 @@ def with_fold(rows: DataFrame, order: Sequence[str], folds: int = FOLDS, prefix:
     all parts before its own.
     """
     placed = with_position(rows, order, f"{prefix}position")
-    count = placed.count()
+    return placed.withColumn(f"{prefix}fold", _fold_at(F.col(f"{prefix}position"), placed.count(), folds))
+
+
+def in_folds(rows: DataFrame, order: Sequence[str], folds: int = FOLDS) -> DataFrame:
+    """Add just the ``fold`` of :func:`with_fold`, without sorting or copying all of the stored ``rows``.
+
+    Counts per leading key of ``order`` place nearly all rows. Only those of a key in which a fold ends are numbered.
+    """
+    key, count = order[0], rows.count()
+    sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_size")))
+    spans = Sequences.overall(sizes, [key]).look_back(_first=sum_before(F.col("_size"))).rows()
+    first, last = (_fold_at(F.col("_first") + offset, count, folds) for offset in (0, F.col("_size") - 1))
+    # Inside a struct a null key equals a null key, so that group joins like any other.
+    group = F.struct(key).alias("_group")
+    spans, few = materialize_sized(spans.select(group, "_first", F.when(first == last, first).alias("fold")))
+    grouped = rows.select("*", group)
+    whole = lookup(grouped, spans.where("fold IS NOT NULL"), "_group", "inner", small=few)
+    cut = lookup(grouped, spans.where("fold IS NULL"), "_group", "inner", small=True)
+    position = F.col("_first") + F.row_number().over(Window.partitionBy(key).orderBy(*order)) - 1
+    cut = materialize(cut.withColumn("fold", _fold_at(position, count, folds)))
+    return stack(whole, cut).drop("_group", "_first")
+
+
+def _fold_at(position: Column, count: int, folds: int) -> Column:
     test_size = count // (folds + 1)
-    position = F.col(f"{prefix}position")
-    folds_begun = sum((position >= count - later * test_size).cast("int") for later in range(1, folds + 1))
-    return placed.withColumn(f"{prefix}fold", folds_begun)
+    return sum((position >= count - later * test_size).cast("int") for later in range(1, folds + 1))
 
 
 def expanding_folds(hours: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -58,7 +79,7 @@ def _split(folded: DataFrame, fold: int, label: str = LABEL) -> tuple[DataFrame,
 
 
 def _latest_quarter(matrix: DataFrame, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
-    return _split(with_fold(matrix, TIME_ORDER), FOLDS, label)
+    return _split(in_folds(matrix, TIME_ORDER), FOLDS, label)
 
 
 def _errors(scored: DataFrame, *by: str) -> DataFrame:
@@ -73,7 +94,7 @@ def fold_predictions(
     matrix: DataFrame, settings: ModelSettings, order: Sequence[str], folds: int = FOLDS
 ) -> DataFrame:
     """The test rows of every fold, each predicted by a fresh model fitted on the rows before the fold."""
-    folded = with_fold(matrix, order, folds)
+    folded = in_folds(matrix, order, folds)
 
     def score(fold: int) -> DataFrame:
         train, test = _split(folded, fold)
