@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.operators.joins import lookup
+from docktide.operators.partitions import spread
 from docktide.plans.calendar import week_position, with_holiday_flag
 from docktide.plans.flows import station_hours
 from docktide.storage.scratch import materialize
@@ -42,9 +43,10 @@ class Conditions:
 
     def describe(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the calendar and weather features for the column ``time``. Accepts a stream."""
-        readings = self.weather.select(F.col("datetime_local").alias(time), *WEATHER_FEATURES)
+        measures = [F.col(name).cast("double") for name in WEATHER_FEATURES]
+        readings = self.weather.select(F.col("datetime_local").alias(time), *measures)
         fallback = self.fallback.columns()
-        filled = {name: F.coalesce(F.col(name).cast("double"), fallback[name]) for name in WEATHER_FEATURES}
+        filled = {name: F.coalesce(name, fallback[name]) for name in WEATHER_FEATURES}
         described = lookup(rows, readings, time).withColumns({**filled, **week_position(F.col(time))})
         return with_holiday_flag(described, self.holidays, F.col(time))
 
@@ -71,12 +73,15 @@ class FeatureMatrix:
 def feature_matrix(trips: DataFrame, weather: DataFrame, holidays: DataFrame) -> FeatureMatrix:
     """One row per station-hour with traffic: the features, the label and ``outbound_volume``.
 
-    Momentum is the mean departures of the station's previous two rows, however long ago those were.
+    Momentum is the mean departures of the station's previous two rows, however long ago those were. Neighbouring
+    stations stay together, so that a fit merges most of their rows before it shuffles them.
     """
     hours = materialize(station_hours(trips))
     conditions = Conditions(weather, holidays, typical_weather(hours, weather))
-    previous_two = Window.partitionBy("station_id").orderBy("demand_hour").rowsBetween(-2, -1)
-    with_momentum = hours.withColumn(MOMENTUM, F.zeroifnull(F.avg("outbound_volume").over(previous_two)))
+    history = Window.partitionBy("station_id").orderBy("demand_hour")
+    last, last_but_one = (F.lag("outbound_volume", back).over(history) for back in (1, 2))
+    momentum = F.zeroifnull((last + F.coalesce(last_but_one, last)) / 2)
+    with_momentum = spread(hours, ["station_id"], hours.count(), ranged=True).withColumn(MOMENTUM, momentum)
     rows = conditions.describe(with_momentum, "demand_hour")
     columns = ["station_id", "demand_hour", *CALENDAR_FEATURES, MOMENTUM, *WEATHER_FEATURES, LABEL, "outbound_volume"]
     return FeatureMatrix(rows.select(*columns), conditions)

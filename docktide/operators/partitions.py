@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from docktide.config import max_task_rows
 
 
-def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], size: int, ranged: bool = False) -> DataFrame:
     """Deal about ``size`` rows by ``keys`` into tasks of bounded size, for a grouping or a window on those keys.
 
     This takes the place of that step's own shuffle. Left to itself, Spark sizes tasks by compressed bytes and caps
     their number, and where most keys are rare it holds nearly all of a task's rows in memory. Rows are not combined
-    before this shuffle, so no single key should hold a large share of them.
+    before this shuffle, so no single key should hold a large share of them. If ``ranged``, each task gets a range of
+    neighbouring keys, which takes one more scan of ``rows``.
     """
     spark = rows.sparkSession
     tasks = math.ceil(size / max_task_rows(spark))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+    deal = rows.repartitionByRange if ranged else rows.repartition
+    return deal(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
