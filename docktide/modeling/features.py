@@ -61,9 +61,12 @@ class FeatureMatrix:
     def stored(self) -> "FeatureMatrix":
         """The same matrix, computed once for the several fits that will read it.
 
+        Rows of one hour are stored side by side. They take much the same path through every tree, so that scoring them
+        in a row finds those nodes in the processor's cache.
+
         Years for which the calendar lists no holiday at all are probably missing from it, and draw a warning.
         """
-        rows = materialize(self.rows)
+        rows = materialize(self.rows.sortWithinPartitions("demand_hour", MOMENTUM))
         uncovered = rows.select(F.year("demand_hour")).subtract(self.conditions.holidays.select(F.year("holiday_date")))
         if years := sorted(year for (year,) in uncovered.collect()):
             logger.warning("The holiday calendar has no date in %s", ", ".join(map(str, years)))

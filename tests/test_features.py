@@ -18,3 +18,9 @@ def test_each_task_holds_neighbouring_stations(matrix):
     by_task = matrix.rows.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_set("station_id")).alias("stops"))
     stops = sorted(row.stops for row in by_task.collect())
     assert len(stops) > 1 and [stop for task in stops for stop in task] == list(range(50))
+
+
+def test_rows_of_one_hour_are_stored_side_by_side(spark, matrix):
+    for path in matrix.stored().rows.inputFiles():
+        hours = [row.demand_hour for row in spark.read.parquet(path).collect()]
+        assert hours == sorted(hours)
