@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.config import setting
+from docktide.config import max_task_rows, setting
 from docktide.modeling import boosting
 from docktide.modeling.cells import binning, split_thresholds, weighted_cells
 from docktide.modeling.ensemble import as_mllib_model
@@ -93,15 +93,22 @@ def fit_trees(estimator: RandomForestRegressor, rows: DataFrame, features: Seque
     """Fit a tree ensemble on all ``rows``. The same rows give the same model on any cluster.
 
     Rows that are equal in every feature are merged into one weighted row with their mean label, which leaves the
-    squared-error gain of every split unchanged. Without any rows, the model predicts 0.
+    squared-error gain of every split unchanged. More rows than one task takes are binned first, by thresholds from all
+    of them instead of MLlib's sample. Each level then scans the occupied cells, which grow far slower than the rows.
+    Without any rows, the model predicts 0.
     """
     spark, rows = rows.sparkSession, _or_zeros(rows, *features, label)
+    if rows.count() > max_task_rows(spark):
+        bins = binning(split_thresholds(rows, features, estimator.getMaxBins()))
+        stages, features, merged = [bins], bins.getOutputCols(), weighted_cells(rows, bins, label)
+    else:
+        stages, merged = [], rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with scratch_scope(spark):
-        merged = materialize(rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
+        merged = materialize(merged)
         arranged = merged.repartition(fit_tasks(merged.count()), *features).sortWithinPartitions(*features)
         trees = estimator.copy().setWeightCol("weight").fit(assembler.transform(arranged))
-    return PipelineModel([assembler, trees])
+    return PipelineModel([*stages, assembler, trees])
 
 
 def fit_tasks(rows: int) -> int:
