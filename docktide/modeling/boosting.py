@@ -11,11 +11,13 @@ The cells stay cached on the executors. Only sums per node and bin reach the dri
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from docktide.storage.scratch import CachedRelay
 
@@ -26,9 +28,19 @@ _REDUCE_FAN_IN = 64
 _SWEEP_CELLS = 50_000
 _BUNDLE_BINS = 700
 
+# Runs that are shorter on average cost more than their single cells.
+_MIN_RUN_CELLS = 4
+
+# Repeating a few descents is cheaper than handing the cells back to the cache after each.
+_CACHE_PASSES = 4
+_CHECKPOINT_PASSES = 32
+
 # A smaller gain per row is rounding noise.
 _MIN_GAIN = 1e-18
 
+# Sums by node and bin. Most bins of a deep node are empty, so a task sends a mask and the sums that it marks.
+_Sums = np.ndarray | tuple[np.ndarray, np.ndarray]
+
 
 class Level(NamedTuple):
     """One level of a tree. The first four arrays describe its nodes, the last two their children.
@@ -44,13 +56,123 @@ class Level(NamedTuple):
     value: np.ndarray
 
 
-class _Block(NamedTuple):
+class _Cells(NamedTuple):
     """A task's cells: what the finished trees leave of their labels, and their node in each growing tree."""
 
     bins: np.ndarray
     weights: np.ndarray
     residuals: np.ndarray
-    nodes: list[np.ndarray]
+    places: list[np.ndarray]
+
+    def root(self) -> np.ndarray:
+        return np.zeros(len(self.weights), np.uint8)
+
+    def children(self, level: Level, node: np.ndarray) -> np.ndarray:
+        size, node = len(node), node.astype(np.intp)
+        bins = self.bins.take((level.feature * size).take(node) + np.arange(size))
+        return level.first_child.take(node) + (bins > level.last_left_bin.take(node))
+
+    def per_cell(self, value: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return value.take(node)
+
+    def sums(self, values: list[np.ndarray], sizes: list[int]) -> np.ndarray:
+        firsts = np.cumsum([0, *map(len, values)])
+        histograms = _Histograms(self.bins, sizes, firsts[-1])
+        for start in range(0, len(self.weights), _SWEEP_CELLS):
+            part = slice(start, start + _SWEEP_CELLS)
+            amounts, residuals = self.weights[part].astype(complex), self.residuals[part].copy()
+            for value, nodes, first in zip(values, self.places, firsts):
+                np.multiply(residuals, amounts.real, out=amounts.imag)
+                node = nodes[part].astype(np.intp)
+                residuals -= value.take(node)
+                histograms.add(node + first, part, amounts)
+        return np.hstack(histograms.by_feature())
+
+
+class _Pieces(NamedTuple):
+    """The parts into which a tree cuts the runs: each one's first cell, its run and its node."""
+
+    start: np.ndarray
+    run: np.ndarray
+    node: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """Like :class:`_Cells`, for cells in runs that ascend in the first feature and agree in all others.
+
+    Stations share their calendar and weather, so such runs are long. A node holds one unbroken piece of a run. Pieces
+    descend and are summed as a whole, and only the sums of the first feature visit single cells. ``bins`` are those of
+    each run's first cell, and a cell's key is its run followed by the ``bin_bits`` of its own bin.
+    """
+
+    bins: np.ndarray
+    starts: np.ndarray
+    keys: np.ndarray
+    bin_bits: int
+    weights: np.ndarray
+    residuals: np.ndarray
+    places: list[_Pieces]
+
+    def root(self) -> _Pieces:
+        runs = len(self.starts)
+        return _Pieces(self.starts, np.arange(runs, dtype=self.keys.dtype), np.zeros(runs, np.uint8))
+
+    def children(self, level: Level, pieces: _Pieces) -> _Pieces:
+        start, run, node = pieces.start, pieces.run, pieces.node.astype(np.intp)
+        feature, last_left_bin, end = level.feature.take(node), level.last_left_bin.take(node), self._ends(pieces)
+        cut = np.where(self.bins.take(feature * len(self.starts) + run) > last_left_bin, start, end)
+        across = np.flatnonzero(feature == 0)
+        first_right = self.keys.searchsorted(run[across] << self.bin_bits | last_left_bin[across], side="right")
+        cut[across] = first_right.clip(start[across], end[across])
+        sides = np.flatnonzero(np.column_stack([start < cut, cut < end]))
+        parent = sides >> 1
+        child = level.first_child.take(node.take(parent)) + (sides & 1).astype(bool)
+        return _Pieces(np.column_stack([start, cut]).take(sides), run.take(parent), child)
+
+    def per_cell(self, value: np.ndarray, pieces: _Pieces) -> np.ndarray:
+        return value.take(pieces.node).repeat(self._ends(pieces) - pieces.start)
+
+    def sums(self, values: list[np.ndarray], sizes: list[int]) -> np.ndarray:
+        firsts, width = np.cumsum([0, *map(len, values)]), sizes[0]
+        own, by_piece = np.zeros(firsts[-1] * width, complex), [[] for _ in values]
+        sweeps = self.starts[np.diff(self.starts // _SWEEP_CELLS, prepend=-1) > 0]
+        lengths = [self._ends(pieces) - pieces.start for pieces in self.places]
+        for start, end in pairwise(np.append(sweeps, np.int32(len(self.keys)))):
+            weights, residuals = self.weights[start:end].astype(float), self.residuals[start:end].copy()
+            amounts, bins = weights.astype(complex), self.keys[start:end] & np.intp(2**self.bin_bits - 1)
+            for value, pieces, length, first, found in zip(values, self.places, lengths, firsts, by_piece):
+                part = slice(pieces.start.searchsorted(start), pieces.start.searchsorted(end))
+                node = pieces.node[part].astype(np.intp)
+                np.multiply(residuals, weights, out=amounts.imag)
+                residuals -= value.take(node).repeat(length[part])
+                found.append(np.add.reduceat(amounts, pieces.start[part] - start))
+                slot = ((node + first) * width).repeat(length[part])
+                slot += bins
+                np.add.at(own, slot, amounts)
+        others = _Histograms(self.bins[1:], sizes[1:], firsts[-1])
+        for pieces, first, found in zip(self.places, firsts, by_piece):
+            others.add(pieces.node.astype(np.intp) + first, pieces.run.astype(np.intp), np.concatenate(found))
+        return np.hstack([own.reshape(-1, width), *others.by_feature()])
+
+    def _ends(self, pieces: _Pieces) -> np.ndarray:
+        return np.append(pieces.start[1:], np.int32(len(self.keys)))
+
+
+class _Histograms:
+    """Sums by node and bin. As the two parts of a complex number, weight and weighted residual share one sweep."""
+
+    def __init__(self, bins: np.ndarray, sizes: list[int], nodes: int) -> None:
+        self._grids = [(np.zeros((nodes, *shape), complex), joint) for shape, joint in _bundles(bins, sizes)]
+
+    def add(self, node: np.ndarray, where: slice | np.ndarray, amounts: np.ndarray) -> None:
+        for grid, bins in self._grids:
+            slot = node * grid[0].size
+            slot += bins[where]
+            np.add.at(grid.reshape(-1), slot, amounts)
+
+    def by_feature(self) -> list[np.ndarray]:
+        grids = [grid for grid, _ in self._grids]
+        return [np.einsum(grid, range(grid.ndim), [0, axis]) for grid in grids for axis in range(1, grid.ndim)]
 
 
 def boost(
@@ -60,22 +182,23 @@ def boost(
 
     The first tree is grown alone and counts in full; the values of the others include the ``learning_rate``.
     """
-    tasks = math.ceil(cells.count() / _TASK_CELLS)
-    arranged = cells.repartition(tasks, *bins).sortWithinPartitions(*bins).select(*bins, "weight", "label")
-    sizes = list(bins.values())
-    blocks = arranged.rdd.mapPartitions(partial(_pack, sizes=sizes))
+    blocks, sizes = _blocks(cells, bins), list(bins.values())
     spans = list(pairwise(np.cumsum([0, *sizes])))
-    reduce_depth = max(1, math.ceil(math.log(tasks, _REDUCE_FAN_IN)))
+    reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
     finished, growing, levels, completed = [], [], [], False
-    with CachedRelay(cells.sparkSession) as relay:
+    passes = count()
+    with CachedRelay(cells.sparkSession, _CHECKPOINT_PASSES // _CACHE_PASSES) as relay:
         while len(finished) < trees:
             begun = len(finished) + len(growing) < (trees if finished else 1)
             if begun:
                 growing.append([])
-            blocks = relay.cache(blocks.map(partial(_descend, levels=levels, completed=completed, begun=begun)))
+            blocks = blocks.map(partial(_descend, levels=levels, completed=completed, begun=begun))
+            if next(passes) % _CACHE_PASSES == 0:
+                blocks = relay.cache(blocks)
             values = [tree[-1].value if tree else np.zeros(1) for tree in growing]
-            sums = blocks.map(partial(_sums, values=values, sizes=sizes)).treeReduce(np.add, reduce_depth)
-            by_tree = np.split(sums, np.cumsum([len(value) for value in values[:-1]], dtype=int), axis=1)
+            sums = _dense(blocks.map(partial(_sums, values=values, sizes=sizes)).treeReduce(_add, reduce_depth))
+            ends = np.cumsum([len(value) for value in values[:-1]], dtype=int)
+            by_tree = np.split(np.stack([sums.real, sums.imag]), ends, axis=1)
             rate, leaf_share = learning_rate if finished else 1.0, min_leaf_share if depth else 1.0
             levels = [_best_splits(part, spans, rate, leaf_share) for part in by_tree]
             for tree, level in zip(growing, levels, strict=True):
@@ -85,49 +208,79 @@ def boost(
     return finished
 
 
-def _pack(rows: Iterable[Row], sizes: Sequence[int]) -> Iterator[_Block]:
-    columns = np.fromiter(chain.from_iterable(rows), float).reshape(-1, len(sizes) + 2).T
-    if not np.isfinite(columns).all():
+def _blocks(cells: DataFrame, bins: dict[str, int]) -> RDD:
+    """The cells of each task as arrays, in runs unless those would be short."""
+    (first, *others), sizes = bins, list(bins.values())
+    size, runs = cells.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*(others or bins)))).first()
+    tasks = math.ceil(size / _TASK_CELLS)
+    if not others or size < _MIN_RUN_CELLS * runs:
+        arranged = cells.repartition(tasks, *bins).sortWithinPartitions(*bins).select(*bins, "weight", "label")
+        return arranged.rdd.mapPartitions(partial(_pack_cells, sizes=sizes))
+    run = F.collect_list(F.struct(F.col(first).alias("bin"), "weight", "label"))
+    gathered = cells.repartition(tasks, *others).groupBy(*others).agg(run.alias("run"))
+    arranged = gathered.sortWithinPartitions(*others).select(*others, "run.bin", "run.weight", "run.label")
+    return arranged.rdd.mapPartitions(partial(_pack_runs, sizes=sizes))
+
+
+def _pack_cells(rows: Iterable[Row], sizes: Sequence[int]) -> Iterator[_Cells]:
+    columns = _numbers(rows).reshape(-1, len(sizes) + 2).T
+    weights = _narrow(columns[-2], columns[-2].max(initial=0))
+    yield _Cells(_narrow(columns[:-2], max(sizes) - 1), weights, columns[-1].copy(), [])
+
+
+def _pack_runs(rows: Iterable[Row], sizes: Sequence[int]) -> Iterator[_Runs]:
+    if not (columns := list(zip(*rows))):
+        return
+    own, weights, labels = map(_numbers, columns[-3:])
+    lengths, bin_bits = np.array([len(run) for run in columns[-1]]), (sizes[0] - 1).bit_length()
+    starts = (lengths.cumsum() - lengths).astype(np.int32)
+    keys = np.arange(len(starts)).repeat(lengths) << bin_bits | own.astype(int)
+    order = keys.argsort()
+    keys, own, weights, labels = keys[order], own[order], weights[order], labels[order]
+    bins = _narrow(np.array([own[starts], *columns[:-3]]), max(sizes) - 1)
+    yield _Runs(bins, starts, _narrow(keys, keys[-1]), bin_bits, _narrow(weights, weights.max()), labels, [])
+
+
+def _numbers(groups: Iterable[Iterable[float]]) -> np.ndarray:
+    numbers = np.fromiter(chain.from_iterable(groups), float)
+    if not np.isfinite(numbers).all():
         raise ValueError("features and labels must be finite and not null")
-    bins = columns[:-2].astype(np.min_scalar_type(max(sizes) - 1), order="C")
-    yield _Block(bins, columns[-2].astype(np.min_scalar_type(int(columns[-2].max(initial=0)))), columns[-1].copy(), [])
+    return numbers
+
 
+def _narrow(numbers: np.ndarray, largest: float) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(int(largest)), order="C")
 
-def _descend(block: _Block, levels: list[Level], completed: bool, begun: bool) -> _Block:
+
+def _descend(block: _Cells | _Runs, levels: list[Level], completed: bool, begun: bool) -> _Cells | _Runs:
     """Move every cell one level down in each growing tree. The oldest may be ``completed``, and a new one ``begun``."""
-    size = len(block.weights)
-    cell, nodes = np.arange(size), []
-    for level, node in zip(levels, block.nodes, strict=True):
-        node = node.astype(np.intp)
-        goes_right = block.bins.take((level.feature * size).take(node) + cell) > level.last_left_bin.take(node)
-        nodes.append(level.first_child.take(node) + goes_right)
-    residuals = block.residuals - levels[0].value.take(nodes.pop(0)) if completed else block.residuals
+    places = [block.children(level, place) for level, place in zip(levels, block.places, strict=True)]
+    residuals = block.residuals - block.per_cell(levels[0].value, places.pop(0)) if completed else block.residuals
     if begun:
-        nodes.append(np.zeros(size, np.uint8))
-    return block._replace(residuals=residuals, nodes=nodes)
+        places.append(block.root())
+    return block._replace(residuals=residuals, places=places)
 
 
-def _sums(block: _Block, values: list[np.ndarray], sizes: list[int]) -> np.ndarray:
+def _sums(block: _Cells | _Runs, values: list[np.ndarray], sizes: list[int]) -> _Sums:
     """The weights and the weighted residuals, by node of all growing trees and by bin of all features."""
-    bundles = _bundles(block.bins, sizes)
-    firsts = np.cumsum([0, *map(len, values)])
-    # As the two parts of a complex number, both amounts are summed in one sweep.
-    totals = [np.zeros(firsts[-1] * math.prod(shape), complex) for shape, _ in bundles]
-    for start in range(0, len(block.weights), _SWEEP_CELLS):
-        part = slice(start, start + _SWEEP_CELLS)
-        amounts, residuals = block.weights[part].astype(complex), block.residuals[part].copy()
-        for value, nodes, first in zip(values, block.nodes, firsts):
-            np.multiply(residuals, amounts.real, out=amounts.imag)
-            node = nodes[part].astype(np.intp)
-            residuals -= value.take(node)
-            node += first
-            for (shape, bins), total in zip(bundles, totals, strict=True):
-                slot = node * math.prod(shape)
-                slot += bins[part]
-                np.add.at(total, slot, amounts)
-    grids = [total.reshape(-1, *shape) for (shape, _), total in zip(bundles, totals, strict=True)]
-    sums = np.hstack([np.einsum(grid, range(grid.ndim), [0, axis]) for grid in grids for axis in range(1, grid.ndim)])
-    return np.stack([sums.real, sums.imag])
+    sums = block.sums(values, sizes)
+    occupied = sums.real > 0
+    return occupied, sums[occupied]
+
+
+def _dense(sums: _Sums) -> np.ndarray:
+    if isinstance(sums, np.ndarray):
+        return sums
+    occupied, amounts = sums
+    dense = np.zeros(occupied.shape, complex)
+    dense[occupied] = amounts
+    return dense
+
+
+def _add(left: _Sums, right: _Sums) -> np.ndarray:
+    total = _dense(left)
+    total += _dense(right)
+    return total
 
 
 def _bundles(bins: np.ndarray, sizes: list[int]) -> list[tuple[list[int], np.ndarray]]:

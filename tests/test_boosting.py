@@ -76,3 +76,19 @@ def test_bins_are_even_and_a_dominant_value_wastes_none(spark):
 def test_every_row_counts_in_a_cell_and_a_threshold_belongs_to_the_lower_one(spark):
     values = frame(spark, "x double, y double", [(0.0, 1.0), (1.5, 3.0), (2.0, 8.0)])
     assert rows_of(cells.weighted_cells(values, cells.binning({"x": [1.5]}), "y")) == [(0, 2, 2), (1, 8, 1)]
+
+
+def test_cells_that_differ_only_in_the_first_feature_are_held_as_runs(rows):
+    bins = cells.binning(cells.split_thresholds(rows, FEATURES, 256))
+    sizes = dict(zip(bins.getOutputCols(), (31, 7, 11)))
+    (block,) = boosting._blocks(cells.weighted_cells(rows, bins, "label"), sizes).collect()
+    assert (len(block.root().node), len(block.weights), block.weights.sum()) == (7 * 11, 31 * 7 * 11, 3000)
+
+
+@pytest.mark.parametrize("stations", [256, 300])
+def test_runs_with_gaps_give_the_trees_of_single_cells(spark, monkeypatch, stations):
+    grid = spark.range(9000).selectExpr("id", f"pmod(hash(id), {stations}) AS a", "id % 24 AS b", "id % 13 AS c")
+    rows = grid.withColumn("label", F.expr("sin(a / 9) * b + c + pmod(hash(id, 1), 100000) / 100000"))
+    in_runs = predictions(model.predict(fit(rows, trees=5, depth=5, bins=stations), rows))
+    monkeypatch.setattr(boosting, "_MIN_RUN_CELLS", stations + 1)
+    assert in_runs == pytest.approx(predictions(model.predict(fit(rows, trees=5, depth=5, bins=stations), rows)))
