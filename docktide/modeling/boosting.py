@@ -28,6 +28,12 @@ _REDUCE_FAN_IN = 64
 _SWEEP_CELLS = 50_000
 _BUNDLE_BINS = 700
 
+# Pieces are too few to repay taking a large bundle apart.
+_PIECE_BUNDLE_BINS = 32
+
+# Trees share a sweep while it merges at least so many cells into each of its sums.
+_OVERLAY_CELLS = 4
+
 # Runs that are shorter on average cost more than their single cells.
 _MIN_RUN_CELLS = 4
 
@@ -77,7 +83,7 @@ class _Cells(NamedTuple):
 
     def sums(self, values: list[np.ndarray], sizes: list[int]) -> np.ndarray:
         firsts = np.cumsum([0, *map(len, values)])
-        histograms = _Histograms(self.bins, sizes, firsts[-1])
+        histograms = _Histograms(self.bins, sizes, firsts[-1], _BUNDLE_BINS)
         for start in range(0, len(self.weights), _SWEEP_CELLS):
             part = slice(start, start + _SWEEP_CELLS)
             amounts, residuals = self.weights[part].astype(complex), self.residuals[part].copy()
@@ -133,27 +139,47 @@ class _Runs(NamedTuple):
         return value.take(pieces.node).repeat(self._ends(pieces) - pieces.start)
 
     def sums(self, values: list[np.ndarray], sizes: list[int]) -> np.ndarray:
-        firsts, width = np.cumsum([0, *map(len, values)]), sizes[0]
-        own, by_piece = np.zeros(firsts[-1] * width, complex), [[] for _ in values]
-        sweeps = self.starts[np.diff(self.starts // _SWEEP_CELLS, prepend=-1) > 0]
-        lengths = [self._ends(pieces) - pieces.start for pieces in self.places]
-        for start, end in pairwise(np.append(sweeps, np.int32(len(self.keys)))):
-            weights, residuals = self.weights[start:end].astype(float), self.residuals[start:end].copy()
-            amounts, bins = weights.astype(complex), self.keys[start:end] & np.intp(2**self.bin_bits - 1)
-            for value, pieces, length, first, found in zip(values, self.places, lengths, firsts, by_piece):
-                part = slice(pieces.start.searchsorted(start), pieces.start.searchsorted(end))
-                node = pieces.node[part].astype(np.intp)
-                np.multiply(residuals, weights, out=amounts.imag)
-                residuals -= value.take(node).repeat(length[part])
-                found.append(np.add.reduceat(amounts, pieces.start[part] - start))
-                slot = ((node + first) * width).repeat(length[part])
-                slot += bins
-                np.add.at(own, slot, amounts)
-        others = _Histograms(self.bins[1:], sizes[1:], firsts[-1])
-        for pieces, first, found in zip(self.places, firsts, by_piece):
-            others.add(pieces.node.astype(np.intp) + first, pieces.run.astype(np.intp), np.concatenate(found))
+        starts = self._fragments()
+        weight, total = (np.add.reduceat(x, starts, dtype=float) for x in (self.weights, self.weights * self.residuals))
+        firsts, nodes, explained = np.cumsum([0, *map(len, values)]), [], [np.zeros(len(starts))]
+        others = _Histograms(self.bins[1:], sizes[1:], firsts[-1], _PIECE_BUNDLE_BINS)
+        for value, pieces, first in zip(values, self.places, firsts):
+            node, heads = pieces.node.astype(np.intp), starts.searchsorted(pieces.start)
+            amounts = np.add.reduceat(weight + 1j * (total - weight * explained[-1]), heads)
+            others.add(node + first, pieces.run.astype(np.intp), amounts)
+            nodes.append(node.repeat(np.diff(heads, append=len(starts))))
+            explained.append(explained[-1] + value.take(nodes[-1]))
+        width = sizes[0]
+        own = np.zeros(firsts[-1] * width, complex)
+        for trees, joint in _overlays(nodes, len(self.keys) // (_OVERLAY_CELLS * width)):
+            table = self._sweep(starts, joint, explained[trees[0]], width)
+            node = np.zeros((len(table), 1), np.intp)
+            for tree in trees:
+                node[joint, 0] = nodes[tree]
+                np.add.at(own, ((node + firsts[tree]) * width + np.arange(width)).ravel(), table.ravel())
+                table.imag -= table.real * values[tree].take(node)
         return np.hstack([own.reshape(-1, width), *others.by_feature()])
 
+    def _fragments(self) -> np.ndarray:
+        """The first cell of every stretch that no growing tree cuts."""
+        is_start = np.zeros(len(self.keys), bool)
+        for pieces in self.places:
+            is_start[pieces.start] = True
+        return np.flatnonzero(is_start).astype(np.int32)
+
+    def _sweep(self, starts: np.ndarray, joint: np.ndarray, explained: np.ndarray, width: int) -> np.ndarray:
+        """Sums by the ``joint`` node of the fragments and the bin of the first feature, less what is ``explained``."""
+        table, edges = np.zeros((joint.max() + 1) * width, complex), np.append(starts, len(self.keys))
+        heads, lengths = np.flatnonzero(np.diff(starts // _SWEEP_CELLS, prepend=-1)), np.diff(edges)
+        for head, tail in pairwise([*heads, len(starts)]):
+            part, length = slice(edges[head], edges[tail]), lengths[head:tail]
+            amounts = self.weights[part].astype(complex)
+            np.multiply(self.residuals[part] - explained[head:tail].repeat(length), amounts.real, out=amounts.imag)
+            slot = (joint[head:tail] * width).repeat(length)
+            slot += self.keys[part] & np.intp(2**self.bin_bits - 1)
+            np.add.at(table, slot, amounts)
+        return table.reshape(-1, width)
+
     def _ends(self, pieces: _Pieces) -> np.ndarray:
         return np.append(pieces.start[1:], np.int32(len(self.keys)))
 
@@ -161,8 +187,8 @@ class _Runs(NamedTuple):
 class _Histograms:
     """Sums by node and bin. As the two parts of a complex number, weight and weighted residual share one sweep."""
 
-    def __init__(self, bins: np.ndarray, sizes: list[int], nodes: int) -> None:
-        self._grids = [(np.zeros((nodes, *shape), complex), joint) for shape, joint in _bundles(bins, sizes)]
+    def __init__(self, bins: np.ndarray, sizes: list[int], nodes: int, max_bins: int) -> None:
+        self._grids = [(np.zeros((nodes, *shape), complex), joint) for shape, joint in _bundles(bins, sizes, max_bins)]
 
     def add(self, node: np.ndarray, where: slice | np.ndarray, amounts: np.ndarray) -> None:
         for grid, bins in self._grids:
@@ -283,11 +309,26 @@ def _add(left: _Sums, right: _Sums) -> np.ndarray:
     return total
 
 
-def _bundles(bins: np.ndarray, sizes: list[int]) -> list[tuple[list[int], np.ndarray]]:
+def _overlays(nodes: list[np.ndarray], max_nodes: int) -> list[tuple[list[int], np.ndarray]]:
+    """Join neighbouring trees whose nodes meet in few ways: their numbers and each fragment's joint node."""
+    overlays = []
+    for tree, node in reversed(list(enumerate(nodes))):
+        if overlays and overlays[-1][1].max() < max_nodes:
+            later, joint = overlays[-1]
+            pair = joint * (node.max() + 1) + node
+            rank = (np.bincount(pair) > 0).cumsum()
+            if rank[-1] <= max_nodes:
+                overlays[-1] = [tree, *later], rank.take(pair) - 1
+                continue
+        overlays.append(([tree], node))
+    return overlays
+
+
+def _bundles(bins: np.ndarray, sizes: list[int], max_bins: int) -> list[tuple[list[int], np.ndarray]]:
     """Join neighbouring features with few bins, so that they share a sweep: their sizes and each cell's joint bin."""
     bundles = []
     for own, size in zip(bins, sizes, strict=True):
-        if bundles and math.prod(bundles[-1][0]) * size <= _BUNDLE_BINS:
+        if bundles and math.prod(bundles[-1][0]) * size <= max_bins:
             shape, joint = bundles.pop()
             bundles.append(([*shape, size], joint.astype(np.uint16) * size + own))
         else:

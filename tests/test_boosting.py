@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -92,3 +93,26 @@ def test_runs_with_gaps_give_the_trees_of_single_cells(spark, monkeypatch, stati
     in_runs = predictions(model.predict(fit(rows, trees=5, depth=5, bins=stations), rows))
     monkeypatch.setattr(boosting, "_MIN_RUN_CELLS", stations + 1)
     assert in_runs == pytest.approx(predictions(model.predict(fit(rows, trees=5, depth=5, bins=stations), rows)))
+
+
+def packed(stations, hours):
+    """The same cells in runs and singly, each with one tree begun."""
+    labels, sizes = np.random.default_rng(5).normal(size=(hours, stations)), [stations, hours]
+    runs = [(hour, range(stations), [1 + hour % 3] * stations, labels[hour]) for hour in range(hours)]
+    single = [(stop, hour, weight, label) for hour, *run in runs for stop, weight, label in zip(*run)]
+    blocks = [*boosting._pack_runs(runs, sizes), *boosting._pack_cells(single, sizes)]
+    return [boosting._descend(block, [], completed=False, begun=True) for block in blocks]
+
+
+def stump(feature, last_left_bin):
+    split = np.array([feature]), np.uint8([last_left_bin]), np.ones(1), np.uint8([0])
+    return boosting.Level(*split, weight=np.ones(2), value=np.array([-0.25, 0.5]))
+
+
+def test_shallow_trees_share_one_sweep_over_the_cells(monkeypatch):
+    levels, sizes = [stump(0, 3), stump(1, 70), stump(0, 11), stump(1, 150)], [20, 200]
+    in_runs, single = (x._replace(places=[x.children(level, x.root()) for level in levels]) for x in packed(*sizes))
+    sweeps, sweep, values = [], boosting._Runs._sweep, [level.value for level in levels]
+    monkeypatch.setattr(boosting._Runs, "_sweep", lambda *arguments: sweeps.append(1) or sweep(*arguments))
+    assert in_runs.sums(values, sizes) == pytest.approx(single.sums(values, sizes))
+    assert len(sweeps) == 1
