@@ -125,15 +125,18 @@ class _Runs(NamedTuple):
 
     def children(self, level: Level, pieces: _Pieces) -> _Pieces:
         start, run, node = pieces.start, pieces.run, pieces.node.astype(np.intp)
-        feature, last_left_bin, end = level.feature.take(node), level.last_left_bin.take(node), self._ends(pieces)
-        cut = np.where(self.bins.take(feature * len(self.starts) + run) > last_left_bin, start, end)
-        across = np.flatnonzero(feature == 0)
+        feature, last_left_bin = level.feature.take(node), level.last_left_bin.take(node)
+        left = level.first_child.take(node)
+        child = left + (self.bins.take(feature * len(self.starts) + run) > last_left_bin)
+        if not len(across := np.flatnonzero(feature == 0)):
+            return pieces._replace(node=child)
         first_right = self.keys.searchsorted(run[across] << self.bin_bits | last_left_bin[across], side="right")
-        cut[across] = first_right.clip(start[across], end[across])
-        sides = np.flatnonzero(np.column_stack([start < cut, cut < end]))
-        parent = sides >> 1
-        child = level.first_child.take(node.take(parent)) + (sides & 1).astype(bool)
-        return _Pieces(np.column_stack([start, cut]).take(sides), run.take(parent), child)
+        all_right = first_right <= start[across]
+        child[across] = left[across] + all_right
+        is_cut = ~all_right & (first_right < self._ends(pieces)[across])
+        cut = across[is_cut]
+        right_parts = first_right[is_cut], run[cut], left[cut] + 1
+        return _Pieces(*(np.insert(old, cut + 1, new) for old, new in zip((start, run, child), right_parts)))
 
     def per_cell(self, value: np.ndarray, pieces: _Pieces) -> np.ndarray:
         return value.take(pieces.node).repeat(self._ends(pieces) - pieces.start)

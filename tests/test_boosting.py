@@ -116,3 +116,11 @@ def test_shallow_trees_share_one_sweep_over_the_cells(monkeypatch):
     monkeypatch.setattr(boosting._Runs, "_sweep", lambda *arguments: sweeps.append(1) or sweep(*arguments))
     assert in_runs.sums(values, sizes) == pytest.approx(single.sums(values, sizes))
     assert len(sweeps) == 1
+
+
+@pytest.mark.parametrize(("feature", "last_left_bin"), [(0, 0), (0, 7), (0, 19), (1, 70)])
+def test_runs_are_only_rebuilt_for_a_split_on_the_first_feature(feature, last_left_bin):
+    (in_runs, single), level = packed(20, 200), stump(feature, last_left_bin)
+    pieces = in_runs.children(level, in_runs.root())
+    assert list(in_runs.per_cell(np.arange(2), pieces)) == list(single.children(level, single.root()))
+    assert (pieces.start is in_runs.starts) == (feature != 0)
