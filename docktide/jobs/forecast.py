@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.functions.clock import HOURS_PER_DAY
 from docktide.modeling import model, scenarios, validation
 from docktide.modeling.features import Weather
 from docktide.modeling.model import ModelSettings
+from docktide.operators.partitions import spread
 from docktide.parallel import concurrently
 from docktide.plans.flows import hourly_inventory_delta, station_baseline
+from docktide.storage.scratch import materialize, scratch_scope
 from docktide.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,5 +49,9 @@ def deploy_scenario_forecast(
     Every station of ``history`` is scored; by default these are the warehouse's own trips.
     """
     baseline = station_baseline(hourly_inventory_delta(warehouse.trips() if history is None else history))
-    grid = scenarios.scenario_grid(baseline, start, days, weather)
-    warehouse.replace_forecasts(scenarios.with_forecast(model.load_model(model_folder), grid))
+    with scratch_scope(warehouse.spark):
+        # Spark would size the tasks by the stations, before each becomes one row to score per hour.
+        baseline = materialize(baseline)
+        stations = spread(baseline, ["station_id"], baseline.count() * days * HOURS_PER_DAY)
+        grid = scenarios.scenario_grid(stations, start, days, weather)
+        warehouse.replace_forecasts(scenarios.with_forecast(model.load_model(model_folder), grid))
