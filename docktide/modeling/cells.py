@@ -7,11 +7,43 @@ their number as its weight and their mean as its label, which leaves the squared
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docktide.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Rows merged into stored cells once, for any number of fits. ``totals`` has each label's sum and count."""
+
+    thresholds: dict[str, list[float]]
+    totals: DataFrame
+
+    def cells(self, features: Sequence[str], label: str) -> DataFrame:
+        """The :func:`weighted_cells` of the rows."""
+        bins = [f"{name}_bin" for name in features]
+        return self.totals.select(*bins, F.try_divide(f"{label}_sum", f"{label}_count").alias("label"), "weight")
+
+
+def bin_rows(rows: DataFrame, features: Sequence[str], labels: Sequence[str], bins: int) -> BinnedRows:
+    """Find the :func:`split_thresholds` of all ``rows`` and store their cells. No rows count as one row of zeros."""
+    rows = or_zeros(rows, *features, *labels)
+    thresholds = split_thresholds(rows, features, bins)
+    sums = [F.sum(F.col(label).cast("double")).alias(f"{label}_sum") for label in labels]
+    counts = [F.count(label).alias(f"{label}_count") for label in labels]
+    bucketizer = binning(thresholds)
+    cells = bucketizer.transform(rows).groupBy(*bucketizer.getOutputCols())
+    return BinnedRows(thresholds, materialize(cells.agg(*sums, *counts, F.count("*").alias("weight"))))
+
+
+def or_zeros(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows``, or one row of zeros if there are none."""
+    return rows.sparkSession.range(1).select(*[F.lit(0.0).alias(name) for name in columns]) if rows.isEmpty() else rows
+
 
 def split_thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Per feature, the midpoints that cut all ``rows`` into at most ``bins`` bins of similar size.

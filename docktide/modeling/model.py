@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docktide.config import max_task_rows, setting
 from docktide.modeling import boosting
-from docktide.modeling.cells import binning, split_thresholds, weighted_cells
+from docktide.modeling.cells import BinnedRows, bin_rows, binning, or_zeros, split_thresholds, weighted_cells
 from docktide.modeling.ensemble import as_mllib_model
 from docktide.modeling.features import FEATURES, LABEL
 from docktide.storage import files
@@ -66,27 +66,32 @@ class ModelSettings:
 
 
 def fit_flow_model(
-    rows: DataFrame, settings: ModelSettings = ModelSettings(), features: Sequence[str] = FEATURES, label: str = LABEL
+    rows: DataFrame | BinnedRows,
+    settings: ModelSettings = ModelSettings(),
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
 ) -> PipelineModel:
-    """Fit boosted regression trees on squared error, on all ``rows``. Without any, the model predicts 0."""
+    """Fit boosted regression trees on squared error, on all ``rows``. Without any, the model predicts 0.
+
+    Several fits on the same rows can share one :func:`bin_rows`, whose number of bins then holds.
+    """
     if settings.trees < 1 or settings.depth < 0 or settings.bins < 2 or not 0 < settings.learning_rate <= 2:
         raise ValueError(f"cannot fit a model with {settings}")
-    spark, rows = rows.sparkSession, _or_zeros(rows, *features, label)
-    thresholds = split_thresholds(rows, features, settings.bins)
-    bins = binning(thresholds)
-    sizes = {name: len(cuts) + 1 for name, cuts in zip(bins.getOutputCols(), thresholds.values(), strict=True)}
+    is_binned = isinstance(rows, BinnedRows)
+    spark = (rows.totals if is_binned else rows).sparkSession
     with scratch_scope(spark):
-        cells = materialize(weighted_cells(rows, bins, label))
+        binned = rows if is_binned else bin_rows(rows, features, [label], settings.bins)
+        cells, thresholds = binned.cells(features, label), [binned.thresholds[name] for name in features]
+        sizes = _bin_counts(features, thresholds)
         trees = boosting.boost(
             cells, sizes, settings.trees, settings.depth, settings.learning_rate, settings.min_leaf_share
         )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return PipelineModel([assembler, as_mllib_model(spark, trees, list(thresholds.values()))])
+    return PipelineModel([assembler, as_mllib_model(spark, trees, thresholds)])
 
 
-def _or_zeros(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows``, or one row of zeros if there are none."""
-    return rows.sparkSession.range(1).select(*[F.lit(0.0).alias(name) for name in columns]) if rows.isEmpty() else rows
+def _bin_counts(features: Sequence[str], thresholds: Sequence[Sequence[float]]) -> dict[str, int]:
+    return {f"{name}_bin": len(cuts) + 1 for name, cuts in zip(features, thresholds, strict=True)}
 
 
 def fit_trees(estimator: RandomForestRegressor, rows: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
@@ -97,7 +102,7 @@ def fit_trees(estimator: RandomForestRegressor, rows: DataFrame, features: Seque
     of them instead of MLlib's sample. Each level then scans the occupied cells, which grow far slower than the rows.
     Without any rows, the model predicts 0.
     """
-    spark, rows = rows.sparkSession, _or_zeros(rows, *features, label)
+    spark, rows = rows.sparkSession, or_zeros(rows, *features, label)
     if rows.count() > max_task_rows(spark):
         bins = binning(split_thresholds(rows, features, estimator.getMaxBins()))
         stages, features, merged = [bins], bins.getOutputCols(), weighted_cells(rows, bins, label)

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docktide.modeling.cells import bin_rows
 from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES
 from docktide.modeling.model import ModelSettings, fit_flow_model, fit_trees, predict, save_model
 from docktide.operators.joins import lookup, materialize_sized, stack
@@ -129,7 +130,8 @@ def tune(
     """Try every depth with every rate on the latest quarter, and save the best; the simpler one wins a tie."""
     train, test = _latest_quarter(matrix)
     trials = [replace(settings, depth=depth, learning_rate=rate) for depth, rate in product(depths, learning_rates)]
-    models = concurrently(matrix.sparkSession, [partial(fit_flow_model, train, trial) for trial in trials])
+    binned = bin_rows(train, FEATURES, [LABEL], settings.bins)
+    models = concurrently(matrix.sparkSession, [partial(fit_flow_model, binned, trial) for trial in trials])
     scored = [
         predict(models[number], test).withColumns(
             {

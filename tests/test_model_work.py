@@ -1,11 +1,12 @@
 """How the model jobs share and spread their work, on made-up trips."""
 
 import pytest
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 from docktide import schemas
 from docktide.jobs.forecast import deploy_scenario_forecast
-from docktide.modeling import model, scenarios
+from docktide.modeling import model, scenarios, validation
 from docktide.modeling.features import feature_matrix
 from tests.support import at, frame, rows_of, trip
 
@@ -34,3 +35,23 @@ def test_a_deployed_forecast_is_scored_in_tasks_sized_by_its_hours(matrix, trips
     model.save_model(warehouse.spark, model.fit_flow_model(matrix.rows, SETTINGS), warehouse.model_folder)
     deploy_scenario_forecast(warehouse, warehouse.model_folder, history=trips)
     assert warehouse.forecasts().count() == sum(by_task) == 72 * STATIONS and max(by_task) <= 72 * 5
+
+
+@pytest.fixture
+def binnings(monkeypatch):
+    """The tables whose rows have been put into bins."""
+    tables, transform = [], Bucketizer.transform
+    monkeypatch.setattr(Bucketizer, "transform", lambda bins, rows: tables.append(rows) or transform(bins, rows))
+    return tables
+
+
+def error_of_a_separate_fit(matrix, *arguments):
+    folded = validation.in_folds(matrix.rows, validation.TIME_ORDER)
+    scored = model.predict(model.fit_flow_model(folded.where("fold < 3"), *arguments), folded.where("fold = 3"))
+    return scored.agg(validation.mean_absolute_error()).first()[0]
+
+
+def test_all_trials_share_one_binning(matrix, binnings, tmp_path):
+    errors = dict(rows_of(validation.tune(matrix.rows, str(tmp_path), SETTINGS, (1, 2), (0.1,)), "max_depth", "mae"))
+    assert len(binnings) == 1
+    assert errors[2] == pytest.approx(error_of_a_separate_fit(matrix, SETTINGS))
