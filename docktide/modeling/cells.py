@@ -24,9 +24,13 @@ class BinnedRows:
     totals: DataFrame
 
     def cells(self, features: Sequence[str], label: str) -> DataFrame:
-        """The :func:`weighted_cells` of the rows."""
-        bins = [f"{name}_bin" for name in features]
-        return self.totals.select(*bins, F.try_divide(f"{label}_sum", f"{label}_count").alias("label"), "weight")
+        """The :func:`weighted_cells` of the rows. Leaving out a feature merges the cells that differ only in it."""
+        bins, totals = [f"{name}_bin" for name in features], self.totals
+        total, count = f"{label}_sum", f"{label}_count"
+        if set(features) != set(self.thresholds):
+            sums = [F.sum(name).alias(name) for name in (total, count, "weight")]
+            totals = materialize(totals.groupBy(*bins).agg(*sums))
+        return totals.select(*bins, F.try_divide(total, count).alias("label"), "weight")
 
 
 def bin_rows(rows: DataFrame, features: Sequence[str], labels: Sequence[str], bins: int) -> BinnedRows:

@@ -152,10 +152,11 @@ def tune(
 def feature_group_ablation(matrix: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """How much the error on the latest quarter grows when the model is refitted without a group of features."""
     train, test = _latest_quarter(matrix)
+    binned = bin_rows(train, FEATURES, [LABEL], settings.bins)
 
     def score(group: str) -> DataFrame:
         features = [name for name in FEATURES if name not in FEATURE_GROUPS[group]]
-        scored = predict(fit_flow_model(train, settings, features), test)
+        scored = predict(fit_flow_model(binned, settings, features), test)
         return scored.withColumns({"left_out": F.lit(group), "features_used": F.lit(len(features))})
 
     scored = concurrently(matrix.sparkSession, [partial(score, group) for group in FEATURE_GROUPS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.jobs.forecast import deploy_scenario_forecast
 from docktide.modeling import model, scenarios, validation
-from docktide.modeling.features import feature_matrix
+from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, feature_matrix
 from tests.support import at, frame, rows_of, trip
 
 SETTINGS = model.ModelSettings(trees=2, depth=2)
@@ -55,3 +55,10 @@ def test_all_trials_share_one_binning(matrix, binnings, tmp_path):
     errors = dict(rows_of(validation.tune(matrix.rows, str(tmp_path), SETTINGS, (1, 2), (0.1,)), "max_depth", "mae"))
     assert len(binnings) == 1
     assert errors[2] == pytest.approx(error_of_a_separate_fit(matrix, SETTINGS))
+
+
+def test_fits_without_some_features_share_the_binning_of_all(matrix, binnings):
+    errors = dict(rows_of(validation.feature_group_ablation(matrix.rows, SETTINGS), "left_out", "mae"))
+    assert len(binnings) == 1
+    features = [name for name in FEATURES if name not in CALENDAR_FEATURES]
+    assert errors["calendar"] == pytest.approx(error_of_a_separate_fit(matrix, SETTINGS, features))
