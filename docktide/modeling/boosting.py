@@ -5,13 +5,15 @@ are staggered: a job adds one level to each of several trees, each a level behin
 on what the earlier trees leave unexplained as far as they have grown. A tree's last splits and its leaf values come
 after all earlier trees are complete, so no tree raises the training error.
 
+A forest grows from the same sums. Its trees do not depend on each other, so they all advance together.
+
 The cells stay cached on the executors. Only sums per node and bin reach the driver.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain, count, pairwise
+from functools import partial, reduce
+from itertools import batched, chain, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,10 @@ from docktide.storage.scratch import CachedRelay
 _TASK_CELLS = 400_000
 _REDUCE_FAN_IN = 64
 
+# A job of a forest sums about so many nodes. Such sums are large, so fewer of them meet in one place.
+_FOREST_NODES = 1024
+_FOREST_FAN_IN = 8
+
 # So many cells, and the sums of so many bins per node, stay in a processor's cache.
 _SWEEP_CELLS = 50_000
 _BUNDLE_BINS = 700
@@ -191,7 +197,8 @@ class _Histograms:
     """Sums by node and bin. As the two parts of a complex number, weight and weighted residual share one sweep."""
 
     def __init__(self, bins: np.ndarray, sizes: list[int], nodes: int, max_bins: int) -> None:
-        self._grids = [(np.zeros((nodes, *shape), complex), joint) for shape, joint in _bundles(bins, sizes, max_bins)]
+        bundles = _bundles(bins, sizes, max_bins)
+        self._grids = [(np.zeros((nodes, *shape), complex), joint) for shape, joint in bundles]
 
     def add(self, node: np.ndarray, where: slice | np.ndarray, amounts: np.ndarray) -> None:
         for grid, bins in self._grids:
@@ -237,6 +244,37 @@ def boost(
     return finished
 
 
+def grow_forest(
+    cells: DataFrame, bins: dict[str, int], trees: int, depth: int, min_leaf_share: float, tried: int, seed: int
+) -> list[list[Level]]:
+    """Like :func:`boost`, for independent trees on all cells. Each node draws ``tried`` features to split on."""
+    blocks, sizes = _blocks(cells, bins), list(bins.values())
+    spans = list(pairwise(np.cumsum([0, *sizes])))
+    reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FOREST_FAN_IN)))
+    forest, random = [[] for _ in range(trees)], np.random.default_rng(seed)
+    with CachedRelay(cells.sparkSession) as relay:
+        blocks = relay.cache(blocks)
+        for _ in range(max(1, depth)):
+            for batch in batched(forest, max(1, _FOREST_NODES // max(map(_leaves, forest)))):
+                sums = _dense(blocks.map(partial(_leaf_sums, trees=batch, sizes=sizes)).treeReduce(_add, reduce_depth))
+                ends = np.cumsum([_leaves(tree) for tree in batch[:-1]], dtype=int)
+                for tree, part in zip(batch, np.split(np.stack([sums.real, sums.imag]), ends, axis=1), strict=True):
+                    drawn = random.random((_leaves(tree), len(sizes))).argsort(axis=1) < tried
+                    leaf_share = min_leaf_share if depth else 1.0
+                    tree.append(_best_splits(part, spans, 1.0, leaf_share, drawn.repeat(sizes, axis=1)))
+    return forest
+
+
+def _leaves(tree: list[Level]) -> int:
+    return len(tree[-1].value) if tree else 1
+
+
+def _leaf_sums(block: _Cells | _Runs, trees: Sequence[list[Level]], sizes: list[int]) -> _Sums:
+    """The :func:`_sums` of the labels themselves, by leaf of the ``trees`` as far as they have grown."""
+    places = [reduce(lambda place, level: block.children(level, place), tree, block.root()) for tree in trees]
+    return _sums(block._replace(places=places), [np.zeros(_leaves(tree)) for tree in trees], sizes)
+
+
 def _blocks(cells: DataFrame, bins: dict[str, int]) -> RDD:
     """The cells of each task as arrays, in runs unless those would be short."""
     (first, *others), sizes = bins, list(bins.values())
@@ -339,14 +377,16 @@ def _bundles(bins: np.ndarray, sizes: list[int], max_bins: int) -> list[tuple[li
     return bundles
 
 
-def _best_splits(sums: np.ndarray, spans: list[tuple[int, int]], rate: float, min_leaf_share: float) -> Level:
+def _best_splits(
+    sums: np.ndarray, spans: list[tuple[int, int]], rate: float, min_leaf_share: float, drawn: np.ndarray | bool = True
+) -> Level:
     """Split each node of one tree where that removes most squared error; the earlier feature and bin win a tie."""
     starts = np.array([start for start, _ in spans])
     left = np.concatenate([sums[..., start:end].cumsum(axis=2) for start, end in spans], axis=2)
     everything_left = spans[0][1] - 1
     whole = left[..., [everything_left]]
     right = whole - left
-    allowed = np.minimum(left[0], right[0]) >= max(1, min_leaf_share * whole[0].sum())
+    allowed = drawn & (np.minimum(left[0], right[0]) >= max(1, min_leaf_share * whole[0].sum()))
     contrast = (left[1] * right[0] - right[1] * left[0]) ** 2
     gains = np.divide(contrast, left[0] * right[0] * whole[0] ** 2, out=np.zeros_like(contrast), where=allowed)
     is_split = gains.max(axis=1) > _MIN_GAIN

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from docktide.modeling.boosting import Level
@@ -20,13 +20,14 @@ _LEAF = (-1.0, -1, -1, (-1, [], -1))
 
 
 def as_mllib_model(
-    spark: SparkSession, trees: Sequence[Sequence[Level]], thresholds: Sequence[Sequence[float]]
-) -> GBTRegressionModel:
-    """The sum of ``trees`` over raw feature values. MLlib takes ready-made trees only in its saved form."""
+    spark: SparkSession, trees: Sequence[Sequence[Level]], thresholds: Sequence[Sequence[float]], mean: bool = False
+) -> GBTRegressionModel | RandomForestRegressionModel:
+    """The sum or ``mean`` of ``trees`` over raw feature values. MLlib takes ready-made trees only in its saved form."""
+    ensemble, own = (RandomForestRegressionModel, {"numTrees": len(trees)}) if mean else (GBTRegressionModel, {})
 
-    def metadata(kind: str) -> str:
+    def metadata(kind: str, **settings: int) -> str:
         identity = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": f"{kind}_{uuid.uuid4().hex[:12]}"}
-        params = {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}}
+        params = {"paramMap": {"impurity": "variance", **settings}, "defaultParamMap": {}}
         sizes = {"numFeatures": len(thresholds), "numTrees": len(trees)}
         return json.dumps({**identity, "timestamp": 0, "sparkVersion": spark.version, **params, **sizes})
 
@@ -34,10 +35,10 @@ def as_mllib_model(
     nodes = [(number, node) for number, tree in enumerate(trees) for node in _nodes(tree, thresholds)]
     with scratch_scope(spark):
         folder = new_folder(spark)
-        files.write_text(spark, f"{folder}/metadata/part-00000", metadata("GBTRegressionModel"))
+        files.write_text(spark, f"{folder}/metadata/part-00000", metadata(ensemble.__name__, **own))
         spark.createDataFrame(described, _TREES).write.parquet(f"{folder}/treesMetadata")
         spark.createDataFrame(nodes, _NODES, verifySchema=False).write.parquet(f"{folder}/data")
-        return GBTRegressionModel.load(folder)
+        return ensemble.load(folder)
 
 
 def _nodes(tree: Sequence[Level], thresholds: Sequence[Sequence[float]]) -> Iterator[tuple]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -100,20 +100,52 @@ def fit_trees(estimator: RandomForestRegressor, rows: DataFrame, features: Seque
     Rows that are equal in every feature are merged into one weighted row with their mean label, which leaves the
     squared-error gain of every split unchanged. More rows than one task takes are binned first, by thresholds from all
     of them instead of MLlib's sample. Each level then scans the occupied cells, which grow far slower than the rows.
+    Where even those are more than one task takes, a plain forest sums them in runs, as boosting does.
     Without any rows, the model predicts 0.
     """
     spark, rows = rows.sparkSession, or_zeros(rows, *features, label)
-    if rows.count() > max_task_rows(spark):
-        bins = binning(split_thresholds(rows, features, estimator.getMaxBins()))
-        stages, features, merged = [bins], bins.getOutputCols(), weighted_cells(rows, bins, label)
-    else:
-        stages, merged = [], rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with scratch_scope(spark):
-        merged = materialize(merged)
-        arranged = merged.repartition(fit_tasks(merged.count()), *features).sortWithinPartitions(*features)
-        trees = estimator.copy().setWeightCol("weight").fit(assembler.transform(arranged))
-    return PipelineModel([*stages, assembler, trees])
+        if rows.count() <= max_task_rows(spark):
+            merged = rows.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+            return PipelineModel(_fit_in_mllib(estimator, materialize(merged), features))
+        thresholds = split_thresholds(rows, features, estimator.getMaxBins())
+        bins = binning(thresholds)
+        cells = materialize(weighted_cells(rows, bins, label))
+        if cells.count() > max_task_rows(spark) and _is_plain(estimator):
+            return PipelineModel(_fit_in_runs(estimator, cells, features, list(thresholds.values())))
+        return PipelineModel([bins, *_fit_in_mllib(estimator, cells, bins.getOutputCols())])
+
+
+def _fit_in_mllib(forest: RandomForestRegressor, cells: DataFrame, features: Sequence[str]) -> list[Transformer]:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    arranged = cells.repartition(fit_tasks(cells.count()), *features).sortWithinPartitions(*features)
+    return [assembler, forest.copy().setWeightCol("weight").fit(assembler.transform(arranged))]
+
+
+def _fit_in_runs(
+    forest: RandomForestRegressor, cells: DataFrame, features: Sequence[str], thresholds: Sequence[Sequence[float]]
+) -> list[Transformer]:
+    shape = forest.getNumTrees(), forest.getMaxDepth(), forest.getMinWeightFractionPerNode()
+    draws = _features_per_node(forest, len(features)), forest.getSeed() % 2**64
+    trees = boosting.grow_forest(cells, _bin_counts(features, thresholds), *shape, *draws)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return [assembler, as_mllib_model(cells.sparkSession, trees, thresholds, mean=True)]
+
+
+def _is_plain(forest: RandomForestRegressor) -> bool:
+    """Whether every tree sees every row once, and only depth and leaf weight stop its growth."""
+    sampled = forest.getBootstrap() or forest.getSubsamplingRate() < 1
+    return not sampled and forest.getMinInstancesPerNode() == 1 and forest.getMinInfoGain() == 0
+
+
+def _features_per_node(forest: RandomForestRegressor, features: int) -> int:
+    """What the forest's ``featureSubsetStrategy`` comes to."""
+    named = {"all": features, "onethird": features / 3, "sqrt": math.sqrt(features), "log2": math.log2(features)}
+    named["auto"] = named["all" if forest.getNumTrees() == 1 else "onethird"]
+    strategy = forest.getFeatureSubsetStrategy().lower()
+    if strategy.isdigit():
+        return int(strategy)
+    return max(1, math.ceil(named[strategy] if strategy in named else float(strategy) * features))
 
 
 def fit_tasks(rows: int) -> int:

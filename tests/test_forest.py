@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from docktide.modeling import model
+from docktide.modeling import boosting, model
 from tests.support import rows_of
 
 
@@ -21,3 +21,30 @@ def test_a_large_forest_scans_cells_that_carry_the_weight_of_every_row(spark, sm
     assert scanned == [(4 * 2, 4000)]
     expected = {a: 0.5 * (a >= 1000 and a % 2) for a in range(4000)}
     assert dict(rows_of(scored, "a", "prediction")) == pytest.approx(expected)
+
+
+@pytest.fixture
+def many_cells(spark):
+    grid = spark.range(3000, numPartitions=2).selectExpr("id", "id % 31 AS a", "id % 7 AS b", "id % 11 / 4 AS c")
+    return grid.selectExpr("*", "sin(a / 5) * b + c * c + pmod(hash(id), 1000) / 1000 AS y")
+
+
+def test_a_forest_on_many_cells_is_summed_in_runs_and_equals_that_of_mllib(many_cells, request, monkeypatch):
+    forest = RandomForestRegressor(numTrees=3, maxDepth=4, featureSubsetStrategy="all", bootstrap=False)
+
+    def predictions():
+        fitted = model.fit_trees(forest, many_cells, ["a", "b", "c"], "y")
+        return dict(rows_of(model.predict(fitted, many_cells), "id", "prediction"))
+
+    expected = predictions()
+    request.getfixturevalue("small_tasks")
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("the cells were scanned one by one"))
+    monkeypatch.setattr(boosting, "_FOREST_NODES", 8, raising=False)
+    assert predictions() == pytest.approx(expected)
+
+
+def test_a_forest_on_many_cells_draws_features_by_its_seed(many_cells, small_tasks):
+    forest = RandomForestRegressor(numTrees=20, maxDepth=1, featureSubsetStrategy="0.3", bootstrap=False, seed=42)
+    fits = [model.fit_trees(forest, many_cells.repartition(parts), ["a", "b", "c"], "y") for parts in (1, 5)]
+    first, second = ([tree.featureImportances.toArray().argmax() for tree in fit.stages[-1].trees] for fit in fits)
+    assert first == second and set(first) == {0, 1, 2}
