@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.storage.scratch import materialize
@@ -84,6 +84,16 @@ def binning(thresholds: dict[str, list[float]]) -> Bucketizer:
     )
 
 
+def bin_of(value: Column, cuts: Sequence[float]) -> Column:
+    """The bin of :func:`binning` as an expression, found by halving."""
+    edges, strides = F.lit([*cuts, math.inf]), F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def stride_on(below: Column, stride: Column) -> Column:
+        return F.when(F.get(edges, below + stride - 1) < value, below + stride).otherwise(below)
+
+    return F.aggregate(strides, F.lit(0), stride_on)
+
+
 def weighted_cells(rows: DataFrame, bins: Bucketizer, label: str) -> DataFrame:
     """One row per occupied combination of ``bins``, with the mean ``label`` and the ``weight`` of its rows."""
     cells = bins.transform(rows).groupBy(*bins.getOutputCols())

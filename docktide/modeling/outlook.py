@@ -1,39 +1,76 @@
 """A recursive forecast that carries on from where the history ends."""
 
+import math
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOURS_PER_DAY
 from docktide.functions.flow import surplus
-from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, LABEL, MOMENTUM, WEATHER_FEATURES, FeatureMatrix
+from docktide.modeling.cells import bin_of, bin_rows
+from docktide.modeling.features import FEATURES, LABEL, MOMENTUM, FeatureMatrix
 from docktide.modeling.model import ModelSettings, fit_flow_model, predict
 from docktide.modeling.scenarios import hourly_steps
+from docktide.operators.joins import lookup, materialize_sized
+from docktide.operators.partitions import spread
 from docktide.parallel import concurrently
 from docktide.storage.scratch import materialize
 
-_STEPS_PER_PLAN = 8
-
 
 def _first_future_hour(matrix: FeatureMatrix) -> datetime:
     latest = matrix.rows.agg(F.max("demand_hour")).first()[0]
     return (latest or datetime(1970, 1, 1)) + timedelta(hours=1)
 
 
+def _departures_by_bin(
+    model: PipelineModel, thresholds: dict[str, list[float]], steps: DataFrame, hours: int
+) -> DataFrame:
+    """Per ``station_bin``, the ``departures`` that the model predicts at each step for each bin of the momentum.
+
+    Trees cannot tell the values of a bin apart, so its upper edge stands for all of them exactly.
+    """
+    stations, momenta = ([*thresholds[name], math.inf] for name in ("station_id", MOMENTUM))
+    grid = steps.select("*", F.posexplode(F.lit(stations)).alias("station_bin", "station_id"))
+    grid = spread(grid, ["station_bin"], hours * len(stations) * len(momenta))
+    scored = predict(model, grid.withColumn(MOMENTUM, F.explode(F.lit(momenta))))
+    answers = F.collect_list(F.struct("step", MOMENTUM, surplus(F.col("prediction")).alias("bikes")))
+    return scored.groupBy("station_bin").agg(F.sort_array(answers)["bikes"].alias("departures"))
+
+
+def _path(cuts: list[float], hours: int) -> Column:
+    """Each step's momentum and ``predicted_outbound``, from a station's momentum, ``latest`` and ``departures``."""
+
+    def advance(state: Column, step: Column) -> Column:
+        outbound = F.get("departures", step * (len(cuts) + 1) + bin_of(state[MOMENTUM], cuts))
+        outlook = F.struct(state[MOMENTUM].alias(MOMENTUM), outbound.alias("predicted_outbound"))
+        return F.struct(
+            F.array_append(state["path"], outlook).alias("path"),
+            ((state["latest"] + outbound) / 2).alias(MOMENTUM),
+            outbound.alias("latest"),
+        )
+
+    empty = F.array().cast(f"array<struct<{MOMENTUM}: double, predicted_outbound: double>>").alias("path")
+    return F.aggregate(F.sequence(F.lit(0), F.lit(hours - 1)), F.struct(empty, MOMENTUM, "latest"), advance)["path"]
+
+
 def forecast_next_day(
     matrix: FeatureMatrix, settings: ModelSettings = ModelSettings(), hours: int = HOURS_PER_DAY
 ) -> DataFrame:
     """Predict departures and net flow hour by hour, each hour's departures feeding the next one's momentum.
 
-    A station's recursion lives in its own row, so the steps need no shuffle between them.
+    A station's recursion lives in its own row, so the steps need no shuffle between them. They look up the model's
+    answers, so that it is sent to the executors once instead of once per step.
     """
-    spark = matrix.rows.sparkSession
-    fits = [partial(fit_flow_model, matrix.rows, settings, FEATURES, label) for label in ("outbound_volume", LABEL)]
+    spark, labels = matrix.rows.sparkSession, ("outbound_volume", LABEL)
+    binned = bin_rows(matrix.rows, FEATURES, labels, settings.bins)
+    fits = [partial(fit_flow_model, binned, settings, FEATURES, label) for label in labels]
     outbound_model, net_model = concurrently(spark, fits)
     start = _first_future_hour(matrix)
-    steps = matrix.conditions.describe(hourly_steps(spark.range(1), start, hours), "forecast_datetime").orderBy("step")
+    steps = matrix.conditions.describe(hourly_steps(spark.range(1), start, hours), "forecast_datetime")
+    answers, few = materialize_sized(_departures_by_bin(outbound_model, binned.thresholds, steps, hours))
 
     newest_first = Window.partitionBy("station_id").orderBy(F.desc("demand_hour"))
     departures = F.col("outbound_volume").cast("double")
@@ -42,22 +79,13 @@ def forecast_next_day(
         .where(F.col("age") <= 2)
         .groupBy("station_id")
         .agg(F.min_by(departures, "age").alias("latest"), F.avg(departures).alias(MOMENTUM))
-        .withColumn("path", F.array().cast(f"array<struct<{MOMENTUM}: double, predicted_outbound: double>>"))
+        .withColumn("station_bin", bin_of(F.col("station_id").cast("double"), binned.thresholds["station_id"]))
     )
-    for step in steps.collect():
-        conditions = {name: F.lit(step[name]) for name in (*CALENDAR_FEATURES, *WEATHER_FEATURES)}
-        outbound = surplus(F.col("prediction"))
-        stations = predict(outbound_model, stations.withColumns(conditions)).select(
-            "station_id",
-            F.array_append("path", F.struct(MOMENTUM, outbound.alias("predicted_outbound"))).alias("path"),
-            ((F.col("latest") + outbound) / 2).alias(MOMENTUM),
-            outbound.alias("latest"),
-        )
-        if step["step"] % _STEPS_PER_PLAN == 0:
-            stations = materialize(stations)
+    informed = lookup(spread(stations, ["station_id"], stations.count() * hours), answers, "station_bin", small=few)
+    paths = informed.select("station_id", _path(binned.thresholds[MOMENTUM], hours).alias("path"))
 
     unrolled = (
-        hourly_steps(stations, start, hours)
+        hourly_steps(paths, start, hours)
         .withColumn("outlook", F.element_at("path", F.col("step")))
         .select("station_id", "step", "forecast_datetime", "outlook.*")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from docktide import schemas
 from docktide.jobs.forecast import deploy_scenario_forecast
-from docktide.modeling import model, scenarios, validation
-from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, feature_matrix
+from docktide.modeling import cells, model, outlook, scenarios, validation
+from docktide.modeling.features import CALENDAR_FEATURES, FEATURES, MOMENTUM, feature_matrix
 from tests.support import at, frame, rows_of, trip
 
 SETTINGS = model.ModelSettings(trees=2, depth=2)
@@ -62,3 +62,24 @@ def test_fits_without_some_features_share_the_binning_of_all(matrix, binnings):
     assert len(binnings) == 1
     features = [name for name in FEATURES if name not in CALENDAR_FEATURES]
     assert errors["calendar"] == pytest.approx(error_of_a_separate_fit(matrix, SETTINGS, features))
+
+
+def test_departures_and_net_flow_share_one_binning(matrix, binnings):
+    assert outlook.forecast_next_day(matrix, SETTINGS, hours=2).count() == 2 * STATIONS
+    assert len(binnings) == 1
+
+
+def test_each_model_is_applied_once_and_gives_every_step_its_own_prediction(matrix, monkeypatch):
+    applied, settings = [], model.ModelSettings(trees=2, depth=6)
+    monkeypatch.setattr(outlook, "predict", lambda fit, *rest: applied.append(fit) or model.predict(fit, *rest))
+    found = outlook.forecast_next_day(matrix, settings)
+    assert len(applied) == 2
+    direct = model.predict(applied[0], matrix.conditions.describe(found, "forecast_datetime")).collect()
+    assert len(direct) == 24 * STATIONS and len({row[MOMENTUM] for row in direct}) > 3
+    assert [row.predicted_outbound for row in direct] == [max(row.prediction, 0) for row in direct]
+
+
+@pytest.mark.parametrize("cuts", [[], [1.0], [0.5, 1.0, 2.5, 4.0]])
+def test_a_bin_is_the_number_of_thresholds_below_the_value(spark, cuts):
+    found = rows_of(spark.range(12).select("id", cells.bin_of(F.col("id") / 2, cuts).alias("bin")))
+    assert found == [(n, sum(cut < n / 2 for cut in cuts)) for n in range(12)]
